@@ -1,0 +1,22 @@
+"""Reading input tables from a folder that holds one ``<table>.parquet`` for each."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slotwise.schema import TABLES, Table, Tables
+
+
+def table_path(data_dir: str, table: Table) -> str:
+    """The file, or folder of files, that holds the table."""
+    return f"{data_dir}/{table.name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """One table, by its declared schema."""
+    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+
+
+def read_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The six tables, by their declared schemas."""
+    return Tables(**{table.name: read_table(spark, data_dir, table) for table in TABLES})

@@ -1,0 +1,39 @@
+"""Streams to feed the jobs with: a folder that files arrive in, or a table played back."""
+
+from __future__ import annotations
+
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slotwise.schema import Table
+from slotwise.sources.parquet import read_table, table_path
+from slotwise.sources.store import Store
+
+BACKFILL_BATCHES = 3
+
+
+def watch_folder(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000
+) -> DataFrame:
+    """Stream the Parquet files that arrive in ``folder``, by the table's declared schema."""
+    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def backfill(data_dir: str, table: Table, store: Store, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    """Stream a table that is already complete, in about ``batches`` batches.
+
+    A file is the smallest batch, so a table of too few files is first split into a copy in
+    ``store``. The copy keeps the order of the rows, and a resumed job reads the same one.
+    """
+    rows = read_table(store.spark, data_dir, table)
+    if "backfill" not in store.notes:
+        folder = table_path(data_dir, table)
+        if len(rows.inputFiles()) < max(batches, 2):
+            folder = f"{store.root}/{store.new_folder('backfill')}"
+            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+        store.commit(backfill=folder)
+    folder = store.notes["backfill"]
+    file_count = len(store.spark.read.schema(table.ddl).parquet(folder).inputFiles())
+    return watch_folder(store.spark, folder, table, ceil(file_count / batches))
