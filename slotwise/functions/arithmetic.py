@@ -10,18 +10,15 @@ MONEY = "decimal(18,2)"
 
 def as_column(value: Column | str) -> Column:
     """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
+    return F.expr(value) if isinstance(value, str) else value
 
 
-def ratio(numerator: Column | str, denominator: Column | str, places: int = 4) -> Column:
-    """The quotient of two counts or amounts, rounded half away from zero; null for a zero divisor.
+def ratio_sql(numerator: str, denominator: str, places: int = 4) -> str:
+    """The SQL behind ``ratio``. Wider operands would make Spark cut the scale and round twice."""
+    quotient = f"try_divide(CAST({numerator} AS {MONEY}), CAST({denominator} AS {MONEY}))"
+    return f"CAST({quotient} AS decimal(18,{places}))"
 
-    Wider operands would make Spark cut the quotient's scale, and so round it twice.
-    """
-    quotient = F.try_divide(as_column(numerator).cast(MONEY), as_column(denominator).cast(MONEY))
-    return quotient.cast(f"decimal(18,{places})")
 
-
-def relative_change(current: Column | str, prior: Column) -> Column:
-    """The change from ``prior`` as a fraction of it; null if it is zero or either is null."""
-    return ratio(as_column(current) - prior, prior)
+def ratio(numerator: str, denominator: str, places: int = 4) -> Column:
+    """The quotient of two SQL expressions, rounded half away from zero; null for a zero divisor."""
+    return F.expr(ratio_sql(numerator, denominator, places))

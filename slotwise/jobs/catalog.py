@@ -115,5 +115,5 @@ def run_create_tables(
 
 def run_register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six reporting views and give the control totals of each."""
-    views = register_views(read_tables(spark, data_dir))
+    views = {name: spark.table(name) for name in register_views(read_tables(spark, data_dir))}
     return control_totals(views).withColumnRenamed("name", "view_name")

@@ -173,8 +173,5 @@ def run_delivery_kpi_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate, clean and summarize each delivery, and store the report."""
-    store = open_store(spark, output_dir)
     report = delivery_kpi_overview(read_table(spark, data_dir, CSV_LINES))
-    store.replace("delivery_kpi_overview", report)
-    store.commit()
-    return store.read("delivery_kpi_overview")
+    return open_store(spark, output_dir).save("delivery_kpi_overview", report)

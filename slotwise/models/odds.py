@@ -67,7 +67,8 @@ def fit_odds(
     if not any(found.both_labels for found in occurrences):
         return OddsModel(types, {}, {})
 
-    sizes = {found.term: found.rows for found in occurrences}
+    sizes = {factor: 0 for factor, data_type in types.items() if data_type == "boolean"}
+    sizes |= {found.term: found.rows for found in occurrences}
     vocabulary = sorted(sizes)
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     # Spark halves its penalty. It fits the intercept itself, and gives our constant term no weight.

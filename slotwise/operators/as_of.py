@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.operators.skew import has_hot_key, hot_keys
+from slotwise.sources.scratch import stage
+
+_BEHIND = (Window.unboundedPreceding, -1)
+
 
 def with_next_event(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, name: str
@@ -16,29 +21,33 @@ def with_next_event(
     The event comes as the struct ``name``, made of ``at`` and then the other columns of ``events``,
     which settle ties. It is null if no event follows.
 
-    Probes are never paired with events, and no task sorts more than one day of a key: a window
-    finds the answer within the probe's day, and a summary with one row per day finds it beyond.
+    Probes are never paired with events: both are sorted into one timeline per key. The timeline of
+    a hot key is cut into days, and a summary with one row per day finds what lies beyond each.
     """
+    keys = list(keys)
     details = [column for column in events.columns if column not in (*keys, at)]
-    timeline = (
-        events.select(*keys, at, F.struct(at, *details).alias("_event"))
-        .unionByName(probes, allowMissingColumns=True)
-        .withColumns({"_day": F.to_date(at), "_is_probe": F.isnull("_event")})
-    )
+    timeline = events.select(*keys, at, F.struct(at, *details).alias("_event"))
+    timeline = timeline.unionByName(probes, allowMissingColumns=True)
+    if not has_hot_key(events, keys):
+        return _next_within(timeline, keys, at, name).select(*probes.columns, name)
+
+    hot = stage(hot_keys(events, keys)).withColumn("_hot", F.lit(True))
+    timeline = timeline.join(hot, keys, "left").withColumn("_day", F.expr(f"if(_hot, date({at}), NULL)"))
     day = [*keys, "_day"]
-    behind = (Window.unboundedPreceding, -1)
-    # Both windows run backwards in time. A probe precedes the events of its own instant.
-    later_that_day = Window.partitionBy(day).orderBy(F.desc(at), F.desc("_is_probe"))
-    later_days = Window.partitionBy(*keys).orderBy(F.desc("_day"))
-
-    within_day = timeline.withColumn(
-        "_within", F.min("_event").over(later_that_day.rowsBetween(*behind))
-    ).where("_is_probe")
-    beyond_day = (
-        timeline.groupBy(day)
-        .agg(F.min("_event").alias("_first"), F.bool_or("_is_probe").alias("_probed"))
-        .withColumn("_beyond", F.min("_first").over(later_days.rowsBetween(*behind)))
-        .where("_probed AND _beyond IS NOT NULL")
+    later_days = Window.partitionBy(keys).orderBy(F.desc("_day")).rowsBetween(*_BEHIND)
+    beyond = (
+        timeline.where("_hot")
+        .groupBy(day)
+        .agg(F.min("_event").alias("_first"))
+        .select(*day, F.min("_first").over(later_days).alias("_beyond"))
     )
-    found = F.coalesce("_within", "_beyond").alias(name)
-    return within_day.join(beyond_day, day, "left").select(*probes.columns, found)
+    joined = _next_within(timeline, day, at, name).join(beyond, day, "left")
+    return joined.select(*probes.columns, F.coalesce(name, "_beyond").alias(name))
+
+
+def _next_within(timeline: DataFrame, group: list[str], at: str, name: str) -> DataFrame:
+    """The probes, each with the next event of its own ``group``."""
+    # The window runs backwards in time, and meets a probe before the events of its own instant.
+    later = Window.partitionBy(group).orderBy(F.desc(at), F.isnotnull("_event"))
+    found = timeline.withColumn(name, F.min("_event").over(later.rowsBetween(*_BEHIND)))
+    return found.where("_event IS NULL")

@@ -23,6 +23,8 @@ def keep_best(
     The choice is an aggregate, so each task passes on one row per key, however many it read.
     """
     ties = [F.expr(part) for value in values for part in (f"{value} IS NULL", value)]
-    best = F.min(F.struct(*flaws, *ties)).alias("_best")
-    grouped = rows.groupBy(*keys).agg(best, *(agg.alias(name) for name, agg in aggregates.items()))
-    return grouped.select(*keys, *(f"_best.{value}" for value in values), *aggregates)
+    # The struct is built ahead of the aggregate, where Spark can compile it along with the scan.
+    ranked = rows.withColumn("_rank", F.struct(*flaws, *ties))
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    grouped = ranked.groupBy(*keys).agg(F.expr("min(_rank) AS _best"), *named)
+    return grouped.selectExpr(*keys, *(f"_best.{value}" for value in values), *aggregates)

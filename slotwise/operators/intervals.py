@@ -30,7 +30,7 @@ def overlapping_pairs(intervals: DataFrame) -> DataFrame:
         .withColumns({"first": epoch_seconds("start"), "last": epoch_seconds("end")})
         .withColumn("grid", F.expr(f"CASE {finest_fit} END"))
     )
-    grids_in_use = spans.agg(F.collect_set("grid")).first()[0]
+    grids_in_use = [row.grid for row in spans.select("grid").distinct().collect()]
 
     covered = F.expr("explode(sequence(shiftright(first, grid), shiftright(last, grid)))")
     earlier = spans.withColumn("cell", covered).alias("earlier")

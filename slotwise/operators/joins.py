@@ -1,4 +1,4 @@
-"""Joining rows to a summary of their own group."""
+"""The two kinds of join in which adaptive execution cannot split a hot key without help."""
 
 from __future__ import annotations
 
@@ -12,8 +12,18 @@ def join_summary(
 ) -> DataFrame:
     """Join ``rows`` to a ``summary`` that was just aggregated by ``keys``.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of the join come straight
-    from a shuffle. A fresh aggregate is already partitioned by its keys and would skip that
-    shuffle, so it is rebalanced first.
+    A hot key is split only if both sides of the join come straight from a shuffle. A fresh aggregate
+    is already partitioned by its keys and would skip that shuffle, so it is rebalanced first.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def left_join_in_halves(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join for parents of which some have very many children.
+
+    An outer join can be split only on the side that it preserves, but an inner join on either. So
+    the matches come from an inner join, and the childless parents from a second pass.
+    """
+    keys = list(keys)
+    childless = parents.join(children.select(keys).distinct(), keys, "anti")
+    return parents.join(children, keys).unionByName(childless, allowMissingColumns=True)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ ship_with_tasks(__name__)
 
 ROWS_PER_TASK = 1 << 20
 
-_BLOCKS_PER_SPLIT = 32
+_BLOCKS_PER_SPLIT = 64
 
 
 def serve_in_order(
@@ -49,10 +50,11 @@ def serve_in_order(
     ``waiting`` can be served strictly between its dates ``joined_on`` and ``due_on``. ``priority``
     must order a queue without ties, and in step with ``joined_on``.
 
-    Returns the served rows with their ``day`` and their ``place`` on that day, counted from 1.
+    Returns the served rows with their ``day`` and their ``place`` on that day, counted from 1. Both
+    inputs are read several times, so they should be cheap to compute.
     """
     queue = list(queue)
-    waiting = stage(waiting.where("datediff(due_on, joined_on) > 1"))
+    waiting = waiting.where("datediff(due_on, joined_on) > 1")
     long_queues = waiting.groupBy(queue).count().where(f"count > {rows_per_task}").select(queue)
     calendars = openings.selectExpr("*", "-1L AS _chunk", "0L AS _pointer")
     chunks = waiting.selectExpr("*", "-1L AS _chunk")
@@ -61,7 +63,7 @@ def serve_in_order(
         long_queues = stage(long_queues)
         numbered = with_row_number(waiting.join(long_queues, queue), [*queue, *priority], "_position")
         numbered = numbered.withColumn("_chunk", F.expr(f"_position DIV {rows_per_task}"))
-        pointers = _chunk_pointers(numbered, openings, queue, rows_per_task)
+        pointers = _chunk_pointers(numbered, openings.join(long_queues, queue), queue, rows_per_task)
         calendars = calendars.unionByName(openings.join(pointers, queue))
         chunks = chunks.join(long_queues, queue, "anti").unionByName(numbered.drop("_position"))
 
@@ -81,9 +83,8 @@ def _chunk_pointers(
 ) -> DataFrame:
     """The exact ``_pointer`` at the head of each ``_chunk`` of each queue."""
     block = [*queue, "joined_on", "_block"]
-    width = rows_per_task
-    undecided = numbered.withColumn("_block", F.expr(f"_chunk * {width}"))
-    schema = undecided.selectExpr(*block, "bigint(NULL) AS _pointer", "boolean(NULL) AS _split").schema
+    undecided = numbered.withColumn("_block", F.expr(f"_chunk * {rows_per_task}"))
+    schema = undecided.selectExpr(*block, "bigint(NULL) _pointer", "bigint(NULL) _undecided").schema
 
     def bracket(counts: pa.Table, calendar: pa.Table) -> pa.Table:
         counts = counts.sort_by([(name, "ascending") for name in ("joined_on", "_block", "due_on")])
@@ -93,11 +94,12 @@ def _chunk_pointers(
     while True:
         by_queue = counts.groupBy(queue).cogroup(openings.groupBy(queue))
         blocks = stage(by_queue.applyInArrow(bracket, schema))
-        to_split = blocks.where("_split").select(block)
-        if to_split.isEmpty():
+        largest = blocks.agg(F.max("_undecided")).first()[0]
+        if not largest:
             chunk = F.expr(f"_block DIV {rows_per_task} AS _chunk")
             return blocks.groupBy(*queue, chunk).agg(F.min("_pointer").alias("_pointer"))
-        width = max(1, width // _BLOCKS_PER_SPLIT)
+        to_split = blocks.where("_undecided > 0").select(block)
+        width = ceil(largest / _BLOCKS_PER_SPLIT)
         undecided = undecided.join(to_split, block, "semi").withColumn(
             "_block", F.expr(f"_position - (_position - _block) % {width}")
         )
@@ -134,13 +136,13 @@ def _scan(rows: pa.Table, calendar: pa.Table) -> pa.Table:
 
 
 def _bracket(counts: pa.Table, calendar: pa.Table) -> pa.Table:
-    """For each block of one queue: the least ``_pointer`` at its head, and whether to ``_split`` it."""
+    """Each block of a queue with the least ``_pointer`` at its head, and its rows if undecided."""
     firsts, limits, _ = _usable_openings(counts, calendar)
     sizes = counts["count"].to_numpy()
     names = np.c_[counts["joined_on"].cast("int32"), counts["_block"]]
     heads = np.flatnonzero(np.diff(names, axis=0, prepend=-1).any(axis=1))
     low = high = 0
-    pointers, splits = [], []
+    pointers, undecided = [], []
     for head, end in pairwise([*heads.tolist(), counts.num_rows]):
         cells = list(zip(limits[head:end].tolist(), sizes[head:end].tolist()))
         entry = low = max(low, int(firsts[head]))
@@ -152,10 +154,11 @@ def _bracket(counts: pa.Table, calendar: pa.Table) -> pa.Table:
         # The block's highest limit stops every order at the same place.
         ceiling = min(high, cells[-1][0])
         pointers.append(entry)
-        splits.append(any(entry < limit < ceiling for limit, _ in cells))
+        order_matters = any(entry < limit < ceiling for limit, _ in cells)
+        undecided.append(sizes[head:end].sum() if order_matters else 0)
     return (
         counts.drop_columns(["due_on", "count"])
         .take(heads)
         .append_column("_pointer", pa.array(pointers, pa.int64()))
-        .append_column("_split", pa.array(splits, pa.bool_()))
+        .append_column("_undecided", pa.array(undecided, pa.int64()))
     )

@@ -150,7 +150,7 @@ def waitlist_backfill(tables: Tables, rows_per_task: int = ROWS_PER_TASK) -> Dat
     """
     slot = (*SERVICE, "slot_id", "slot_date", "slot_start")
     priority = ("booked_at", "appointment_id", "slot_id", "patient_id")
-    placed = place_in_slots(tables, patient_bookings(tables), "inner")
+    placed = place_in_slots(tables, patient_bookings(tables))
     rows = stage(placed.select(*dict.fromkeys([*slot, *priority]), "is_available", "is_cancelled"))
 
     in_day = Window.partitionBy(*SERVICE, "slot_date").orderBy("slot_start", "slot_id")
@@ -188,19 +188,20 @@ def capacity_shift_plan(
     """
     measures = ("utilization_rate", "avg_wait_time_days")
     schedules = stage(total_up(fact, ["doctor_id", *SERVICE, "specialty_name"], measures))
-    network = Window.partitionBy()
-    network_wait = ratio(F.sum("lead_days").over(network), F.sum("appointments").over(network), 1)
+    network_wait = ratio("sum(lead_days) OVER ()", "sum(appointments) OVER ()", places=1)
+    need = F.expr("bigint(ceil(appointments * avg_wait_time_days / target_wait_days)) - appointments")
     receivers = (
         schedules.groupBy("specialty_id", "specialty_name")
         .agg(*rolled_up(measures))
-        .select("*", measure("avg_wait_time_days"), network_wait.alias("target_wait_days"))
+        .selectExpr("*", measure("avg_wait_time_days"))
+        .withColumn("target_wait_days", network_wait)
         .where("avg_wait_time_days > target_wait_days AND target_wait_days > 0")
-        .withColumn("need", F.expr("ceil(appointments * (avg_wait_time_days / target_wait_days - 1))"))
+        .withColumn("need", need)
     )
-    spare = F.expr(f"available_slots - bigint(ceil(booked_slots / {target_utilization}))")
+    spare = f"available_slots - bigint(ceil(booked_slots / {target_utilization}))"
     donors = with_running_total(
         schedules.join(receivers, "specialty_id", "anti")
-        .select("*", measure("utilization_rate"), spare.alias("spare"))
+        .selectExpr("*", measure("utilization_rate"), f"{spare} AS spare")
         .where(f"available_slots >= {min_available} AND utilization_rate < {underused_below}")
         .where("spare > 0"),
         order=["utilization_rate", "doctor_id", *SERVICE],

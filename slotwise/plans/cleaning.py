@@ -128,15 +128,19 @@ def patient_bookings(tables: Tables) -> DataFrame:
     return with_patient(standardize_bookings(tables.appointments_raw, tables.scope), tables)
 
 
-def place_in_slots(tables: Tables, bookings: DataFrame, how: str) -> DataFrame:
-    """Join valid slots to their standardized bookings; ``how="left"`` keeps unbooked slots.
+def with_visit_details(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Complete rows that join a slot to its booking with the service, outcomes and time block."""
+    return with_outcomes(with_service(rows, tables)).withColumn("time_block", time_block("slot_hour"))
+
+
+def place_in_slots(tables: Tables, bookings: DataFrame) -> DataFrame:
+    """The standardized bookings that have a valid slot, with all the details of their visit.
 
     Both sides are large, but compress so well that Spark may take one for small, hence the hint.
     Clinic and specialty come last, to keep their names out of the shuffle.
     """
-    slots = with_doctor(tables.slots, tables)
-    placed = with_service(slots.join(bookings.hint("merge"), tables.key("slot_id"), how), tables)
-    return with_outcomes(placed).withColumn("time_block", time_block("slot_hour"))
+    slots = with_doctor(tables.slots, tables).hint("merge")
+    return with_visit_details(slots.join(bookings, tables.key("slot_id")), tables)
 
 
 def appointments_clean(tables: Tables) -> DataFrame:
@@ -144,7 +148,7 @@ def appointments_clean(tables: Tables) -> DataFrame:
 
     Doctor, clinic and specialty are the slot's, and its stored date, hour and weekday are trusted.
     """
-    placed = place_in_slots(tables, patient_bookings(tables), "inner")
+    placed = place_in_slots(tables, patient_bookings(tables))
     return placed.selectExpr(*tables.scope, *CLEAN_COLUMNS)
 
 

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.bookings import occupancy_flags, outcome_flags
 from slotwise.functions.dates import month_bucket, time_block
-from slotwise.plans.cleaning import OUTCOME_COLUMNS, patient_bookings, place_in_slots, valid_slots
+from slotwise.operators.joins import left_join_in_halves
+from slotwise.operators.skew import has_hot_key
+from slotwise.plans.cleaning import (
+    OUTCOME_COLUMNS,
+    patient_bookings,
+    valid_slots,
+    with_doctor,
+    with_visit_details,
+)
 from slotwise.schema import BOOKING_KEY, Tables
 from slotwise.sources.parquet import read_tables
 from slotwise.sources.views import publish
@@ -49,12 +57,12 @@ def slot_fact(tables: Tables, clean: DataFrame | None = None) -> DataFrame:
     bookings = (patient_bookings(tables) if clean is None else clean).select(
         *tables.scope, *BOOKING_KEY, "patient_type", "appointment_status", "expected_fee"
     )
-    derived = {
-        "month_start": month_bucket("slot_date"),
-        **occupancy_flags("appointment_id", "is_available"),
-    }
-    placed = place_in_slots(tables, bookings, "left")
-    return placed.withColumns(derived).selectExpr(*tables.scope, *FACT_COLUMNS)
+    slots, on = with_doctor(tables.slots, tables).hint("merge"), tables.key("slot_id")
+    if has_hot_key(tables.appointments_raw if clean is None else clean, on):
+        rows = left_join_in_halves(slots, bookings, on)
+    else:
+        rows = slots.join(bookings, on, "left")
+    return _with_occupancy(with_visit_details(rows, tables)).selectExpr(*tables.scope, *FACT_COLUMNS)
 
 
 def slot_occupancy(tables: Tables, **aggregates: Column) -> DataFrame:
@@ -71,13 +79,13 @@ def slot_occupancy(tables: Tables, **aggregates: Column) -> DataFrame:
         .groupBy(on)
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     )
-    derived = {
-        "month_start": month_bucket("slot_date"),
-        "time_block": time_block("slot_hour"),
-        **occupancy_flags("appointment_id", "is_available"),
-    }
-    slots = valid_slots(tables).join(booked.hint("merge"), on, "left")
-    return slots.withColumns(derived).drop("appointment_id")
+    slots = _with_occupancy(valid_slots(tables).hint("merge").join(booked, on, "left"))
+    return slots.withColumn("time_block", time_block("slot_hour")).drop("appointment_id")
+
+
+def _with_occupancy(rows: DataFrame) -> DataFrame:
+    flags = occupancy_flags("appointment_id", "is_available")
+    return rows.withColumns({"month_start": month_bucket("slot_date"), **flags})
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.arithmetic import relative_change
+from slotwise.functions.arithmetic import ratio
 from slotwise.plans.fact import read_fact
 from slotwise.plans.measures import report, rolled_up, summarize, total_up, totals_behind
 from slotwise.sources.views import publish
@@ -75,8 +75,9 @@ def monthly_kpis(fact: DataFrame) -> DataFrame:
 def with_leakage_change(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Set each month's change in lost revenue against the month listed before it, across gaps."""
     prior = F.lag("revenue_leakage").over(Window.partitionBy(*by).orderBy("month_start"))
-    change = relative_change("revenue_leakage", prior)
-    return months.withColumn("revenue_leakage_mom_change", change)
+    change = ratio("revenue_leakage - prior", "prior")
+    compared = months.withColumn("prior", prior)
+    return compared.withColumn("revenue_leakage_mom_change", change).drop("prior")
 
 
 def specialty_performance(fact: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions.arithmetic import MONEY, ratio
+from slotwise.functions.arithmetic import MONEY, ratio_sql
 
 # Outcome columns are null on unbooked slots, so their sums are null in a group without bookings.
 TOTALS = {
@@ -68,16 +68,16 @@ def rolled_up(measures: Sequence[str]) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in totals_behind(measures)]
 
 
-def measure(name: str) -> Column:
-    """One measure in its reported type, over a row of totals."""
+def measure(name: str) -> str:
+    """The SQL that selects one measure, in its reported type, from a row of totals."""
     if name in RATIOS:
-        return ratio(*RATIOS[name]).alias(name)
-    return F.expr(f"CAST({name} AS {MONEY}) AS {name}" if name == "revenue_leakage" else name)
+        return f"{ratio_sql(*RATIOS[name])} AS {name}"
+    return f"CAST({name} AS {MONEY}) AS {name}" if name == "revenue_leakage" else name
 
 
 def report(totals: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The ``by`` columns and ``measures`` of rows of totals."""
-    return totals.select(*by, *map(measure, measures))
+    return totals.selectExpr(*by, *map(measure, measures))
 
 
 def summarize(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:

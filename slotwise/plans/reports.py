@@ -14,7 +14,7 @@ from slotwise.functions.dates import month_bucket
 from slotwise.plans import kpis
 from slotwise.plans.cleaning import patient_bookings, place_in_slots, read_clean
 from slotwise.plans.fact import read_fact
-from slotwise.plans.measures import measure, rolled_up, summarize, total_up
+from slotwise.plans.measures import report, rolled_up, summarize, total_up
 from slotwise.schema import Tables
 from slotwise.sources.parquet import read_tables
 
@@ -103,11 +103,9 @@ def channel_performance(clean: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count("*").alias("distinct_patients"), *rolled_up(outcomes))
     )
-    month_total = F.sum("appointments").over(Window.partitionBy("month_start"))
-    share = ratio("appointments", month_total).alias("channel_share")
-    return channels.select(
-        *keys, "appointments", "distinct_patients", share, *map(measure, outcomes)
-    )
+    share = ratio("appointments", "sum(appointments) OVER (PARTITION BY month_start)")
+    shown = (*keys, "appointments", "distinct_patients", "channel_share")
+    return report(channels.withColumn("channel_share", share), shown, outcomes)
 
 
 def lost_booking_breakdown(tables: Tables) -> DataFrame:
@@ -115,7 +113,7 @@ def lost_booking_breakdown(tables: Tables) -> DataFrame:
     missed = patient_bookings(tables).where(is_missed())
     marked = missed.withColumn("fee_imputed", F.isnull("expected_fee"))
     return (
-        place_in_slots(tables, marked, "inner")
+        place_in_slots(tables, marked)
         .groupBy("appointment_status", "cancellation_reason", "payment_status")
         .agg(
             F.count("*").alias("appointments"),

@@ -31,7 +31,7 @@ def imputed_fees(tables: Tables) -> DataFrame:
     """The appointments without a fee by specialty: the fee they were given and what they lose."""
     unpriced = patient_bookings(tables).where("expected_fee IS NULL")
     return summarize(
-        place_in_slots(tables, unpriced, "inner"),
+        place_in_slots(tables, unpriced),
         ["specialty_id", "specialty_name", "expected_fee"],
         ["appointments", "revenue_leakage"],
     )

@@ -70,11 +70,12 @@ def expand_slots(
     # Each row grows several hundredfold, which Spark cannot foresee when it sizes the tasks.
     tasks = int(doctors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     day = F.col("position") * ((last - first).days + 1) + F.datediff("slot_date", F.lit(first))
+    every_week = each_date(weekday_on_or_after(F.lit(first), "weekday"), F.lit(last), step=7)
     return (
         with_row_number(practising, ["doctor_id"], "position")
         .repartition(tasks, "doctor_id")
         .withColumn("weekday", F.explode(roster_weekdays()))
-        .withColumn("slot_date", each_date(weekday_on_or_after(F.lit(first), "weekday"), F.lit(last)))
+        .withColumn("slot_date", every_week)
         .withColumn("slot_hour", F.explode(F.lit(list(hours)).cast("array<tinyint>")))
         .withColumn(
             "slot_start", F.expr("CAST(slot_date AS timestamp_ntz) + make_dt_interval(0, slot_hour)")

@@ -12,12 +12,16 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# These affect speed only. Results are the same in any session, whatever its time zone or ANSI mode.
-RECOMMENDED_SETTINGS = {
-    # Split the partitions of hot keys in joins, even where that costs another shuffle.
+# Split the partitions of hot keys in joins, even where that costs another shuffle.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# These affect speed only. Results are the same in any session, whatever its time zone or ANSI mode.
+RECOMMENDED_SETTINGS = {
+    **SKEW_SETTINGS,
     # Beyond 2000 partitions Spark averages block sizes, which would hide the hot ones.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column expression slows the building of plans.

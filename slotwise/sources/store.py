@@ -9,7 +9,7 @@ overwritten: earlier versions stay readable until their owner clears them away.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from datetime import date
 from functools import partial
 from typing import Any
@@ -47,6 +47,9 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def months(self, name: str) -> list[date]:
         """The months held by a table that is stored by month."""
         return sorted(map(date.fromisoformat, self._tables[name]["parts"]))
@@ -104,6 +107,12 @@ class Store:
         self.notes |= notes
         self.version += 1
 
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table, commit, and return the stored table."""
+        self.replace(name, rows)
+        self.commit()
+        return self.read(name)
+
     def _manifest(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010}.json"
 

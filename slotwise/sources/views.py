@@ -21,6 +21,6 @@ def view_name(layer: str) -> str:
 
 
 def publish(layer: str, rows: DataFrame) -> DataFrame:
-    """Create or replace the session's view of a layer, and return that view."""
+    """Create or replace the session's view of a layer, and return its rows."""
     rows.createOrReplaceTempView(view_name(layer))
-    return rows.sparkSession.table(view_name(layer))
+    return rows

@@ -66,7 +66,6 @@ def start_repeat_no_shows(
         no_show_date = F.expr("if(is_no_show = 1, slot_date, NULL)")
         listed = (
             join_summary(store.read("appointments"), touched, ["patient_id"], "semi")
-            .hint("rebalance")
             .groupBy("patient_id")
             .agg(
                 F.count("*").alias("appointments"),

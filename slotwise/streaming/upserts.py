@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from slotwise.session import SKEW_SETTINGS
 from slotwise.sources.store import Store
 
 
@@ -32,6 +33,9 @@ def start_upserts(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        # A stream runs in a copy of the session, so this leaves the caller's settings alone.
+        for setting, value in SKEW_SETTINGS.items():
+            batch.sparkSession.conf.set(setting, value)
         store = Store(batch.sparkSession, output_dir)
         if batch_id > store.notes.get("batch_id", -1):
             apply(batch, store)
