@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from slotwise import jobs, models, plans, streaming
 from slotwise.session import build_session
+from slotwise.sources.keyed import current_tables
 from slotwise.sources.store import Store
 from slotwise.sources.views import LAYERS, publish
 
@@ -58,10 +59,10 @@ def _run(run: Callable[..., DataFrame], args: argparse.Namespace) -> DataFrame:
 
 def _ask(args: argparse.Namespace) -> DataFrame:
     store = Store(build_session(args.master), args.store)
-    for name in store:
-        store.read(name).createOrReplaceTempView(name)
+    for name, rows in current_tables(store).items():
+        rows.createOrReplaceTempView(name)
         if name in LAYERS:
-            publish(name, store.read(name))
+            publish(name, rows)
     return store.spark.sql(args.statement)
 
 

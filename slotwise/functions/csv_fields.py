@@ -10,43 +10,72 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from slotwise.functions.arithmetic import as_column
+from slotwise.schema import Field, Table
 
 # One field as RFC 4180 has it. The quantifiers are possessive, so long fields need no backtracking.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 
 _INTEGER = "-?[0-9]+"
+_FEE = "-?[0-9]{1,6}(?:[.][0-9]{1,2})?"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = " (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 # How a value of each type must be written. It must also exist, and lie within the type's range.
 WRITTEN_FORMS = {
     "bigint": _INTEGER,
     "int": _INTEGER,
     "tinyint": _INTEGER,
-    "decimal(8,2)": "-?[0-9]{1,6}([.][0-9]{1,2})?",
+    "decimal(8,2)": _FEE,
     "date": _DATE,
-    "timestamp_ntz": _DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    "timestamp_ntz": _DATE + _TIME,
 }
 
+# Narrower forms that are sure to fit: numbers too short to overflow, and days that every year has.
+_PLAIN_DATE = "[12][0-9]{3}-(?!02-(?:29|30))(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|30)"
+_PLAIN_FORMS = {
+    "bigint": "[0-9]{1,18}",
+    "int": "[0-9]{1,9}",
+    "tinyint": "[0-9]{1,2}",
+    "decimal(8,2)": _FEE,
+    "date": _PLAIN_DATE,
+    "timestamp_ntz": _PLAIN_DATE + _TIME,
+}
+
+
+def plain_line_pattern(table: Table) -> str:
+    """A pattern for lines that are flawless at a glance, with no comma or quote inside a field.
+
+    Most lines match it, which spares them being taken apart and checked field by field.
+    """
+
+    def plain(field: Field) -> str:
+        value = _PLAIN_FORMS.get(field.type, rf'[^",\r\n]{{1,{field.max_length}}}')
+        value = value if field.required else f"(?:{value})?"
+        return f'(?:{value}|"{value}")'
+
+    return rf"\A{','.join(map(plain, table.fields))}\z"
+
 
 def split_fields(line: Column | str) -> Column:
     """The fields of a line, unquoted and untrimmed; null if its quoting is broken."""
     line = as_column(line)
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.rlike('["\r\n]'), F.split(line, ",")).when(
-        line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"), F.transform(written, _unquote)
-    )
+    well_quoted = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
+    return F.when(well_quoted, F.transform(written, _unquote))
+
 
+def unfit_positions(fields: str, columns: str) -> Column:
+    """The positions of the filled ``fields`` that do not suit their ``columns``.
 
-def fits(text: Column, column: Column) -> Column:
-    """Whether a field suits a struct of its column's ``type`` and ``max_length``; null if empty."""
-    declared = column["type"]
-    verdict = F.when(text == "", None).when(
-        declared == "string", F.length(text) <= column["max_length"]
+    ``columns`` names an array with a struct of ``type`` and ``max_length`` for each field.
+    """
+    typed = " ".join(
+        rf"WHEN '{name}' THEN text RLIKE r'\A{form}\z' AND try_cast(text AS {name}) IS NOT NULL"
+        for name, form in WRITTEN_FORMS.items()
     )
-    for data_type, form in WRITTEN_FORMS.items():
-        valid = text.rlike(rf"\A{form}\z") & F.isnotnull(text.try_cast(data_type))
-        verdict = verdict.when(declared == data_type, valid)
-    return verdict
+    fits = f"CASE {columns}[at].type {typed} ELSE length(text) <= {columns}[at].max_length END"
+    marked = f"transform({fields}, (text, at) -> if(text = '' OR {fits}, -1, at))"
+    return F.expr(f"array_remove({marked}, -1)")
 
 
 def _unquote(field: Column) -> Column:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotwise.functions.arithmetic import MONEY
+from slotwise.operators.unions import stack_rows
 from slotwise.plans import kpis
 from slotwise.plans.actions import action_opportunities
 from slotwise.plans.cleaning import appointments_clean
@@ -62,7 +62,7 @@ def describe_tables(tables: Tables) -> DataFrame:
             )
         )
 
-    return reduce(DataFrame.unionByName, map(describe, TABLES))
+    return stack_rows(map(describe, TABLES))
 
 
 def register_views(tables: Tables) -> dict[str, DataFrame]:
@@ -94,7 +94,7 @@ def control_totals(results: Mapping[str, DataFrame]) -> DataFrame:
             F.expr(f"CAST(sum({revenue}) AS {MONEY}) AS revenue_total"),
         )
 
-    return reduce(DataFrame.unionByName, (totals(*result) for result in results.items()))
+    return stack_rows(totals(*result) for result in results.items())
 
 
 def _drop(spark: SparkSession, name: str) -> None:

@@ -1,7 +1,4 @@
-"""Applying a batch of feed rows to stored tables, rewriting only the months that it touches.
-
-All copies of a booking share its booking month and its slot, so they always meet in one month.
-"""
+"""Applying a batch of feed rows to stored tables, without rebuilding them."""
 
 from __future__ import annotations
 
@@ -9,116 +6,82 @@ from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.dates import month_bucket
-from slotwise.plans import cleaning
+from slotwise.plans.cleaning import dedup_appointments, valid_slots
 from slotwise.plans.fact import slot_fact
 from slotwise.plans.kpis import monthly_kpis, with_leakage_change
-from slotwise.schema import BOOKING_KEY, BOOKING_VALUES, FEED, FEED_DELTA, Tables
+from slotwise.schema import FEED, FEED_DELTA, Tables
+from slotwise.sources.keyed import BookingTable
 from slotwise.sources.parquet import read_table, read_tables
 from slotwise.sources.store import Store, open_store
 
-# What a stored appointment keeps of its slot and patient, so that a better copy needs no new join.
-_SLOT_DETAILS = ("doctor_id", "clinic_id", "specialty_id", "slot_date", "standard_fee")
-_DETAILS = (*_SLOT_DETAILS, "patient_type")
-
 
 def merge_feed(batch: DataFrame, store: Store) -> DataFrame:
     """Merge a batch into the stored table ``bookings``, which holds the best raw copy of each.
 
     Returns that table with a ``merge_action`` of inserted, updated or unchanged for each row. Rows
-    remember the versions of the store that first and last wrote them, and a copy that only equals
-    the stored one does not displace it.
+    remember the versions of the store that inserted and last changed them, and a copy that only
+    equals the stored one changes nothing.
     """
     version = store.version + 1
-    booked_on = F.to_date("booked_at")
-    copies = batch.selectExpr(*FEED.columns, f"{version} written_in", f"{version} inserted_in")
-    if "bookings" in store:
-        copies = copies.unionByName(store.read("bookings", _months(batch, booked_on)))
-    best = cleaning.dedup_appointments(copies, carry=["written_in"], inserted_in=F.min("inserted_in"))
-    store.replace_months("bookings", best, booked_on)
-    store.commit()
 
+    def best_copies(stored: DataFrame | None) -> DataFrame:
+        copies = batch.selectExpr(*FEED.columns, f"{version} changed_in", f"{version} inserted_in")
+        if stored is not None:
+            copies = copies.unionByName(stored)
+        return dedup_appointments(copies, carry=["changed_in"], inserted_in=F.min("inserted_in"))
+
+    bookings = BookingTable(store, "bookings")
+    bookings.upsert(batch, best_copies)
+    store.commit()
     action = (
         F.when(F.col("inserted_in") == version, "inserted")
-        .when(F.col("written_in") == version, "updated")
+        .when(F.col("changed_in") == version, "updated")
         .otherwise("unchanged")
     )
-    return store.read("bookings").select(*FEED.columns, action.alias("merge_action"))
-
-
-def upsert_appointments(tables: Tables, batch: DataFrame, store: Store) -> list[date]:
-    """Upsert a batch into the stored clean table ``appointments``; return the slot months touched.
-
-    Beside its clean values, a row keeps its number of ``copies`` and the ``raw`` values of the best,
-    against which later copies compete. The five tables other than the feed must not change between
-    batches. Nothing is committed.
-    """
-
-    def as_copies(located: DataFrame) -> DataFrame:
-        known = cleaning.with_patient(located, tables)
-        return known.selectExpr(*FEED.columns, *_DETAILS, "1L AS copies")
-
-    def write(copies: DataFrame) -> None:
-        best = cleaning.dedup_appointments(copies, carry=_DETAILS, copies=F.sum("copies"))
-        standardized = cleaning.standardize(best.withColumn("raw", F.struct(*BOOKING_VALUES)))
-        store.replace_months("appointments", cleaning.with_outcomes(standardized), "slot_date")
-
-    slots = cleaning.valid_slots(tables).select("slot_id", *_SLOT_DETAILS)
-    located = batch.join(slots, "slot_id")
-    if "appointments" not in store:
-        write(as_copies(located))
-        return store.months("appointments")
-
-    located.persist()
-    try:
-        months = _months(located, "slot_date")
-        stored = store.read("appointments", months).select(*BOOKING_KEY, "raw.*", *_DETAILS, "copies")
-        write(as_copies(located).unionByName(stored))
-    finally:
-        located.unpersist()
-    return months
-
-
-def stored_fact(tables: Tables, store: Store, months: Collection[date] | None = None) -> DataFrame:
-    """The capacity fact of the given months, or of all, from the stored ``appointments``."""
-    if months is not None:
-        # The lower bound adds nothing, but unlike the list it can be pushed down to the files.
-        since = F.col("slot_date") >= min(months, default=date.max)
-        slots = tables.slots.where(since & month_bucket("slot_date").isin(*months))
-        tables = replace(tables, slots=slots)
-    return slot_fact(tables, store.read("appointments", months))
+    return bookings.read().select(*FEED.columns, action.alias("merge_action"))
 
 
 def store_monthly_kpis(tables: Tables, store: Store) -> None:
-    """Fill a new store with the appointments and the fact by month, and with the monthly KPIs."""
-    upsert_appointments(tables, tables.appointments_raw, store)
-    store.replace_months("slot_fact", stored_fact(tables, store), "month_start")
+    """Fill a new store with the capacity fact, by month, and with the monthly KPIs."""
+    store.replace_months("slot_fact", slot_fact(tables), "month_start")
     kpis = monthly_kpis(store.read("slot_fact"))
-    store.replace("monthly_kpis", kpis.withColumn("restated", F.lit(False)))
-    store.commit()
+    store.save("monthly_kpis", kpis.withColumn("restated", F.lit(False)))
 
 
 def restate_monthly_kpis(tables: Tables, batch: DataFrame, store: Store) -> DataFrame:
-    """Bring what ``store_monthly_kpis`` stored up to date with a late batch, and return the KPIs.
+    """Bring what ``store_monthly_kpis`` made of ``tables`` up to date with a late batch.
 
-    ``restated`` marks the months whose slots the batch names. The others keep their figures, except
-    that a change in lost revenue follows the month before it.
+    Returns the stored KPIs, where ``restated`` marks the months whose slots the batch names. The
+    others keep their files and figures, except that a change in lost revenue follows the month
+    before it. The batch is kept, so that its copies go on competing with those of later batches.
     """
-    months = upsert_appointments(tables, batch, store)
-    store.replace_months("slot_fact", stored_fact(tables, store, months), "month_start")
+    named = valid_slots(tables).join(batch.select("slot_id").distinct(), "slot_id", "semi")
+    months = [month for (month,) in named.select(month_bucket("slot_date")).distinct().collect()]
+    store.append("late_feed", batch.select(FEED.columns))
+    feed = tables.appointments_raw.unionByName(store.read("late_feed"))
+    touched = _only_months(replace(tables, appointments_raw=feed), months)
+    store.replace_months("slot_fact", slot_fact(touched), "month_start")
+
     restated = F.col("month_start").isin(months)
     kept = store.read("monthly_kpis").where(~restated).drop("restated")
-    kpis = kept.unionByName(monthly_kpis(store.read("slot_fact", months)))
-    store.replace("monthly_kpis", with_leakage_change(kpis).withColumn("restated", restated))
-    store.commit()
-    return store.read("monthly_kpis")
+    kpis = with_leakage_change(kept.unionByName(monthly_kpis(store.read("slot_fact", months))))
+    return store.save("monthly_kpis", kpis.withColumn("restated", restated))
+
 
+def _only_months(tables: Tables, months: Collection[date]) -> Tables:
+    """The slots of the given months, and a part of the feed that holds all their rows.
 
-def _months(rows: DataFrame, day: Column | str) -> list[date]:
-    return sorted(rows.agg(F.collect_set(month_bucket(day))).first()[0])
+    The bounds on date and id change no result, but let Parquet skip the rest of a long history.
+    """
+    since = F.col("slot_date") >= min(months, default=date.max)
+    slots = tables.slots.where(since & month_bucket("slot_date").isin(*months))
+    lowest, highest = slots.agg(F.min("slot_id"), F.max("slot_id")).first()
+    feed = tables.appointments_raw.where(F.col("slot_id").between(lowest, highest))
+    return replace(tables, slots=slots, appointments_raw=feed)
 
 
 def run_merge_feed_delta(
@@ -136,6 +99,6 @@ def run_restate_monthly_kpis(
 ) -> DataFrame:
     """Restate the stored fact and monthly KPIs for the months that the next batch touches."""
     store, tables = open_store(spark, output_dir), read_tables(spark, data_dir)
-    if "appointments" not in store:
+    if "slot_fact" not in store:
         store_monthly_kpis(tables, store)
     return restate_monthly_kpis(tables, read_table(spark, data_dir, FEED_DELTA), store)

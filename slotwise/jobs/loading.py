@@ -6,12 +6,11 @@ keeps the tables consistent, and ``save_tables`` only deliveries that are flawle
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.operators.joins import join_summary
+from slotwise.operators.unions import stack_rows
 from slotwise.plans.constraints import comparable, faulty_deliveries
 from slotwise.plans.fact import slot_fact
 from slotwise.plans.kpis import kpi_overview
@@ -29,15 +28,15 @@ def load_tables(lines: DataFrame, store: Store) -> DataFrame:
 
     Empty required fields, repeated keys and missing parents do not keep a record out.
     """
-    records = _stage_records(parse_records(lines).drop("line_text")).withColumn(
-        "readable", F.expr("fits IS NOT NULL AND array_contains(fits, false) IS NOT TRUE")
-    )
+    records = _stage_records(parse_records(lines).drop("line_text"))
+    records = records.withColumn("readable", F.expr("array_size(unfit) = 0"))
+    empty_fields = "size(fields) - size(array_remove(fields, ''))"
     account = records.groupBy(_FILE).agg(
         F.count("*").alias("records"),
-        F.expr("count_if(fits IS NULL)").alias("malformed_records"),
-        F.expr("count_if(fits IS NOT NULL AND NOT readable)").alias("unfit_records"),
+        F.expr("count_if(fields IS NULL)").alias("malformed_records"),
+        F.expr("count_if(NOT readable)").alias("unfit_records"),
         F.count_if("readable").alias("loaded_rows"),
-        F.expr("sum(if(readable, size(fits) - size(array_compact(fits)), 0))").alias("null_fields"),
+        F.expr(f"sum(if(readable, {empty_fields}, 0))").alias("null_fields"),
     )
     staging = {table.name: typed_rows(records.where("readable"), table) for table in TABLES}
     store.replace_all({**staging, "load_report": account})
@@ -60,7 +59,7 @@ def quarantine_bad_records(lines: DataFrame, store: Store) -> DataFrame:
         judged = _mark_orphans(_mark_repeats(rows, table), table, store)
         store.replace(table.name, judged.where("fault IS NULL").select("delivery_id", *table.columns))
         rejected.append(judged.where("fault IS NOT NULL").selectExpr(*shown))
-    store.replace("quarantine", reduce(DataFrame.unionByName, rejected))
+    store.replace("quarantine", stack_rows(rejected))
     store.commit()
     return store.read("quarantine")
 
@@ -143,7 +142,7 @@ def _save_report(lines: DataFrame, store: Store) -> DataFrame:
     )
     delivered = record_lines(lines).groupBy(_FILE).agg(F.count("*").alias("records"))
     rows = (store.read(t.name).selectExpr("delivery_id", f"'{t.name}' table_name") for t in TABLES)
-    stored = reduce(DataFrame.union, rows).groupBy(_FILE).agg(F.count("*").alias("stored_rows"))
+    stored = stack_rows(rows).groupBy(_FILE).agg(F.count("*").alias("stored_rows"))
     return (
         verdicts.join(delivered, _FILE, "left")
         .join(stored, _FILE, "left")

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
+from slotwise.operators.unions import stack_rows
 from slotwise.plans import profiling
 from slotwise.schema import Tables
 from slotwise.sources.parquet import read_tables
@@ -61,7 +60,7 @@ def _summary(store: Store) -> DataFrame:
             "duplicate_candidates", duplicate_keys="count(*)", surplus_rows="sum(duplicate_rows - 1)"
         ),
     ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return stack_rows(parts)
 
 
 def run_quality_profile(

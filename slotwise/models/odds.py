@@ -6,6 +6,7 @@ per combination. However long the history is, it is read once.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -31,23 +32,23 @@ class OddsModel:
     for each of its values. A model that had nothing to learn from has no terms.
     """
 
-    factors: Mapping[str, str]
+    factors: Sequence[str]
     coefficients: Mapping[str, float]
     rows: Mapping[str, int]
 
     def log_odds(self) -> Column:
         """The log odds of a row. A value that the model has not seen adds nothing."""
         total = F.lit(self.coefficients.get(INTERCEPT, 0.0))
-        for factor, data_type in self.factors.items():
-            own = {t: w for t, w in self.coefficients.items() if t.partition(":")[0] == factor}
-            if own:
-                lookup = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))
-                total += F.coalesce(F.try_element_at(lookup, _term(factor, data_type)), F.lit(0.0))
+        terms = [(*term.partition(":"), weight) for term, weight in self.coefficients.items()]
+        for factor in self.factors:
+            own = {value if colon else "true": w for name, colon, value, w in terms if name == factor}
+            weights = F.from_json(F.lit(json.dumps(own)), "map<string, double>")
+            total += F.coalesce(F.try_element_at(weights, F.expr(f"string({factor})")), F.lit(0.0))
         return total
 
 
 def fit_odds(
-    rows: DataFrame, label: str, factors: Sequence[str], penalty: float, tolerance: float = 1e-9
+    rows: DataFrame, label: str, factors: Sequence[str], penalty: float, max_steps: int = 1000
 ) -> OddsModel:
     """Minimize the mean log loss of the 0/1 ``label`` plus ``penalty`` times the squared terms."""
     types = dict(rows.select(*factors).dtypes)
@@ -65,7 +66,7 @@ def fit_odds(
         .collect()
     )
     if not any(found.both_labels for found in occurrences):
-        return OddsModel(types, {}, {})
+        return OddsModel(factors, {}, {})
 
     sizes = {factor: 0 for factor, data_type in types.items() if data_type == "boolean"}
     sizes |= {found.term: found.rows for found in occurrences}
@@ -77,11 +78,11 @@ def fit_odds(
         weightCol="count",
         regParam=2 * penalty,
         standardization=False,
-        tol=tolerance,
-        maxIter=1000,
+        tol=1e-9,
+        maxIter=max_steps,
     ).fit(encoder.transform(cells))
     coefficients = dict(zip(vocabulary, fitted.coefficients.toArray().tolist()))
-    return OddsModel(types, coefficients | {INTERCEPT: fitted.intercept}, sizes)
+    return OddsModel(factors, coefficients | {INTERCEPT: fitted.intercept}, sizes)
 
 
 def score_later_rows(
@@ -100,7 +101,7 @@ def score_later_rows(
     most for groups with little history.
     """
     rows = stage(rows)
-    model = fit_odds(rows.where(is_history), label, factors, penalty=1e-4, tolerance=1e-4)
+    model = fit_odds(rows.where(is_history), label, factors, penalty=1e-4, max_steps=12)
     rows = rows.withColumn("_log_odds", model.log_odds())
     step = f"sum({label} - _expected) / (sum(_expected * (1 - _expected)) + {shrinkage})"
     corrections = (

@@ -7,12 +7,12 @@ constraint even if it holds. Most take the output of ``parse_records``.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import fold
+from slotwise.operators.unions import stack_rows
 from slotwise.schema import CSV_LINES, TABLES, Table, Tables, UniqueKey
 from slotwise.sources.deliveries import by_table, parse_records
 from slotwise.sources.parquet import read_table
@@ -28,7 +28,7 @@ class ConstraintError(ValueError):
 def check_not_null(records: DataFrame) -> DataFrame:
     """For each required column, the well-formed records that leave it empty."""
     empty = {
-        (table.name, field.name): f"count_if(table_name = '{table.name}' AND get(fields, {at}) = '')"
+        (table.name, field.name): _count_in(table, f"get(fields, {at}) = ''")
         for table in TABLES
         for at, field in enumerate(table.fields)
         if field.required
@@ -39,7 +39,7 @@ def check_not_null(records: DataFrame) -> DataFrame:
 def check_column_domains(records: DataFrame) -> DataFrame:
     """For each column, the well-formed records whose value does not fit its type or length."""
     unfit = {
-        (table.name, field.name): f"count_if(table_name = '{table.name}' AND NOT get(fits, {at}))"
+        (table.name, field.name): _count_in(table, f"array_contains(unfit, {at})")
         for table in TABLES
         for at, field in enumerate(table.fields)
     }
@@ -86,7 +86,7 @@ def check_tables(tables: Tables) -> DataFrame:
             values = rows.groupBy(*tables.scope, comparable(table, key).alias("value")).count()
             repeated = "count_if(count > 1 AND value IS NOT NULL)"
             audits.append(_audit(values, {(table.name, key.name): repeated}))
-    return reduce(DataFrame.unionByName, audits)
+    return stack_rows(audits)
 
 
 def require_valid(tables: Tables) -> None:
@@ -97,6 +97,10 @@ def require_valid(tables: Tables) -> None:
         raise ConstraintError(f"The input has missing or repeated values in {details}")
 
 
+def _count_in(table: Table, condition: str) -> str:
+    return f"count(*) FILTER (WHERE table_name = '{table.name}' AND {condition})"
+
+
 def _audit(rows: DataFrame, counts: Mapping[tuple[str, str], str]) -> DataFrame:
     """One row for each (table, constraint), with the value of its SQL aggregate over ``rows``."""
     results = ", ".join(f"('{table}', '{name}', {n})" for (table, name), n in counts.items())
@@ -117,7 +121,8 @@ def _key_mentions(records: DataFrame) -> DataFrame:
         entries = []
         for column, reference in roles:
             at, is_name = table.columns.index(column), table.field(column).type == "string"
-            entries.append(f"('{column}', {reference}, {is_name}, if(fits[{at}], fields[{at}], NULL))")
+            text = f"if(array_contains(unfit, {at}), NULL, nullif(get(fields, {at}), ''))"
+            entries.append(f"('{column}', {reference}, {is_name}, {text})")
         return f"array({', '.join(entries)})"
 
     mentioned = F.inline(by_table(mentions)).alias("key", "reference", "is_name", "text")

@@ -62,7 +62,7 @@ def slot_fact(tables: Tables, clean: DataFrame | None = None) -> DataFrame:
         rows = left_join_in_halves(slots, bookings, on)
     else:
         rows = slots.join(bookings, on, "left")
-    return _with_occupancy(with_visit_details(rows, tables)).selectExpr(*tables.scope, *FACT_COLUMNS)
+    return with_occupancy(with_visit_details(rows, tables)).selectExpr(*tables.scope, *FACT_COLUMNS)
 
 
 def slot_occupancy(tables: Tables, **aggregates: Column) -> DataFrame:
@@ -79,11 +79,12 @@ def slot_occupancy(tables: Tables, **aggregates: Column) -> DataFrame:
         .groupBy(on)
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     )
-    slots = _with_occupancy(valid_slots(tables).hint("merge").join(booked, on, "left"))
+    slots = with_occupancy(valid_slots(tables).hint("merge").join(booked, on, "left"))
     return slots.withColumn("time_block", time_block("slot_hour")).drop("appointment_id")
 
 
-def _with_occupancy(rows: DataFrame) -> DataFrame:
+def with_occupancy(rows: DataFrame) -> DataFrame:
+    """Add the reporting month and the occupancy flags to slots that may have an appointment."""
     flags = occupancy_flags("appointment_id", "is_available")
     return rows.withColumns({"month_start": month_bucket("slot_date"), **flags})
 

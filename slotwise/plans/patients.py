@@ -108,21 +108,18 @@ def confirmation_worklist(clean: DataFrame, run_date: date, min_history: int = 5
         CAST(no_show_appointments AS decimal(18,0)) * sum(appointments) OVER ()
         > CAST(appointments AS decimal(18,0)) * sum(no_show_appointments) OVER ()
     """
-    history = total_up(clean.where(F.col("slot_date") < run_date), ["specialty_id"], ["no_show_rate"])
+    shown = (*BOOKING_KEY, "clinic_id", "specialty_id", "slot_date", "expected_fee")
+    traits = {"first_time": is_first_time(), "long_lead": is_long_lead()}
+    rows = stage(clean.withColumns(traits).selectExpr(*shown, *traits, "is_no_show"))
+    history = total_up(rows.where(F.col("slot_date") < run_date), ["specialty_id"], ["no_show_rate"])
     risks = history.selectExpr(
         "specialty_id", f"appointments >= {min_history} AND {above_network} AS high_risk"
     )
-    reasons = {
-        "high_risk_specialty": F.expr("high_risk IS TRUE"),
-        "first_time": is_first_time(),
-        "long_lead": is_long_lead(),
-    }
     return (
-        clean.where((F.to_date("booked_at") < run_date) & (F.col("slot_date") >= run_date))
+        rows.where((F.to_date("booked_at") < run_date) & (F.col("slot_date") >= run_date))
         .join(risks, "specialty_id", "left")
-        .withColumns(reasons)
-        .where(" OR ".join(reasons))
-        .select(*BOOKING_KEY, "clinic_id", "specialty_id", "slot_date", "expected_fee", *reasons)
+        .selectExpr(*shown, "high_risk IS TRUE AS high_risk_specialty", *traits)
+        .where("high_risk_specialty OR first_time OR long_lead")
     )
 
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.bookings import STATUS_SYNONYMS, UNKNOWN, standardize_status, status_token
 from slotwise.functions.dates import month_bucket
 from slotwise.functions.text import fold, is_blank
+from slotwise.operators.unions import stack_rows
 from slotwise.plans.cleaning import dedup_appointments, standardize
 from slotwise.schema import BOOKING_KEY, CLINICS, FEED, PATIENTS, SLOTS, TABLES, Tables
 from slotwise.sources.parquet import read_table, read_tables
@@ -21,7 +20,7 @@ def table_row_counts(tables: Tables) -> DataFrame:
         tables[table.name].selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
         for table in TABLES
     )
-    return reduce(DataFrame.unionByName, counts)
+    return stack_rows(counts)
 
 
 def slot_date_range(slots: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions.csv_fields import fits, split_fields
+from slotwise.functions.csv_fields import plain_line_pattern, split_fields, unfit_positions
 from slotwise.schema import TABLES, Table
 
 
@@ -29,33 +29,37 @@ def parse_records(lines: DataFrame, tables: Sequence[Table] = TABLES) -> DataFra
     """Check the ``record_lines`` of all tables against their declared schemas, in one pass. Adds:
 
     - ``fields``: the text of each field, or null if the quoting or the number of fields is wrong;
-    - ``fits``: whether each field suits its column, null for an empty one;
+    - ``unfit``: the positions of the fields that do not suit their column, counted from 0;
     - ``fault``: the first of ``malformed``, ``missing_required`` and ``unfit_value`` that applies.
     """
 
+    def is_plain(table: Table) -> str:
+        return f"line_text RLIKE r'{plain_line_pattern(table)}'"
+
     def columns(table: Table) -> str:
-        structs = (
-            f"struct('{field.type}' type, {field.max_length or 0} max_length)"
-            for field in table.fields
-        )
+        structs = (f"('{f.type}' AS type, {f.max_length or 0} AS max_length)" for f in table.fields)
         return f"array({', '.join(structs)})"
 
     def misses_required(table: Table) -> str:
-        required = (at for at, field in enumerate(table.fields) if field.required)
-        return " OR ".join(f"fits[{at}] IS NULL" for at in required)
+        return " OR ".join(f"fields[{at}] = ''" for at, f in enumerate(table.fields) if f.required)
 
+    plain = F.col("plain")
+    plain_fields = F.split(F.replace("line_text", F.lit('"')), ",")
+    unfit = F.when(plain, F.array()).otherwise(unfit_positions("fields", "columns"))
     fault = (
-        F.when(F.isnull("fits"), "malformed")
+        F.when(plain, None)
+        .when(F.isnull("fields"), "malformed")
         .when(by_table(misses_required, tables), "missing_required")
-        .when(F.array_contains("fits", False), "unfit_value")
+        .when(F.expr("array_size(unfit) > 0"), "unfit_value")
     )
     return (
         record_lines(lines, tables)
-        .withColumns({"fields": split_fields("line_text"), "columns": by_table(columns, tables)})
+        .withColumns({"plain": by_table(is_plain, tables), "columns": by_table(columns, tables)})
+        .withColumn("fields", F.when(plain, plain_fields).otherwise(split_fields("line_text")))
         .withColumn("fields", F.expr("if(array_size(fields) = array_size(columns), fields, NULL)"))
-        .withColumn("fits", F.zip_with("fields", "columns", fits))
+        .withColumn("unfit", unfit)
         .withColumn("fault", fault)
-        .drop("columns")
+        .drop("plain", "columns")
     )
 
 

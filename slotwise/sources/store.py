@@ -23,6 +23,8 @@ from slotwise.session import in_parallel
 from slotwise.sources import files
 from slotwise.sources.scratch import scratch_dir
 
+# The folders of a table by month, or all under one key if it is not stored by month.
+Parts = dict[str, list[str]]
 _WHOLE = "*"
 
 
@@ -52,42 +54,39 @@ class Store:
 
     def months(self, name: str) -> list[date]:
         """The months held by a table that is stored by month."""
-        return sorted(map(date.fromisoformat, self._tables[name]["parts"]))
+        return sorted(map(date.fromisoformat, self._parts(name)))
 
     def folders(self, name: str, months: Collection[date] | None = None) -> list[str]:
         """The folders that hold a table, or just the given months of it."""
-        parts = self._tables[name]["parts"]
+        parts = self._parts(name)
         wanted = parts if months is None else map(date.isoformat, months)
         return [f"{self.root}/{folder}" for part in wanted for folder in parts.get(part, ())]
 
     def read(self, name: str, months: Collection[date] | None = None) -> DataFrame:
         """A table, or just the given months of one that is stored by month."""
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(name, months))
+        return self._read(name, self.folders(name, months))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the content of a table."""
-        self._set(name, rows, {_WHOLE: [self._write(name, rows)]})
+        self._set(name, rows, self._write(name, rows))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables, writing them side by side."""
         in_parallel(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table."""
-        earlier = self._tables[name]["parts"][_WHOLE] if name in self else []
-        self._set(name, rows, {_WHOLE: [*earlier, self._write(name, rows)]})
-
     def replace_months(self, name: str, rows: DataFrame, day: Column | str) -> None:
         """Replace the months that ``day`` takes in ``rows``. The other months keep their files."""
-        by_month = rows.withColumn("_month", month_bucket(day)).hint("rebalance", "_month")
-        folder = self._write(name, by_month, partition_by="_month")
-        written = {
-            child.removeprefix("_month="): [f"{folder}/{child}"]
-            for child in files.names_in(self.spark, f"{self.root}/{folder}")
-            if child.startswith("_month=")
-        }
-        self._set(name, rows, (self._tables[name]["parts"] if name in self else {}) | written)
+        self._set(name, rows, self._parts(name) | self._write(name, rows, day))
+
+    def append(self, name: str, rows: DataFrame, by_month_of: Column | None = None) -> DataFrame:
+        """Add ``rows`` to a table, and return them as stored."""
+        held, written = self._parts(name), self._write(name, rows, by_month_of)
+        self._set(name, rows, {p: held.get(p, []) + written.get(p, []) for p in held | written})
+        return self._read(name, [f"{self.root}/{folder}" for (folder,) in written.values()])
+
+    def forget(self, name: str) -> None:
+        """Leave a table out of later versions."""
+        self._tables.pop(name, None)
 
     def adopt(self, inner: Store) -> None:
         """Take over the tables of a store that lies within this one's folder, without copying."""
@@ -116,12 +115,27 @@ class Store:
     def _manifest(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010}.json"
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _parts(self, name: str) -> Parts:
+        return self._tables[name]["parts"] if name in self else {}
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, name: str, rows: DataFrame, day: Column | str | None = None) -> Parts:
         folder = self.new_folder(name)
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
-        return folder
+        if day is None:
+            rows.write.parquet(f"{self.root}/{folder}")
+            return {_WHOLE: [folder]}
+        by_month = rows.withColumn("_month", month_bucket(day)).hint("rebalance", "_month")
+        by_month.write.parquet(f"{self.root}/{folder}", partitionBy="_month")
+        return {
+            child.removeprefix("_month="): [f"{folder}/{child}"]
+            for child in files.names_in(self.spark, f"{self.root}/{folder}")
+            if child.startswith("_month=")
+        }
 
-    def _set(self, name: str, rows: DataFrame, parts: dict[str, list[str]]) -> None:
+    def _set(self, name: str, rows: DataFrame, parts: Parts) -> None:
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
 
 

@@ -14,39 +14,87 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slotwise.functions.bookings import UNKNOWN, standardize_channel, standardize_status
-from slotwise.jobs.incremental import stored_fact, upsert_appointments
+from slotwise.functions.bookings import (
+    UNKNOWN,
+    outcome_flags,
+    standardize_channel,
+    standardize_status,
+)
 from slotwise.operators.joins import join_summary
+from slotwise.operators.unions import stack_rows
+from slotwise.plans import cleaning
+from slotwise.plans.fact import with_occupancy
 from slotwise.plans.kpis import DRILL_DOWN_MEASURES
-from slotwise.plans.measures import summarize
+from slotwise.plans.measures import report, rolled_up, total_up, totals_behind
 from slotwise.plans.profiling import mark_missing, missing_conditions
-from slotwise.schema import BOOKING_KEY, FEED, PATIENTS, SLOTS, Tables
+from slotwise.schema import BOOKING_KEY, BOOKING_VALUES, FEED, PATIENTS, SLOTS, Tables
+from slotwise.sources.keyed import BookingTable, Change
 from slotwise.sources.parquet import read_table, read_tables
 from slotwise.sources.store import Store, open_store
 from slotwise.streaming.inputs import backfill
 from slotwise.streaming.upserts import start_upserts
 
+# The columns of the live clean table.
+LIVE_COLUMNS = (
+    *BOOKING_KEY,
+    "doctor_id",
+    "clinic_id",
+    "specialty_id",
+    "slot_date",
+    "appointment_status",
+    "cancellation_reason",
+    "payment_status",
+    "source_channel",
+    "expected_fee",
+    "booking_lead_days",
+    "revenue_lost",
+    "copies",
+)
+
+
+def upsert_appointments(tables: Tables, batch: DataFrame, store: Store) -> Change:
+    """Upsert a batch of feed rows into the stored clean table ``appointments``.
+
+    A stored row also keeps the ``raw`` values of its best copy, for later copies to compete with.
+    """
+
+    def clean(stored: DataFrame | None) -> DataFrame:
+        copies = batch.selectExpr(*FEED.columns, "1L AS copies")
+        if stored is not None:
+            copies = copies.unionByName(stored.select(*BOOKING_KEY, "raw.*", "copies"))
+        best = cleaning.dedup_appointments(copies, copies=F.sum("copies"))
+        bookings = cleaning.standardize(best.withColumn("raw", F.struct(*BOOKING_VALUES)))
+        placed = cleaning.place_in_slots(tables, cleaning.with_patient(bookings, tables))
+        return placed.selectExpr(*LIVE_COLUMNS, "is_available", "raw")
+
+    return BookingTable(store, "appointments").upsert(batch, clean)
+
+
+def live_appointments(store: Store) -> DataFrame:
+    """The clean appointments so far, each with the number of ``copies`` seen of it."""
+    return BookingTable(store, "appointments").read().selectExpr(*LIVE_COLUMNS)
+
 
 def start_appointments_clean(
     tables: Tables, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``appointments`` current, replacing a booking when a better copy arrives."""
+    """Keep ``live_appointments`` current, replacing a booking when a better copy arrives."""
     apply = partial(upsert_appointments, tables)
     return start_upserts(tables.appointments_raw, output_dir, apply, every)
 
 
 def start_monthly_kpis(tables: Tables, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``clinic_monthly_kpis`` current, recomputing the months that each batch touches."""
-    name, keys = "clinic_monthly_kpis", ("clinic_id", "month_start")
+    """Keep ``clinic_monthly_kpis`` current, by adjusting the stored totals behind its measures."""
+    name, keys, measures = "clinic_monthly_totals", ("clinic_id", "month_start"), DRILL_DOWN_MEASURES
+    signed = [f"if(sign > 0, {total}, -{total}) AS {total}" for total in totals_behind(measures)]
 
     def apply(batch: DataFrame, store: Store) -> None:
-        months = upsert_appointments(tables, batch, store)
+        changes = total_up(_fact_changes(tables, batch, store), [*keys, "sign"], measures)
+        totals = changes.selectExpr(*keys, *signed)
         if name in store:
-            kpis = summarize(stored_fact(tables, store, months), keys, DRILL_DOWN_MEASURES)
-            kpis = kpis.unionByName(store.read(name).where(~F.col("month_start").isin(months)))
-        else:
-            kpis = summarize(stored_fact(tables, store), keys, DRILL_DOWN_MEASURES)
-        store.replace(name, kpis)
+            totals = totals.unionByName(store.read(name))
+        store.replace(name, totals.groupBy(*keys).agg(*rolled_up(measures)))
+        store.replace("clinic_monthly_kpis", report(store.read(name), keys, measures))
 
     return start_upserts(tables.appointments_raw, output_dir, apply, every)
 
@@ -59,17 +107,16 @@ def start_repeat_no_shows(
     The patients of each batch are judged afresh, since a better copy can undo a no-show.
     """
     name = "repeat_no_shows"
+    no_show_date = F.expr("if(appointment_status = 'no_show', slot_date, NULL)")
 
     def apply(batch: DataFrame, store: Store) -> None:
-        upsert_appointments(tables, batch, store)
-        touched = batch.select("patient_id").distinct()
-        no_show_date = F.expr("if(is_no_show = 1, slot_date, NULL)")
+        touched = upsert_appointments(tables, batch, store).added.select("patient_id").distinct()
         listed = (
-            join_summary(store.read("appointments"), touched, ["patient_id"], "semi")
+            join_summary(live_appointments(store), touched, ["patient_id"], "semi")
             .groupBy("patient_id")
             .agg(
                 F.count("*").alias("appointments"),
-                F.sum("is_no_show").alias("no_show_appointments"),
+                F.count(no_show_date).alias("no_show_appointments"),
                 F.sum("revenue_lost").alias("revenue_leakage"),
                 F.min(no_show_date).alias("first_no_show_date"),
                 F.max(no_show_date).alias("last_no_show_date"),
@@ -115,6 +162,25 @@ def start_feed_quality(
     return start_upserts(checked, output_dir, apply, every)
 
 
+def _fact_changes(tables: Tables, batch: DataFrame, store: Store) -> DataFrame:
+    """Upsert a batch, and return the fact rows that it adds (``sign`` 1) and removes (-1).
+
+    The fact starts as one unbooked row per slot. A slot's first booking takes the place of that row,
+    and a better copy takes the place of the earlier one.
+    """
+    slot = ("slot_id", "clinic_id", "slot_date", "is_available")
+    earlier = store.read("appointments") if "appointments" in store else None
+    removed, added = upsert_appointments(tables, batch, store)
+    booked = added.select(*slot).dropDuplicates(["slot_id"])
+    if earlier is None:
+        parts = [(added, 1), (booked, -1), (cleaning.valid_slots(tables).select(*slot), 1)]
+    else:
+        newly_booked = booked.join(earlier.select("slot_id").distinct(), "slot_id", "anti")
+        parts = [(added, 1), (newly_booked, -1), (removed, -1)]
+    rows = stack_rows(part.withColumn("sign", F.lit(sign)) for part, sign in parts)
+    return with_occupancy(rows).withColumns(outcome_flags("appointment_status"))
+
+
 def _backfilled(
     start: Callable[[Tables, str], StreamingQuery],
     spark: SparkSession,
@@ -131,13 +197,7 @@ def run_stream_appointments_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into a clean appointment table."""
-    store = _backfilled(start_appointments_clean, spark, data_dir, output_dir)
-    return store.read("appointments").select(
-        *BOOKING_KEY,
-        *("doctor_id", "clinic_id", "specialty_id", "slot_date"),
-        *("appointment_status", "cancellation_reason", "payment_status", "source_channel"),
-        *("expected_fee", "booking_lead_days", "revenue_lost", "copies"),
-    )
+    return live_appointments(_backfilled(start_appointments_clean, spark, data_dir, output_dir))
 
 
 def run_stream_monthly_kpis(

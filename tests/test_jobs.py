@@ -10,6 +10,7 @@ from slotwise import read_table, read_tables
 from slotwise.jobs import catalog, exporting, incremental, loading, refresh
 from slotwise.plans.constraints import ConstraintError
 from slotwise.schema import CSV_LINES, FEED, TABLES
+from slotwise.sources.keyed import BookingTable
 from slotwise.sources.store import Store
 from slotwise.sources.views import LAYERS
 from tests.networks import awkward_network, booking, delivered_lines, small_network
@@ -164,10 +165,22 @@ def test_a_delivery_is_saved_whole_and_only_once(spark, output_dir, monkeypatch)
     assert save(deliveries | {2: small_network()}) == ["1 slots True 9 9", "2 slots True 9 9"]
 
 
+def test_each_valid_delivery_gets_the_overview_of_its_own_tables(spark, tmp_path):
+    dearer = small_network()
+    dearer["specialties"][1] = '"02",Skin,1000,30'
+    deliveries = {1: small_network(), 2: dearer, 3: small_network() | {"patients": []}, 4: {}}
+    folder = write_tables(tmp_path, {"csv_lines": delivered_lines(deliveries)})
+    assert sorted(texts(loading.run_delivery_kpi_overview(spark, folder))) == [
+        "1 8 2 0.2500 0.3750 1.0000 8.6 8.6 515.00",
+        "2 8 2 0.2500 0.3750 1.0000 8.6 8.6 1415.00",
+        "4 0 None None None None None None None",
+    ]
+
+
 def test_a_stopped_merge_leaves_the_old_table(spark, awkward_dir, output_dir, monkeypatch):
     with stop_at(monkeypatch, Store, "commit", call=2), pytest.raises(Stopped):
         incremental.run_merge_feed_delta(spark, awkward_dir, output_dir)
-    before = Store(spark, output_dir).read("bookings").select(FEED.columns)
+    before = BookingTable(Store(spark, output_dir), "bookings").read().select(FEED.columns)
     assert_matches_sql(before, "dedup_appointments", awkward_dir)
 
     merged = incremental.run_merge_feed_delta(spark, awkward_dir, output_dir)

@@ -6,9 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from slotwise.cli import all_queries, main
+from slotwise.schema import FEED
+from slotwise.sources.keyed import BookingTable
 from slotwise.sources.scratch import scratch_dir, stage
 from slotwise.sources.store import Store
-from tests.support import texts
+from tests.networks import booking
+from tests.support import frame, texts
 
 
 def test_writes_are_invisible_until_committed(spark, output_dir):
@@ -42,6 +45,24 @@ def test_months_are_replaced_one_by_one(spark, tmp_path):
     assert texts(store.read("visits", [date(2025, 3, 1), date(2025, 4, 1)])) == ["2025-03-01"]
 
 
+def test_upserts_append_until_the_changed_months_are_compacted(spark, output_dir):
+    table = BookingTable(Store(spark, output_dir), "bookings", compact_after=2)
+    january, february = [date(2025, 1, 1)], [date(2025, 2, 1)]
+
+    def upsert(*rows):
+        batch = frame(spark, FEED, rows)
+        table.upsert(batch, lambda stored: batch)
+        table.store.commit()
+        return sorted(texts(table.read(), "appointment_id", "expected_fee"))
+
+    upsert(booking(1, 1, "2025-01-05", fee=1), booking(2, 1, "2025-02-05", fee=1))
+    untouched = table.store.folders("bookings", january)
+    for fee, folders in ((2, 2), (3, 3), (4, 2)):
+        assert upsert(booking(2, 1, "2025-02-05", fee=fee)) == ["1 1.00", f"2 {fee}.00"]
+        assert len(table.store.folders("bookings", february)) == folders
+    assert table.store.folders("bookings", january) == untouched
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     files = stage(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

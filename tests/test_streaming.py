@@ -50,8 +50,7 @@ def test_a_batch_counts_once_wherever_the_job_fails(spark, awkward_dir, inbox, o
         catch_up()
     catch_up()
 
-    columns = sql_result("stream_appointments_clean", awkward_dir).column_names
-    stored = Store(spark, output_dir).read("appointments").select(columns)
+    stored = live_tables.live_appointments(Store(spark, output_dir))
     assert_matches_sql(stored, "stream_appointments_clean", awkward_dir)
 
 
