@@ -2,6 +2,6 @@
 
 from slotwise.schema import Tables
 from slotwise.session import build_session
-from slotwise.sources.parquet import read_table, read_tables
+from slotwise.sources.inputs import read_table, read_tables
 
 __all__ = ["Tables", "build_session", "read_table", "read_tables"]

@@ -15,12 +15,15 @@ from slotwise.plans.actions import action_opportunities
 from slotwise.plans.cleaning import appointments_clean
 from slotwise.plans.fact import slot_fact
 from slotwise.schema import TABLES, Table, Tables
-from slotwise.sources.parquet import read_tables
+from slotwise.sources.inputs import read_tables
 from slotwise.sources.store import Store, open_store
 from slotwise.sources.views import LAYERS, publish, view_name
 
 DATABASE = "slotwise"
 
+_DESCRIPTION = "column_name, column_position, data_type, is_required, filled_values"
+_LOSS_COLUMNS = ("revenue_lost", "revenue_leakage")
+
 
 def create_tables(tables: Tables, store: Store, database: str = DATABASE) -> Tables:
     """Reset ``database``: drop its views and tables, create the six tables and fill them.
@@ -56,10 +59,7 @@ def describe_tables(tables: Tables) -> DataFrame:
         return (
             tables[table.name]
             .selectExpr(f"array({columns}) AS columns")
-            .selectExpr(
-                f"'{table.name}' AS table_name",
-                "inline(columns) (column_name, column_position, data_type, is_required, filled_values)",
-            )
+            .selectExpr(f"'{table.name}' AS table_name", f"inline(columns) AS ({_DESCRIPTION})")
         )
 
     return stack_rows(map(describe, TABLES))
@@ -83,10 +83,10 @@ def register_views(tables: Tables) -> dict[str, DataFrame]:
 
 
 def control_totals(results: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``name``, size, columns and lost revenue of each result. The revenue totals must agree."""
+    """The ``name``, size, columns and lost revenue of each result. The revenues must agree."""
 
     def totals(name: str, rows: DataFrame) -> DataFrame:
-        revenue = next((c for c in ("revenue_lost", "revenue_leakage") if c in rows.columns), "NULL")
+        revenue = next((column for column in _LOSS_COLUMNS if column in rows.columns), "NULL")
         return rows.agg(
             F.lit(name).alias("name"),
             F.expr("count(*) AS row_count"),

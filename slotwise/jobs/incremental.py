@@ -14,8 +14,8 @@ from slotwise.plans.cleaning import dedup_appointments, valid_slots
 from slotwise.plans.fact import slot_fact
 from slotwise.plans.kpis import monthly_kpis, with_leakage_change
 from slotwise.schema import FEED, FEED_DELTA, Tables
+from slotwise.sources.inputs import read_table, read_tables
 from slotwise.sources.keyed import BookingTable
-from slotwise.sources.parquet import read_table, read_tables
 from slotwise.sources.store import Store, open_store
 
 

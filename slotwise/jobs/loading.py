@@ -6,17 +6,19 @@ keeps the tables consistent, and ``save_tables`` only deliveries that are flawle
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.operators.joins import join_summary
+from slotwise.operators.joins import join_summary, spread
 from slotwise.operators.unions import stack_rows
 from slotwise.plans.constraints import comparable, faulty_deliveries
 from slotwise.plans.fact import slot_fact
 from slotwise.plans.kpis import kpi_overview
 from slotwise.schema import CSV_LINES, TABLES, Table, Tables
 from slotwise.sources.deliveries import parse_records, record_lines, typed_rows
-from slotwise.sources.parquet import read_table
+from slotwise.sources.inputs import read_table
 from slotwise.sources.scratch import stage
 from slotwise.sources.store import Store, open_store
 
@@ -57,7 +59,8 @@ def quarantine_bad_records(lines: DataFrame, store: Store) -> DataFrame:
     for table in TABLES:
         rows = typed_rows(sound, table, ["line_id", "table_name", "line_no", "line_text", "fault"])
         judged = _mark_orphans(_mark_repeats(rows, table), table, store)
-        store.replace(table.name, judged.where("fault IS NULL").select("delivery_id", *table.columns))
+        accepted = judged.where("fault IS NULL")
+        store.replace(table.name, accepted.select("delivery_id", *table.columns))
         rejected.append(judged.where("fault IS NOT NULL").selectExpr(*shown))
     store.replace("quarantine", stack_rows(rejected))
     store.commit()
@@ -96,6 +99,7 @@ def valid_deliveries(lines: DataFrame) -> tuple[DataFrame, Tables]:
 def delivery_kpi_overview(lines: DataFrame) -> DataFrame:
     """The headline figures of each valid delivery, from that delivery's own tables."""
     accepted, tables = valid_deliveries(lines)
+    tables = replace(tables, appointments_raw=spread(tables.appointments_raw))
     overview = kpi_overview(slot_fact(tables), by=tables.scope)
     return accepted.join(overview, "delivery_id", "left").fillna(0, ["total_appointments"])
 

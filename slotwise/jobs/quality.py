@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from slotwise.operators.unions import stack_rows
 from slotwise.plans import profiling
 from slotwise.schema import Tables
-from slotwise.sources.parquet import read_tables
+from slotwise.sources.inputs import read_tables
 from slotwise.sources.store import Store, open_store
 
 
 def write_quality_profile(tables: Tables, store: Store) -> None:
-    """Write the ten profiling results, and their summary as ``quality_profile``. Commits nothing."""
+    """Write the ten profiling results and their summary ``quality_profile``, without committing."""
     feed, slots = tables.appointments_raw, tables.slots
     store.replace_all(
         {
@@ -57,7 +57,9 @@ def _summary(store: Store) -> DataFrame:
         counts("channel_distribution", channel_groups="count(*)"),
         counts("clinic_slot_profile", clinic_names="count(*)"),
         counts(
-            "duplicate_candidates", duplicate_keys="count(*)", surplus_rows="sum(duplicate_rows - 1)"
+            "duplicate_candidates",
+            duplicate_keys="count(*)",
+            surplus_rows="sum(duplicate_rows - 1)",
         ),
     ]
     return stack_rows(parts)

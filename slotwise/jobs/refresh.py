@@ -13,7 +13,7 @@ from slotwise.plans.cleaning import appointments_clean
 from slotwise.plans.constraints import require_valid
 from slotwise.plans.fact import slot_fact
 from slotwise.schema import TABLES, Tables
-from slotwise.sources.parquet import read_tables, table_path
+from slotwise.sources.inputs import read_tables, table_path
 from slotwise.sources.store import Store, open_store
 from slotwise.sources.views import LAYERS, publish
 
@@ -44,7 +44,8 @@ def full_refresh(spark: SparkSession, data_dir: str, store: Store) -> None:
     it stopped. Readers of ``store`` see the earlier outputs until all the new ones are complete.
     """
     source = read_tables(spark, data_dir)
-    draft = Store(spark, f"{store.root}/refresh/v{store.version + 1}-{_fingerprint(spark, data_dir)}")
+    attempt = f"v{store.version + 1}-{_fingerprint(spark, data_dir)}"
+    draft = Store(spark, f"{store.root}/refresh/{attempt}")
     if not draft.version:
         require_valid(source)
         draft.replace_all({table.name: source[table.name] for table in TABLES})
@@ -79,9 +80,8 @@ def refresh_summary(store: Store) -> DataFrame:
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A digest of the names, sizes and times of the input files. Their content is not read."""
-    listing = spark.read.load(
-        [table_path(data_dir, table) for table in TABLES], "binaryFile", recursiveFileLookup=True
-    )
+    paths = [table_path(spark, data_dir, table) for table in TABLES]
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 

@@ -11,7 +11,7 @@ from slotwise.models.odds import score_later_rows
 from slotwise.plans.capacity import SERVICE
 from slotwise.plans.fact import slot_occupancy
 from slotwise.schema import Tables
-from slotwise.sources.parquet import read_tables
+from slotwise.sources.inputs import read_tables
 
 
 def slot_fill_scores(tables: Tables, score_from: date) -> DataFrame:

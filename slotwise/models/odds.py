@@ -41,7 +41,7 @@ class OddsModel:
         total = F.lit(self.coefficients.get(INTERCEPT, 0.0))
         terms = [(*term.partition(":"), weight) for term, weight in self.coefficients.items()]
         for factor in self.factors:
-            own = {value if colon else "true": w for name, colon, value, w in terms if name == factor}
+            own = {value if sep else "true": w for name, sep, value, w in terms if name == factor}
             weights = F.from_json(F.lit(json.dumps(own)), "map<string, double>")
             total += F.coalesce(F.try_element_at(weights, F.expr(f"string({factor})")), F.lit(0.0))
         return total
@@ -96,9 +96,9 @@ def score_later_rows(
 ) -> DataFrame:
     """Learn ``label`` from the history, and give every other row its probability as ``name``.
 
-    ``group`` is a key with too many values to be a factor, such as the doctor. Each group's log odds
-    are corrected by one Newton step on its own residuals. ``shrinkage`` pulls that step toward zero,
-    most for groups with little history.
+    ``group`` is a key with too many values to be a factor, such as the doctor. Each group's log
+    odds are corrected by one Newton step on its own residuals. ``shrinkage`` pulls that step toward
+    zero, most for groups with little history.
     """
     rows = stage(rows)
     model = fit_odds(rows.where(is_history), label, factors, penalty=1e-4, max_steps=12)

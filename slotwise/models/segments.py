@@ -15,7 +15,7 @@ _DIMENSIONS = ("ln(appointments)", "no_show_share", "cancel_share", "mean_lead_d
 
 
 def patient_segments(clean: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Each patient's booking habits and their ``segment``, by k-means on the standardized habits."""
+    """Each patient's booking habits and ``segment``, by k-means on the standardized habits."""
     patients = stage(
         clean.groupBy("patient_id").agg(
             F.count("*").alias("appointments"),
@@ -24,10 +24,8 @@ def patient_segments(clean: DataFrame, segments: int = 5, seed: int = 1) -> Data
             F.avg("booking_lead_days").alias("mean_lead_days"),
         )
     )
-    moments = patients.selectExpr(
-        *(f"(avg({d}) AS mean, stddev_pop({d}) AS spread, min({d}) < max({d}) AS varies)"
-          for d in _DIMENSIONS)
-    ).first()
+    summary = "(avg({0}) AS mean, stddev_pop({0}) AS spread, min({0}) < max({0}) AS varies)"
+    moments = patients.selectExpr(*map(summary.format, _DIMENSIONS)).first()
     scaled = [(F.expr(d) - m.mean) / m.spread for d, m in zip(_DIMENSIONS, moments) if m.varies]
     if not scaled:
         return patients.withColumn("segment", F.lit(0))

@@ -32,7 +32,7 @@ def with_next_event(
         return _next_within(timeline, keys, at, name).select(*probes.columns, name)
 
     hot = stage(hot_keys(events, keys)).withColumn("_hot", F.lit(True))
-    timeline = timeline.join(hot, keys, "left").withColumn("_day", F.expr(f"if(_hot, date({at}), NULL)"))
+    timeline = timeline.join(hot, keys, "left").selectExpr("*", f"if(_hot, date({at}), NULL) _day")
     day = [*keys, "_day"]
     later_days = Window.partitionBy(keys).orderBy(F.desc("_day")).rowsBetween(*_BEHIND)
     beyond = (

@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stage(edges)
     while not contractions or not edges.isEmpty():
         pieces = stage(_merge_ranges(edges, seed=len(contractions)))
-        names = pieces.groupBy("node").agg(F.min("piece").alias("component"), F.count("*").alias("n"))
+        names = pieces.groupBy("node").agg(F.expr("min(piece) component"), F.expr("count(*) n"))
         contractions.append(names.drop("n"))
         shared = join_summary(pieces, names.where("n > 1"), ["node"]).where("piece <> component")
         edges = stage(shared.selectExpr("piece AS src", "component AS dst").distinct())
@@ -52,7 +52,8 @@ def _merge_ranges(edges: DataFrame, seed: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, _BATCHES_PER_MERGE)):
             src, dst, src_hash, dst_hash = pa.Table.from_batches(held).columns
-            nodes, seen_at, ends = np.unique(np.r_[src, dst], return_index=True, return_inverse=True)
+            ids = np.r_[src, dst]
+            nodes, seen_at, ends = np.unique(ids, return_index=True, return_inverse=True)
             by_hash = np.argsort(np.r_[src_hash, dst_hash][seen_at])
             left, right = np.argsort(by_hash)[ends].reshape(2, -1)
             root = np.arange(len(nodes))

@@ -1,10 +1,13 @@
-"""The two kinds of join in which adaptive execution cannot split a hot key without help."""
+"""The joins in which Spark needs help to split a hot key or to avoid a large shuffle."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slotwise.operators.skew import is_small
 
 
 def join_summary(
@@ -12,12 +15,30 @@ def join_summary(
 ) -> DataFrame:
     """Join ``rows`` to a ``summary`` that was just aggregated by ``keys``.
 
-    A hot key is split only if both sides of the join come straight from a shuffle. A fresh aggregate
-    is already partitioned by its keys and would skip that shuffle, so it is rebalanced first.
+    A hot key is split only if both sides of the join come straight from a shuffle. A fresh
+    aggregate is already partitioned by its keys and would skip that shuffle, so it is rebalanced.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def spread(joined: DataFrame) -> DataFrame:
+    """Rebalance the result of a join that is about to be grouped by the join's keys.
+
+    Otherwise Spark would leave a hot key in one task, to save the grouping its shuffle.
+    """
+    return joined.hint("rebalance")
+
+
+def narrow_to(parents: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Cut large ``parents`` down to those that a small ``batch`` names, before they are shuffled.
+
+    Otherwise all parents are returned, so the caller must still join them to the batch.
+    """
+    if is_small(batch) and not is_small(parents):
+        return parents.join(F.broadcast(batch.select(key).distinct()), key, "semi")
+    return parents
+
+
 def left_join_in_halves(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join for parents of which some have very many children.
 

@@ -61,9 +61,11 @@ def serve_in_order(
 
     if not long_queues.isEmpty():
         long_queues = stage(long_queues)
-        numbered = with_row_number(waiting.join(long_queues, queue), [*queue, *priority], "_position")
-        numbered = numbered.withColumn("_chunk", F.expr(f"_position DIV {rows_per_task}"))
-        pointers = _chunk_pointers(numbered, openings.join(long_queues, queue), queue, rows_per_task)
+        numbered = with_row_number(
+            waiting.join(long_queues, queue), [*queue, *priority], "_position"
+        ).withColumn("_chunk", F.expr(f"_position DIV {rows_per_task}"))
+        long_openings = openings.join(long_queues, queue)
+        pointers = _chunk_pointers(numbered, long_openings, queue, rows_per_task)
         calendars = calendars.unionByName(openings.join(pointers, queue))
         chunks = chunks.join(long_queues, queue, "anti").unionByName(numbered.drop("_position"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 # A key with about this many rows or more is hot.
 HOT_KEY_ROWS = 200_000
 
-# Input of fewer bytes than this is little work for one task, so it is not searched for hot keys.
+# Input of fewer bytes than this is little work for one task.
 SMALL_INPUT_BYTES = 32 << 20
 
 _SAMPLED_PER_HOT_KEY = 50
@@ -23,5 +23,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether ``hot_keys`` finds any. Unless the input is small, this reads the key columns now."""
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size >= SMALL_INPUT_BYTES and not hot_keys(rows, keys).isEmpty()
+    return not is_small(rows) and not hot_keys(rows, keys).isEmpty()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate, which rests on the size of the files, is below the bound."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < SMALL_INPUT_BYTES

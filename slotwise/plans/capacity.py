@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.arithmetic import MONEY, ratio
 from slotwise.functions.dates import each_date
-from slotwise.operators.joins import join_summary
+from slotwise.operators.joins import join_summary, spread
 from slotwise.operators.numbering import with_running_total
 from slotwise.operators.queues import ROWS_PER_TASK, serve_in_order
 from slotwise.plans.actions import LOW_UTILIZATION
@@ -18,7 +18,7 @@ from slotwise.plans.fact import read_fact, slot_occupancy
 from slotwise.plans.kpis import MIN_SCHEDULE_SLOTS
 from slotwise.plans.measures import measure, rolled_up, total_up
 from slotwise.schema import BOOKING_KEY, Tables
-from slotwise.sources.parquet import read_tables
+from slotwise.sources.inputs import read_tables
 from slotwise.sources.scratch import stage
 
 # A service is one specialty at one clinic.
@@ -70,6 +70,7 @@ def cancelled_slot_recovery(clean: DataFrame) -> DataFrame:
     refilled = (
         join_summary(rows.where("is_cancelled = 0"), cancelled.drop(*SERVICE), ["slot_id"])
         .where("booked_at > first_cancelled")
+        .transform(spread)
         .groupBy(*SERVICE)
         .agg(F.count_distinct("slot_id").alias("refilled_slots"), F.sum("earned").alias("earned"))
     )
@@ -126,7 +127,7 @@ def daily_waiting_backlog(clean: DataFrame) -> DataFrame:
     )
     timeline = Window.partitionBy("specialty_id").orderBy("day")
     levels = {name: F.sum(name).over(timeline) for name in ("waiting", "revenue", "booking_days")}
-    days_waited = F.expr("waiting * unix_date(backlog_date) - booking_days")
+    days_waited = "waiting * unix_date(backlog_date) - booking_days"
     return (
         changes.withColumns({**levels, "until": F.date_sub(F.lead("day").over(timeline), 1)})
         .where("waiting > 0")
@@ -189,7 +190,8 @@ def capacity_shift_plan(
     measures = ("utilization_rate", "avg_wait_time_days")
     schedules = stage(total_up(fact, ["doctor_id", *SERVICE, "specialty_name"], measures))
     network_wait = ratio("sum(lead_days) OVER ()", "sum(appointments) OVER ()", places=1)
-    need = F.expr("bigint(ceil(appointments * avg_wait_time_days / target_wait_days)) - appointments")
+    excess_wait = "avg_wait_time_days - target_wait_days"
+    need = F.expr(f"bigint(ceil(appointments * ({excess_wait}) / target_wait_days))")
     receivers = (
         schedules.groupBy("specialty_id", "specialty_name")
         .agg(*rolled_up(measures))
@@ -233,7 +235,7 @@ def capacity_shift_plan(
 
 
 def _shares(receivers: DataFrame, supply: DataFrame) -> DataFrame:
-    """One array of all receiving specialties, with the moved slots (``after``, ``through``] of each."""
+    """One array of the receiving specialties, each with its slots (``after``, ``through``]."""
     line = Window.orderBy(F.desc("avg_wait_time_days"), "specialty_id")
     share = """struct(
         after, through, specialty_id AS to_specialty_id, specialty_name AS to_specialty_name,

@@ -12,7 +12,7 @@ from slotwise.functions.dates import time_block
 from slotwise.functions.text import is_blank
 from slotwise.operators.dedup import keep_best
 from slotwise.schema import BOOKING_KEY, BOOKING_VALUES, FEED, Tables
-from slotwise.sources.parquet import read_table, read_tables
+from slotwise.sources.inputs import read_table, read_tables
 from slotwise.sources.views import publish
 
 # What is derived from a booking and its slot together.
@@ -130,7 +130,8 @@ def patient_bookings(tables: Tables) -> DataFrame:
 
 def with_visit_details(rows: DataFrame, tables: Tables) -> DataFrame:
     """Complete rows that join a slot to its booking with the service, outcomes and time block."""
-    return with_outcomes(with_service(rows, tables)).withColumn("time_block", time_block("slot_hour"))
+    priced = with_outcomes(with_service(rows, tables))
+    return priced.withColumn("time_block", time_block("slot_hour"))
 
 
 def place_in_slots(tables: Tables, bookings: DataFrame) -> DataFrame:

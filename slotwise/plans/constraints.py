@@ -15,7 +15,7 @@ from slotwise.functions.text import fold
 from slotwise.operators.unions import stack_rows
 from slotwise.schema import CSV_LINES, TABLES, Table, Tables, UniqueKey
 from slotwise.sources.deliveries import by_table, parse_records
-from slotwise.sources.parquet import read_table
+from slotwise.sources.inputs import read_table
 
 _FOREIGN_KEYS = [(table, key) for table in TABLES for key in table.foreign_keys]
 _UNIQUE_KEYS = [(table, key) for table in TABLES for key in table.unique_keys]

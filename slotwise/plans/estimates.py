@@ -1,4 +1,4 @@
-"""Figures from compact summaries, where the plain way would shuffle a row per patient or booking."""
+"""Figures from compact summaries, where the plain way would shuffle every patient or booking."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.dates import month_bucket
 from slotwise.plans.cleaning import read_clean
 from slotwise.schema import FEED
-from slotwise.sources.parquet import read_table
+from slotwise.sources.inputs import read_table
 
 
 def approx_distinct_patients(clean: DataFrame, sketch_bits: int = 15) -> DataFrame:
@@ -26,7 +26,9 @@ def approx_distinct_patients(clean: DataFrame, sketch_bits: int = 15) -> DataFra
     )
 
 
-def approx_wait_percentiles(clean: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def approx_wait_percentiles(
+    clean: DataFrame, percents: tuple[int, ...] = (50, 90, 99)
+) -> DataFrame:
     """Percentiles of the wait by specialty and clinic, and by specialty alone (null clinic).
 
     Waits are whole days, so their histogram is smaller than a quantile sketch, and has no error.
@@ -56,9 +58,9 @@ def approx_frequent_bookers(
 ) -> DataFrame:
     """The patient accounts that hold at least ``share`` of a booking month's feed rows.
 
-    Each month passes once through a frequent-items sketch, which is sized so that no count is off by
-    half of ``tolerance`` of the month's rows. All accounts at ``share`` are thus reported, and none
-    below ``share - tolerance``.
+    Each month passes once through a frequent-items sketch, which is sized so that no count is off
+    by half of ``tolerance`` of the month's rows. All accounts at ``share`` are thus reported, and
+    none below ``share - tolerance``.
     """
     cut = share - tolerance / 2
     leaders, tracked = round(2 / (share - tolerance)), round(10 / tolerance)

@@ -17,7 +17,7 @@ from slotwise.plans.cleaning import (
     with_visit_details,
 )
 from slotwise.schema import BOOKING_KEY, Tables
-from slotwise.sources.parquet import read_tables
+from slotwise.sources.inputs import read_tables
 from slotwise.sources.views import publish
 
 # The columns of the fact, in the order that its readers rely on.

@@ -106,7 +106,8 @@ def kpi_cube(fact: DataFrame) -> DataFrame:
     """
     keys = ("month_start", "clinic_id", "specialty_id")
     finest = total_up(fact, keys, DRILL_DOWN_MEASURES)
-    return report(finest.cube(*keys).agg(*rolled_up(DRILL_DOWN_MEASURES)), keys, DRILL_DOWN_MEASURES)
+    subtotals = finest.cube(*keys).agg(*rolled_up(DRILL_DOWN_MEASURES))
+    return report(subtotals, keys, DRILL_DOWN_MEASURES)
 
 
 def rolling_clinic_kpis(fact: DataFrame, days: int = 28) -> DataFrame:

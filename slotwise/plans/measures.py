@@ -1,7 +1,7 @@
 """Every reported measure, defined once.
 
-A measure is either a total, which can be added up across groups, or the ratio of two totals. Coarser
-results are rolled up from totals and never from rounded ratios.
+A measure is either a total, which can be added up across groups, or the ratio of two totals.
+Coarser results are rolled up from totals and never from rounded ratios.
 """
 
 from __future__ import annotations

@@ -111,7 +111,8 @@ def confirmation_worklist(clean: DataFrame, run_date: date, min_history: int = 5
     shown = (*BOOKING_KEY, "clinic_id", "specialty_id", "slot_date", "expected_fee")
     traits = {"first_time": is_first_time(), "long_lead": is_long_lead()}
     rows = stage(clean.withColumns(traits).selectExpr(*shown, *traits, "is_no_show"))
-    history = total_up(rows.where(F.col("slot_date") < run_date), ["specialty_id"], ["no_show_rate"])
+    past = rows.where(F.col("slot_date") < run_date)
+    history = total_up(past, ["specialty_id"], ["no_show_rate"])
     risks = history.selectExpr(
         "specialty_id", f"appointments >= {min_history} AND {above_network} AS high_risk"
     )

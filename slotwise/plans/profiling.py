@@ -11,7 +11,7 @@ from slotwise.functions.text import fold, is_blank
 from slotwise.operators.unions import stack_rows
 from slotwise.plans.cleaning import dedup_appointments, standardize
 from slotwise.schema import BOOKING_KEY, CLINICS, FEED, PATIENTS, SLOTS, TABLES, Tables
-from slotwise.sources.parquet import read_table, read_tables
+from slotwise.sources.inputs import read_table, read_tables
 
 
 def table_row_counts(tables: Tables) -> DataFrame:
@@ -112,7 +112,7 @@ def duplicate_conflicts(feed: DataFrame) -> DataFrame:
 
 
 def clinic_slot_profile(clinics: DataFrame, slots: DataFrame, feed: DataFrame) -> DataFrame:
-    """Capacity against raw bookings by clinic name. A slot counts once per feed row, if it has any."""
+    """Capacity against raw bookings by clinic name. A booked slot counts once per feed row."""
     per_slot = feed.groupBy("slot_id").agg(F.count("*").alias("feed_rows"))
     return (
         slots.join(per_slot.hint("merge"), "slot_id", "left")

@@ -10,10 +10,10 @@ from slotwise.functions.bookings import is_missed
 from slotwise.operators.as_of import with_next_event
 from slotwise.operators.chains import follow_chains
 from slotwise.operators.components import connected_components
-from slotwise.operators.joins import join_summary
+from slotwise.operators.joins import join_summary, spread
 from slotwise.plans.cleaning import read_clean
 from slotwise.schema import BOOKING_KEY, FEED
-from slotwise.sources.parquet import read_table
+from slotwise.sources.inputs import read_table
 from slotwise.sources.scratch import stage
 
 # A booking made more than this many days after a miss does not count as its follow-up.
@@ -39,11 +39,10 @@ def rebooking_after_miss(clean: DataFrame, within_days: int = FOLLOW_UP_DAYS) ->
 
 def rebooking_chains(clean: DataFrame, within_days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Each miss, followed through its follow-ups for as long as those are missed too."""
+    booking = ("follow_up.appointment_id", "follow_up.slot_id", "patient_id")
     next_miss = F.when(
         is_missed("follow_up.appointment_status"),
-        F.expr(
-            "struct(follow_up.appointment_id, follow_up.slot_id, patient_id, follow_up.at booked_at)"
-        ),
+        F.struct(*booking, F.expr("follow_up.at AS booked_at")),
     )
     # A follow-up that was not missed ends the chain and loses nothing, so it needs no link itself.
     links = (
@@ -71,8 +70,8 @@ def rebooking_chains(clean: DataFrame, within_days: int = FOLLOW_UP_DAYS) -> Dat
 def linked_booking_clusters(feed: DataFrame) -> DataFrame:
     """The bookings that look like one appointment, moved or entered again under a new id.
 
-    Bookings are linked if they share their id, or both slot and patient. A cluster is all that links
-    connect, and goes by its smallest id. Bookings without any link are left out.
+    Bookings are linked if they share their id, or both slot and patient. A cluster is all that
+    links connect, and goes by its smallest id. Bookings without any link are left out.
     """
     bookings = feed.select(*BOOKING_KEY)
     # Ids are the nodes. An id with several bookings is a loop, and the ids of one slot and patient
@@ -94,7 +93,7 @@ def linked_booking_clusters(feed: DataFrame) -> DataFrame:
     edges = moved.unionByName(entered_again.where("src <> dst").distinct())
 
     components = connected_components(edges).withColumnRenamed("node", "appointment_id")
-    members = stage(bookings.join(stage(components), "appointment_id").distinct())
+    members = stage(spread(bookings.join(stage(components), "appointment_id")).distinct())
     clusters = members.groupBy("component").agg(
         F.min("appointment_id").alias("cluster_id"),
         F.count("*").alias("cluster_bookings"),
@@ -111,7 +110,8 @@ def _misses(clean: DataFrame, within_days: int) -> DataFrame:
     misses = rows.where(is_missed()).withColumn("at", F.greatest("slot_start", "booked_at"))
     bookings = rows.selectExpr(*keys, "booked_at AS at", "appointment_id", "slot_id", *outcome)
     in_time = F.expr(f"if(follow_up.at <= at + INTERVAL {within_days} DAYS, follow_up, NULL)")
-    return with_next_event(misses, bookings, keys, "at", "follow_up").withColumn("follow_up", in_time)
+    followed = with_next_event(misses, bookings, keys, "at", "follow_up")
+    return followed.withColumn("follow_up", in_time)
 
 
 def run_rebooking_after_miss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from slotwise.plans.cleaning import patient_bookings, place_in_slots, read_clean
 from slotwise.plans.fact import read_fact
 from slotwise.plans.measures import report, rolled_up, summarize, total_up
 from slotwise.schema import Tables
-from slotwise.sources.parquet import read_tables
+from slotwise.sources.inputs import read_tables
 
 # Pairs go by name, so clinics that share a name are reported together.
 _PAIR = ("specialty_name", "clinic_name")

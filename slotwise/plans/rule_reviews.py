@@ -16,13 +16,13 @@ from slotwise.plans.cleaning import patient_bookings, place_in_slots, read_clean
 from slotwise.plans.fact import slot_occupancy
 from slotwise.plans.measures import summarize
 from slotwise.schema import FEED, SLOTS, Tables
-from slotwise.sources.parquet import read_table, read_tables
+from slotwise.sources.inputs import read_table, read_tables
 
 
 def spelling_map(
     feed: DataFrame, column: str, rule: Callable[[str], Column], raw_name: str
 ) -> DataFrame:
-    """Each exact spelling in a feed column (as ``raw_name``), what ``rule`` makes of it, its rows."""
+    """Each exact spelling of a column, as ``raw_name``, with the result of ``rule`` and a count."""
     spellings = feed.groupBy(F.col(column).alias(raw_name)).agg(F.count("*").alias("feed_rows"))
     return spellings.select(raw_name, rule(raw_name).alias(column), "feed_rows")
 

@@ -13,7 +13,7 @@ from slotwise.functions.dates import each_date, weekday_name, weekday_on_or_afte
 from slotwise.operators.intervals import overlapping_pairs
 from slotwise.operators.numbering import with_row_number
 from slotwise.schema import DOCTORS, SLOTS, SPECIALTIES
-from slotwise.sources.parquet import read_table
+from slotwise.sources.inputs import read_table
 
 WORKDAYS_PER_WEEK = 5
 
@@ -39,9 +39,8 @@ def roster_weekdays() -> Column:
 
     The array is empty for an employment type without a roster.
     """
-    days = F.coalesce(
-        *(F.when(F.col("employment_type") == kind, n) for kind, n in ROSTERED_DAYS.items()), F.lit(0)
-    )
+    by_type = (F.when(F.col("employment_type") == kind, n) for kind, n in ROSTERED_DAYS.items())
+    days = F.coalesce(*by_type, F.lit(0))
     first = F.pmod("doctor_id", WORKDAYS_PER_WEEK).cast("int")
     steps = F.lit(list(range(0, 2 * WORKDAYS_PER_WEEK, 2)))
     return F.transform(F.slice(steps, 1, days), lambda step: (first + step) % WORKDAYS_PER_WEEK)
@@ -77,9 +76,7 @@ def expand_slots(
         .withColumn("weekday", F.explode(roster_weekdays()))
         .withColumn("slot_date", every_week)
         .withColumn("slot_hour", F.explode(F.lit(list(hours)).cast("array<tinyint>")))
-        .withColumn(
-            "slot_start", F.expr("CAST(slot_date AS timestamp_ntz) + make_dt_interval(0, slot_hour)")
-        )
+        .withColumn("slot_start", F.expr("slot_date::timestamp_ntz + slot_hour * INTERVAL 1 HOUR"))
         .withColumns(
             {
                 "slot_id": day * 24 + F.col("slot_hour"),
@@ -93,7 +90,7 @@ def expand_slots(
 
 
 def roster_coverage(doctors: DataFrame, slots: DataFrame) -> DataFrame:
-    """Each doctor's rostered days within the slots' period, against the days they offered a slot."""
+    """Each doctor's rostered days in the slots' period, against the days they offered a slot."""
     rosters = doctors.withColumn("period", _period(slots).scalar()).select(
         "doctor_id",
         roster_weekdays().alias("weekdays"),

@@ -5,7 +5,8 @@ SELECT
     sum(standard_fee)::DECIMAL(18, 2) AS idle_value
 FROM (
     SELECT
-        *, sum(1 - is_unused) OVER (PARTITION BY doctor_id, slot_date ORDER BY slot_start, slot_id) run
+        *,
+        sum(1 - is_unused) OVER (PARTITION BY doctor_id, slot_date ORDER BY slot_start, slot_id) run
     FROM valid_slots JOIN (SELECT DISTINCT slot_id, is_unused FROM slot_fact) USING (slot_id)
 )
 WHERE is_unused

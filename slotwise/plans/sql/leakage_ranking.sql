@@ -6,5 +6,5 @@ WITH pairs (specialty_name, clinic_name, appointments, revenue_leakage) AS (
 )
 SELECT
     *,
-    (SELECT 1 + count(*)::INT FROM pairs WHERE revenue_leakage > own.revenue_leakage) AS leakage_rank
+    (SELECT 1 + count(*)::INT FROM pairs WHERE revenue_leakage > own.revenue_leakage) leakage_rank
 FROM pairs AS own

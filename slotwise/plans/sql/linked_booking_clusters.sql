@@ -9,7 +9,9 @@ reach (appointment_id, reached) AS (
     FROM links UNION SELECT appointment_id, there FROM reach JOIN links ON here = reached
 )
 SELECT
-    *, count(*) OVER linked AS cluster_bookings, count(DISTINCT slot_id) OVER linked AS cluster_slots
+    *,
+    count(*) OVER linked AS cluster_bookings,
+    count(DISTINCT slot_id) OVER linked AS cluster_slots
 FROM bookings
 NATURAL JOIN (SELECT appointment_id, min(reached) AS cluster_id FROM reach GROUP BY ALL)
 WINDOW linked AS (PARTITION BY cluster_id)

@@ -9,5 +9,5 @@ WITH pairs AS (
     GROUP BY 1, 2
     HAVING count(*) >= 80
 )
-SELECT *, (SELECT 1 + count(*)::INT FROM pairs WHERE no_show_rate > own.no_show_rate) AS no_show_rank
+SELECT *, (SELECT 1 + count(*)::INT FROM pairs WHERE no_show_rate > own.no_show_rate) no_show_rank
 FROM pairs AS own

@@ -8,7 +8,8 @@ records AS (
         count(*) FILTER (is_cancelled) AS prior_cancellations,
         min(cutoff - slot_date) FILTER (is_attended)::INT AS days_since_attended
     FROM (SELECT DISTINCT patient_id, cutoff FROM bookings) AS asked
-    LEFT JOIN appointments_clean AS past ON past.patient_id = asked.patient_id AND slot_date < cutoff
+    LEFT JOIN appointments_clean AS past
+        ON past.patient_id = asked.patient_id AND slot_date < cutoff
     GROUP BY ALL
 )
 SELECT appointment_id, slot_id, patient_id, booked_at, COLUMNS('^prior_'), days_since_attended

@@ -1,10 +1,14 @@
 -- uses: business_calendar, doctor_roster
 WITH rostered AS (
     SELECT doctor_id, day, true AS planned
-    FROM doctors JOIN doctor_roster USING (doctor_id) JOIN business_calendar ON isodow(day) = weekday + 1
+    FROM doctors
+    JOIN doctor_roster USING (doctor_id)
+    JOIN business_calendar ON isodow(day) = weekday + 1
     WHERE day BETWEEN active_from AND ifnull(active_to, day)
 ),
-offered AS (SELECT DISTINCT doctor_id, slot_date AS day, true AS held FROM slots WHERE is_available = 1)
+offered AS (
+    SELECT DISTINCT doctor_id, slot_date AS day, true AS held FROM slots WHERE is_available = 1
+)
 SELECT
     doctor_id,
     count(planned) AS rostered_days,

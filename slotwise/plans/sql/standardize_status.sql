@@ -1,5 +1,5 @@
 SELECT raw_status, coalesce(outcome, 'unknown') AS appointment_status, feed_rows
-FROM (SELECT appointment_status AS raw_status, count(*) AS feed_rows FROM appointments_raw GROUP BY 1)
+FROM (SELECT appointment_status raw_status, count(*) feed_rows FROM appointments_raw GROUP BY 1)
 LEFT JOIN (
     -- Each canonical outcome with its tokens.
     VALUES

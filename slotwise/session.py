@@ -42,7 +42,7 @@ def build_session(
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones leave no executor idle.
 
-    The steps keep the caller's job group and tags. If one fails, its error is raised once all ended.
+    The steps keep the caller's job group and tags. An error is raised once all steps have ended.
     """
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

@@ -31,5 +31,5 @@ def write_csv(rows: DataFrame, table: Table, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a file or folder by the table's schema. A wrong header or a bad record is an error."""
-    reader = spark.read.schema(table.ddl)
-    return reader.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    reader = spark.read.schema(table.ddl).options(**_DIALECT)
+    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")

@@ -15,7 +15,7 @@ from slotwise.schema import TABLES, Table
 
 
 def record_lines(lines: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """The lines that stand for a row, with its ``table_name``: no headers, blanks or stray files."""
+    """The lines that hold a row, with its ``table_name``: no headers, blanks or stray files."""
     is_table_file = F.col("file_name").isin([f"{table.name}.csv" for table in tables])
     return (
         lines.where(is_table_file)

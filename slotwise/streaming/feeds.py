@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.schema import Table
-from slotwise.sources.parquet import read_table, table_path
+from slotwise.sources.inputs import read_table, table_path
 from slotwise.sources.store import Store
 
 BACKFILL_BATCHES = 3
@@ -21,7 +21,9 @@ def watch_folder(
     return reader.parquet(folder)
 
 
-def backfill(data_dir: str, table: Table, store: Store, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def backfill(
+    data_dir: str, table: Table, store: Store, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Stream a table that is already complete, in about ``batches`` batches.
 
     A file is the smallest batch, so a table of too few files is first split into a copy in
@@ -29,8 +31,8 @@ def backfill(data_dir: str, table: Table, store: Store, batches: int = BACKFILL_
     """
     rows = read_table(store.spark, data_dir, table)
     if "backfill" not in store.notes:
-        folder = table_path(data_dir, table)
-        if len(rows.inputFiles()) < max(batches, 2):
+        folder = table_path(store.spark, data_dir, table)
+        if folder.endswith(".csv") or len(rows.inputFiles()) < max(batches, 2):
             folder = f"{store.root}/{store.new_folder('backfill')}"
             rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
         store.commit(backfill=folder)

@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from slotwise.schema import CSV_LINES, FEED
 from slotwise.sources.deliveries import parse_records, typed_rows
 from slotwise.sources.store import open_store
-from slotwise.streaming.inputs import backfill
+from slotwise.streaming.feeds import backfill
 from slotwise.streaming.upserts import stream_writer
 
 
-def start_feed_ingest(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_feed_ingest(
+    lines: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Append each booking record to the feed, or to the quarantine if it is faulty by itself.
 
     The two are partitions of one file sink, so each line is parsed once and lands in exactly one.
@@ -28,7 +30,8 @@ def start_feed_ingest(lines: DataFrame, output_dir: str, every: str | None = Non
 
 def ingested_feed(spark: SparkSession, output_dir: str) -> DataFrame:
     """The records accepted so far, typed, with the line and delivery that they came from."""
-    return _records(spark, output_dir).where("accepted").select("line_id", "delivery_id", *FEED.columns)
+    accepted = _records(spark, output_dir).where("accepted")
+    return accepted.select("line_id", "delivery_id", *FEED.columns)
 
 
 def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Stored tables that follow the booking feed.
 
-In the ``Tables`` that these jobs take, ``appointments_raw`` is a stream and the rest are static. The
-results equal those of the batch plans over all rows so far, in whatever order and batches they came.
+In the ``Tables`` that these jobs take, ``appointments_raw`` is a stream and the rest are static.
+The results equal those of the batch plans over all rows so far, in whatever order they came.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from slotwise.functions.bookings import (
     standardize_channel,
     standardize_status,
 )
-from slotwise.operators.joins import join_summary
+from slotwise.operators.joins import join_summary, narrow_to
 from slotwise.operators.unions import stack_rows
 from slotwise.plans import cleaning
 from slotwise.plans.fact import with_occupancy
@@ -28,10 +28,10 @@ from slotwise.plans.kpis import DRILL_DOWN_MEASURES
 from slotwise.plans.measures import report, rolled_up, total_up, totals_behind
 from slotwise.plans.profiling import mark_missing, missing_conditions
 from slotwise.schema import BOOKING_KEY, BOOKING_VALUES, FEED, PATIENTS, SLOTS, Tables
+from slotwise.sources.inputs import read_table, read_tables
 from slotwise.sources.keyed import BookingTable, Change
-from slotwise.sources.parquet import read_table, read_tables
 from slotwise.sources.store import Store, open_store
-from slotwise.streaming.inputs import backfill
+from slotwise.streaming.feeds import backfill
 from slotwise.streaming.upserts import start_upserts
 
 # The columns of the live clean table.
@@ -57,6 +57,11 @@ def upsert_appointments(tables: Tables, batch: DataFrame, store: Store) -> Chang
 
     A stored row also keeps the ``raw`` values of its best copy, for later copies to compete with.
     """
+    tables = replace(
+        tables,
+        slots=narrow_to(tables.slots, batch, "slot_id"),
+        patients=narrow_to(tables.patients, batch, "patient_id"),
+    )
 
     def clean(stored: DataFrame | None) -> DataFrame:
         copies = batch.selectExpr(*FEED.columns, "1L AS copies")
@@ -85,7 +90,8 @@ def start_appointments_clean(
 
 def start_monthly_kpis(tables: Tables, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep ``clinic_monthly_kpis`` current, by adjusting the stored totals behind its measures."""
-    name, keys, measures = "clinic_monthly_totals", ("clinic_id", "month_start"), DRILL_DOWN_MEASURES
+    name = "clinic_monthly_totals"
+    keys, measures = ("clinic_id", "month_start"), DRILL_DOWN_MEASURES
     signed = [f"if(sign > 0, {total}, -{total}) AS {total}" for total in totals_behind(measures)]
 
     def apply(batch: DataFrame, store: Store) -> None:
@@ -131,7 +137,11 @@ def start_repeat_no_shows(
 
 
 def start_feed_quality(
-    feed: DataFrame, slots: DataFrame, patients: DataFrame, output_dir: str, every: str | None = None
+    feed: DataFrame,
+    slots: DataFrame,
+    patients: DataFrame,
+    output_dir: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``feed_quality`` current: the feed rows and their faults by booking date and channel."""
     name, keys = "feed_quality", ("booking_date", "source_channel")
@@ -152,12 +162,15 @@ def start_feed_quality(
     )
 
     def apply(batch: DataFrame, store: Store) -> None:
-        rows = mark_missing(batch, slots.hint("merge"), "slot_id", "without_slot")
-        rows = mark_missing(rows, patients, "patient_id", "without_patient")
+        named_slots = narrow_to(slots, batch, "slot_id").hint("merge")
+        named_patients = narrow_to(patients, batch, "patient_id")
+        rows = mark_missing(batch, named_slots, "slot_id", "without_slot")
+        rows = mark_missing(rows, named_patients, "patient_id", "without_patient")
         rows = rows.selectExpr(*keys, *(f"bigint({count}) AS {count}" for count in counts))
         if name in store:
             rows = rows.unionByName(store.read(name))
-        store.replace(name, rows.groupBy(*keys).agg(*(F.sum(count).alias(count) for count in counts)))
+        sums = (F.sum(count).alias(count) for count in counts)
+        store.replace(name, rows.groupBy(*keys).agg(*sums))
 
     return start_upserts(checked, output_dir, apply, every)
 
@@ -165,8 +178,8 @@ def start_feed_quality(
 def _fact_changes(tables: Tables, batch: DataFrame, store: Store) -> DataFrame:
     """Upsert a batch, and return the fact rows that it adds (``sign`` 1) and removes (-1).
 
-    The fact starts as one unbooked row per slot. A slot's first booking takes the place of that row,
-    and a better copy takes the place of the earlier one.
+    The fact starts as one unbooked row per slot. A slot's first booking takes the place of that
+    row, and a better copy takes the place of the earlier one.
     """
     slot = ("slot_id", "clinic_id", "slot_date", "is_available")
     earlier = store.read("appointments") if "appointments" in store else None
@@ -220,5 +233,6 @@ def run_stream_feed_quality(
     """Stream the feed into daily counts of missing values, unknown statuses and orphans."""
     store = open_store(spark, output_dir)
     slots, patients = (read_table(spark, data_dir, table) for table in (SLOTS, PATIENTS))
-    start_feed_quality(backfill(data_dir, FEED, store), slots, patients, store.root).awaitTermination()
+    feed = backfill(data_dir, FEED, store)
+    start_feed_quality(feed, slots, patients, store.root).awaitTermination()
     return Store(spark, store.root).read("feed_quality")

@@ -14,7 +14,7 @@ from slotwise.sources.store import Store
 def stream_writer(stream: DataFrame, output_dir: str, every: str | None) -> DataStreamWriter:
     """A writer that keeps its progress in ``output_dir``.
 
-    It runs at the interval ``every``, such as "5 minutes"; with None it stops once it has caught up.
+    It runs at the interval ``every``, such as "5 minutes", or else stops once it has caught up.
     """
     writer = stream.writeStream.option("checkpointLocation", f"{output_dir}/_progress")
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

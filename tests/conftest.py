@@ -8,6 +8,9 @@ from slotwise import build_session
 from tests import networks
 from tests.support import write_tables
 
+# The tests are many short jobs, for which the JVM's quick compiler pays off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +21,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, to expose any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        # The tests are many short jobs, for which the quick compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

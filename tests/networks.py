@@ -1,4 +1,4 @@
-"""Clinic networks as rows by table name. All people, places and faults are made up for the tests."""
+"""Clinic networks as rows by table name. All people, places and faults are made up for tests."""
 
 import csv
 import io
@@ -68,7 +68,7 @@ def small_network():
             (102, 2, 2, "2024-12-07 08:00:00", "Completed", None, " Paid ", "190", "mobile app"),
             (103, 3, 1, "2025-01-09 23:59:00", "Late Cancelled", "", "kept", None, "Walk-in"),
             (104, 4, 2, "2025-01-12 09:00:00", "rescheduled", None, None, "90", "mobile-app"),
-            (105, 5, 1, "2025-01-24 10:00:00", "cancelled ", " Ill ", "repaid", "200", "Call Center"),
+            (105, 5, 1, "2025-01-24 10:00:00", "cancelled ", " Ill ", "repaid", 200, "Call Center"),
             (106, 5, 2, "2025-01-31 10:00:00", "noshow", None, "unpaid", "155", "doctor_referral"),
             (107, 6, 1, "2025-04-04 08:00:00", "checked-in", None, "paid", "100", "front desk"),
             (108, 7, 2, "2025-04-13 08:00:00", "late_cancel", None, None, "50", None),

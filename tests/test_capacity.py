@@ -46,7 +46,7 @@ def test_waitlist_backfill(spark, awkward_dir, rows_per_task):
 @pytest.mark.parametrize(
     ("idle_bookings", "moves"),
     [
-        # The network waits 13.3 days. Heart needs 101 more slots, which the emptier schedule spares.
+        # The network waits 13.3 days. Heart needs 101 more slots, which one schedule can spare.
         ((8, 72), ["3 2 1 101"]),
         # The network waits 11.4 days. Heart needs 131 more slots, but only 25 and 23 are spare.
         ((76, 77), ["3 2 1 25", "4 2 1 23"]),
@@ -55,7 +55,8 @@ def test_waitlist_backfill(spark, awkward_dir, rows_per_task):
 def test_capacity_shift_plan_by_hand(spark, tmp_path, idle_bookings, moves):
     network = small_network() | {"slots": [], "appointments_raw": []}
     network["doctors"] += [(n, "Dr. B", 2, 2, "part_time", "2022-01-01", None) for n in (3, 4)]
-    schedules = [(1, 1, 80, 30), (2, 2, 80, 5), (3, 2, idle_bookings[0], 5), (4, 2, idle_bookings[1], 5)]
+    emptier, fuller = idle_bookings
+    schedules = [(1, 1, 80, 30), (2, 2, 80, 5), (3, 2, emptier, 5), (4, 2, fuller, 5)]
     for doctor, specialty, booked, wait in schedules:
         for n in range(120):
             slot_id, start = doctor * 1000 + n, datetime(2025, 3, 3, 9) + timedelta(days=n)

@@ -91,11 +91,13 @@ def test_create_tables_resets_whatever_was_there(spark, small_dir, output_dir):
 
 
 def test_views_answer_sql(spark, awkward_dir):
-    summary = {row.view_name: row for row in catalog.run_register_views(spark, awkward_dir).collect()}
+    published = catalog.run_register_views(spark, awkward_dir).collect()
+    summary = {row.view_name: row for row in published}
     assert len({row.revenue_total for row in summary.values()} - {None}) == 1
     for layer in LAYERS:
         expected, view = sql_result(layer, awkward_dir), summary[f"v_{layer}"]
-        assert (view.row_count, view.column_names) == (len(expected), ",".join(expected.column_names))
+        assert view.row_count == len(expected)
+        assert view.column_names == ",".join(expected.column_names)
         assert_matches_sql(spark.sql(f"SELECT * FROM v_{layer}"), layer, awkward_dir)
 
 
@@ -115,7 +117,7 @@ def test_csv_export_reads_back_without_loss(spark, awkward_dir, output_dir):
     exported = exporting.read_export(Store(spark, output_dir))
     for table in TABLES:
         assert bag(exported[table.name]) == bag(expected[table.name])
-        files = list(Path(folder.removeprefix("file:"), table.name).glob("*.csv"))
+        files = list(Path(folder.removeprefix("file:"), f"{table.name}.csv").glob("*.csv"))
         header = ",".join(table.columns).encode() + b"\r\n"
         assert files and all(file.read_bytes().startswith(header) for file in files)
 
@@ -191,7 +193,9 @@ def test_a_stopped_merge_leaves_the_old_table(spark, awkward_dir, output_dir, mo
     assert bag(again.drop("merge_action")) == bag(merged.drop("merge_action"))
 
 
-def test_restating_rewrites_only_touched_months(spark, awkward_dir, tmp_path, output_dir, monkeypatch):
+def test_restating_rewrites_only_touched_months(
+    spark, awkward_dir, tmp_path, output_dir, monkeypatch
+):
     network = awkward_network()
     network["appointments_raw"] += network["appointments_delta"]
     both_feeds = write_tables(tmp_path / "both", network)

@@ -37,7 +37,8 @@ def log_loss(labels, scores):
 
 def without_bookings_from(tables, day):
     earlier = tables.slots.where(F.col("slot_date") < day)
-    return replace(tables, appointments_raw=tables.appointments_raw.join(earlier, "slot_id", "semi"))
+    feed = tables.appointments_raw.join(earlier, "slot_id", "semi")
+    return replace(tables, appointments_raw=feed)
 
 
 def test_risk_factors_are_at_the_optimum(clean):

@@ -43,11 +43,12 @@ def test_next_event(spark, monkeypatch, hot_key_rows):
     rng = random.Random(2)
 
     def moments(count):
-        times = (datetime(2025, 3, 1) + timedelta(hours=6 * rng.randrange(80)) for _ in range(count))
+        times = rng.choices([datetime(2025, 3, 1) + timedelta(n / 4) for n in range(80)], k=count)
         return [(rng.choice([1, 1, rng.randrange(30)]), at, n) for n, at in enumerate(times)]
 
     probes, events = moments(300), moments(300)
-    frames = (spark.createDataFrame(r, "key int, at timestamp_ntz, id int") for r in (probes, events))
+    schema = "key int, at timestamp_ntz, id int"
+    frames = (spark.createDataFrame(rows, schema) for rows in (probes, events))
     expected = [
         (key, at, n, min((e[1:] for e in events if e[0] == key and e[1] > at), default=None))
         for key, at, n in probes

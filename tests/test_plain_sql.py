@@ -1,23 +1,37 @@
 """Every query that is also stated in plain SQL returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from slotwise.cli import all_queries
 from slotwise.plain_sql import statement_files
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, settings, sql_result
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in statement_files()]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+@pytest.fixture(scope="module", params=["awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The outcome of comparing each query on one folder. So many tiny jobs run best together."""
+    folder = request.getfixturevalue(request.param)
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), name, folder)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, name) for name in STATED}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
+def test_the_awkward_tables_give_every_query_something_to_return(awkward_dir):
+    assert [name for name in STATED if not sql_result(name, awkward_dir).num_rows] == []
+    assert set(sql_result("save_tables", awkward_dir)["committed"].to_pylist()) == {True, False}
 
 
 @pytest.mark.parametrize(

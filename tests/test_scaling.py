@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from slotwise import read_tables
 from slotwise.operators import skew
-from slotwise.operators.joins import join_summary
+from slotwise.operators.joins import join_summary, narrow_to, spread
 from slotwise.plans import actions, kpis, profiling, schedules
 from slotwise.plans.fact import slot_fact
 from tests.support import assert_matches_sql, settings
@@ -80,6 +80,19 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark, tables, capsys):
     assert "skew=true" in final_plan(joined.selectExpr("sum(id + count)"), capsys)
 
 
+def test_a_hot_key_is_split_when_grouped_again_after_the_join(spark, tables, capsys):
+    rows = spark.range(60_000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = spread(rows.join(spark.range(500).toDF("key"), "key"))
+    assert "skew=true" in final_plan(joined.groupBy("key").sum("id"), capsys)
+
+
+def test_only_a_small_batch_is_broadcast_to_narrow_its_parents(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 1000)
+    parents = spark.range(10_000)
+    assert narrow_to(parents, spark.range(10), "id").count() == 10
+    assert narrow_to(parents, spark.range(5_000), "id") is parents
+
+
 def test_no_join_pairs_everything_with_everything(tables, capsys):
     for result in (
         schedules.doctor_slot_overlaps(tables.slots),

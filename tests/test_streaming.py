@@ -10,7 +10,7 @@ from slotwise import read_tables
 from slotwise.schema import CSV_LINES, FEED
 from slotwise.sources.store import Store
 from slotwise.streaming import ingest, live_tables
-from slotwise.streaming.inputs import watch_folder
+from slotwise.streaming.feeds import watch_folder
 from tests.networks import awkward_network, booking
 from tests.support import Stopped, arrow_table, assert_matches_sql, sql_result, stop_at, texts
 
@@ -31,7 +31,9 @@ def live(spark, data_dir, inbox):
     return replace(read_tables(spark, data_dir), appointments_raw=feed)
 
 
-def test_a_batch_counts_once_wherever_the_job_fails(spark, awkward_dir, inbox, output_dir, monkeypatch):
+def test_a_batch_counts_once_wherever_the_job_fails(
+    spark, awkward_dir, inbox, output_dir, monkeypatch
+):
     def catch_up():
         tables = live(spark, awkward_dir, inbox)
         live_tables.start_appointments_clean(tables, output_dir).awaitTermination()
@@ -57,7 +59,8 @@ def test_a_batch_counts_once_wherever_the_job_fails(spark, awkward_dir, inbox, o
 def test_a_better_copy_takes_a_patient_off_the_list(spark, small_dir, inbox, output_dir):
     def listed_after(*rows):
         deliver(inbox, FEED, rows)
-        live_tables.start_repeat_no_shows(live(spark, small_dir, inbox), output_dir).awaitTermination()
+        tables = live(spark, small_dir, inbox)
+        live_tables.start_repeat_no_shows(tables, output_dir).awaitTermination()
         return sorted(texts(Store(spark, output_dir).read("repeat_no_shows")))
 
     missed = [booking(n, n, "2025-01-01", "no_show", 1 + n % 2, fee=None) for n in (1, 5, 2, 6)]
@@ -96,4 +99,5 @@ def test_every_booking_line_is_accepted_or_quarantined_once(spark, awkward_dir,
         for row in sql_result("record_faults", awkward_dir).to_pylist()
         if row["table_name"] == FEED.name and row["fault"]
     ]
-    assert faulty and sorted(ingest.quarantined_lines(spark, output_dir).collect()) == sorted(faulty)
+    quarantined = ingest.quarantined_lines(spark, output_dir).collect()
+    assert faulty and sorted(quarantined) == sorted(faulty)
