@@ -11,6 +11,7 @@ from slotwise.operators.as_of import with_next_event
 from slotwise.operators.chains import follow_chains
 from slotwise.operators.components import connected_components
 from slotwise.operators.joins import join_summary, spread
+from slotwise.operators.skew import has_hot_key
 from slotwise.plans.cleaning import read_clean
 from slotwise.schema import BOOKING_KEY, FEED
 from slotwise.sources.inputs import read_table
@@ -74,6 +75,9 @@ def linked_booking_clusters(feed: DataFrame) -> DataFrame:
     links connect, and goes by its smallest id. Bookings without any link are left out.
     """
     bookings = feed.select(*BOOKING_KEY)
+    if has_hot_key(feed, BOOKING_KEY):
+        # Equal rows compress so well that Spark would not notice them piling up in a join.
+        bookings = stage(bookings.distinct())
     # Ids are the nodes. An id with several bookings is a loop, and the ids of one slot and patient
     # are each tied to the smallest of them, which connects them without listing their pairs.
     varies = " OR ".join(f"min({column}) < max({column})" for column in BOOKING_KEY[1:])

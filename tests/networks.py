@@ -141,7 +141,7 @@ def _awkward_slots(rng):
         if rng.random() < 0.05:
             clinic, specialty = rng.choice([1, 2, 3, 99]), rng.choice([1, 2, 3, 99])
         start = datetime(2025, 1, 1, rng.randint(7, 19), rng.choice([0, 30]))
-        start += timedelta(days=rng.randrange(90))
+        start += timedelta(days=rng.choice([*range(70), *range(325, 345)]))
         minutes = rng.choices([30, 45, 0, -30, 1, 1500], [50, 44, 1, 1, 2, 2])[0]
         row = slot(slot_id, start, minutes, doctor, clinic, specialty, int(rng.random() < 0.93))
         if rng.random() < 0.02:
@@ -164,7 +164,7 @@ def _awkward_feed(rng, slots):
     bookable = slots[:2000]
     demand = [1 if row[1] == 1 else 0.3 for row in bookable]
     keys = []
-    for number, row in enumerate(rng.choices(bookable, demand, k=1500) + [bookable[0]] * 40):
+    for number, row in enumerate(rng.choices(bookable, demand, k=1900) + [bookable[0]] * 40):
         patient = 1 if rng.random() < 1 / 3 else rng.randint(2, 203)
         lead = timedelta(days=rng.randint(-2, 45 if row[3] == 1 else 25), hours=rng.randint(0, 3))
         appointment_id = 2**40 + (rng.randint(0, number) if rng.random() < 0.2 else number)
