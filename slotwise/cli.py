@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from slotwise import jobs, models, plans, streaming
 from slotwise.session import build_session
 from slotwise.sources.keyed import current_tables
-from slotwise.sources.store import Store
+from slotwise.sources.store import Store, open_store
 from slotwise.sources.views import LAYERS, publish
 
 
@@ -33,19 +34,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     queries = all_queries()
     parser = _parser(list(queries))
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("slotwise").setLevel(logging.INFO)
+
     if args.command == "list":
         for name, run in queries.items():
             print(f"{name:34}{inspect.getdoc(run).splitlines()[0]}")
-        return
-
-    if args.command == "run":
+    elif args.command == "run":
         run = queries[args.query]
         if args.as_of and "as_of" not in inspect.signature(run).parameters:
             parser.error(f"{args.query} takes no --as-of")
-        result = _run(run, args)
+        _run(run, args).show(args.show, truncate=False)
+    elif args.command == "sql":
+        _ask(args).show(args.show, truncate=False)
     else:
-        result = _ask(args)
-    result.show(args.show, truncate=False)
+        for folder in Store(build_session(args.master), args.store).superseded_folders():
+            print(folder)
 
 
 def _run(run: Callable[..., DataFrame], args: argparse.Namespace) -> DataFrame:
@@ -54,7 +58,9 @@ def _run(run: Callable[..., DataFrame], args: argparse.Namespace) -> DataFrame:
     if "output_dir" in inspect.signature(run).parameters:
         return run(spark, args.data, output_dir=args.output, **options)
     result = run(spark, args.data, **options)
-    return Store(spark, args.output).save(args.query, result) if args.output else result
+    if args.output:
+        return open_store(spark, args.output, "queries").save(args.query, result)
+    return result
 
 
 def _ask(args: argparse.Namespace) -> DataFrame:
@@ -84,4 +90,7 @@ def _parser(names: list[str]) -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", parents=[common], help="query stored outputs by their names")
     sql.add_argument("statement")
     sql.add_argument("--store", required=True, help="the --output folder of earlier runs")
+
+    old = commands.add_parser("superseded", parents=[common], help="list folders no longer in use")
+    old.add_argument("--store", required=True, help="the --output folder of earlier runs")
     return parser

@@ -40,11 +40,11 @@ def create_tables(tables: Tables, store: Store, database: str = DATABASE) -> Tab
         _drop(spark, f"{database}.{name}")
 
     for table in TABLES:
-        folder = f"{store.root}/{store.new_folder(table.name)}"
-        schema = StructType.fromDDL(table.ddl)
-        spark.catalog.createTable(f"{database}.{table.name}", folder, "parquet", schema)
+        name, schema = f"{database}.{table.name}", StructType.fromDDL(table.ddl)
+        spark.catalog.createTable(name, store.reserve(name), "parquet", schema)
     for table in TABLES:
         tables[table.name].select(table.columns).write.insertInto(f"{database}.{table.name}")
+    store.commit()
     return Tables(**{table.name: spark.table(f"{database}.{table.name}") for table in TABLES})
 
 
@@ -109,7 +109,7 @@ def run_create_tables(
     """Reset the database, fill its six tables and describe their columns."""
     # A trial run has a database of its own, so that it never displaces the real tables.
     database = DATABASE if output_dir else f"{DATABASE}_trial"
-    store = open_store(spark, output_dir)
+    store = open_store(spark, output_dir, "create_tables")
     return describe_tables(create_tables(read_tables(spark, data_dir), store, database))
 
 

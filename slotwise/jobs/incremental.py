@@ -88,7 +88,7 @@ def run_merge_feed_delta(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert the feed's next batch into the stored bookings, which start as the feed's own."""
-    store = open_store(spark, output_dir)
+    store = open_store(spark, output_dir, "merge_feed_delta")
     if "bookings" not in store:
         merge_feed(read_table(spark, data_dir, FEED), store)
     return merge_feed(read_table(spark, data_dir, FEED_DELTA), store)
@@ -98,7 +98,8 @@ def run_restate_monthly_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Restate the stored fact and monthly KPIs for the months that the next batch touches."""
-    store, tables = open_store(spark, output_dir), read_tables(spark, data_dir)
+    store = open_store(spark, output_dir, "restate_monthly_kpis")
+    tables = read_tables(spark, data_dir)
     if "slot_fact" not in store:
         store_monthly_kpis(tables, store)
     return restate_monthly_kpis(tables, read_table(spark, data_dir, FEED_DELTA), store)

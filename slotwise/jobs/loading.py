@@ -156,7 +156,8 @@ def _save_report(lines: DataFrame, store: Store) -> DataFrame:
 
 def run_load_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the delivered files into staging tables, accounting for every record."""
-    return load_tables(read_table(spark, data_dir, CSV_LINES), open_store(spark, output_dir))
+    lines = read_table(spark, data_dir, CSV_LINES)
+    return load_tables(lines, open_store(spark, output_dir, "load_tables"))
 
 
 def run_quarantine_bad_records(
@@ -164,12 +165,13 @@ def run_quarantine_bad_records(
 ) -> DataFrame:
     """Store the consistent records, and set the others aside with their reason."""
     lines = read_table(spark, data_dir, CSV_LINES)
-    return quarantine_bad_records(lines, open_store(spark, output_dir))
+    return quarantine_bad_records(lines, open_store(spark, output_dir, "quarantine_bad_records"))
 
 
 def run_save_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each delivery whole or not at all."""
-    return save_tables(read_table(spark, data_dir, CSV_LINES), open_store(spark, output_dir))
+    lines = read_table(spark, data_dir, CSV_LINES)
+    return save_tables(lines, open_store(spark, output_dir, "save_tables"))
 
 
 def run_delivery_kpi_overview(
@@ -177,4 +179,5 @@ def run_delivery_kpi_overview(
 ) -> DataFrame:
     """Validate, clean and summarize each delivery, and store the report."""
     report = delivery_kpi_overview(read_table(spark, data_dir, CSV_LINES))
-    return open_store(spark, output_dir).save("delivery_kpi_overview", report)
+    store = open_store(spark, output_dir, "delivery_kpi_overview")
+    return store.save("delivery_kpi_overview", report)

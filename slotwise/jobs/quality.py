@@ -69,7 +69,7 @@ def run_quality_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store all ten profiling results, and return their summary."""
-    store = open_store(spark, output_dir)
+    store = open_store(spark, output_dir, "quality_profile")
     write_quality_profile(read_tables(spark, data_dir), store)
     store.commit()
     return store.read("quality_profile")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ STAGES = {
     ),
 }
 
+_log = logging.getLogger(__name__)
+
 
 def full_refresh(spark: SparkSession, data_dir: str, store: Store) -> None:
     """Rebuild every output from the tables in ``data_dir``, and point the views at the new ones.
@@ -55,6 +59,7 @@ def full_refresh(spark: SparkSession, data_dir: str, store: Store) -> None:
     steps = {"profile": write_quality_profile, "clean": _clean, "kpi": _kpis, "report": _reports}
     for stage, write in steps.items():
         if not all(output in draft for output in STAGES[stage]):
+            _log.info("Running the %s stage", stage)
             write(tables, draft)
             draft.commit()
 
@@ -123,6 +128,6 @@ def run_full_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild all tables, views and reports, and summarize what was stored."""
-    store = open_store(spark, output_dir)
+    store = open_store(spark, output_dir, "full_refresh")
     full_refresh(spark, data_dir, store)
     return refresh_summary(store)

@@ -15,7 +15,6 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.operators.joins import join_summary
 from slotwise.sources.scratch import stage
 
 INTERCEPT = "intercept"
@@ -39,13 +38,18 @@ class OddsModel:
     def log_odds(self) -> Column:
         """The log odds of a row. A value that the model has not seen adds nothing."""
         total = F.lit(self.coefficients.get(INTERCEPT, 0.0))
-        terms = [(*term.partition(":"), weight) for term, weight in self.coefficients.items()]
         for factor in self.factors:
-            own = {value if sep else "true": w for name, sep, value, w in terms if name == factor}
-            weights = F.from_json(F.lit(json.dumps(own)), "map<string, double>")
+            weights = F.from_json(F.lit(json.dumps(self._weights(factor))), "map<string, double>")
             total += F.coalesce(F.try_element_at(weights, F.expr(f"string({factor})")), F.lit(0.0))
         return total
 
+    def _weights(self, factor: str) -> dict[str, float]:
+        """The coefficients of one factor, by the text of its values."""
+        if factor in self.coefficients:
+            return {"true": self.coefficients[factor]}
+        own = (term for term in self.coefficients if term.startswith(f"{factor}:"))
+        return {term.removeprefix(f"{factor}:"): self.coefficients[term] for term in own}
+
 
 def fit_odds(
     rows: DataFrame, label: str, factors: Sequence[str], penalty: float, max_steps: int = 1000
@@ -111,7 +115,8 @@ def score_later_rows(
         .agg(F.expr(step).alias("_correction"))
     )
     return (
-        join_summary(rows.where(~is_history), corrections, [group], "left")
+        rows.where(~is_history)
+        .join(stage(corrections), group, "left")
         .withColumn(name, _probability(F.expr("_log_odds + coalesce(_correction, 0)")))
         .drop("_log_odds", "_correction")
     )

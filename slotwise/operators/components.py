@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.operators.joins import join_summary
+from slotwise.session import ship_with_tasks
 from slotwise.sources.scratch import stage
 
+ship_with_tasks(__name__)
+
 # A task merges this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_PER_MERGE = 200
 
@@ -48,26 +51,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_ranges(edges: DataFrame, seed: int) -> DataFrame:
     """``node`` and ``piece``, once for each range that holds an edge of the node."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(islice(batches, _BATCHES_PER_MERGE)):
-            src, dst, src_hash, dst_hash = pa.Table.from_batches(held).columns
-            ids = np.r_[src, dst]
-            nodes, seen_at, ends = np.unique(ids, return_index=True, return_inverse=True)
-            by_hash = np.argsort(np.r_[src_hash, dst_hash][seen_at])
-            left, right = np.argsort(by_hash)[ends].reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (left != right).any():
-                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-                while (root[root] != root).any():
-                    root = root[root]
-                left, right = root[left], root[right]
-            yield pa.record_batch({"node": nodes[by_hash], "piece": nodes[by_hash][root]})
-
     # Ranges over both ends keep a node's edges together, yet split those of a hub.
     return (
         edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
         .repartitionByRange("src", "dst")
         .selectExpr("src", "dst", f"xxhash64(src, {seed})", f"xxhash64(dst, {seed})")
-        .mapInArrow(merge, "node bigint, piece bigint")
+        .mapInArrow(_merge_edges, "node bigint, piece bigint")
     )
+
+
+def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, _BATCHES_PER_MERGE)):
+        src, dst, src_hash, dst_hash = pa.Table.from_batches(held).columns
+        nodes, seen_at, ends = np.unique(np.r_[src, dst], return_index=True, return_inverse=True)
+        # Number the nodes in the order of their hashes, so that the smallest hash names a piece.
+        by_hash = np.argsort(np.r_[src_hash, dst_hash][seen_at])
+        left, right = np.argsort(by_hash)[ends].reshape(2, -1)
+        roots = _smallest_connected(left, right, len(nodes))
+        yield pa.record_batch({"node": nodes[by_hash], "piece": nodes[by_hash][roots]})
+
+
+def _smallest_connected(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """For each number below ``count``, the smallest one that the edges connect it to."""
+    roots = np.arange(count)
+    while (left != right).any():
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        left, right = roots[left], roots[right]
+    return roots

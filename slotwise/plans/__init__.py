@@ -1,5 +1,5 @@
 """The analyses, as functions from DataFrames to a DataFrame.
 
 Each module ends with ``run_<name>(spark, data_dir)`` functions that apply an analysis to a folder
-of Parquet tables. ``sql/`` states the same results in plain SQL, which the tests compare with.
+of input tables. ``sql/`` states the same results in plain SQL, which the tests compare with.
 """

@@ -154,7 +154,7 @@ def appointments_clean(tables: Tables) -> DataFrame:
 
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean layer over a folder of Parquet tables."""
+    """The clean layer over a folder of input tables."""
     return appointments_clean(read_tables(spark, data_dir))
 
 

@@ -90,7 +90,7 @@ def with_occupancy(rows: DataFrame) -> DataFrame:
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capacity fact over a folder of Parquet tables."""
+    """The capacity fact over a folder of input tables."""
     return slot_fact(read_tables(spark, data_dir))
 
 

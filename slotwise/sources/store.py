@@ -9,9 +9,12 @@ overwritten: earlier versions stay readable until their owner clears them away.
 from __future__ import annotations
 
 import json
+import logging
+import re
 from collections.abc import Collection, Iterator, Mapping
 from datetime import date
 from functools import partial
+from itertools import chain
 from typing import Any
 from uuid import uuid4
 
@@ -27,6 +30,8 @@ from slotwise.sources.scratch import scratch_dir
 Parts = dict[str, list[str]]
 _WHOLE = "*"
 
+_log = logging.getLogger(__name__)
+
 
 class Store:
     """The newest committed version at ``root``, plus this object's own uncommitted writes.
@@ -40,11 +45,13 @@ class Store:
         self.version = 0
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, dict[str, Any]] = {}
+        self._reserved: dict[str, str] = {}
         names = files.names_in(spark, f"{self.root}/_commits")
         if commits := [name for name in names if name.endswith(".json")]:
             self.version = int(max(commits).removesuffix(".json"))
             manifest = json.loads(files.read_text(spark, self._manifest(self.version)))
             self.notes, self._tables = manifest["notes"], manifest["tables"]
+            self._reserved = manifest["reserved"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -95,16 +102,22 @@ class Store:
             parts = {part: [f"{prefix}/{f}" for f in held] for part, held in table["parts"].items()}
             self._tables[name] = {**table, "parts": parts}
 
-    def new_folder(self, name: str) -> str:
-        """An unused path for the files of ``name``, relative to the root."""
-        return f"{name}/v{self.version + 1}-{uuid4().hex[:12]}"
+    def reserve(self, label: str) -> str:
+        """A new folder for files that are not a table here, replacing the one of that ``label``."""
+        self._reserved[label] = self._new_folder(label)
+        return f"{self.root}/{self._reserved[label]}"
+
+    def reserved(self, label: str) -> str | None:
+        """The folder last reserved under ``label``, if any."""
+        return f"{self.root}/{self._reserved[label]}" if label in self._reserved else None
 
     def commit(self, **notes: Any) -> None:
         """Make all writes since the last commit visible, together with ``notes`` about them."""
-        manifest = json.dumps({"notes": self.notes | notes, "tables": self._tables})
-        files.create_text(self.spark, self._manifest(self.version + 1), manifest)
         self.notes |= notes
+        manifest = {"notes": self.notes, "tables": self._tables, "reserved": self._reserved}
+        files.create_text(self.spark, self._manifest(self.version + 1), json.dumps(manifest))
         self.version += 1
+        _log.info("Committed version %d of %s", self.version, self.root)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, commit, and return the stored table."""
@@ -112,6 +125,20 @@ class Store:
         self.commit()
         return self.read(name)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions that this one does not use, which are safe to remove."""
+        in_use = [*map(self.reserved, self._reserved), *chain(*map(self.folders, self))]
+        found = []
+        for name in files.names_in(self.spark, self.root):
+            for child in files.names_in(self.spark, f"{self.root}/{name}"):
+                made_for = re.fullmatch(r"v(\d+)-[0-9a-fA-F]+", child)
+                if made_for and int(made_for[1]) <= self.version:
+                    found.append(f"{self.root}/{name}/{child}")
+        return sorted(old for old in found if not any(used.startswith(old) for used in in_use))
+
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/v{self.version + 1}-{uuid4().hex[:12]}"
+
     def _manifest(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010}.json"
 
@@ -123,7 +150,7 @@ class Store:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, name: str, rows: DataFrame, day: Column | str | None = None) -> Parts:
-        folder = self.new_folder(name)
+        folder = self._new_folder(name)
         if day is None:
             rows.write.parquet(f"{self.root}/{folder}")
             return {_WHOLE: [folder]}
@@ -139,6 +166,12 @@ class Store:
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
 
 
-def open_store(spark: SparkSession, output_dir: str | None) -> Store:
-    """The store at ``output_dir``, or a new one in scratch space for a trial run."""
-    return Store(spark, output_dir or scratch_dir(spark, "output"))
+def open_store(spark: SparkSession, output_dir: str | None, job: str) -> Store:
+    """The store of ``job`` at ``output_dir``, or a new one in scratch space for a trial run.
+
+    Jobs give the same names to different tables, so they cannot share a store.
+    """
+    store = Store(spark, output_dir or scratch_dir(spark, job))
+    if (owner := store.notes.setdefault("job", job)) != job:
+        raise ValueError(f"{output_dir} holds the output of {owner}; give {job} its own folder")
+    return store

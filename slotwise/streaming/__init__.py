@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as the feed arrives.
 
 ``start_<name>`` starts a job on any streaming DataFrame. ``run_<name>`` backfills it from a folder
-of Parquet tables and returns the stored result. No job has a watermark, because a row counts
+of input tables and returns the stored result. No job has a watermark, because a row counts
 however late it is; what must be remembered lives in the stored tables.
 """

@@ -29,13 +29,13 @@ def backfill(
     A file is the smallest batch, so a table of too few files is first split into a copy in
     ``store``. The copy keeps the order of the rows, and a resumed job reads the same one.
     """
-    rows = read_table(store.spark, data_dir, table)
-    if "backfill" not in store.notes:
-        folder = table_path(store.spark, data_dir, table)
-        if folder.endswith(".csv") or len(rows.inputFiles()) < max(batches, 2):
-            folder = f"{store.root}/{store.new_folder('backfill')}"
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
-        store.commit(backfill=folder)
-    folder = store.notes["backfill"]
-    file_count = len(store.spark.read.schema(table.ddl).parquet(folder).inputFiles())
-    return watch_folder(store.spark, folder, table, ceil(file_count / batches))
+    spark = store.spark
+    rows, folder = read_table(spark, data_dir, table), table_path(spark, data_dir, table)
+    if copy := store.reserved("backfill"):
+        folder = copy
+    elif folder.endswith(".csv") or len(rows.inputFiles()) < max(batches, 2):
+        folder = store.reserve("backfill")
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+        store.commit()
+    file_count = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
+    return watch_folder(spark, folder, table, ceil(file_count / batches))

@@ -49,6 +49,6 @@ def run_stream_feed_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the delivered booking lines into a typed feed table."""
-    store = open_store(spark, output_dir)
+    store = open_store(spark, output_dir, "stream_feed_ingest")
     start_feed_ingest(backfill(data_dir, CSV_LINES, store), store.root).awaitTermination()
     return ingested_feed(spark, store.root)

@@ -85,7 +85,8 @@ def start_appointments_clean(
 ) -> StreamingQuery:
     """Keep ``live_appointments`` current, replacing a booking when a better copy arrives."""
     apply = partial(upsert_appointments, tables)
-    return start_upserts(tables.appointments_raw, output_dir, apply, every)
+    feed = tables.appointments_raw
+    return start_upserts(feed, output_dir, "stream_appointments_clean", apply, every)
 
 
 def start_monthly_kpis(tables: Tables, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -102,7 +103,8 @@ def start_monthly_kpis(tables: Tables, output_dir: str, every: str | None = None
         store.replace(name, totals.groupBy(*keys).agg(*rolled_up(measures)))
         store.replace("clinic_monthly_kpis", report(store.read(name), keys, measures))
 
-    return start_upserts(tables.appointments_raw, output_dir, apply, every)
+    feed = tables.appointments_raw
+    return start_upserts(feed, output_dir, "stream_monthly_kpis", apply, every)
 
 
 def start_repeat_no_shows(
@@ -133,7 +135,8 @@ def start_repeat_no_shows(
             listed = listed.unionByName(store.read(name).join(touched, "patient_id", "anti"))
         store.replace(name, listed)
 
-    return start_upserts(tables.appointments_raw, output_dir, apply, every)
+    feed = tables.appointments_raw
+    return start_upserts(feed, output_dir, "stream_repeat_no_shows", apply, every)
 
 
 def start_feed_quality(
@@ -172,7 +175,7 @@ def start_feed_quality(
         sums = (F.sum(count).alias(count) for count in counts)
         store.replace(name, rows.groupBy(*keys).agg(*sums))
 
-    return start_upserts(checked, output_dir, apply, every)
+    return start_upserts(checked, output_dir, "stream_feed_quality", apply, every)
 
 
 def _fact_changes(tables: Tables, batch: DataFrame, store: Store) -> DataFrame:
@@ -194,44 +197,43 @@ def _fact_changes(tables: Tables, batch: DataFrame, store: Store) -> DataFrame:
     return with_occupancy(rows).withColumns(outcome_flags("appointment_status"))
 
 
-def _backfilled(
-    start: Callable[[Tables, str], StreamingQuery],
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-) -> Store:
-    store = open_store(spark, output_dir)
-    tables = replace(read_tables(spark, data_dir), appointments_raw=backfill(data_dir, FEED, store))
+def _backfill(start: Callable[[Tables, str], StreamingQuery], data_dir: str, store: Store) -> Store:
+    """Run a job over the feed in ``data_dir``, and return the store as the job left it."""
+    feed = backfill(data_dir, FEED, store)
+    tables = replace(read_tables(store.spark, data_dir), appointments_raw=feed)
     start(tables, store.root).awaitTermination()
-    return Store(spark, store.root)
+    return Store(store.spark, store.root)
 
 
 def run_stream_appointments_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into a clean appointment table."""
-    return live_appointments(_backfilled(start_appointments_clean, spark, data_dir, output_dir))
+    store = open_store(spark, output_dir, "stream_appointments_clean")
+    return live_appointments(_backfill(start_appointments_clean, data_dir, store))
 
 
 def run_stream_monthly_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into each clinic's monthly KPIs."""
-    return _backfilled(start_monthly_kpis, spark, data_dir, output_dir).read("clinic_monthly_kpis")
+    store = open_store(spark, output_dir, "stream_monthly_kpis")
+    return _backfill(start_monthly_kpis, data_dir, store).read("clinic_monthly_kpis")
 
 
 def run_stream_repeat_no_shows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into a list of patients who repeatedly fail to show up."""
-    return _backfilled(start_repeat_no_shows, spark, data_dir, output_dir).read("repeat_no_shows")
+    store = open_store(spark, output_dir, "stream_repeat_no_shows")
+    return _backfill(start_repeat_no_shows, data_dir, store).read("repeat_no_shows")
 
 
 def run_stream_feed_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into daily counts of missing values, unknown statuses and orphans."""
-    store = open_store(spark, output_dir)
+    store = open_store(spark, output_dir, "stream_feed_quality")
     slots, patients = (read_table(spark, data_dir, table) for table in (SLOTS, PATIENTS))
     feed = backfill(data_dir, FEED, store)
     start_feed_quality(feed, slots, patients, store.root).awaitTermination()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slotwise.session import SKEW_SETTINGS
-from slotwise.sources.store import Store
+from slotwise.sources.store import Store, open_store
 
 
 def stream_writer(stream: DataFrame, output_dir: str, every: str | None) -> DataStreamWriter:
@@ -23,22 +23,24 @@ def stream_writer(stream: DataFrame, output_dir: str, every: str | None) -> Data
 def start_upserts(
     stream: DataFrame,
     output_dir: str,
+    job: str,
     apply: Callable[[DataFrame, Store], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Let ``apply`` write each batch to the store at ``output_dir``, and commit what it wrote.
+    """Let ``apply`` write each batch to the store of ``job``, and commit what it wrote.
 
     Spark repeats the last batch after a failure. The batch's number is committed together with its
     writes, so a repeated batch is either skipped or starts again from the state before it.
     """
+    root = open_store(stream.sparkSession, output_dir, job).root
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         # A stream runs in a copy of the session, so this leaves the caller's settings alone.
         for setting, value in SKEW_SETTINGS.items():
             batch.sparkSession.conf.set(setting, value)
-        store = Store(batch.sparkSession, output_dir)
+        store = open_store(batch.sparkSession, root, job)
         if batch_id > store.notes.get("batch_id", -1):
             apply(batch, store)
             store.commit(batch_id=batch_id)
 
-    return stream_writer(stream, output_dir, every).foreachBatch(apply_once).start()
+    return stream_writer(stream, root, every).foreachBatch(apply_once).start()

@@ -9,6 +9,7 @@ import pytest
 from slotwise import read_tables
 from slotwise.jobs.exporting import run_expand_slots
 from slotwise.plans import capacity
+from slotwise.plans.capacity_shift import run_capacity_shift_plan
 from slotwise.plans.schedules import business_calendar
 from slotwise.schema import SLOTS
 from tests.networks import awkward_network, booking, slot, small_network
@@ -63,13 +64,13 @@ def test_capacity_shift_plan_by_hand(spark, tmp_path, idle_bookings, moves):
             network["slots"].append(slot(slot_id, start, doctor=doctor, specialty=specialty))
             if n < booked:
                 network["appointments_raw"].append(booking(n, slot_id, start - timedelta(wait)))
-    plan = capacity.run_capacity_shift_plan(spark, write_tables(tmp_path, network))
+    plan = run_capacity_shift_plan(spark, write_tables(tmp_path, network))
     shown = ("doctor_id", "from_specialty_id", "to_specialty_id", "slots_to_move")
     assert sorted(texts(plan, *shown)) == moves
 
 
 def test_capacity_shift_plan_never_overloads_a_donor(spark, sample_dir):
-    plan = capacity.run_capacity_shift_plan(spark, sample_dir).collect()
+    plan = run_capacity_shift_plan(spark, sample_dir).collect()
     assert len({move.to_specialty_id for move in plan}) > 1
     assert not {move.from_specialty_id for move in plan} & {move.to_specialty_id for move in plan}
     given = Counter()
@@ -80,7 +81,7 @@ def test_capacity_shift_plan_never_overloads_a_donor(spark, sample_dir):
 
 
 def test_no_plans_without_data(spark, empty_dir):
-    for run in (capacity.run_waitlist_backfill, capacity.run_capacity_shift_plan, run_expand_slots):
+    for run in (capacity.run_waitlist_backfill, run_capacity_shift_plan, run_expand_slots):
         assert run(spark, empty_dir).collect() == []
 
 

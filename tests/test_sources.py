@@ -9,7 +9,7 @@ from slotwise.cli import all_queries, main
 from slotwise.schema import FEED
 from slotwise.sources.keyed import BookingTable
 from slotwise.sources.scratch import scratch_dir, stage
-from slotwise.sources.store import Store
+from slotwise.sources.store import Store, open_store
 from tests.networks import booking
 from tests.support import frame, texts
 
@@ -34,6 +34,22 @@ def test_the_later_of_two_writers_fails(spark, output_dir):
     assert Store(spark, output_dir).read("numbers").count() == 2
 
 
+def test_jobs_cannot_share_a_store(spark, output_dir):
+    open_store(spark, output_dir, "load_tables").commit()
+    with pytest.raises(ValueError, match="output of load_tables"):
+        open_store(spark, output_dir, "save_tables")
+
+
+def test_only_folders_of_earlier_versions_are_superseded(spark, output_dir):
+    store = Store(spark, output_dir)
+    spark.range(1).write.csv(store.reserve("csv"))
+    store.save("numbers", spark.range(1))
+    first = store.folders("numbers")
+    store.save("numbers", spark.range(2))
+    store.replace("numbers", spark.range(3))
+    assert Store(spark, output_dir).superseded_folders() == first
+
+
 def test_months_are_replaced_one_by_one(spark, tmp_path):
     def visits(*days):
         return spark.createDataFrame([(date.fromisoformat(day),) for day in days], "day date")
