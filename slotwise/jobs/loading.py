@@ -16,9 +16,8 @@ from slotwise.operators.unions import stack_rows
 from slotwise.plans.constraints import comparable, faulty_deliveries
 from slotwise.plans.fact import slot_fact
 from slotwise.plans.kpis import kpi_overview
-from slotwise.schema import CSV_LINES, TABLES, Table, Tables
-from slotwise.sources.deliveries import parse_records, record_lines, typed_rows
-from slotwise.sources.inputs import read_table
+from slotwise.schema import TABLES, Table, Tables
+from slotwise.sources.deliveries import parse_records, read_lines, record_lines, typed_rows
 from slotwise.sources.scratch import stage
 from slotwise.sources.store import Store, open_store
 
@@ -156,7 +155,7 @@ def _save_report(lines: DataFrame, store: Store) -> DataFrame:
 
 def run_load_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the delivered files into staging tables, accounting for every record."""
-    lines = read_table(spark, data_dir, CSV_LINES)
+    lines = read_lines(spark, data_dir)
     return load_tables(lines, open_store(spark, output_dir, "load_tables"))
 
 
@@ -164,13 +163,13 @@ def run_quarantine_bad_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the consistent records, and set the others aside with their reason."""
-    lines = read_table(spark, data_dir, CSV_LINES)
+    lines = read_lines(spark, data_dir)
     return quarantine_bad_records(lines, open_store(spark, output_dir, "quarantine_bad_records"))
 
 
 def run_save_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each delivery whole or not at all."""
-    lines = read_table(spark, data_dir, CSV_LINES)
+    lines = read_lines(spark, data_dir)
     return save_tables(lines, open_store(spark, output_dir, "save_tables"))
 
 
@@ -178,6 +177,6 @@ def run_delivery_kpi_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate, clean and summarize each delivery, and store the report."""
-    report = delivery_kpi_overview(read_table(spark, data_dir, CSV_LINES))
+    report = delivery_kpi_overview(read_lines(spark, data_dir))
     store = open_store(spark, output_dir, "delivery_kpi_overview")
     return store.save("delivery_kpi_overview", report)

@@ -6,16 +6,18 @@ constraint even if it holds. Most take the output of ``parse_records``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import fold
 from slotwise.operators.unions import stack_rows
-from slotwise.schema import CSV_LINES, TABLES, Table, Tables, UniqueKey
-from slotwise.sources.deliveries import by_table, parse_records
-from slotwise.sources.inputs import read_table
+from slotwise.schema import TABLES, Table, Tables, UniqueKey
+from slotwise.sources.deliveries import by_table, parse_records, read_lines
+from slotwise.sources.inputs import read_tables
+
+KINDS = ("not_null", "length", "unique", "foreign_key")
 
 _FOREIGN_KEYS = [(table, key) for table in TABLES for key in table.foreign_keys]
 _UNIQUE_KEYS = [(table, key) for table in TABLES for key in table.unique_keys]
@@ -75,23 +77,48 @@ def comparable(table: Table, key: UniqueKey) -> Column:
     return fold(key.column) if table.field(key.column).type == "string" else F.col(key.column)
 
 
-def check_tables(tables: Tables) -> DataFrame:
-    """Audit typed tables for nulls in required columns and for repeated unique keys."""
-    audits = []
-    for table in TABLES:
-        rows = tables[table.name]
-        required = [field.name for field in table.fields if field.required]
-        audits.append(_audit(rows, {(table.name, c): f"count_if({c} IS NULL)" for c in required}))
+def check_tables(tables: Tables, kinds: Collection[str] = KINDS) -> DataFrame:
+    """Audit typed tables for the given ``kinds`` of constraint, each shown in the column ``kind``.
+
+    As in the audits of records, a unique key counts repeated values, and the others count rows.
+    """
+
+    def not_null(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
+        required = (field.name for field in table.fields if field.required)
+        yield _audit(rows, {(table.name, name): f"count_if({name} IS NULL)" for name in required})
+
+    def length(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
+        too_long = {
+            (table.name, field.name): f"count_if(length({field.name}) > {field.max_length})"
+            for field in table.fields
+            if field.max_length
+        }
+        yield _audit(rows, too_long)
+
+    def unique(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
         for key in table.unique_keys:
             values = rows.groupBy(*tables.scope, comparable(table, key).alias("value")).count()
-            repeated = "count_if(count > 1 AND value IS NOT NULL)"
-            audits.append(_audit(values, {(table.name, key.name): repeated}))
-    return stack_rows(audits)
+            yield _audit(values.where("count > 1"), {(table.name, key.name): "count(value)"})
+
+    def foreign_key(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
+        for key in table.foreign_keys:
+            on = tables.key(key.column)
+            orphans = rows.groupBy(on).count().dropna().join(tables[key.parent], on, "anti")
+            yield _audit(orphans, {(table.name, key.name): "coalesce(sum(count), 0)"})
+
+    audits = dict(zip(KINDS, (not_null, length, unique, foreign_key)))
+    return stack_rows(
+        result.withColumn("kind", F.lit(kind))
+        for kind in kinds
+        for table in TABLES
+        for result in audits[kind](table, tables[table.name])
+    )
 
 
 def require_valid(tables: Tables) -> None:
-    """Raise ``ConstraintError`` unless ``check_tables`` finds nothing."""
-    broken = [row for row in check_tables(tables).collect() if row.violations]
+    """Raise ``ConstraintError`` if a required column has a null or a unique key repeats."""
+    audit = check_tables(tables, kinds=["not_null", "unique"]).drop("kind")
+    broken = [row for row in audit.collect() if row.violations]
     if broken:
         details = ", ".join(f"{table}.{name} ({count})" for table, name, count in broken)
         raise ConstraintError(f"The input has missing or repeated values in {details}")
@@ -144,7 +171,7 @@ def _key_usage(mentions: DataFrame) -> DataFrame:
 
 
 def _read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_records(read_table(spark, data_dir, CSV_LINES))
+    return parse_records(read_lines(spark, data_dir))
 
 
 def run_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,3 +192,8 @@ def run_check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered records that refer to a missing parent."""
     return check_foreign_keys(_read_records(spark, data_dir))
+
+
+def run_check_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared constraint of the six input tables, with its violations."""
+    return check_tables(read_tables(spark, data_dir))

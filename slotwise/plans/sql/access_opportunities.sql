@@ -1,3 +1,4 @@
+-- The area, issue and recommendation are the fixed wording of the management report.
 -- uses: specialty_performance
 SELECT
     'Patient access' AS opportunity_area,

@@ -1,3 +1,4 @@
+-- The columns of the six tables, with their types and limits.
 SELECT *
 FROM (
     VALUES

@@ -7,11 +7,51 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.csv_fields import plain_line_pattern, split_fields, unfit_positions
-from slotwise.schema import TABLES, Table
+from slotwise.schema import CSV_LINES, TABLES, Table
+from slotwise.sources.files import exists
+from slotwise.sources.inputs import read_table
+from slotwise.sources.scratch import stage
+
+
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines: those of the files in ``deliveries/``, or else the table of lines."""
+    if exists(spark, folder := f"{data_dir}/deliveries"):
+        return read_delivered_files(spark, folder)
+    return read_table(spark, data_dir, CSV_LINES)
+
+
+def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of the files ``<folder>/<delivery_id>/<file_name>``.
+
+    A large file is read in blocks by many tasks, and each block's lines are numbered on from those
+    of the blocks before it.
+    """
+    lines = stage(
+        spark.read.text(f"{folder}/*/*").selectExpr(
+            "monotonically_increasing_id() AS line_id",
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            "value AS line_text",
+        )
+    )
+    block = ["file_path", "file_block_start"]
+    lines_through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = (
+        lines.groupBy(block)
+        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
+        .select(*block, (lines_through - F.col("last_id")).alias("shift"))
+    )
+    return lines.join(shifts, block).selectExpr(
+        "line_id",
+        "bigint(split_part(file_path, '/', -2)) AS delivery_id",
+        "split_part(file_path, '/', -1) AS file_name",
+        "int(line_id + shift) AS line_no",
+        "line_text",
+    )
 
 
 def record_lines(lines: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:

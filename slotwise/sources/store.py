@@ -42,13 +42,11 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = files.full_uri(spark, root)
-        self.version = 0
+        self.version = self._newest_version()
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, dict[str, Any]] = {}
         self._reserved: dict[str, str] = {}
-        names = files.names_in(spark, f"{self.root}/_commits")
-        if commits := [name for name in names if name.endswith(".json")]:
-            self.version = int(max(commits).removesuffix(".json"))
+        if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest(self.version)))
             self.notes, self._tables = manifest["notes"], manifest["tables"]
             self._reserved = manifest["reserved"]
@@ -136,6 +134,16 @@ class Store:
                     found.append(f"{self.root}/{name}/{child}")
         return sorted(old for old in found if not any(used.startswith(old) for used in in_use))
 
+    def _newest_version(self) -> int:
+        """Probe in growing steps, since a stream leaves too many manifests to list each time."""
+        version, step = 0, 1
+        while step:
+            if files.exists(self.spark, self._manifest(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/v{self.version + 1}-{uuid4().hex[:12]}"
 

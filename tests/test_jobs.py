@@ -8,7 +8,7 @@ import pytest
 
 from slotwise import read_table, read_tables
 from slotwise.jobs import catalog, exporting, incremental, loading, refresh
-from slotwise.plans.constraints import ConstraintError
+from slotwise.plans.constraints import ConstraintError, run_check_tables
 from slotwise.schema import CSV_LINES, FEED, TABLES
 from slotwise.sources.keyed import BookingTable
 from slotwise.sources.store import Store
@@ -78,6 +78,22 @@ def test_full_refresh_refuses_broken_input(spark, tmp_path, output_dir, table, r
     assert not Path(output_dir).exists()
 
 
+def test_check_tables_counts_each_kind_of_fault(spark, tmp_path):
+    network = small_network()
+    network["clinics"] += [(1, "n" * 101, None, "R1", "2020-01-01")] * 2
+    network["appointments_raw"] += [booking(1, 99, "2025-01-01"), booking(1, None, "2025-01-01")]
+    folder = write_tables(tmp_path, network)
+    audit = run_check_tables(spark, folder)
+    assert_matches_sql(audit, "check_tables", folder)
+    assert sorted(" ".join(map(str, row)) for row in audit.collect() if row.violations) == [
+        "appointments_raw fk_appointments_raw_slot 1 foreign_key",
+        "appointments_raw slot_id 1 not_null",
+        "clinics city 2 not_null",
+        "clinics clinic_name 2 length",
+        "clinics primary_key 1 unique",
+    ]
+
+
 def test_create_tables_resets_whatever_was_there(spark, small_dir, output_dir):
     spark.sql("CREATE DATABASE clinics_test")
     spark.sql("CREATE VIEW clinics_test.slots AS SELECT 1 AS stale")

@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from slotwise.cli import all_queries, main
-from slotwise.schema import FEED
+from slotwise.schema import CSV_LINES, FEED
+from slotwise.sources.deliveries import read_lines
 from slotwise.sources.keyed import BookingTable
 from slotwise.sources.scratch import scratch_dir, stage
 from slotwise.sources.store import Store, open_store
-from tests.networks import booking
-from tests.support import frame, texts
+from tests.networks import booking, delivered_lines, small_network
+from tests.support import bag, frame, settings, texts
 
 
 def test_writes_are_invisible_until_committed(spark, output_dir):
@@ -79,6 +80,21 @@ def test_upserts_append_until_the_changed_months_are_compacted(spark, output_dir
     assert table.store.folders("bookings", january) == untouched
 
 
+def test_delivered_files_are_numbered_across_blocks(spark, tmp_path):
+    network = small_network()
+    network["slots"][3:3] = ["", *network["slots"] * 20]
+    lines = delivered_lines({7: network, 12: small_network()})
+    for _, delivery_id, file_name, _, text in lines:
+        folder = tmp_path / "deliveries" / str(delivery_id)
+        folder.mkdir(parents=True, exist_ok=True)
+        with open(folder / file_name, "ab") as file:
+            file.write(text.encode() + (b"\r\n" if delivery_id == 7 else b"\n"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        read = read_lines(spark, str(tmp_path))
+    assert read.dtypes == [(field.name, field.type) for field in CSV_LINES.fields]
+    assert bag(read.drop("line_id")) == bag(line[1:] for line in lines)
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     files = stage(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
