@@ -10,6 +10,8 @@ from slotwise.plans.cleaning import read_clean
 from slotwise.schema import FEED
 from slotwise.sources.inputs import read_table
 
+_MERGE_BRANCHES = 256
+
 
 def approx_distinct_patients(clean: DataFrame, sketch_bits: int = 15) -> DataFrame:
     """The patients reached by clinic and month, by each alone and overall (null means all values).
@@ -64,12 +66,20 @@ def approx_frequent_bookers(
     """
     cut = share - tolerance / 2
     leaders, tracked = round(2 / (share - tolerance)), round(10 / tolerance)
-    return (
-        feed.groupBy(month_bucket(F.to_date("booked_at")).alias("booking_month"))
+    month = month_bucket(F.to_date("booked_at")).alias("booking_month")
+    # Sketches merge in two steps, so that no task receives one from every task of the scan.
+    sketches = (
+        feed.withColumn("branch", F.pmod(F.spark_partition_id(), _MERGE_BRANCHES))
+        .groupBy(month, "branch")
         .agg(
-            F.count("*").alias("month_rows"),
-            F.expr(f"approx_top_k(patient_id, {leaders}, {tracked})").alias("leaders"),
+            F.count("*").alias("rows"),
+            F.expr(f"approx_top_k_accumulate(patient_id, {tracked})").alias("sketch"),
         )
+    )
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {leaders})"
+    return (
+        sketches.groupBy("booking_month")
+        .agg(F.sum("rows").alias("month_rows"), F.expr(merged).alias("leaders"))
         .selectExpr("booking_month", "month_rows", "inline(leaders) AS (patient_id, approx_rows)")
         .where(F.col("approx_rows") >= cut * F.col("month_rows"))
         .select("booking_month", "patient_id", "month_rows", "approx_rows")

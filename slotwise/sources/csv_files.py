@@ -1,6 +1,7 @@
 """CSV files that keep every value: RFC 4180 quoting, UTF-8, a header and CRLF line ends.
 
 Two things do not survive: an empty text reads back as null, and times lose fractions of a second.
+A line feed inside a field is written as CRLF like any other, and ``read_csv`` turns it back.
 """
 
 from __future__ import annotations

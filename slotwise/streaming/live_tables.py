@@ -191,7 +191,8 @@ def _fact_changes(tables: Tables, batch: DataFrame, store: Store) -> DataFrame:
     if earlier is None:
         parts = [(added, 1), (booked, -1), (cleaning.valid_slots(tables).select(*slot), 1)]
     else:
-        newly_booked = booked.join(earlier.select("slot_id").distinct(), "slot_id", "anti")
+        booked_before = narrow_to(earlier.select("slot_id"), batch, "slot_id").distinct()
+        newly_booked = booked.join(booked_before, "slot_id", "anti")
         parts = [(added, 1), (newly_booked, -1), (removed, -1)]
     rows = stack_rows(part.withColumn("sign", F.lit(sign)) for part, sign in parts)
     return with_occupancy(rows).withColumns(outcome_flags("appointment_status"))
