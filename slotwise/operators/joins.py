@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from slotwise.operators.skew import is_small
 
@@ -32,10 +31,11 @@ def spread(joined: DataFrame) -> DataFrame:
 def narrow_to(parents: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Cut large ``parents`` down to those that a small ``batch`` names, before they are shuffled.
 
-    Otherwise all parents are returned, so the caller must still join them to the batch.
+    That pays only if Spark can broadcast the batch's keys. Otherwise all parents are returned, so
+    the caller must still join them to the batch.
     """
     if is_small(batch) and not is_small(parents):
-        return parents.join(F.broadcast(batch.select(key).distinct()), key, "semi")
+        return parents.join(batch.select(key).distinct(), key, "semi")
     return parents
 
 

@@ -86,7 +86,7 @@ def test_a_hot_key_is_split_when_grouped_again_after_the_join(spark, tables, cap
     assert "skew=true" in final_plan(joined.groupBy("key").sum("id"), capsys)
 
 
-def test_only_a_small_batch_is_broadcast_to_narrow_its_parents(spark, monkeypatch):
+def test_only_a_small_batch_narrows_its_parents(spark, monkeypatch):
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 1000)
     parents = spark.range(10_000)
     assert narrow_to(parents, spark.range(10), "id").count() == 10

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from slotwise import read_tables
+from slotwise.operators import skew
 from slotwise.schema import CSV_LINES, FEED
 from slotwise.sources.store import Store
 from slotwise.streaming import ingest, live_tables
@@ -86,6 +87,24 @@ def test_a_stopped_backfill_resumes(spark, awkward_dir, output_dir, monkeypatch,
     assert_matches_sql(run(spark, awkward_dir, output_dir), name, awkward_dir)
 
 
+def test_small_batches_narrow_the_large_tables_without_changing_the_result(
+    spark, sample_dir, monkeypatch
+):
+    narrowed = []
+
+    def narrow_to(parents, batch, key, narrow_to=live_tables.narrow_to):
+        result = narrow_to(parents, batch, key)
+        narrowed.append(result is not parents)
+        return result
+
+    # A third of the sample feed is below this size, and the sample slots are above it.
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 400_000)
+    monkeypatch.setattr(live_tables, "narrow_to", narrow_to)
+    kpis = live_tables.run_stream_monthly_kpis(spark, sample_dir)
+    assert_matches_sql(kpis, "stream_monthly_kpis", sample_dir)
+    assert sum(narrowed) >= 3
+
+
 def test_every_booking_line_is_accepted_or_quarantined_once(spark, awkward_dir, inbox, output_dir):
     lines = awkward_network()["csv_lines"]
     for part in (lines[1::2], [], lines[::2]):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwise import read_tables
-from slotwise.plans import actions, kpis, profiling, reports
+from slotwise.plans import actions, diagnosis, kpis, profiling, reports
 from slotwise.plans.cleaning import appointments_clean, dedup_appointments
 from slotwise.plans.fact import slot_fact
 from slotwise.sources.scratch import stage
@@ -76,6 +76,15 @@ def test_reports(clean, fact):
     ]
 
 
+def test_leakage_change_breakdown(clean):
+    months = diagnosis.leakage_change_breakdown(clean).orderBy("specialty_id", "month_start")
+    assert texts(months, "leakage_change", "volume_effect", "miss_rate_effect", "fee_effect") == [
+        "-55.00 0.00 0.00 -55.00",
+        "-105.00 -77.50 77.50 -105.00",
+        "-100.00 -50.00 -50.00 0.00",
+    ]
+
+
 def test_profile(tables):
     feed = tables.appointments_raw
     assert texts(profiling.missing_values(feed)) == ["0 9 4 2 1"]
