@@ -42,9 +42,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:34}{inspect.getdoc(run).splitlines()[0]}")
     elif args.command == "run":
         run = queries[args.query]
-        if args.as_of and "as_of" not in inspect.signature(run).parameters:
-            parser.error(f"{args.query} takes no --as-of")
-        _run(run, args).show(args.show, truncate=False)
+        options = {name: vars(args)[name] for name in ("as_of", "year") if vars(args)[name]}
+        for name in options.keys() - inspect.signature(run).parameters.keys():
+            parser.error(f"{args.query} takes no --{name.replace('_', '-')}")
+        _run(run, args, options).show(args.show, truncate=False)
     elif args.command == "sql":
         _ask(args).show(args.show, truncate=False)
     else:
@@ -52,9 +53,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(folder)
 
 
-def _run(run: Callable[..., DataFrame], args: argparse.Namespace) -> DataFrame:
+def _run(run: Callable[..., DataFrame], args: argparse.Namespace, options: dict) -> DataFrame:
     spark = build_session(args.master)
-    options = {"as_of": args.as_of} if args.as_of else {}
     if "output_dir" in inspect.signature(run).parameters:
         return run(spark, args.data, output_dir=args.output, **options)
     result = run(spark, args.data, **options)
@@ -86,6 +86,7 @@ def _parser(names: list[str]) -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="folder to store the result in")
     run.add_argument("--as-of", type=date.fromisoformat, help="first day that counts as the future")
+    run.add_argument("--year", type=int, help="year to plan slots for")
 
     sql = commands.add_parser("sql", parents=[common], help="query stored outputs by their names")
     sql.add_argument("statement")

@@ -85,20 +85,23 @@ def idle_slot_runs(tables: Tables, min_slots: int = 2) -> DataFrame:
     A booked or blocked slot ends a stretch; a pause in time does not.
     """
     day = Window.partitionBy("doctor_id", "slot_date").orderBy("slot_start", "slot_id")
-    opens_run = F.lag("is_unused", default=0).over(day) == 0
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The slots of one stretch have the same number of booked or blocked slots before them.
+    numbers = {"run": F.expr("sum(1 - is_unused)").over(so_far), "place": F.row_number().over(day)}
     return (
         slot_occupancy(tables)
-        .withColumn("opener", F.when(opens_run, F.col("slot_id")))
-        .withColumn("first_slot_id", F.last("opener", ignorenulls=True).over(day))
+        .withColumns(numbers)
         .where("is_unused = 1")
-        .groupBy("doctor_id", "slot_date", "first_slot_id")
+        .groupBy("doctor_id", "slot_date", "run")
         .agg(
+            F.min_by("slot_id", "place").alias("first_slot_id"),
             F.min("slot_start").alias("run_start"),
             F.max("slot_end").alias("run_end"),
             F.count("*").alias("idle_slots"),
             F.sum("standard_fee").alias("idle_value"),
         )
         .where(F.col("idle_slots") >= min_slots)
+        .drop("run")
     )
 
 

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwise import read_tables
+from slotwise.cli import all_queries
 from slotwise.operators import skew
 from slotwise.operators.joins import join_summary, narrow_to, spread
 from slotwise.plans import actions, kpis, profiling, schedules
 from slotwise.plans.fact import slot_fact
+from slotwise.schema import BOOKING_KEY
 from tests.support import assert_matches_sql, settings
 
 # Makes every table too large to broadcast, and a few kilobytes enough to count as a hot partition.
@@ -67,11 +69,12 @@ def test_a_hot_key_is_split_in_the_joins(spark, tables, capsys, monkeypatch, hot
     assert f"Join(skew=true) [{hot_key}" in final_plan(overview, capsys)
 
 
-def test_the_plan_for_hot_slots_gives_the_same_fact(tables, awkward_dir, monkeypatch):
-    assert not skew.has_hot_key(tables.appointments_raw, ["slot_id"])
+@pytest.mark.parametrize("name", ["slot_fact", "rebooking_after_miss", "linked_booking_clusters"])
+def test_the_plans_for_hot_keys_give_the_same_result(spark, tables, awkward_dir, monkeypatch, name):
+    assert not skew.has_hot_key(tables.appointments_raw, BOOKING_KEY)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
-    assert skew.has_hot_key(tables.appointments_raw, ["slot_id"])
-    assert_matches_sql(slot_fact(tables), "slot_fact", awkward_dir)
+    assert skew.has_hot_key(tables.appointments_raw, BOOKING_KEY)
+    assert_matches_sql(all_queries()[name](spark, awkward_dir), name, awkward_dir)
 
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, tables, capsys):
