@@ -95,7 +95,8 @@ def roster_coverage(doctors: DataFrame, slots: DataFrame) -> DataFrame:
         "doctor_id",
         roster_weekdays().alias("weekdays"),
         F.greatest("active_from", "period.first").alias("first"),
-        F.least("active_to", "period.last").alias("last"),
+        # Null if there are no slots, in which case no day is rostered.
+        F.expr("if(active_to < period.last, active_to, period.last)").alias("last"),
     )
 
     def add_occurrences(days: Column, weekday: Column) -> Column:

@@ -6,16 +6,26 @@ import pytest
 
 from slotwise.cli import all_queries
 from slotwise.plain_sql import statement_files
-from tests.support import assert_matches_sql, settings, sql_result
+from tests.networks import awkward_network
+from tests.support import INPUTS, assert_matches_sql, settings, sql_result, write_tables
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in statement_files()]
 
+# Variants of the awkward network, each with the tables that it leaves empty.
+LEFT_EMPTY = {
+    "whole": (),
+    "no_feed": ("appointments_raw",),
+    "no_slots": ("slots",),
+    "nothing": tuple(table.name for table in INPUTS),
+}
 
-@pytest.fixture(scope="module", params=["awkward_dir", "empty_dir"])
-def comparisons(spark, request):
-    """The outcome of comparing each query on one folder. So many tiny jobs run best together."""
-    folder = request.getfixturevalue(request.param)
+
+@pytest.fixture(scope="module", params=LEFT_EMPTY)
+def comparisons(spark, request, tmp_path_factory):
+    """The outcome of comparing each query on one network. So many tiny jobs run best together."""
+    network = awkward_network() | dict.fromkeys(LEFT_EMPTY[request.param], [])
+    folder = write_tables(tmp_path_factory.mktemp(request.param), network)
 
     def compare(name):
         assert_matches_sql(QUERIES[name](spark, folder), name, folder)
