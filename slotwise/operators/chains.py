@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.sources.scratch import stage
+from slotwise.sources.scratch import interim_tables, stage
 
 
 def follow_chains(links: DataFrame, sums: Sequence[str]) -> DataFrame:
@@ -21,18 +21,19 @@ def follow_chains(links: DataFrame, sums: Sequence[str]) -> DataFrame:
     chain of n links takes log2(n) passes, and only unfinished nodes are written again.
     """
     last = [column for column in links.columns if column != "node" and column not in sums]
-    advanced = stage(links)
-    finished = advanced.where("successor IS NULL")
-    while not (underway := advanced.where("successor IS NOT NULL")).isEmpty():
-        ahead = finished.unionByName(underway).alias("ahead")
-        advanced = stage(
-            underway.alias("here")
-            .join(ahead, F.expr("here.successor = ahead.node"))
-            .selectExpr(
-                "here.node",
-                *(f"ahead.{column}" for column in last),
-                *(f"here.{column} + ahead.{column} AS {column}" for column in sums),
+    with interim_tables(links.sparkSession) as keep:
+        advanced = keep(links)
+        finished = advanced.where("successor IS NULL")
+        while not (underway := advanced.where("successor IS NOT NULL")).isEmpty():
+            ahead = finished.unionByName(underway).alias("ahead")
+            advanced = keep(
+                underway.alias("here")
+                .join(ahead, F.expr("here.successor = ahead.node"))
+                .selectExpr(
+                    "here.node",
+                    *(f"ahead.{column}" for column in last),
+                    *(f"here.{column} + ahead.{column} AS {column}" for column in sums),
+                )
             )
-        )
-        finished = finished.unionByName(advanced.where("successor IS NULL"))
-    return finished.drop("successor")
+            finished = finished.unionByName(advanced.where("successor IS NULL"))
+        return stage(finished.drop("successor"))

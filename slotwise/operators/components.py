@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from slotwise.operators.joins import join_summary
 from slotwise.session import ship_with_tasks
-from slotwise.sources.scratch import stage
+from slotwise.sources.scratch import interim_tables, stage
 
 ship_with_tasks(__name__)
 
@@ -31,22 +31,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. A loop puts a node in the result on its own.
     """
-    contractions = []
-    edges = stage(edges)
-    while not contractions or not edges.isEmpty():
-        pieces = stage(_merge_ranges(edges, seed=len(contractions)))
-        names = pieces.groupBy("node").agg(F.expr("min(piece) component"), F.expr("count(*) n"))
-        contractions.append(names.drop("n"))
-        shared = join_summary(pieces, names.where("n > 1"), ["node"]).where("piece <> component")
-        edges = stage(shared.selectExpr("piece AS src", "component AS dst").distinct())
-
-    components = contractions.pop()
-    for finer in reversed(contractions):
-        renames = components.selectExpr("node AS component", "component AS merged_into")
-        components = join_summary(finer, renames, ["component"], "left").selectExpr(
-            "node", "coalesce(merged_into, component) AS component"
-        )
-    return components
+    with interim_tables(edges.sparkSession) as keep:
+        contractions = []
+        edges = keep(edges)
+        while not contractions or not edges.isEmpty():
+            pieces = keep(_merge_ranges(edges, seed=len(contractions)))
+            names = pieces.groupBy("node").agg(F.expr("min(piece) component"), F.expr("count(*) n"))
+            contractions.append(names.drop("n"))
+            shared = join_summary(pieces, names.where("n > 1"), ["node"])
+            joints = shared.where("piece <> component").selectExpr("piece src", "component dst")
+            edges = keep(joints.distinct())
+
+        components = contractions.pop()
+        for finer in reversed(contractions):
+            renames = components.selectExpr("node AS component", "component AS merged_into")
+            components = join_summary(finer, renames, ["component"], "left").selectExpr(
+                "node", "coalesce(merged_into, component) AS component"
+            )
+        return stage(components)
 
 
 def _merge_ranges(edges: DataFrame, seed: int) -> DataFrame:
@@ -67,11 +69,11 @@ def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Number the nodes in the order of their hashes, so that the smallest hash names a piece.
         by_hash = np.argsort(np.r_[src_hash, dst_hash][seen_at])
         left, right = np.argsort(by_hash)[ends].reshape(2, -1)
-        roots = _smallest_connected(left, right, len(nodes))
+        roots = smallest_connected(left, right, len(nodes))
         yield pa.record_batch({"node": nodes[by_hash], "piece": nodes[by_hash][roots]})
 
 
-def _smallest_connected(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+def smallest_connected(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
     """For each number below ``count``, the smallest one that the edges connect it to."""
     roots = np.arange(count)
     while (left != right).any():

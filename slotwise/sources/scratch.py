@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.sources.files import hadoop_path
 
+Stage = Callable[[DataFrame], DataFrame]
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``; it is removed when the application ends."""
@@ -25,9 +31,33 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage of a result that is read several times or feeds a loop. Unlike a
     checkpoint, the table has a known size and lets each reader skip the columns it does not need.
     """
+    return _write(rows, f"{scratch_dir(rows.sparkSession, 'stage')}/rows", partition_by)
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function like ``stage`` whose tables are removed at the end of the block.
+
+    A result that leaves the block must not read them, so it goes through ``stage`` itself.
+    """
+    folder = scratch_dir(spark, "interim")
+    try:
+        yield lambda rows: _write(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        file_system, made = hadoop_path(spark, folder)
+        file_system.delete(made, True)
+        file_system.cancelDeleteOnExit(made)
+
+
+def _write(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a table and free the shuffle files behind it, which nothing will read again."""
     spark = rows.sparkSession
-    path = f"{scratch_dir(spark, 'stage')}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
