@@ -54,14 +54,27 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def run_lengths(*columns: np.ndarray) -> np.ndarray:
+    """The lengths of the runs that ``run_starts`` finds."""
+    return np.diff(run_starts(*columns), append=len(columns[0]))
+
+
+def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets of the texts. A null has no bytes."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The raw bytes of the numbers between each two offsets; ``flat_bytes`` reads them back."""
+    bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+
+
 def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all lists in a row, and the offsets of the lists."""
     return pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())
