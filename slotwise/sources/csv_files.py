@@ -1,36 +1,108 @@
 """CSV files that keep every value: RFC 4180 quoting, UTF-8, a header and CRLF line ends.
 
 Two things do not survive: an empty text reads back as null, and times lose fractions of a second.
-A line feed inside a field is written as CRLF like any other, and ``read_csv`` turns it back.
+
+Spark's CSV source rewrites the line breaks inside quoted fields, and cannot split a file that has
+any among tasks. So records are written and read as lines of text here.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from slotwise.schema import Table
+from slotwise.functions.csv_fields import split_fields
+from slotwise.schema import Field, Table
+from slotwise.sources.files import change_suffixes
 
 _DIALECT = {
-    "header": "true",
     "escape": '"',
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+    "mode": "FAILFAST",
 }
+_LINE_END = "\r\n"
 
-# A file whose fields may span lines cannot be split among tasks, so none may grow large.
-_ROWS_PER_FILE = 1_000_000
+# A power of two, so that each task's ids, which start at a multiple of 2**33, start a file.
+_ROWS_PER_FILE = 1 << 20
 
 
 def write_csv(rows: DataFrame, table: Table, path: str) -> None:
     """Write a table's declared columns to the new folder ``path``."""
-    rows.select(table.columns).write.options(
-        **_DIALECT, lineSep="\r\n", emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE
-    ).csv(path)
+    records = rows.select(F.concat_ws(",", *map(_written, table.fields)).alias("record"))
+    # The first task writes a file even if it has no rows, so it gets a null that brings the header.
+    records = rows.sparkSession.sql("SELECT string(NULL) AS record").union(records)
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_FILE == 0
+    lines = records.select(F.concat_ws(_LINE_END, F.when(opens_file, _header(table)), "record"))
+    lines.write.option("maxRecordsPerFile", _ROWS_PER_FILE).text(path, lineSep=_LINE_END)
+    change_suffixes(rows.sparkSession, path, ".txt", ".csv")
+
+
+def read_csv(spark: SparkSession, paths: str | Sequence[str], table: Table) -> DataFrame:
+    """Read files or folders by the table's schema. A wrong header or a bad record is an error."""
+    records = _records(spark.read.text(paths, lineSep="\n"))
+    record = F.col("text")
+    known = F.lower(F.replace(record, F.lit('"'))) == _header(table)
+    header_checked = F.assert_true(known, F.concat(F.lit("Wrong CSV header in "), "file")).isNull()
+    skipped = F.when(F.col("is_header"), header_checked).otherwise(record == "")
+    return records.where(~skipped).select(F.inline(F.array(F.from_csv(record, table.ddl, _DIALECT))))
+
+
+def _header(table: Table) -> str:
+    return ",".join(table.columns)
+
+
+def _written(field: Field) -> Column:
+    text = F.coalesce(F.col(field.name).cast("string"), F.lit(""))
+    if field.type == "timestamp_ntz":
+        return F.substring_index(text, ".", 1)
+    if field.type != "string":
+        return text
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """``file``, ``is_header`` and ``text`` of each record, whose lines may lie in several blocks.
+
+    A line ends a record if the number of quotes in the file up to there is even.
+    """
+    lines = files.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
+    )
+    through_block = F.sum("odd").over(Window.partitionBy("file").orderBy("block"))
+    blocks = (
+        lines.groupBy("file", "block")
+        .agg(F.sum("odd").alias("odd"))
+        .select("file", "block", (through_block - F.col("odd")).alias("odd_before"))
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    lines = lines.join(blocks, ["file", "block"]).withColumns(
+        {
+            "odd_so_far": F.col("odd_before") + F.sum("odd").over(in_block),
+            "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
+        }
+    )
+
+    whole = F.expr("odd = 0 AND odd_so_far % 2 = 0")
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
+    stray_quote = F.raise_error(F.concat(F.lit("Stray quote in "), "file"))
+    checked = F.when(split_fields("text").isNull(), stray_quote).otherwise(F.col("text"))
+    spanning = (
+        lines.where(~whole)
+        .groupBy("file", F.expr("(odd_so_far + 1) DIV 2"))
+        .agg(F.bool_or("is_header").alias("is_header"), _chomp(F.array_join(parts, "\n")))
+        .select("file", "is_header", checked)
+    )
+    return lines.where(whole).select("file", "is_header", _chomp("text")).union(spanning)
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a file or folder by the table's schema. A wrong header or a bad record is an error."""
-    reader = spark.read.schema(table.ddl).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+def _chomp(text: Column | str) -> Column:
+    """The record without the carriage return of its line end."""
+    return F.regexp_replace(text, r"\r\z", "").alias("text")

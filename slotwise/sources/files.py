@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -34,6 +35,20 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the data files at or under ``paths``."""
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that were just written to ``folder`` another ending."""
+    for name in names_in(spark, folder):
+        file_system, source = hadoop_path(spark, f"{folder}/{name}")
+        _, target = hadoop_path(spark, f"{folder}/{name.removesuffix(old)}{new}")
+        if name.endswith(old) and not file_system.rename(source, target):
+            raise OSError(f"Could not rename {folder}/{name}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = hadoop_path(spark, path)

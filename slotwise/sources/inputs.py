@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.schema import TABLES, Table, Tables
@@ -20,9 +22,14 @@ def table_path(spark: SparkSession, data_dir: str, table: Table) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One table, by its declared schema."""
     path = table_path(spark, data_dir, table)
-    if path.endswith(".csv"):
-        return read_csv(spark, path, table)
-    return spark.read.schema(table.ddl).parquet(path)
+    return read_files(spark, [path], table, is_csv=path.endswith(".csv"))
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], table: Table, is_csv: bool) -> DataFrame:
+    """Some files or folders of one table, by its declared schema."""
+    if is_csv and paths:
+        return read_csv(spark, paths, table)
+    return spark.read.schema(table.ddl).parquet(*paths)
 
 
 def read_tables(spark: SparkSession, data_dir: str) -> Tables:
