@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
 
@@ -10,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.dates import month_bucket
+from slotwise.operators.joins import narrow_to
 from slotwise.plans.cleaning import dedup_appointments, valid_slots
 from slotwise.plans.fact import slot_fact
 from slotwise.plans.kpis import monthly_kpis, with_leakage_change
 from slotwise.schema import FEED, FEED_DELTA, Tables
 from slotwise.sources.inputs import read_table, read_tables
-from slotwise.sources.keyed import BookingTable
+from slotwise.sources.keyed import KeyedTable, months_of
+from slotwise.sources.scratch import stage
 from slotwise.sources.store import Store, open_store
 
 
@@ -34,7 +35,7 @@ def merge_feed(batch: DataFrame, store: Store) -> DataFrame:
             copies = copies.unionByName(stored)
         return dedup_appointments(copies, carry=["changed_in"], inserted_in=F.min("inserted_in"))
 
-    bookings = BookingTable(store, "bookings")
+    bookings = KeyedTable(store, "bookings")
     bookings.upsert(batch, best_copies)
     store.commit()
     action = (
@@ -46,8 +47,11 @@ def merge_feed(batch: DataFrame, store: Store) -> DataFrame:
 
 
 def store_monthly_kpis(tables: Tables, store: Store) -> None:
-    """Fill a new store with the capacity fact, by month, and with the monthly KPIs."""
-    store.replace_months("slot_fact", slot_fact(tables), "month_start")
+    """Fill a new store with the bookings and the capacity fact, by slot month, and the KPIs."""
+    bookings = _with_slot_date(dedup_appointments(tables.appointments_raw), tables)
+    store.replace_months("bookings", bookings, "slot_date")
+    fact = slot_fact(replace(tables, appointments_raw=store.read("bookings")))
+    store.replace_months("slot_fact", fact, "month_start")
     kpis = monthly_kpis(store.read("slot_fact"))
     store.save("monthly_kpis", kpis.withColumn("restated", F.lit(False)))
 
@@ -57,13 +61,17 @@ def restate_monthly_kpis(tables: Tables, batch: DataFrame, store: Store) -> Data
 
     Returns the stored KPIs, where ``restated`` marks the months whose slots the batch names. The
     others keep their files and figures, except that a change in lost revenue follows the month
-    before it. The batch is kept, so that its copies go on competing with those of later batches.
+    before it. The batch competes with the stored best copies of those months; the feed is not read.
     """
-    named = valid_slots(tables).join(batch.select("slot_id").distinct(), "slot_id", "semi")
-    months = [month for (month,) in named.select(month_bucket("slot_date")).distinct().collect()]
-    store.append("late_feed", batch.select(FEED.columns))
-    feed = tables.appointments_raw.unionByName(store.read("late_feed"))
-    touched = _only_months(replace(tables, appointments_raw=feed), months)
+    batch = stage(_with_slot_date(dedup_appointments(batch), tables))
+    months = months_of(batch, "slot_date")
+    copies = store.read("bookings", months).unionByName(batch)
+    store.replace_months("bookings", dedup_appointments(copies, carry=["slot_date"]), "slot_date")
+
+    # The lower bound changes no result, but lets Parquet skip most of a long history.
+    since = F.col("slot_date") >= min(months, default=date.max)
+    slots = tables.slots.where(since & month_bucket("slot_date").isin(*months))
+    touched = replace(tables, slots=slots, appointments_raw=store.read("bookings", months))
     store.replace_months("slot_fact", slot_fact(touched), "month_start")
 
     restated = F.col("month_start").isin(months)
@@ -72,16 +80,10 @@ def restate_monthly_kpis(tables: Tables, batch: DataFrame, store: Store) -> Data
     return store.save("monthly_kpis", kpis.withColumn("restated", restated))
 
 
-def _only_months(tables: Tables, months: Collection[date]) -> Tables:
-    """The slots of the given months, and a part of the feed that holds all their rows.
-
-    The bounds on date and id change no result, but let Parquet skip the rest of a long history.
-    """
-    since = F.col("slot_date") >= min(months, default=date.max)
-    slots = tables.slots.where(since & month_bucket("slot_date").isin(*months))
-    lowest, highest = slots.agg(F.min("slot_id"), F.max("slot_id")).first()
-    feed = tables.appointments_raw.where(F.col("slot_id").between(lowest, highest))
-    return replace(tables, slots=slots, appointments_raw=feed)
+def _with_slot_date(bookings: DataFrame, tables: Tables) -> DataFrame:
+    """The bookings of valid slots, each with the date of its slot."""
+    dates = valid_slots(tables).select("slot_id", "slot_date")
+    return bookings.join(narrow_to(dates, bookings, "slot_id").hint("merge"), "slot_id")
 
 
 def run_merge_feed_delta(

@@ -1,4 +1,4 @@
-"""A stored table with one row per booking, in which an upsert writes only what the batch brings.
+"""A stored table with one row per key, in which an upsert writes only what the batch brings.
 
 Late rows reach back many months, so rewriting every month that a batch touches would cost far more
 than the batch. New rows are appended instead, and the rows that they supersede are listed in a
@@ -7,20 +7,18 @@ second table that readers subtract. Now and then the months that have changed ar
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.dates import month_bucket
 from slotwise.schema import BOOKING_KEY
 from slotwise.sources.store import Store
 
-_ROW = [*BOOKING_KEY, "_version"]
-
 
 class Change(NamedTuple):
     """The rows that an upsert took out of the table, if it existed, and those that it put in."""
@@ -30,53 +28,70 @@ class Change(NamedTuple):
 
 
 @dataclass(frozen=True)
-class BookingTable:
-    """The table ``name`` of ``store``, laid out by booking month, which all copies share."""
+class KeyedTable:
+    """The table ``name`` of ``store``, by default one of bookings.
+
+    It is laid out by the month of ``dated_by``, a column of its ``key``, unless that is None.
+    """
 
     store: Store
     name: str
+    key: Sequence[str] = BOOKING_KEY
+    dated_by: str | None = "booked_at"
     compact_after: int = 24
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
-        """The current rows, or those of the given booking months."""
+        """The current rows, or those of the given months."""
         return self._current(months).drop("_version")
 
     def upsert(self, batch: DataFrame, resolve: Callable[[DataFrame | None], DataFrame]) -> Change:
-        """Replace the stored rows of the bookings in ``batch`` by what ``resolve`` makes of them.
+        """Replace the stored rows of the keys in ``batch`` by what ``resolve`` makes of them.
 
         ``resolve`` gets those rows, or None for a new table. Commit the store after each upsert.
         """
-        removed = None
-        if self.name in self.store:
-            if len(self.store.folders(self._superseded)) >= self.compact_after:
+        store, removed = self.store, None
+        if self.name in store:
+            if store.writes(self._superseded) >= self.compact_after:
                 self.compact()
-            months = batch.select(month_bucket(F.to_date("booked_at"))).distinct().collect()
-            stored = self._current([month for (month,) in months])
-            rivals = stored.join(batch.select(*BOOKING_KEY).distinct(), list(BOOKING_KEY), "semi")
-            removed = self.store.append(self._superseded, rivals).drop("_version")
-        rows = resolve(removed).withColumn("_version", F.lit(self.store.version + 1))
-        added = self.store.append(self.name, rows, by_month_of=F.to_date("booked_at"))
-        return Change(removed, added.drop("_version"))
+            stored = self._current(self.dated_by and months_of(batch, self._day))
+            rivals = stored.join(batch.select(*self.key).distinct(), list(self.key), "semi")
+            removed = store.append(self._superseded, rivals, self._day).drop("_version")
+        store.notes.setdefault("keys", {})[self.name] = list(self.key)
+        rows = resolve(removed).withColumn("_version", F.lit(store.version + 1))
+        return Change(removed, store.append(self.name, rows, self._day).drop("_version"))
 
     def compact(self) -> None:
-        """Rewrite each month that several upserts have added to, without its superseded rows."""
+        """Rewrite each month that several upserts have touched, without its superseded rows."""
         store, name = self.store, self.name
-        changed = [month for month in store.months(name) if len(store.folders(name, [month])) > 1]
-        store.replace_months(name, self._current(changed), F.to_date("booked_at"))
+        if self.dated_by:
+            changed = [m for m in store.months(name) if len(store.folders(name, [m])) > 1]
+            store.replace_months(name, self._current(changed), self._day)
+        else:
+            store.replace(name, self._current(None))
         store.forget(self._superseded)
 
     @property
     def _superseded(self) -> str:
         return f"{self.name}_superseded"
 
+    @property
+    def _day(self) -> Column | None:
+        return F.to_date(self.dated_by) if self.dated_by else None
+
     def _current(self, months: Collection[date] | None) -> DataFrame:
         rows = self.store.read(self.name, months)
         if self._superseded not in self.store:
             return rows
-        return rows.join(self.store.read(self._superseded), _ROW, "anti")
+        return rows.join(self.store.read(self._superseded, months), [*self.key, "_version"], "anti")
+
+
+def months_of(rows: DataFrame, day: Column | str) -> list[date]:
+    """The months that ``day`` takes in ``rows``."""
+    return [month for (month,) in rows.select(month_bucket(day)).distinct().collect()]
 
 
 def current_tables(store: Store) -> dict[str, DataFrame]:
     """Every table of a store by name, as its readers should see it."""
     names = [name for name in store if not name.endswith("_superseded")]
-    return {name: BookingTable(store, name).read() for name in names}
+    keys = store.notes.get("keys", {})
+    return {name: KeyedTable(store, name, keys.get(name, BOOKING_KEY)).read() for name in names}

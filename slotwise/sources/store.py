@@ -67,6 +67,10 @@ class Store:
         wanted = parts if months is None else map(date.isoformat, months)
         return [f"{self.root}/{folder}" for part in wanted for folder in parts.get(part, ())]
 
+    def writes(self, name: str) -> int:
+        """The number of separate writes that a table's files come from."""
+        return len({folder.split("/")[1] for folder in chain(*self._parts(name).values())})
+
     def read(self, name: str, months: Collection[date] | None = None) -> DataFrame:
         """A table, or just the given months of one that is stored by month."""
         return self._read(name, self.folders(name, months))
@@ -83,9 +87,15 @@ class Store:
         """Replace the months that ``day`` takes in ``rows``. The other months keep their files."""
         self._set(name, rows, self._parts(name) | self._write(name, rows, day))
 
-    def append(self, name: str, rows: DataFrame, by_month_of: Column | None = None) -> DataFrame:
-        """Add ``rows`` to a table, and return them as stored."""
-        held, written = self._parts(name), self._write(name, rows, by_month_of)
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        by_month_of: Column | str | None = None,
+        rows_per_file: int = 0,
+    ) -> DataFrame:
+        """Add ``rows`` to a table, and return them as stored. 0 ``rows_per_file`` is no limit."""
+        held, written = self._parts(name), self._write(name, rows, by_month_of, rows_per_file)
         self._set(name, rows, {p: held.get(p, []) + written.get(p, []) for p in held | written})
         return self._read(name, [f"{self.root}/{folder}" for (folder,) in written.values()])
 
@@ -157,13 +167,15 @@ class Store:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, name: str, rows: DataFrame, day: Column | str | None = None) -> Parts:
-        folder = self._new_folder(name)
+    def _write(
+        self, name: str, rows: DataFrame, day: Column | str | None = None, rows_per_file: int = 0
+    ) -> Parts:
+        folder, options = self._new_folder(name), {"maxRecordsPerFile": rows_per_file}
         if day is None:
-            rows.write.parquet(f"{self.root}/{folder}")
+            rows.write.options(**options).parquet(f"{self.root}/{folder}")
             return {_WHOLE: [folder]}
         by_month = rows.withColumn("_month", month_bucket(day)).hint("rebalance", "_month")
-        by_month.write.parquet(f"{self.root}/{folder}", partitionBy="_month")
+        by_month.write.options(**options).parquet(f"{self.root}/{folder}", partitionBy="_month")
         return {
             child.removeprefix("_month="): [f"{folder}/{child}"]
             for child in files.names_in(self.spark, f"{self.root}/{folder}")

@@ -5,12 +5,20 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwise.schema import Table
-from slotwise.sources.inputs import read_table, table_path
+from slotwise.sources.files import listing
+from slotwise.sources.inputs import read_files, table_path
 from slotwise.sources.store import Store
 
-BACKFILL_BATCHES = 3
+_COPY, _TAKEN = "backfill", "backfill_files"
+
+_MAX_ROWS_PER_FILE = 1_000_000
+
+
+class FeedChangedError(RuntimeError):
+    """A file whose rows were already streamed has since been changed or removed."""
 
 
 def watch_folder(
@@ -22,20 +30,34 @@ def watch_folder(
 
 
 def backfill(
-    data_dir: str, table: Table, store: Store, batches: int = BACKFILL_BATCHES
+    data_dir: str, table: Table, store: Store, min_batches: int = 3, batch_bytes: int = 64 << 30
 ) -> DataFrame:
-    """Stream a table that is already complete, in about ``batches`` batches.
+    """Stream a stored table, Parquet or CSV, in batches of at most ``batch_bytes``.
 
-    A file is the smallest batch, so a table of too few files is first split into a copy in
-    ``store``. The copy keeps the order of the rows, and a resumed job reads the same one.
+    A file is the smallest batch, so the table's files are copied into ``store`` in smaller ones, of
+    which the first run makes ``min_batches`` or more. The store remembers the files that it has
+    taken: a later run adds only new ones, and refuses to go on if a taken one is not what it was.
     """
     spark = store.spark
-    rows, folder = read_table(spark, data_dir, table), table_path(spark, data_dir, table)
-    if copy := store.reserved("backfill"):
-        folder = copy
-    elif folder.endswith(".csv") or len(rows.inputFiles()) < max(batches, 2):
-        folder = store.reserve("backfill")
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+    path = table_path(spark, data_dir, table)
+    present = new = listing(spark, [path])
+    if _TAKEN in store:
+        if changed := store.read(_TAKEN).subtract(present).first():
+            raise FeedChangedError(f"{changed.path} has changed; start over in a new output folder")
+        new = present.subtract(store.read(_TAKEN))
+
+    if _TAKEN not in store or not new.isEmpty():
+        files = [file.path for file in store.append(_TAKEN, new).collect()]
+        rows = read_files(spark, files, table, is_csv=path.endswith(".csv"))
+        rows_per_file = min(ceil(rows.count() / min_batches), _MAX_ROWS_PER_FILE)
+        store.append(_COPY, rows, rows_per_file=rows_per_file)
         store.commit()
-    file_count = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, table, ceil(file_count / batches))
+
+    copies = store.folders(_COPY)
+    total_bytes = listing(spark, copies).agg(F.sum("length")).first()[0]
+    limit = min(batch_bytes, ceil(total_bytes / min_batches))
+    stream = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", limit)
+    # A run that was stopped may have left a copy that it never committed.
+    folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    committed = folder.isin([copy.rpartition("/")[2] for copy in copies])
+    return stream.parquet(f"{store.root}/{_COPY}/*").where(committed)

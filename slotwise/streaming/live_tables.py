@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from slotwise.functions.arithmetic import MONEY
 from slotwise.functions.bookings import (
     UNKNOWN,
     outcome_flags,
     standardize_channel,
     standardize_status,
 )
-from slotwise.operators.joins import join_summary, narrow_to
+from slotwise.operators.joins import narrow_to
 from slotwise.operators.unions import stack_rows
 from slotwise.plans import cleaning
 from slotwise.plans.fact import with_occupancy
@@ -29,7 +30,7 @@ from slotwise.plans.measures import report, rolled_up, total_up, totals_behind
 from slotwise.plans.profiling import mark_missing, missing_conditions
 from slotwise.schema import BOOKING_KEY, BOOKING_VALUES, FEED, PATIENTS, SLOTS, Tables
 from slotwise.sources.inputs import read_table, read_tables
-from slotwise.sources.keyed import BookingTable, Change
+from slotwise.sources.keyed import Change, KeyedTable, months_of
 from slotwise.sources.store import Store, open_store
 from slotwise.streaming.feeds import backfill
 from slotwise.streaming.upserts import start_upserts
@@ -72,12 +73,12 @@ def upsert_appointments(tables: Tables, batch: DataFrame, store: Store) -> Chang
         placed = cleaning.place_in_slots(tables, cleaning.with_patient(bookings, tables))
         return placed.selectExpr(*LIVE_COLUMNS, "is_available", "raw")
 
-    return BookingTable(store, "appointments").upsert(batch, clean)
+    return KeyedTable(store, "appointments").upsert(batch, clean)
 
 
 def live_appointments(store: Store) -> DataFrame:
     """The clean appointments so far, each with the number of ``copies`` seen of it."""
-    return BookingTable(store, "appointments").read().selectExpr(*LIVE_COLUMNS)
+    return KeyedTable(store, "appointments").read().selectExpr(*LIVE_COLUMNS)
 
 
 def start_appointments_clean(
@@ -112,33 +113,28 @@ def start_repeat_no_shows(
 ) -> StreamingQuery:
     """Keep ``repeat_no_shows`` current: the patients with at least ``min_no_shows`` no-shows.
 
-    The patients of each batch are judged afresh, since a better copy can undo a no-show.
+    Each batch adjusts the stored totals of its own patients, and rewrites only their entries.
     """
-    name = "repeat_no_shows"
-    no_show_date = F.expr("if(appointment_status = 'no_show', slot_date, NULL)")
 
     def apply(batch: DataFrame, store: Store) -> None:
-        touched = upsert_appointments(tables, batch, store).added.select("patient_id").distinct()
-        listed = (
-            join_summary(live_appointments(store), touched, ["patient_id"], "semi")
-            .groupBy("patient_id")
-            .agg(
-                F.count("*").alias("appointments"),
-                F.count(no_show_date).alias("no_show_appointments"),
-                F.sum("revenue_lost").alias("revenue_leakage"),
-                F.min(no_show_date).alias("first_no_show_date"),
-                F.max(no_show_date).alias("last_no_show_date"),
-            )
-            .where(F.col("no_show_appointments") >= min_no_shows)
+        totals = _upsert_patient_totals(upsert_appointments(tables, batch, store), store)
+        listed = totals.where(F.col("no_show_appointments") >= min_no_shows).withColumns(
+            {
+                "first_no_show_date": F.array_min("days.no_show_date"),
+                "last_no_show_date": F.array_max("days.no_show_date"),
+            }
         )
-        if name in store:
-            listed = listed.unionByName(store.read(name).join(touched, "patient_id", "anti"))
-        store.replace(name, listed)
+        _by_patient(store, "repeat_no_shows").upsert(totals, lambda _: listed.drop("days"))
 
     feed = tables.appointments_raw
     return start_upserts(feed, output_dir, "stream_repeat_no_shows", apply, every)
 
 
+def repeat_no_shows(store: Store) -> DataFrame:
+    """The list that ``start_repeat_no_shows`` keeps, as it stands."""
+    return _by_patient(store, "repeat_no_shows").read()
+
+
 def start_feed_quality(
     feed: DataFrame,
     slots: DataFrame,
@@ -178,22 +174,63 @@ def start_feed_quality(
     return start_upserts(checked, output_dir, "stream_feed_quality", apply, every)
 
 
+def _by_patient(store: Store, name: str) -> KeyedTable:
+    return KeyedTable(store, name, key=["patient_id"], dated_by=None)
+
+
+def _upsert_patient_totals(change: Change, store: Store) -> DataFrame:
+    """Apply a change of appointments to ``patient_totals``, and return its patients' new totals.
+
+    A better copy can undo a no-show, so ``days`` keeps the totals of each no-show date apart, and
+    those of all other appointments under a null date.
+    """
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.selectExpr(
+            "patient_id",
+            "if(appointment_status = 'no_show', slot_date, NULL) AS no_show_date",
+            f"{sign}L AS visits",
+            f"{sign} * revenue_lost AS lost",
+        )
+
+    def add_up(stored: DataFrame | None) -> DataFrame:
+        parts = [signed(change.added, 1)]
+        if stored is not None:
+            parts += [signed(change.removed, -1), stored.select("patient_id", F.inline("days"))]
+        return (
+            stack_rows(parts)
+            .groupBy("patient_id", "no_show_date")
+            .agg(F.sum("visits").alias("visits"), F.sum("lost").cast(MONEY).alias("lost"))
+            .where("visits > 0")
+            .groupBy("patient_id")
+            .agg(
+                F.sum("visits").alias("appointments"),
+                F.expr("sum(if(no_show_date IS NULL, 0, visits)) AS no_show_appointments"),
+                F.sum("lost").cast(MONEY).alias("revenue_leakage"),
+                F.collect_list(F.struct("no_show_date", "visits", "lost")).alias("days"),
+            )
+        )
+
+    return _by_patient(store, "patient_totals").upsert(change.added, add_up).added
+
+
 def _fact_changes(tables: Tables, batch: DataFrame, store: Store) -> DataFrame:
     """Upsert a batch, and return the fact rows that it adds (``sign`` 1) and removes (-1).
 
     The fact starts as one unbooked row per slot. A slot's first booking takes the place of that
-    row, and a better copy takes the place of the earlier one.
+    row, and a better copy takes the place of the earlier one. The slots booked so far are stored by
+    month, so that a batch looks only at its own months.
     """
     slot = ("slot_id", "clinic_id", "slot_date", "is_available")
-    earlier = store.read("appointments") if "appointments" in store else None
     removed, added = upsert_appointments(tables, batch, store)
-    booked = added.select(*slot).dropDuplicates(["slot_id"])
-    if earlier is None:
-        parts = [(added, 1), (booked, -1), (cleaning.valid_slots(tables).select(*slot), 1)]
+    booked = added.select(*slot).distinct()
+    if removed is None:
+        parts = [(cleaning.valid_slots(tables).select(*slot), 1)]
     else:
-        booked_before = narrow_to(earlier.select("slot_id"), batch, "slot_id").distinct()
-        newly_booked = booked.join(booked_before, "slot_id", "anti")
-        parts = [(added, 1), (newly_booked, -1), (removed, -1)]
+        earlier = store.read("booked_slots", months_of(added, "slot_date"))
+        booked = booked.join(narrow_to(earlier, batch, "slot_id"), "slot_id", "anti")
+        parts = [(removed, -1)]
+    parts += [(added, 1), (store.append("booked_slots", booked, "slot_date"), -1)]
     rows = stack_rows(part.withColumn("sign", F.lit(sign)) for part, sign in parts)
     return with_occupancy(rows).withColumns(outcome_flags("appointment_status"))
 
@@ -227,7 +264,7 @@ def run_stream_repeat_no_shows(
 ) -> DataFrame:
     """Stream the feed into a list of patients who repeatedly fail to show up."""
     store = open_store(spark, output_dir, "stream_repeat_no_shows")
-    return _backfill(start_repeat_no_shows, data_dir, store).read("repeat_no_shows")
+    return repeat_no_shows(_backfill(start_repeat_no_shows, data_dir, store))
 
 
 def run_stream_feed_quality(

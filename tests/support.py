@@ -1,6 +1,7 @@
 """Building tables from rows, and comparing results."""
 
-from collections import Counter
+import csv
+from collections import Counter, defaultdict
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 
 from slotwise.plain_sql import plain_sql
 from slotwise.schema import CSV_LINES, FEED_DELTA, TABLES
+from slotwise.sources.store import Store
 
 INPUTS = (*TABLES, FEED_DELTA, CSV_LINES)
 
@@ -46,6 +48,12 @@ def write_tables(folder, network):
     return str(folder)
 
 
+def write_csv_file(path, table, rows, **dialect):
+    """Write a file with Python's own CSV writer."""
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, **dialect).writerows([table.columns, *rows])
+
+
 def texts(result, *columns):
     """The rows in their order, each as its values joined by spaces."""
     return [" ".join(map(str, row)) for row in result.select(*columns or "*").collect()]
@@ -84,6 +92,20 @@ def settings(spark, changed):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def months_read(monkeypatch):
+    """Within the block, record which months of each stored table are asked for; None for all."""
+    asked, read = defaultdict(set), Store.read
+
+    def recording(store, name, months=None):
+        asked[name] |= {None} if months is None else set(map(str, months))
+        return read(store, name, months)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "read", recording)
+        yield asked
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

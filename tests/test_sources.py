@@ -1,18 +1,23 @@
 """The store, scratch space and the command line."""
 
+import csv
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from slotwise.cli import all_queries, main
 from slotwise.schema import CSV_LINES, FEED
+from slotwise.sources.csv_files import read_csv
 from slotwise.sources.deliveries import read_lines
-from slotwise.sources.keyed import BookingTable
-from slotwise.sources.scratch import scratch_dir, stage
+from slotwise.sources.files import exists
+from slotwise.sources.keyed import KeyedTable, current_tables
+from slotwise.sources.scratch import interim_tables, scratch_dir, stage
 from slotwise.sources.store import Store, open_store
 from tests.networks import booking, delivered_lines, small_network
-from tests.support import bag, frame, settings, texts
+from tests.support import bag, frame, settings, texts, write_csv_file
 
 
 def test_writes_are_invisible_until_committed(spark, output_dir):
@@ -63,7 +68,7 @@ def test_months_are_replaced_one_by_one(spark, tmp_path):
 
 
 def test_upserts_append_until_the_changed_months_are_compacted(spark, output_dir):
-    table = BookingTable(Store(spark, output_dir), "bookings", compact_after=2)
+    table = KeyedTable(Store(spark, output_dir), "bookings", compact_after=2)
     january, february = [date(2025, 1, 1)], [date(2025, 2, 1)]
 
     def upsert(*rows):
@@ -80,6 +85,37 @@ def test_upserts_append_until_the_changed_months_are_compacted(spark, output_dir
     assert table.store.folders("bookings", january) == untouched
 
 
+def test_an_undated_table_can_lose_keys(spark, output_dir):
+    table = KeyedTable(Store(spark, output_dir), "even", ["id"], dated_by=None, compact_after=1)
+    for touched, kept, expected in ((9, "true", 9), (4, "id = 0", 6), (2, "true", 7)):
+        table.upsert(spark.range(touched), lambda _: spark.range(touched).where(kept))
+        table.store.commit()
+        assert current_tables(Store(spark, output_dir))["even"].count() == expected
+
+
+@pytest.mark.parametrize("dialect", [{}, {"lineterminator": "\n", "quoting": csv.QUOTE_ALL}])
+def test_a_csv_file_keeps_its_line_breaks_across_blocks(spark, tmp_path, dialect):
+    odd = ["a\nb", "a\r\nb", "a\rb", "x\r", "\n\n", '"\n""\n"', "long\n" * 300, " é ", None]
+    feed = [(n, 1, 1, "2025-03-09 02:30:00", *[text] * 3, "1.50", text) for n, text in enumerate(odd * 9)]
+    write_csv_file(tmp_path / "feed.csv", FEED, feed, **dialect)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert bag(read_csv(spark, f"{tmp_path}/feed.csv", FEED)) == bag(frame(spark, FEED, feed))
+
+
+@pytest.mark.parametrize(
+    ("header", "records", "complaint"),
+    [
+        (FEED.columns[::-1], "", "Wrong CSV header"),
+        (FEED.columns, "1,2,3\n", "MALFORMED_RECORD"),
+        (FEED.columns, '1,1,1,2025-01-01 08:00:00,,,,,5" nail\n' * 2, "Stray quote"),
+    ],
+)
+def test_a_faulty_csv_file_is_an_error(spark, tmp_path, header, records, complaint):
+    (tmp_path / "feed.csv").write_text(f"{','.join(header)}\n{records}")
+    with pytest.raises((PySparkException, Py4JJavaError), match=complaint):
+        read_csv(spark, f"{tmp_path}/feed.csv", FEED).collect()
+
+
 def test_delivered_files_are_numbered_across_blocks(spark, tmp_path):
     network = small_network()
     network["slots"][3:3] = ["", *network["slots"] * 20]
@@ -100,6 +136,13 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_interim_tables_go_with_their_block(spark):
+    with interim_tables(spark) as keep:
+        interim = keep(spark.range(3))
+        result, files = stage(interim), interim.inputFiles()
+    assert result.count() == 3 and not any(exists(spark, file) for file in files)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,12 +8,21 @@ from pyspark.errors import StreamingQueryException
 
 from slotwise import read_tables
 from slotwise.operators import skew
-from slotwise.schema import CSV_LINES, FEED
+from slotwise.schema import CSV_LINES, FEED, PATIENTS, SLOTS
 from slotwise.sources.store import Store
 from slotwise.streaming import ingest, live_tables
-from slotwise.streaming.feeds import watch_folder
-from tests.networks import awkward_network, booking
-from tests.support import Stopped, arrow_table, assert_matches_sql, sql_result, stop_at, texts
+from slotwise.streaming.feeds import FeedChangedError, backfill, watch_folder
+from tests.networks import awkward_network, booking, small_network
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    months_read,
+    sql_result,
+    stop_at,
+    texts,
+    write_csv_file,
+)
 
 
 @pytest.fixture
@@ -62,7 +71,7 @@ def test_a_better_copy_takes_a_patient_off_the_list(spark, small_dir, inbox, out
         deliver(inbox, FEED, rows)
         tables = live(spark, small_dir, inbox)
         live_tables.start_repeat_no_shows(tables, output_dir).awaitTermination()
-        return sorted(texts(Store(spark, output_dir).read("repeat_no_shows")))
+        return sorted(texts(live_tables.repeat_no_shows(Store(spark, output_dir))))
 
     missed = [booking(n, n, "2025-01-01", "no_show", 1 + n % 2, fee=None) for n in (1, 5, 2, 6)]
     assert listed_after(*missed) == [
@@ -87,6 +96,68 @@ def test_a_stopped_backfill_resumes(spark, awkward_dir, output_dir, monkeypatch,
     assert_matches_sql(run(spark, awkward_dir, output_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("suffix", "files"), [("parquet", 1), ("parquet", 2), ("parquet", 3), ("csv", 1)]
+)
+def test_a_rerun_takes_new_files_and_refuses_changed_ones(
+    spark, tmp_path, output_dir, monkeypatch, suffix, files
+):
+    data_dir, feed = tmp_path / "my data", small_network()["appointments_raw"]
+    folder = data_dir / f"{FEED.name}.{suffix}"
+    folder.mkdir(parents=True)
+    for table in (SLOTS, PATIENTS):
+        rows = arrow_table(table, small_network()[table.name])
+        pq.write_table(rows, data_dir / f"{table.name}.parquet")
+
+    def write(number, rows):
+        if suffix == "csv":
+            write_csv_file(folder / f"{number}.csv", FEED, rows)
+        else:
+            pq.write_table(arrow_table(FEED, rows), folder / f"{number}.parquet")
+
+    def counted():
+        quality = live_tables.run_stream_feed_quality(spark, str(data_dir), output_dir)
+        return sum(row.raw_rows for row in quality.collect())
+
+    for number in range(files):
+        write(number, feed[number:6:files])
+    assert counted() == 6
+    write(files, feed[6:])
+    with stop_at(monkeypatch, Store, "commit"), pytest.raises(Stopped):
+        counted()
+    assert (counted(), counted()) == (10, 10)
+    write(0, feed)
+    with pytest.raises(FeedChangedError, match=f"0.{suffix}"):
+        counted()
+
+
+def test_batches_are_bounded_by_bytes(spark, small_dir, output_dir):
+    sizes, store = [], Store(spark, output_dir)
+    backfill(small_dir, FEED, store, min_batches=5)
+    stream = backfill(small_dir, FEED, store, min_batches=1, batch_bytes=3000).writeStream
+    counting = stream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    counting.trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [2] * 5
+
+
+def test_a_batch_reads_only_the_bookings_of_its_months(
+    spark, small_dir, inbox, output_dir, monkeypatch
+):
+    def catch_up(rows):
+        deliver(inbox, FEED, rows)
+        live_tables.start_monthly_kpis(live(spark, small_dir, inbox), output_dir).awaitTermination()
+
+    feed = small_network()["appointments_raw"]
+    catch_up(feed[:-1])
+    catch_up(feed[:-1])
+    with months_read(monkeypatch) as asked:
+        catch_up(feed[-1:])
+    assert asked["appointments"] == asked["appointments_superseded"] == {"2025-04-01"}
+    assert asked["booked_slots"] == {"2025-05-01"}
+    kpis = Store(spark, output_dir).read("clinic_monthly_kpis")
+    assert_matches_sql(kpis, "stream_monthly_kpis", small_dir)
+
+
 def test_small_batches_narrow_the_large_tables_without_changing_the_result(
     spark, sample_dir, monkeypatch
 ):
