@@ -7,14 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwise.models.odds import score_later_rows
+from slotwise.models.odds import FOR_SCORES, score_later_rows
+from slotwise.models.solver import Solver
 from slotwise.plans.capacity import SERVICE
 from slotwise.plans.fact import slot_occupancy
 from slotwise.schema import Tables
 from slotwise.sources.inputs import read_tables
 
 
-def slot_fill_scores(tables: Tables, score_from: date) -> DataFrame:
+def slot_fill_scores(tables: Tables, score_from: date, solver: Solver = FOR_SCORES) -> DataFrame:
     """The chance that each available slot from ``score_from`` on is booked, from earlier slots."""
     factors = (*SERVICE, "slot_hour", "time_of_week")
     slots = (
@@ -30,6 +31,7 @@ def slot_fill_scores(tables: Tables, score_from: date) -> DataFrame:
         factors=factors,
         group="doctor_id",
         name="fill_probability",
+        solver=solver,
     )
     return scored.select("slot_id", "is_booked", "fill_probability")
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.bookings import LONG_LEAD_DAYS, is_first_time, is_long_lead
-from slotwise.models.odds import fit_odds, score_later_rows
+from slotwise.models.odds import FOR_COEFFICIENTS, FOR_SCORES, fit_odds, score_later_rows
+from slotwise.models.solver import Solver
 from slotwise.plans.cleaning import read_clean
 from slotwise.schema import BOOKING_KEY
 
@@ -18,7 +19,9 @@ from slotwise.schema import BOOKING_KEY
 _LEAD_BANDS = (-1, 7, LONG_LEAD_DAYS, 45)
 
 
-def no_show_risk_factors(clean: DataFrame, penalty: float = 0.0005) -> DataFrame:
+def no_show_risk_factors(
+    clean: DataFrame, penalty: float = 0.0005, solver: Solver = FOR_COEFFICIENTS
+) -> DataFrame:
     """The factor by which each trait of a booking multiplies its odds, other things being equal."""
     traits = {
         "first_time": is_first_time(),
@@ -28,7 +31,7 @@ def no_show_risk_factors(clean: DataFrame, penalty: float = 0.0005) -> DataFrame
         "mobile_app": F.expr("source_channel = 'mobile_app'"),
         "specialty": F.col("specialty_name"),
     }
-    model = fit_odds(clean.withColumns(traits), "is_no_show", list(traits), penalty)
+    model = fit_odds(clean.withColumns(traits), "is_no_show", list(traits), penalty, solver)
     terms = sorted(model.coefficients)
     table = {
         "term": pa.array(terms, pa.string()),
@@ -38,7 +41,9 @@ def no_show_risk_factors(clean: DataFrame, penalty: float = 0.0005) -> DataFrame
     return clean.sparkSession.createDataFrame(pa.table(table))
 
 
-def no_show_risk_scores(clean: DataFrame, score_from: date) -> DataFrame:
+def no_show_risk_scores(
+    clean: DataFrame, score_from: date, solver: Solver = FOR_SCORES
+) -> DataFrame:
     """The no-show probability of each visit from ``score_from`` on, learned from those before it.
 
     The predictors are all known when a booking is made.
@@ -61,6 +66,7 @@ def no_show_risk_scores(clean: DataFrame, score_from: date) -> DataFrame:
         factors=list(factors),
         group="clinic_id",
         name="no_show_probability",
+        solver=solver,
     )
     return scored.select(*BOOKING_KEY, "is_no_show", "no_show_probability")
 

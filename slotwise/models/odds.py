@@ -15,10 +15,15 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.models.solver import Solver
 from slotwise.sources.scratch import stage
 
 INTERCEPT = "intercept"
 
+# Odds ratios are reported digit for digit, while probabilities settle long before coefficients do.
+FOR_COEFFICIENTS = Solver(tolerance=1e-9)
+FOR_SCORES = Solver(tolerance=1e-6)
+
 # Log odds are kept within this bound, so that no probability is exactly 0 or 1.
 _MAX_LOG_ODDS = 12.0
 
@@ -52,7 +57,7 @@ class OddsModel:
 
 
 def fit_odds(
-    rows: DataFrame, label: str, factors: Sequence[str], penalty: float, max_steps: int = 1000
+    rows: DataFrame, label: str, factors: Sequence[str], penalty: float, solver: Solver
 ) -> OddsModel:
     """Minimize the mean log loss of the 0/1 ``label`` plus ``penalty`` times the squared terms."""
     types = dict(rows.select(*factors).dtypes)
@@ -82,9 +87,10 @@ def fit_odds(
         weightCol="count",
         regParam=2 * penalty,
         standardization=False,
-        tol=1e-9,
-        maxIter=max_steps,
+        tol=solver.tolerance,
+        maxIter=solver.max_steps,
     ).fit(encoder.transform(cells))
+    solver.require_converged(fitted.summary.totalIterations)
     coefficients = dict(zip(vocabulary, fitted.coefficients.toArray().tolist()))
     return OddsModel(factors, coefficients | {INTERCEPT: fitted.intercept}, sizes)
 
@@ -96,6 +102,8 @@ def score_later_rows(
     factors: Sequence[str],
     group: str,
     name: str,
+    solver: Solver = FOR_SCORES,
+    penalty: float = 1e-4,
     shrinkage: float = 8.0,
 ) -> DataFrame:
     """Learn ``label`` from the history, and give every other row its probability as ``name``.
@@ -105,7 +113,7 @@ def score_later_rows(
     zero, most for groups with little history.
     """
     rows = stage(rows)
-    model = fit_odds(rows.where(is_history), label, factors, penalty=1e-4, max_steps=12)
+    model = fit_odds(rows.where(is_history), label, factors, penalty, solver)
     rows = rows.withColumn("_log_odds", model.log_odds())
     step = f"sum({label} - _expected) / (sum(_expected * (1 - _expected)) + {shrinkage})"
     corrections = (

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.models.solver import Solver
 from slotwise.plans.cleaning import read_clean
 from slotwise.sources.scratch import stage
 
@@ -14,8 +15,13 @@ from slotwise.sources.scratch import stage
 _DIMENSIONS = ("ln(appointments)", "no_show_share", "cancel_share", "mean_lead_days")
 
 
-def patient_segments(clean: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Each patient's booking habits and ``segment``, by k-means on the standardized habits."""
+def patient_segments(
+    clean: DataFrame, segments: int = 5, seed: int = 1, solver: Solver = Solver(tolerance=1e-3)
+) -> DataFrame:
+    """Each patient's booking habits and ``segment``, by k-means on the standardized habits.
+
+    The fit ends when no centre moves by more than the tolerance, in standard deviations.
+    """
     patients = stage(
         clean.groupBy("patient_id").agg(
             F.count("*").alias("appointments"),
@@ -33,8 +39,10 @@ def patient_segments(clean: DataFrame, segments: int = 5, seed: int = 1) -> Data
     # Most patients share their habits with many others, so each point is clustered once, weighted.
     point = array_to_vector(F.array(*scaled)).alias("features")
     points = patients.groupBy(patients.drop("patient_id").columns).count().select(point, "count")
-    model = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=0.01)
-    return model.fit(points).transform(patients.select("*", point)).drop("features")
+    kmeans = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment")
+    model = kmeans.setTol(solver.tolerance).setMaxIter(solver.max_steps).fit(points)
+    solver.require_converged(model.summary.numIter)
+    return model.transform(patients.select("*", point)).drop("features")
 
 
 def run_patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from slotwise import read_tables
 from slotwise.models import demand, no_shows, segments
+from slotwise.models.solver import ConvergenceError, Solver
 from slotwise.plans.cleaning import read_clean
 from slotwise.schema import BOOKING_KEY
 from slotwise.sources.scratch import stage
@@ -169,3 +170,13 @@ def test_no_models_without_data(spark, empty_dir):
         segments.run_patient_segments,
     ):
         assert run(spark, empty_dir).collect() == []
+
+
+def test_a_fit_that_is_cut_short_is_refused(spark, sample_dir, clean):
+    hasty = Solver(tolerance=1e-6, max_steps=3)
+    with pytest.raises(ConvergenceError):
+        no_shows.no_show_risk_scores(clean, CUT, hasty)
+    with pytest.raises(ConvergenceError):
+        demand.slot_fill_scores(read_tables(spark, sample_dir), CUT, hasty)
+    with pytest.raises(ConvergenceError):
+        segments.patient_segments(clean, solver=hasty)
