@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.operators.skew import has_hot_key, hot_keys
-from slotwise.sources.scratch import stage
+from slotwise.operators.numbering import sorted_ranges
+from slotwise.operators.skew import hottest_keys
 
 _BEHIND = (Window.unboundedPreceding, -1)
 
@@ -22,27 +22,29 @@ def with_next_event(
     which settle ties. It is null if no event follows.
 
     Probes are never paired with events: both are sorted into one timeline per key. The timeline of
-    a hot key is cut into days, and a summary with one row per day finds what lies beyond each.
+    a hot key is cut into even ranges, and a summary of each range finds what lies beyond it.
     """
     keys = list(keys)
     details = [column for column in events.columns if column not in (*keys, at)]
     timeline = events.select(*keys, at, F.struct(at, *details).alias("_event"))
     timeline = timeline.unionByName(probes, allowMissingColumns=True)
-    if not has_hot_key(events, keys):
+    hot = hottest_keys(timeline, keys)
+    if hot is None:
         return _next_within(timeline, keys, at, name).select(*probes.columns, name)
 
-    hot = stage(hot_keys(events, keys)).withColumn("_hot", F.lit(True))
-    timeline = timeline.join(hot, keys, "left").selectExpr("*", f"if(_hot, date({at}), NULL) _day")
-    day = [*keys, "_day"]
-    later_days = Window.partitionBy(keys).orderBy(F.desc("_day")).rowsBetween(*_BEHIND)
+    # Events come before the probes of their instant, and a hash splits even a crowded instant.
+    order = [*keys, at, F.isnull("_event"), F.xxhash64(*timeline.columns)]
+    ranges = sorted_ranges(timeline.join(F.broadcast(hot), keys, "semi"), order).drop("_id")
+    others = timeline.join(F.broadcast(hot), keys, "anti").withColumn("_range", F.lit(-1))
+    part = [*keys, "_range"]
+    later_ranges = Window.partitionBy(keys).orderBy(F.desc("_range")).rowsBetween(*_BEHIND)
     beyond = (
-        timeline.where("_hot")
-        .groupBy(day)
+        ranges.groupBy(part)
         .agg(F.min("_event").alias("_first"))
-        .select(*day, F.min("_first").over(later_days).alias("_beyond"))
+        .select(*part, F.min("_first").over(later_ranges).alias("_beyond"))
     )
-    joined = _next_within(timeline, day, at, name).join(beyond, day, "left")
-    return joined.select(*probes.columns, F.coalesce(name, "_beyond").alias(name))
+    joined = _next_within(ranges.unionByName(others), part, at, name).join(beyond, part, "left")
+    return joined.select(*probes.columns, F.least(name, "_beyond").alias(name))
 
 
 def _next_within(timeline: DataFrame, group: list[str], at: str, name: str) -> DataFrame:

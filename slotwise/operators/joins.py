@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from slotwise.operators.skew import is_small
+from slotwise.operators.skew import hottest_keys, is_small
 
 
 def join_summary(
@@ -20,6 +21,31 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup``, dealing those of a hot key out to all tasks by their ``row_id``.
+
+    Adaptive execution goes by compressed bytes, so it overlooks hot keys whose rows are much alike.
+    They are looked for in ``probe`` if that is given: the same keys, but cheaper to read.
+    """
+    keys, hot = list(keys), hottest_keys(rows if probe is None else probe, keys)
+    if hot is None:
+        return rows.join(lookup, keys, how)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(hot.withColumn("_salts", F.lit(4 * tasks)))
+    salts = F.coalesce("_salts", F.lit(1))
+    rows = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copies = F.explode(F.sequence(F.lit(0), salts - 1))
+    lookup = lookup.join(hot, keys, "left").withColumn("_salt", copies).drop("_salts")
+    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt", "_salts")
+
+
 def spread(joined: DataFrame) -> DataFrame:
     """Rebalance the result of a join that is about to be grouped by the join's keys.
 

@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.operators.joins import join_summary
 from slotwise.sources.scratch import stage
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, which counts the rows from 1 in ``order``."""
-    ranges = _sorted_ranges(rows, order)
+    ranges = sorted_ranges(rows, order)
     rows_through = F.sum("_rows").over(Window.orderBy("_range"))
     shifts = (
         ranges.groupBy("_range")
@@ -28,11 +29,21 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     return numbered.select(*rows.columns, name)
 
 
+def with_place_in_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Add the column ``name``, which counts from 1 in each ``group``, however large that is."""
+    numbered = with_row_number(rows, [*group, *order], name)
+    firsts = numbered.groupBy(*group).agg(F.min(name).alias("_first"))
+    placed = join_summary(numbered, firsts, group).withColumn(name, F.col(name) - F.col("_first") + 1)
+    return placed.drop("_first")
+
+
 def with_running_total(
     rows: DataFrame, order: Sequence[Column | str], amount: str, name: str
 ) -> DataFrame:
     """Add the column ``name``, which sums ``amount`` in ``order`` through the current row."""
-    ranges = _sorted_ranges(rows, order)
+    ranges = sorted_ranges(rows, order)
     amount_through = F.sum("_amount").over(Window.orderBy("_range"))
     shifts = (
         ranges.groupBy("_range")
@@ -44,7 +55,7 @@ def with_running_total(
     return summed.select(*rows.columns, name)
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The rows with their ``_range`` and an ``_id`` that rises by 1 within it.
 
     They are staged because Spark draws new range bounds each time it runs a plan.

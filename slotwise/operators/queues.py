@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 
 from slotwise.operators.numbering import with_row_number
 from slotwise.session import ship_with_tasks
-from slotwise.sources.scratch import stage
+from slotwise.sources.scratch import interim_tables, stage
 
 ship_with_tasks(__name__)
 
 ROWS_PER_TASK = 1 << 20
 
 _BLOCKS_PER_SPLIT = 64
+_ROWS_PER_STEP = 8192
 
 
 def serve_in_order(
@@ -92,21 +93,22 @@ def _chunk_pointers(
         counts = counts.sort_by([(name, "ascending") for name in ("joined_on", "_block", "due_on")])
         return _bracket(counts, calendar.sort_by("day"))
 
-    counts = stage(undecided.groupBy(*block, "due_on").count())
-    while True:
-        by_queue = counts.groupBy(queue).cogroup(openings.groupBy(queue))
-        blocks = stage(by_queue.applyInArrow(bracket, schema))
-        largest = blocks.agg(F.max("_undecided")).first()[0]
-        if not largest:
-            chunk = F.expr(f"_block DIV {rows_per_task} AS _chunk")
-            return blocks.groupBy(*queue, chunk).agg(F.min("_pointer").alias("_pointer"))
-        to_split = blocks.where("_undecided > 0").select(block)
-        width = ceil(largest / _BLOCKS_PER_SPLIT)
-        undecided = undecided.join(to_split, block, "semi").withColumn(
-            "_block", F.expr(f"_position - (_position - _block) % {width}")
-        )
-        finer = undecided.groupBy(*block, "due_on").count()
-        counts = stage(counts.join(to_split, block, "anti").unionByName(finer))
+    with interim_tables(numbered.sparkSession) as keep:
+        counts = keep(undecided.groupBy(*block, "due_on").count())
+        while True:
+            by_queue = counts.groupBy(queue).cogroup(openings.groupBy(queue))
+            blocks = keep(by_queue.applyInArrow(bracket, schema))
+            largest = blocks.agg(F.max("_undecided")).first()[0]
+            if not largest:
+                chunk = F.expr(f"_block DIV {rows_per_task} AS _chunk")
+                return stage(blocks.groupBy(*queue, chunk).agg(F.min("_pointer").alias("_pointer")))
+            to_split = blocks.where("_undecided > 0").select(block)
+            width = ceil(largest / _BLOCKS_PER_SPLIT)
+            undecided = undecided.join(to_split, block, "semi").withColumn(
+                "_block", F.expr(f"_position - (_position - _block) % {width}")
+            )
+            finer = undecided.groupBy(*block, "due_on").count()
+            counts = keep(counts.join(to_split, block, "anti").unionByName(finer))
 
 
 def _usable_openings(rows: pa.Table, calendar: pa.Table) -> tuple[np.ndarray, ...]:
@@ -122,12 +124,7 @@ def _scan(rows: pa.Table, calendar: pa.Table) -> pa.Table:
     """Serve the ordered rows of one chunk."""
     firsts, limits, before = _usable_openings(rows, calendar)
     pointer = calendar["_pointer"][0].as_py() if calendar.num_rows else 0
-    taken = np.full(rows.num_rows, -1)
-    for index, (first, limit) in enumerate(zip(firsts.tolist(), limits.tolist())):
-        pointer = max(pointer, first)
-        if pointer < limit:
-            taken[index] = pointer
-            pointer += 1
+    taken = _take_openings(firsts, limits, before, pointer)
     served = np.flatnonzero(taken >= 0)
     days = np.searchsorted(before, taken[served], side="right") - 1
     return (
@@ -137,6 +134,24 @@ def _scan(rows: pa.Table, calendar: pa.Table) -> pa.Table:
     )
 
 
+def _take_openings(
+    firsts: np.ndarray, limits: np.ndarray, before: np.ndarray, pointer: int
+) -> np.ndarray:
+    """The opening that each row takes, or -1.
+
+    The same rows can use all the openings of one day, so each step fills as many as it can at once.
+    """
+    taken, row = np.full(len(firsts), -1), 0
+    while row < len(firsts) and (pointer := max(pointer, firsts[row])) < before[-1]:
+        free = before[np.searchsorted(before, pointer, side="right")] - pointer
+        end = min(np.searchsorted(firsts, pointer, side="right"), row + max(free, _ROWS_PER_STEP))
+        takers = row + np.flatnonzero(limits[row:end] > pointer)[:free]
+        taken[takers] = pointer + np.arange(len(takers))
+        pointer += len(takers)
+        row = takers[-1] + 1 if len(takers) == free else end
+    return taken
+
+
 def _bracket(counts: pa.Table, calendar: pa.Table) -> pa.Table:
     """Each block of a queue with the least ``_pointer`` at its head, and its rows if undecided."""
     firsts, limits, _ = _usable_openings(counts, calendar)

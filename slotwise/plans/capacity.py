@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.arithmetic import MONEY, ratio
 from slotwise.functions.dates import each_date
 from slotwise.operators.joins import join_summary, spread
+from slotwise.operators.numbering import with_place_in_group
 from slotwise.operators.queues import ROWS_PER_TASK, serve_in_order
 from slotwise.plans.cleaning import patient_bookings, place_in_slots, read_clean
 from slotwise.plans.fact import slot_occupancy
@@ -151,15 +152,15 @@ def waitlist_backfill(tables: Tables, rows_per_task: int = ROWS_PER_TASK) -> Dat
     placed = place_in_slots(tables, patient_bookings(tables))
     rows = stage(placed.select(*dict.fromkeys([*slot, *priority]), "is_available", "is_cancelled"))
 
-    in_day = Window.partitionBy(*SERVICE, "slot_date").orderBy("slot_start", "slot_id")
-    freed = stage(
+    cancelled = (
         rows.where("is_available = 1")
         .groupBy(*slot)
         .agg(F.min("is_cancelled").alias("all_cancelled"))
         .where("all_cancelled = 1")
-        .withColumn("place", F.row_number().over(in_day))
-        .selectExpr(*SERVICE, "slot_date AS day", "place", "slot_id AS freed_slot_id")
+        .selectExpr(*SERVICE, "slot_date AS day", "slot_start", "slot_id AS freed_slot_id")
     )
+    in_time_order = ("slot_start", "freed_slot_id")
+    freed = stage(with_place_in_group(cancelled, [*SERVICE, "day"], in_time_order, "place"))
     openings = freed.groupBy(*SERVICE, "day").agg(F.count("*").alias("places"))
     waiting = rows.where("is_cancelled = 0").selectExpr(
         *SERVICE, *BOOKING_KEY, "date(booked_at) AS joined_on", "slot_date AS due_on"

@@ -63,7 +63,10 @@ def dedup_appointments(
     ``aggregates`` are computed over all the copies of a booking in the same pass.
     """
     flaws = [F.isnull("expected_fee"), is_blank("payment_status")]
-    return keep_best(feed, [*scope, *BOOKING_KEY], [*BOOKING_VALUES, *carry], flaws, **aggregates)
+    # With the slot first, the sort behind this choice also serves a join to the slots.
+    key = list(dict.fromkeys([*scope, "slot_id", *BOOKING_KEY]))
+    best = keep_best(feed, key, [*BOOKING_VALUES, *carry], flaws, **aggregates)
+    return best.selectExpr(*scope, *FEED.columns, *carry, *aggregates)
 
 
 def standardize(bookings: DataFrame) -> DataFrame:
@@ -124,8 +127,17 @@ def with_outcomes(rows: DataFrame) -> DataFrame:
 
 
 def patient_bookings(tables: Tables) -> DataFrame:
-    """The standardized bookings of known patients."""
-    return with_patient(standardize_bookings(tables.appointments_raw, tables.scope), tables)
+    """The standardized bookings of known patients.
+
+    Copies of a booking share their slot, so one shuffle by slot serves both the choice among them
+    and whatever is done per slot next. Only a hot slot needs a shuffle by the whole key instead.
+    """
+    feed, scope = tables.appointments_raw, tables.scope
+    if tables.has_hot_slot:
+        return with_patient(standardize_bookings(feed, scope), tables)
+    by_slot = with_patient(feed, tables).repartition(*tables.key("slot_id"))
+    details = {name: F.first(name) for name in ("patient_type", "age_group", "patient_city")}
+    return standardize(dedup_appointments(by_slot, scope, **details))
 
 
 def with_visit_details(rows: DataFrame, tables: Tables) -> DataFrame:

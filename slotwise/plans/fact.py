@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from slotwise.functions.bookings import occupancy_flags, outcome_flags
 from slotwise.functions.dates import month_bucket, time_block
 from slotwise.operators.joins import left_join_in_halves
-from slotwise.operators.skew import has_hot_key
 from slotwise.plans.cleaning import (
     OUTCOME_COLUMNS,
     patient_bookings,
@@ -58,7 +57,7 @@ def slot_fact(tables: Tables, clean: DataFrame | None = None) -> DataFrame:
         *tables.scope, *BOOKING_KEY, "patient_type", "appointment_status", "expected_fee"
     )
     slots, on = with_doctor(tables.slots, tables).hint("merge"), tables.key("slot_id")
-    if has_hot_key(tables.appointments_raw if clean is None else clean, on):
+    if tables.has_hot_slot:
         rows = left_join_in_halves(slots, bookings, on)
     else:
         rows = slots.join(bookings, on, "left")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from slotwise.operators.skew import has_hot_key
+
 
 @dataclass(frozen=True)
 class Field:
@@ -197,3 +200,8 @@ class Tables:
     def key(self, column: str) -> list[str]:
         """The columns to join on in order to follow the id in ``column``."""
         return [*self.scope, column]
+
+    @cached_property
+    def has_hot_slot(self) -> bool:
+        """Whether some slot has too many feed rows for one task. The feed is sampled once."""
+        return has_hot_key(self.appointments_raw, self.key("slot_id"))

@@ -38,7 +38,6 @@ def test_numbering_continues_across_ranges(spark):
 
 @pytest.mark.parametrize("hot_key_rows", [60, 10_000])
 def test_next_event(spark, monkeypatch, hot_key_rows):
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
     rng = random.Random(2)
 
