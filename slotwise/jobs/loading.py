@@ -6,23 +6,26 @@ keeps the tables consistent, and ``save_tables`` only deliveries that are flawle
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.operators.joins import join_summary, spread
+from slotwise.operators.joins import join_salted, spread
 from slotwise.operators.unions import stack_rows
 from slotwise.plans.constraints import comparable, faulty_deliveries
 from slotwise.plans.fact import slot_fact
 from slotwise.plans.kpis import kpi_overview
-from slotwise.schema import TABLES, Table, Tables
+from slotwise.schema import CSV_LINES, TABLES, Table, Tables
 from slotwise.sources.deliveries import parse_records, read_lines, record_lines, typed_rows
 from slotwise.sources.scratch import stage
 from slotwise.sources.store import Store, open_store
 
 _FILE = ["delivery_id", "table_name"]
 
+_log = logging.getLogger(__name__)
+
 
 def load_tables(lines: DataFrame, store: Store) -> DataFrame:
     """Replace six staging tables with the readable records, and account for those of each file.
@@ -57,7 +60,7 @@ def quarantine_bad_records(lines: DataFrame, store: Store) -> DataFrame:
     sound = records.where("fault IS NULL")
     for table in TABLES:
         rows = typed_rows(sound, table, ["line_id", "table_name", "line_no", "line_text", "fault"])
-        judged = _mark_orphans(_mark_repeats(rows, table), table, store)
+        judged = _mark_orphans(_mark_repeats(rows, table), table, store, unmarked=rows)
         accepted = judged.where("fault IS NULL")
         store.replace(table.name, accepted.select("delivery_id", *table.columns))
         rejected.append(judged.where("fault IS NOT NULL").selectExpr(*shown))
@@ -69,29 +72,33 @@ def quarantine_bad_records(lines: DataFrame, store: Store) -> DataFrame:
 def save_tables(lines: DataFrame, store: Store) -> DataFrame:
     """Add each flawless delivery to the six stored tables, and report on every delivered file.
 
-    The table ``deliveries`` lists those stored so far. They are skipped, so a load can be repeated
-    or resumed, while a refused delivery can be sent again once it is corrected.
+    The table ``deliveries`` lists those stored so far, with a digest of their records. One that comes
+    again unchanged is skipped, so a load can be repeated or resumed. One that has changed is judged
+    afresh: it replaces the stored one whole, or withdraws it if it is now faulty.
     """
-    new_lines = lines
+    digests = new = stage(_digests(lines))
     if "deliveries" in store:
-        new_lines = lines.join(store.read("deliveries"), "delivery_id", "anti")
-    accepted, tables = valid_deliveries(new_lines)
+        new = stage(digests.subtract(store.read("deliveries")))
+        if changed := store.read("deliveries").join(new, "delivery_id", "semi").count():
+            _log.warning("%d stored deliveries have changed and are loaded again", changed)
+            names = ["deliveries", *(table.name for table in TABLES)]
+            store.replace_all({n: store.read(n).join(new, "delivery_id", "anti") for n in names})
+
+    accepted, tables = valid_deliveries(join_salted(lines, new, ["delivery_id"], "line_id"))
     for table in TABLES:
         store.append(table.name, tables[table.name])
-    store.append("deliveries", accepted)
+    store.append("deliveries", digests.join(accepted, "delivery_id"))
     store.commit()
     return _save_report(lines, store)
 
 
 def valid_deliveries(lines: DataFrame) -> tuple[DataFrame, Tables]:
     """The ids of the deliveries that break no constraint, and their six typed tables."""
-    records = _stage_records(parse_records(lines).drop("line_text"))
+    records = _stage_records(parse_records(lines.select(CSV_LINES.columns)).drop("line_text"))
     delivered = lines.select("delivery_id").distinct()
     accepted = stage(delivered.join(faulty_deliveries(records), "delivery_id", "anti"))
-    tables = {
-        table.name: typed_rows(records, table).join(accepted, "delivery_id", "semi")
-        for table in TABLES
-    }
+    sound = join_salted(records, accepted, ["delivery_id"], "line_id")
+    tables = {table.name: typed_rows(sound, table) for table in TABLES}
     return accepted, Tables(**tables, scope=("delivery_id",))
 
 
@@ -103,6 +110,12 @@ def delivery_kpi_overview(lines: DataFrame) -> DataFrame:
     return accepted.join(overview, "delivery_id", "left").fillna(0, ["total_appointments"])
 
 
+def _digests(lines: DataFrame) -> DataFrame:
+    """A ``digest`` of each delivery that does not depend on the order or the ids of its lines."""
+    line = F.xxhash64("file_name", F.col("line_no") == 1, "line_text").cast("decimal(28,0)")
+    return lines.groupBy("delivery_id").agg(F.sum(line).alias("digest"))
+
+
 def _stage_records(records: DataFrame) -> DataFrame:
     """Parse once, and let the work on each table read only that table's records."""
     return stage(records, partition_by="table_name")
@@ -117,19 +130,21 @@ def _mark_repeats(rows: DataFrame, table: Table) -> DataFrame:
             .agg(F.expr("nullif(min(line_no), max(line_no))").alias("_first_line"))
             .where("_first_line IS NOT NULL")
         )
+        on = ["delivery_id", "_value"]
         marked = (
-            join_summary(marked.select("*", value), repeated, ["delivery_id", "_value"], "left")
+            join_salted(marked.select("*", value), repeated, on, "line_id", "left")
             .withColumn("fault", F.expr("if(line_no > _first_line, 'duplicate_key', fault)"))
             .drop("_value", "_first_line")
         )
     return marked
 
 
-def _mark_orphans(rows: DataFrame, table: Table, store: Store) -> DataFrame:
+def _mark_orphans(rows: DataFrame, table: Table, store: Store, unmarked: DataFrame) -> DataFrame:
     for key in table.foreign_keys:
         on = ["delivery_id", key.column]
+        parents = store.read(key.parent).selectExpr(*on, "true AS _found")
         rows = (
-            rows.join(store.read(key.parent).selectExpr(*on, "true AS _found"), on, "left")
+            join_salted(rows, parents, on, "line_id", "left", probe=unmarked)
             .withColumn("fault", F.expr("coalesce(fault, if(_found, NULL, 'orphan'))"))
             .drop("_found")
         )
@@ -137,10 +152,11 @@ def _mark_orphans(rows: DataFrame, table: Table, store: Store) -> DataFrame:
 
 
 def _save_report(lines: DataFrame, store: Store) -> DataFrame:
+    committed = store.read("deliveries").selectExpr("delivery_id", "true AS committed")
     verdicts = (
         lines.select("delivery_id")
         .distinct()
-        .join(store.read("deliveries").selectExpr("*", "true AS committed"), "delivery_id", "left")
+        .join(committed, "delivery_id", "left")
         .withColumn("table_name", F.explode(F.lit([table.name for table in TABLES])))
     )
     delivered = record_lines(lines).groupBy(_FILE).agg(F.count("*").alias("records"))
