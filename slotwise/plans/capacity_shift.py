@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.arithmetic import ratio
 from slotwise.operators.numbering import with_running_total
 from slotwise.plans.actions import LOW_UTILIZATION
+from slotwise.plans.capacity import SERVICE
 from slotwise.plans.fact import read_fact
 from slotwise.plans.kpis import MIN_SCHEDULE_SLOTS
 from slotwise.plans.measures import measure, rolled_up, total_up
@@ -25,28 +26,32 @@ def capacity_shift_plan(
     underused_below: Decimal = LOW_UTILIZATION,
     target_utilization: Decimal = Decimal("0.80"),
 ) -> DataFrame:
-    """How many slots each underused schedule should hand to each specialty with long waits.
+    """How many slots each underused schedule should hand to long-wait specialties at its clinic.
 
-    An underused schedule can spare the slots that it would not need at ``target_utilization``,
-    unless its own specialty has long waits. The emptiest schedules give first. If together they
-    cannot meet every need, each specialty gets the same share of its own.
+    A specialty receives slots where it has long waits both in the network and at that clinic. An
+    underused schedule can spare the slots that it would not need at ``target_utilization``, unless
+    its own specialty has long waits in either sense. The emptiest schedules give first. If a
+    clinic's cannot meet every need there, each specialty gets the same share of its own.
     """
     schedules = stage(total_up(fact, [*_SCHEDULE, "specialty_name"], _MEASURES))
-    receivers = _long_wait_specialties(schedules)
+    services = stage(_waits_by_service(schedules))
     spare = f"available_slots - bigint(ceil(booked_slots / {target_utilization})) AS spare"
     underused = (
-        schedules.join(receivers, "specialty_id", "anti")
+        schedules.join(services.where("long_here OR long_overall"), list(SERVICE), "anti")
         .selectExpr("*", measure("utilization_rate"), spare)
         .where(f"available_slots >= {min_available} AND utilization_rate < {underused_below}")
         .where("spare > 0")
     )
-    donors = with_running_total(underused, ["utilization_rate", *_SCHEDULE], "spare", "given")
+    order = ["clinic_id", "utilization_rate", "doctor_id", "specialty_id"]
+    donors = with_running_total(underused, order, "spare", "given")
+    supplies = donors.groupBy("clinic_id").agg(
+        F.sum("spare").alias("supply"), F.expr("min(given - spare) AS supply_start")
+    )
 
     # Donors and receivers each line up along the moved slots; a move is where two of them overlap.
-    shares = _shares(receivers, supply=donors.agg(F.sum("spare")).first()[0] or 0)
+    receivers = services.where("long_here AND long_overall").join(supplies, "clinic_id")
     return (
-        donors.withColumn("shares", shares.agg(F.collect_list(F.struct("*"))).scalar())
-        .selectExpr("*", "inline(shares)")
+        donors.join(_shares(receivers), "clinic_id")
         .selectExpr(
             "doctor_id",
             "clinic_id",
@@ -64,32 +69,38 @@ def capacity_shift_plan(
     )
 
 
-def _long_wait_specialties(schedules: DataFrame) -> DataFrame:
-    """The specialties whose wait exceeds the network's, with the slots they ``need`` to match it.
+def _waits_by_service(schedules: DataFrame) -> DataFrame:
+    """Each service's wait, and whether it or its whole specialty's exceeds the network's."""
+
+    def wait(over: str) -> Column:
+        return ratio(f"sum(lead_days) OVER ({over})", f"sum(appointments) OVER ({over})", places=1)
 
-    By Little's law, the wait for a given backlog falls in proportion as more visits are offered.
-    """
-    network_wait = ratio("sum(lead_days) OVER ()", "sum(appointments) OVER ()", places=1)
-    more_visits = "appointments * (avg_wait_time_days - target_wait_days) / target_wait_days"
     return (
-        schedules.groupBy("specialty_id", "specialty_name")
+        schedules.groupBy(*SERVICE, "specialty_name")
         .agg(*rolled_up(_MEASURES))
         .selectExpr("*", measure("avg_wait_time_days"))
-        .withColumn("target_wait_days", network_wait)
-        .where("avg_wait_time_days > target_wait_days AND target_wait_days > 0")
-        .withColumn("need", F.expr(f"ceil({more_visits})"))
+        .withColumns({"target_wait_days": wait(""), "overall": wait("PARTITION BY specialty_id")})
+        .where("target_wait_days > 0")
+        .withColumn("long_here", F.expr("avg_wait_time_days > target_wait_days"))
+        .withColumn("long_overall", F.expr("overall > target_wait_days"))
     )
 
 
-def _shares(receivers: DataFrame, supply: int) -> DataFrame:
-    """The stretch of the moved slots that goes to each specialty, the longest wait first."""
-    line = Window.orderBy(F.desc("avg_wait_time_days"), "specialty_id")
-    totals = {"needed": F.sum("need").over(line), "demand": F.expr("sum(need) OVER ()")}
+def _shares(receivers: DataFrame) -> DataFrame:
+    """The stretch of its clinic's ``supply`` that goes to each service, the longest wait first.
+
+    By Little's law, the wait for a given backlog falls in proportion as more visits are offered.
+    """
+    clinic = Window.partitionBy("clinic_id")
+    line = clinic.orderBy(F.desc("avg_wait_time_days"), "specialty_id")
+    need = F.expr("ceil(appointments * (avg_wait_time_days - target_wait_days) / target_wait_days)")
+    totals = {"needed": F.sum(need).over(line), "demand": F.sum(need).over(clinic)}
     return (
         receivers.withColumns({name: total.cast("decimal(18,0)") for name, total in totals.items()})
-        .withColumn("share_end", F.expr(f"needed * least({supply}, demand) DIV demand"))
-        .withColumn("share_start", F.lag("share_end", default=0).over(line))
+        .withColumn("share_end", F.expr("supply_start + needed * least(supply, demand) DIV demand"))
+        .withColumn("share_start", F.coalesce(F.lag("share_end").over(line), "supply_start"))
         .selectExpr(
+            "clinic_id",
             "specialty_id AS to_specialty_id",
             "specialty_name AS to_specialty_name",
             "avg_wait_time_days",

@@ -23,6 +23,9 @@ ROSTERED_DAYS = {"full_time": 3, "part_time": 2, "contract": 2}
 # The hours at which visits start.
 VISIT_HOURS = (8, 9, 10, 11, 13, 14, 15, 16)
 
+# The days from the year 1 through the year 9999.
+_CALENDAR_DAYS = date.max.toordinal()
+
 
 def business_calendar(slots: DataFrame) -> DataFrame:
     """Every Monday to Friday from the first slot date through the last, holidays included."""
@@ -51,27 +54,38 @@ def doctor_roster(doctors: DataFrame) -> DataFrame:
     return doctors.select("doctor_id", F.explode(roster_weekdays()).alias("weekday"))
 
 
+def number_doctors(doctors: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """``doctor_id`` and a small ``doctor_number``; those already ``known`` keep theirs."""
+    ids = doctors.select("doctor_id")
+    if known is None:
+        return with_row_number(ids, ["doctor_id"], "doctor_number")
+    new = with_row_number(ids.join(known, "doctor_id", "anti"), ["doctor_id"], "doctor_number")
+    return known.unionByName(new.withColumn("doctor_number", new.doctor_number + known.count()))
+
+
 def expand_slots(
     doctors: DataFrame,
     specialties: DataFrame,
     first: date,
     last: date,
     hours: Sequence[int] = VISIT_HOURS,
+    numbers: DataFrame | None = None,
 ) -> DataFrame:
     """An open slot for each doctor, rostered date from ``first`` through ``last``, and hour.
 
-    Holidays and active dates are ignored. A slot's id encodes its doctor's position among all
-    doctors and its hour of the period, as doctor ids may themselves fill 64 bits.
+    Holidays and active dates are ignored. A slot's id encodes its date, its hour and its doctor's
+    number, as doctor ids may themselves fill 64 bits. Pass the stored ``numbers`` of
+    ``number_doctors`` to keep the ids the same as doctors come and go.
     """
     practising = doctors.join(specialties, "specialty_id").select(
         "doctor_id", "clinic_id", "specialty_id", "employment_type", "visit_duration_min"
     )
     # Each row grows several hundredfold, which Spark cannot foresee when it sizes the tasks.
     tasks = int(doctors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    day = F.col("position") * ((last - first).days + 1) + F.datediff("slot_date", F.lit(first))
+    day = F.expr(f"doctor_number * {_CALENDAR_DAYS} + datediff(slot_date, DATE '0001-01-01')")
     every_week = each_date(weekday_on_or_after(F.lit(first), "weekday"), F.lit(last), step=7)
     return (
-        with_row_number(practising, ["doctor_id"], "position")
+        practising.join(number_doctors(doctors) if numbers is None else numbers, "doctor_id")
         .repartition(tasks, "doctor_id")
         .withColumn("weekday", F.explode(roster_weekdays()))
         .withColumn("slot_date", every_week)

@@ -80,6 +80,16 @@ def test_capacity_shift_plan_never_overloads_a_donor(spark, sample_dir):
         assert move.available_slots - given[move[:3]] >= ceil(move.booked_slots / 0.8)
 
 
+def test_capacity_moves_only_to_long_waits_at_the_same_clinic(spark, sample_dir):
+    plan = run_capacity_shift_plan(spark, sample_dir).collect()
+    waits = {
+        (row["clinic_id"], row["specialty_id"]): row["avg_wait_time_days"]
+        for row in sql_result("fact_measures", sample_dir).to_pylist()
+        if row["grain"] in ("", "clinic specialty")
+    }
+    assert plan and all(waits[m.clinic_id, m.to_specialty_id] > waits[None, None] for m in plan)
+
+
 def test_no_plans_without_data(spark, empty_dir):
     for run in (capacity.run_waitlist_backfill, run_capacity_shift_plan, run_expand_slots):
         assert run(spark, empty_dir).collect() == []
@@ -104,6 +114,18 @@ def test_expand_slots(spark, awkward_dir):
     assert bag(run_expand_slots(spark, awkward_dir)) == bag(planned)
 
 
+def test_slot_ids_outlast_years_and_new_doctors(spark, small_dir, tmp_path, output_dir):
+    def ids(folder, year):
+        planned = run_expand_slots(spark, folder, output_dir, year).collect()
+        return {row.slot_id: (row.doctor_id, row.slot_start) for row in planned}
+
+    network = small_network()
+    network["doctors"].append((0, "Dr. New", 1, 1, "contract", "2025-01-01", None))
+    before, after = ids(small_dir, 2025), ids(write_tables(tmp_path / "more", network), 2025)
+    assert before.items() < after.items()
+    assert not after.keys() & ids(small_dir, 2026).keys()
+
+
 def test_business_calendar_has_leap_days_but_no_weekends(spark):
     def days(*starts):
         slots = frame(spark, SLOTS, [slot(n, start) for n, start in enumerate(starts)])
