@@ -38,6 +38,12 @@ def canonicalize(token: Column, synonyms: Mapping[str, Sequence[str]], default:
     return F.coalesce(F.try_element_at(lookup, token), F.lit(default))
 
 
+def sql_text(value: str) -> str:
+    """The text as a Spark SQL literal."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def fold(text: Column | str) -> Column:
     """A key that is equal for texts that differ only in case or accents.
 

@@ -14,8 +14,9 @@ from slotwise.plans import kpis
 from slotwise.plans.actions import action_opportunities
 from slotwise.plans.cleaning import appointments_clean
 from slotwise.plans.fact import slot_fact
-from slotwise.schema import TABLES, Table, Tables
-from slotwise.sources.inputs import read_tables
+from slotwise.plans.view_sql import view_definitions
+from slotwise.schema import FEED, FEED_DELTA, TABLES, Table, Tables
+from slotwise.sources.inputs import read_table, read_tables
 from slotwise.sources.store import Store, open_store
 from slotwise.sources.views import LAYERS, publish, view_name
 
@@ -32,12 +33,9 @@ def create_tables(tables: Tables, store: Store, database: str = DATABASE) -> Tab
     removes no data, and they can be rebuilt from their own earlier content.
     """
     spark = store.spark
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, store.root])
-    views = [view_name(layer) for layer in LAYERS]
-    for view in views:
-        spark.catalog.dropTempView(view)
-    for name in reversed([*(table.name for table in TABLES), *views]):
-        _drop(spark, f"{database}.{name}")
+    _reset(store, database)
+    for layer in LAYERS:
+        spark.catalog.dropTempView(view_name(layer))
 
     for table in TABLES:
         name, schema = f"{database}.{table.name}", StructType.fromDDL(table.ddl)
@@ -48,6 +46,46 @@ def create_tables(tables: Tables, store: Store, database: str = DATABASE) -> Tab
     return Tables(**{table.name: spark.table(f"{database}.{table.name}") for table in TABLES})
 
 
+def publish_database(tables: Tables, store: Store, database: str = DATABASE) -> None:
+    """Reset ``database`` to the six tables and six lasting views, which follow the tables."""
+    create_tables(tables, store, database)
+    _create_views(store.spark, database, view_definitions(_quoted(database)))
+
+
+def publish_outputs(store: Store, database: str = DATABASE) -> None:
+    """Reset ``database`` to the six tables and layers that ``store`` holds, without copying them."""
+    _reset(store, database)
+    for table in TABLES:
+        [folder], schema = store.folders(table.name), StructType.fromDDL(table.ddl)
+        store.spark.catalog.createTable(f"{database}.{table.name}", folder, "parquet", schema)
+    folders = {layer: _quoted(store.folders(layer)[0]) for layer in LAYERS}
+    stored = {layer: f"SELECT * FROM parquet.{folder}" for layer, folder in folders.items()}
+    _create_views(store.spark, database, stored)
+
+
+def append_to_feed(batch: DataFrame, database: str = DATABASE) -> None:
+    """Add feed rows to the stored table. Sessions that have already read it must refresh it."""
+    batch.select(FEED.columns).write.insertInto(f"{database}.{FEED.name}")
+
+
+def describe_database(spark: SparkSession, database: str = DATABASE) -> DataFrame:
+    """The control totals of the twelve objects right now, as a new session finds them."""
+    other = spark.newSession()
+    names = [*(table.name for table in TABLES), *map(view_name, LAYERS)]
+    views = [name for name in names if _kind(other, f"{database}.{name}") == "VIEW"]
+    totals = control_totals({name: other.table(f"{database}.{name}") for name in names})
+    return spark.createDataFrame(totals.toArrow()).select(
+        F.col("name").alias("object_name"),
+        F.when(F.col("name").isin(views), "view").otherwise("table").alias("object_type"),
+        *totals.columns[1:],
+    )
+
+
+def database_for(job: str, output_dir: str | None) -> str:
+    """A trial run has a database of its own, so that it never displaces the real tables."""
+    return DATABASE if output_dir else f"{DATABASE}_trial_{job}"
+
+
 def describe_tables(tables: Tables) -> DataFrame:
     """Each column of the six tables, with its position, type and number of filled values."""
 
@@ -66,10 +104,7 @@ def describe_tables(tables: Tables) -> DataFrame:
 
 
 def register_views(tables: Tables) -> dict[str, DataFrame]:
-    """Create or replace the session's six reporting views, and return them by name.
-
-    The action list is ranked now; the other views are computed when they are queried.
-    """
+    """Create or replace the session's six reporting views, and return them by name."""
     fact = slot_fact(tables)
     layers = {
         "appointments_clean": appointments_clean(tables),
@@ -97,22 +132,50 @@ def control_totals(results: Mapping[str, DataFrame]) -> DataFrame:
     return stack_rows(totals(*result) for result in results.items())
 
 
-def _drop(spark: SparkSession, name: str) -> None:
-    if spark.catalog.tableExists(name):
-        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
-        spark.sql(f"DROP {kind} IDENTIFIER(?)", [name])
+def _reset(store: Store, database: str) -> None:
+    """Make sure that the database exists and has none of the twelve objects."""
+    spark = store.spark
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, store.root])
+    for name in reversed([*(table.name for table in TABLES), *map(view_name, LAYERS)]):
+        if spark.catalog.tableExists(qualified := f"{database}.{name}"):
+            spark.sql(f"DROP {_kind(spark, qualified)} IDENTIFIER(?)", [qualified])
+
+
+def _create_views(spark: SparkSession, database: str, queries: Mapping[str, str]) -> None:
+    for layer, query in queries.items():
+        spark.sql(f"CREATE VIEW {_quoted(database)}.{view_name(layer)} AS {query}")
+
+
+def _kind(spark: SparkSession, name: str) -> str:
+    return "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def run_create_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Reset the database, fill its six tables and describe their columns."""
-    # A trial run has a database of its own, so that it never displaces the real tables.
-    database = DATABASE if output_dir else f"{DATABASE}_trial"
+    database = database_for("create_tables", output_dir)
     store = open_store(spark, output_dir, "create_tables")
     return describe_tables(create_tables(read_tables(spark, data_dir), store, database))
 
 
+def run_publish_database(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the database with lasting views, and total it before and after the next batch."""
+    database = database_for("publish_database", output_dir)
+    store = open_store(spark, output_dir, "publish_database")
+    publish_database(read_tables(spark, data_dir), store, database)
+    phases = {"loaded": describe_database(spark, database)}
+    append_to_feed(read_table(spark, data_dir, FEED_DELTA), database)
+    phases["appended"] = describe_database(spark, database)
+    return stack_rows(rows.select(F.lit(name).alias("phase"), "*") for name, rows in phases.items())
+
+
 def run_register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six reporting views and give the control totals of each."""
     views = {name: spark.table(name) for name in register_views(read_tables(spark, data_dir))}

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.jobs.catalog import control_totals
+from slotwise.jobs.catalog import DATABASE, control_totals, database_for, publish_outputs
 from slotwise.jobs.quality import write_quality_profile
 from slotwise.plans import kpis, reports
 from slotwise.plans.actions import SHORTLIST_LENGTH, action_opportunities
@@ -15,6 +15,7 @@ from slotwise.plans.cleaning import appointments_clean
 from slotwise.plans.constraints import require_valid
 from slotwise.plans.fact import slot_fact
 from slotwise.schema import TABLES, Tables
+from slotwise.sources.files import listing
 from slotwise.sources.inputs import read_tables, table_path
 from slotwise.sources.store import Store, open_store
 from slotwise.sources.views import LAYERS, publish
@@ -40,8 +41,10 @@ STAGES = {
 _log = logging.getLogger(__name__)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, store: Store) -> None:
-    """Rebuild every output from the tables in ``data_dir``, and point the views at the new ones.
+def full_refresh(
+    spark: SparkSession, data_dir: str, store: Store, database: str = DATABASE
+) -> None:
+    """Rebuild every output from ``data_dir``, and point ``database`` and the views at the new ones.
 
     Input with a null in a required column or a repeated key is refused before anything is written.
     The stages are saved one by one in a draft, which a rerun on the same input files takes up where
@@ -65,6 +68,7 @@ def full_refresh(spark: SparkSession, data_dir: str, store: Store) -> None:
 
     store.adopt(draft)
     store.commit()
+    publish_outputs(store, database)
     publish_stored_views(store)
 
 
@@ -85,9 +89,8 @@ def refresh_summary(store: Store) -> DataFrame:
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A digest of the names, sizes and times of the input files. Their content is not read."""
-    paths = [table_path(spark, data_dir, table) for table in TABLES]
-    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+    files = listing(spark, [table_path(spark, data_dir, table) for table in TABLES])
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
 def _clean(tables: Tables, draft: Store) -> None:
@@ -129,5 +132,5 @@ def run_full_refresh(
 ) -> DataFrame:
     """Rebuild all tables, views and reports, and summarize what was stored."""
     store = open_store(spark, output_dir, "full_refresh")
-    full_refresh(spark, data_dir, store)
+    full_refresh(spark, data_dir, store, database_for("full_refresh", output_dir))
     return refresh_summary(store)

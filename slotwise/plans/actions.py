@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.operators.numbering import with_row_number
+from slotwise.functions.text import sql_text
 from slotwise.plans.fact import read_fact
 from slotwise.plans.kpis import CLINIC, MIN_SCHEDULE_SLOTS, SCHEDULE, SCHEDULE_MEASURES, SPECIALTY
-from slotwise.plans.measures import report, rolled_up, total_up
+from slotwise.plans.measures import measure, total_up, totals_behind
 from slotwise.sources.views import publish
 
 # A schedule whose rounded utilization is below this counts as underused.
@@ -21,6 +20,13 @@ LOW_UTILIZATION = Decimal("0.65")
 SHORTLIST_LENGTH = 10
 
 _SCORE = "decimal(22,4)"
+_SHOWN = "opportunity_area, business_issue, metric_name, metric_value, recommendation"
+_PRIORITY = (
+    "priority_score DESC, opportunity_area, business_issue NULLS LAST, metric_value NULLS LAST"
+)
+
+# Scores that are ranked in one task lie within about a thousandth of each other.
+_BAND = "bigint(sign(priority_score) * floor(1000 * log1p(abs(priority_score))))"
 
 
 @dataclass(frozen=True)
@@ -107,57 +113,85 @@ def opportunities(fact: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     However many rules there are, the fact is read once: it is reduced to the finest grain, rolled
     up to each rule's own, and every group is then shown to the rules of its grain.
     """
-    grains = list(dict.fromkeys(frozenset(rule.grain) for rule in rules))
-    keys = sorted(frozenset.union(*grains))
-    measures = list(dict.fromkeys(name for rule in rules for name in rule.measures))
-    grouped_by = F.array_compact(F.array(*(F.when(F.grouping(key) == 0, key) for key in keys)))
-    groups = (
-        total_up(fact, keys, measures)
-        .groupingSets([sorted(grain) for grain in grains], *keys)
-        .agg(grouped_by.alias("grain"), *rolled_up(measures))
-    )
-    proposals = F.array_compact(F.array(*map(_proposal, rules)))
-    return report(groups, ["grain", *keys], measures).select(F.inline(proposals))
+    query = proposals_sql("{totals}", rules).replace("{", "{{").replace("}", "}}")
+    query = query.replace("{{totals}}", "{totals}")
+    return fact.sparkSession.sql(query, totals=total_up(fact, *needed_by(rules)))
 
 
 def action_opportunities(fact: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """All proposed actions, numbered by score. Scores compete as plain numbers across rules.
-
-    The list grows with the number of doctors, so it is numbered in parallel, at once.
-    """
-    return _ranked(with_row_number(opportunities(fact, rules), _priority(), "priority_rank"))
+    """All proposed actions, numbered by score. Scores compete as plain numbers across rules."""
+    return fact.sparkSession.sql(ranking_sql("{actions}"), actions=opportunities(fact, rules))
 
 
 def action_shortlist(
     fact: DataFrame, top: int = SHORTLIST_LENGTH, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """The first ``top`` rows of ``action_opportunities``, found without numbering the rest."""
-    leaders = opportunities(fact, rules).orderBy(_priority()).limit(top)
-    rank = F.row_number().over(Window.orderBy(_priority()))
-    return _ranked(leaders.withColumn("priority_rank", rank)).orderBy("priority_rank")
-
-
-def _proposal(rule: Rule) -> Column:
-    applies = (F.col("grain") == F.lit(sorted(rule.grain))) & F.expr(rule.condition)
-    action = F.struct(
-        F.lit(rule.area).alias("opportunity_area"),
-        F.expr(f"{rule.issue} AS business_issue"),
-        F.lit(rule.metric).alias("metric_name"),
-        F.expr(f"CAST({rule.metric} AS {_SCORE}) AS metric_value"),
-        F.expr(f"CAST({rule.score} AS {_SCORE}) AS priority_score"),
-        F.lit(rule.recommendation).alias("recommendation"),
-    )
-    return F.when(applies, action)
+    query = f"""
+        SELECT row_number() OVER (ORDER BY {_PRIORITY}) AS priority_rank, {_SHOWN}
+        FROM (SELECT * FROM {{actions}} ORDER BY {_PRIORITY} LIMIT {top:d})
+        ORDER BY priority_rank
+    """
+    return fact.sparkSession.sql(query, actions=opportunities(fact, rules))
+
+
+def needed_by(rules: Sequence[Rule]) -> tuple[list[str], list[str]]:
+    """The columns of the rules' finest grain, and all their measures."""
+    keys = dict.fromkeys(key for rule in rules for key in rule.grain)
+    return list(keys), list(dict.fromkeys(name for rule in rules for name in rule.measures))
+
+
+def proposals_sql(totals: str, rules: Sequence[Rule]) -> str:
+    """The query behind ``opportunities``, over a relation of the totals ``needed_by`` the rules."""
+    keys, measures = needed_by(rules)
+    grains = dict.fromkeys(f"({', '.join(sorted(rule.grain))})" for rule in rules)
+    grouped_by = ", ".join(f"if(grouping({key}) = 0, '{key}', NULL)" for key in sorted(keys))
+    sums = [f"sum({name}) AS {name}" for name in totals_behind(measures)]
+    return f"""
+        SELECT inline(array_compact(array({", ".join(map(_proposal, rules))})))
+        FROM (
+            SELECT {", ".join(["grain", *keys, *map(measure, measures)])}
+            FROM (
+                SELECT concat_ws(' ', {grouped_by}) AS grain, {", ".join(keys + sums)}
+                FROM {totals}
+                GROUP BY GROUPING SETS ({", ".join(grains)})
+            )
+        )
+    """
 
 
-def _priority() -> list[Column]:
-    ties = ("opportunity_area", "business_issue", "metric_value")
-    return [F.desc_nulls_last("priority_score"), *map(F.asc_nulls_last, ties)]
+def ranking_sql(actions: str) -> str:
+    """The query that numbers a relation of proposed actions.
 
+    The list grows with the number of doctors. So narrow bands of scores are ranked in parallel, and
+    each is shifted by the size of those above it. A score's type allows only some 80,000 bands.
+    """
+    return f"""
+        WITH banded AS (SELECT *, {_BAND} AS band FROM {actions}),
+        bands AS (
+            SELECT band, sum(count(*)) OVER (ORDER BY band DESC) - count(*) AS above
+            FROM banded
+            GROUP BY band
+        )
+        SELECT /*+ BROADCAST(bands) */
+            int(above + row_number() OVER (PARTITION BY banded.band ORDER BY {_PRIORITY}))
+                AS priority_rank,
+            {_SHOWN}
+        FROM banded JOIN bands ON banded.band <=> bands.band
+    """
 
-def _ranked(numbered: DataFrame) -> DataFrame:
-    shown = numbered.drop("priority_rank", "priority_score").columns
-    return numbered.selectExpr("int(priority_rank) AS priority_rank", *shown)
+
+def _proposal(rule: Rule) -> str:
+    return f"""
+        CASE WHEN grain = '{" ".join(sorted(rule.grain))}' AND ({rule.condition}) THEN struct(
+            {sql_text(rule.area)} AS opportunity_area,
+            {rule.issue} AS business_issue,
+            {sql_text(rule.metric)} AS metric_name,
+            CAST({rule.metric} AS {_SCORE}) AS metric_value,
+            CAST({rule.score} AS {_SCORE}) AS priority_score,
+            {sql_text(rule.recommendation)} AS recommendation
+        ) END
+    """
 
 
 def run_no_show_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slotwise import read_tables
 from slotwise.cli import all_queries
 from slotwise.operators import skew
-from slotwise.operators.joins import join_summary, narrow_to, spread
+from slotwise.operators.joins import join_salted, join_summary, narrow_to, spread
 from slotwise.plans import actions, kpis, profiling, schedules
 from slotwise.plans.fact import slot_fact
 from slotwise.schema import BOOKING_KEY
@@ -27,8 +27,7 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture
-def tables(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+def tables(spark, awkward_dir):
     with settings(spark, AS_IF_LARGE):
         yield read_tables(spark, awkward_dir)
 
@@ -46,9 +45,26 @@ def test_all_action_rules_share_one_pass_and_force_no_broadcast(tables, capsys):
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan)
 
 
-def test_copies_are_reduced_before_the_shuffle(tables, capsys):
+def test_ranking_all_actions_reads_each_table_once(tables, capsys):
+    assert final_plan(actions.action_opportunities(slot_fact(tables)), capsys).count("FileScan") == 6
+
+
+def test_the_feed_is_shuffled_by_patient_and_by_slot_only(tables, capsys):
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(slot_fact(tables), capsys))
+    # Each of the two shuffles has a counterpart on the other side of its join.
+    assert [keys.count(key) for key in BOOKING_KEY] == [0, 2, 2, 0]
+
+
+def test_a_hot_slot_is_found_however_well_it_compresses(spark, tables, output_dir):
+    spark.range(1_000_000).selectExpr("1L AS slot_id").write.parquet(output_dir)
+    feed = spark.read.parquet(output_dir)
+    assert skew.is_small(feed) and replace(tables, appointments_raw=feed).has_hot_slot
+
+
+def test_mass_copies_are_reduced_before_the_shuffle(tables, capsys, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
     plan = final_plan(kpis.kpi_overview(slot_fact(tables)), capsys)
-    assert re.search(r"Exchange hashpartitioning\(appointment_id.*\n.*[pP]artial", plan)
+    assert re.search(r"Exchange hashpartitioning\(slot_id\S+ appointment_id.*\n.*[pP]artial", plan)
 
 
 def test_utilization_reads_only_the_keys_of_the_feed(tables, capsys):
@@ -69,7 +85,17 @@ def test_a_hot_key_is_split_in_the_joins(spark, tables, capsys, monkeypatch, hot
     assert f"Join(skew=true) [{hot_key}" in final_plan(overview, capsys)
 
 
-@pytest.mark.parametrize("name", ["slot_fact", "rebooking_after_miss", "linked_booking_clusters"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "appointments_clean",
+        "slot_fact",
+        "rebooking_after_miss",
+        "linked_booking_clusters",
+        "quarantine_bad_records",
+        "save_tables",
+    ],
+)
 def test_the_plans_for_hot_keys_give_the_same_result(spark, tables, awkward_dir, monkeypatch, name):
     assert not skew.has_hot_key(tables.appointments_raw, BOOKING_KEY)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
@@ -89,6 +115,17 @@ def test_a_hot_key_is_split_when_grouped_again_after_the_join(spark, tables, cap
     assert "skew=true" in final_plan(joined.groupBy("key").sum("id"), capsys)
 
 
+def test_a_salted_join_deals_out_a_hot_key_of_any_size_in_bytes(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10_000)
+    rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    lookup = spark.range(30_000).selectExpr("id AS key", "true AS found").hint("merge")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_salted(rows, lookup, ["key"], "id", "left")
+        by_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found"))
+        _, sizes, found = zip(*by_task.collect())
+    assert (sum(sizes), sum(found)) == (60_000, 40_000) and max(sizes) < 10_000
+
+
 def test_only_a_small_batch_narrows_its_parents(spark, monkeypatch):
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 1000)
     parents = spark.range(10_000)
