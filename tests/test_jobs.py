@@ -1,5 +1,7 @@
 """What the batch jobs store, and that they can be repeated, stopped and resumed."""
 
+import csv
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -7,10 +9,10 @@ from pathlib import Path
 import pytest
 
 from slotwise import read_table, read_tables
-from slotwise.jobs import catalog, exporting, incremental, loading, refresh
+from slotwise.jobs import catalog, consolidation, exporting, incremental, loading, refresh
 from slotwise.plans.constraints import ConstraintError, run_check_tables
 from slotwise.schema import CSV_LINES, FEED, TABLES
-from slotwise.sources.keyed import BookingTable
+from slotwise.sources.keyed import KeyedTable
 from slotwise.sources.store import Store
 from slotwise.sources.views import LAYERS
 from tests.networks import awkward_network, booking, delivered_lines, small_network
@@ -19,6 +21,7 @@ from tests.support import (
     assert_matches_sql,
     bag,
     frame,
+    months_read,
     sql_result,
     stop_at,
     texts,
@@ -49,6 +52,11 @@ def test_full_refresh_resumes_and_shows_nothing_until_done(
             assert_matches_sql(store.read(name), name, awkward_dir)
     assert_matches_sql(spark.table("v_monthly_kpis"), "monthly_kpis", awkward_dir)
 
+    stored_rows = {row.output_name: row.row_count for row in summary}
+    lasting = catalog.describe_database(spark).collect()
+    assert Counter(row.object_type for row in lasting) == {"table": 6, "view": 6}
+    assert all(row.row_count == stored_rows[row.object_name.removeprefix("v_")] for row in lasting)
+
 
 def test_full_refresh_starts_over_if_the_input_changed(spark, tmp_path, output_dir, monkeypatch):
     folder = write_tables(tmp_path / "input", small_network())
@@ -117,6 +125,28 @@ def test_views_answer_sql(spark, awkward_dir):
         assert_matches_sql(spark.sql(f"SELECT * FROM v_{layer}"), layer, awkward_dir)
 
 
+def test_lasting_views_follow_the_tables_in_other_sessions(spark, awkward_dir, tmp_path, output_dir):
+    network = awkward_network()
+    network["appointments_raw"] += network["appointments_delta"]
+    folders = {"loaded": awkward_dir, "appended": write_tables(tmp_path / "both", network)}
+    catalog.publish_database(read_tables(spark, folders["appended"]), Store(spark, output_dir))
+    report = catalog.run_publish_database(spark, awkward_dir, output_dir).collect()
+
+    assert len(report) == 24
+    for row in report:
+        if row.object_type == "view":
+            assert row.row_count == len(sql_result(row.object_name[2:], folders[row.phase]))
+        else:
+            assert row.row_count == read_tables(spark, folders[row.phase])[row.object_name].count()
+    assert len({(row.phase, row.revenue_total) for row in report if row.revenue_total}) == 2
+
+    other, plans = spark.newSession(), catalog.register_views(read_tables(spark, awkward_dir))
+    for layer in LAYERS:
+        view = other.table(f"slotwise.v_{layer}")
+        assert view.dtypes == plans[f"v_{layer}"].dtypes
+        assert_matches_sql(view, layer, folders["appended"])
+
+
 def test_csv_export_reads_back_without_loss(spark, awkward_dir, output_dir):
     # Troublesome texts, made up for the test.
     odd = ["a\nb", "a\r\nb", "x\r", " a ", "\t", 'q"q', '"', "\\", '\\",', "NULL", "#a", "é📚", None]
@@ -137,6 +167,12 @@ def test_csv_export_reads_back_without_loss(spark, awkward_dir, output_dir):
         header = ",".join(table.columns).encode() + b"\r\n"
         assert files and all(file.read_bytes().startswith(header) for file in files)
 
+    channels = []
+    for path in Path(folder.removeprefix("file:"), f"{FEED.name}.csv").glob("*.csv"):
+        with open(path, encoding="utf-8", newline="") as file:
+            channels += [record["source_channel"] or None for record in csv.DictReader(file)]
+    assert Counter(channels) == Counter([*odd * 2, None])
+
 
 def test_csv_export_of_empty_tables(spark, empty_dir):
     assert exporting.run_export_csv(spark, empty_dir).collect() == []
@@ -183,6 +219,55 @@ def test_a_delivery_is_saved_whole_and_only_once(spark, output_dir, monkeypatch)
     assert save(deliveries | {2: small_network()}) == ["1 slots True 9 9", "2 slots True 9 9"]
 
 
+def test_a_changed_delivery_is_replaced_or_withdrawn_whole(spark, output_dir):
+    def save(*feed):
+        deliveries = {1: small_network() | {FEED.name: feed}, 2: small_network()}
+        store = Store(spark, output_dir)
+        report = loading.save_tables(frame(spark, CSV_LINES, delivered_lines(deliveries)), store)
+        assert all(row.stored_rows == row.records * row.committed for row in report.collect())
+        stored = store.read(FEED.name)
+        assert stored.where("delivery_id = 2").count() == 10
+        return sorted(texts(stored.where("delivery_id = 1"), "expected_fee"))
+
+    first, second, edited = (booking(1, 1, "2025-01-01 08:00:00", fee=fee) for fee in (1, 2, 3))
+    assert save(first) == ["1.00"]
+    assert save(first, second) == ["1.00", "2.00"]
+    assert save(first, edited) == ["1.00", "3.00"]
+    assert save(first, edited, "a broken line") == []
+
+
+def test_consolidation_renumbers_all_but_merges_only_specialties(spark, output_dir):
+    namesake = small_network()
+    namesake["specialties"] = [(1, "Skin ", "7.00", 45), (2, "HÉART", "9.00", 30)]
+    deliveries = {5: small_network(), 3: namesake, 4: small_network() | {"doctors": []}}
+    lines, store = frame(spark, CSV_LINES, delivered_lines(deliveries)), Store(spark, output_dir)
+    id_map = consolidation.consolidate_deliveries(lines, store).collect()
+    folder = consolidation.network_folder(Store(spark, output_dir))
+    network = read_tables(spark, folder)
+
+    assert [network[table.name].count() for table in TABLES] == [4, 3, 4, 4, 18, 20]
+    assert sorted(texts(network.specialties, "specialty_name")) == ["HÉART", "Skin", "Skin "]
+    assert run_check_tables(spark, folder).where("violations > 0").collect() == []
+    ids = {row[:3]: row.network_id for row in id_map}
+    assert len(ids) == len(id_map) == 50 and len(set(ids.values())) == 49
+    feed_rows = {row[:3]: row.feed_rows for row in id_map}
+    assert feed_rows[5, "specialties", 1] == feed_rows[3, "specialties", 2] == 7 + 3
+    assert [feed_rows[5, table.name, 1] for table in TABLES[:-1]] == [7, 10, 7, 5, 2]
+    assert (feed_rows[5, FEED.name, 101], feed_rows[5, "slots", 8]) == (2, 0)
+    expected = [
+        (ids[delivery, FEED.name, row[0]], ids[delivery, "slots", row[1]], row[4])
+        for delivery in (3, 5)
+        for row in small_network()[FEED.name]
+    ]
+    stored = network.appointments_raw.select("appointment_id", "slot_id", "appointment_status")
+    assert bag(stored) == bag(expected)
+    assert bag(consolidation.consolidate_deliveries(lines.repartition(3), store)) == bag(id_map)
+
+
+def test_consolidating_no_deliveries(spark, empty_dir):
+    assert consolidation.run_consolidate_deliveries(spark, empty_dir).collect() == []
+
+
 def test_each_valid_delivery_gets_the_overview_of_its_own_tables(spark, tmp_path):
     dearer = small_network()
     dearer["specialties"][1] = '"02",Skin,1000,30'
@@ -198,7 +283,7 @@ def test_each_valid_delivery_gets_the_overview_of_its_own_tables(spark, tmp_path
 def test_a_stopped_merge_leaves_the_old_table(spark, awkward_dir, output_dir, monkeypatch):
     with stop_at(monkeypatch, Store, "commit", call=2), pytest.raises(Stopped):
         incremental.run_merge_feed_delta(spark, awkward_dir, output_dir)
-    before = BookingTable(Store(spark, output_dir), "bookings").read().select(FEED.columns)
+    before = KeyedTable(Store(spark, output_dir), "bookings").read().select(FEED.columns)
     assert_matches_sql(before, "dedup_appointments", awkward_dir)
 
     merged = incremental.run_merge_feed_delta(spark, awkward_dir, output_dir)
@@ -219,8 +304,14 @@ def test_restating_rewrites_only_touched_months(
         incremental.run_restate_monthly_kpis(spark, awkward_dir, output_dir)
     before = Store(spark, output_dir)
 
+    sizes = []
     for _ in range(2):
-        kpis = incremental.run_restate_monthly_kpis(spark, awkward_dir, output_dir)
+        with months_read(monkeypatch) as asked:
+            kpis = incremental.run_restate_monthly_kpis(spark, awkward_dir, output_dir)
+        assert asked["bookings"] == asked["slot_fact"] == {"2025-02-01", "2025-06-01"}
+        store = Store(spark, output_dir)
+        sizes.append({name: store.read(name).count() for name in store})
+        assert sizes[-1] == sizes[0]
         assert_matches_sql(kpis.drop("restated"), "monthly_kpis", both_feeds)
         # June is named only by a row whose patient does not exist.
         restated = sorted(row.month_start for row in kpis.where("restated").collect())
