@@ -5,6 +5,6 @@ SELECT
     specialty_name || ' average waiting time' AS business_issue,
     'avg_wait_time_days' AS metric_name,
     avg_wait_time_days::DECIMAL(22, 4) AS metric_value,
-    (avg_wait_time_days * booked_slots)::DECIMAL(22, 4) AS priority_score,
+    (avg_wait_time_days * total_appointments)::DECIMAL(22, 4) AS priority_score,
     'Shift capacity toward specialties with long waiting times.' AS recommendation
 FROM specialty_performance

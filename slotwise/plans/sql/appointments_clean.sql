@@ -6,8 +6,8 @@ SELECT
     appointment_status, cancellation_reason, payment_status, source_channel,
     fee AS expected_fee, days AS booking_lead_days, days AS wait_time_days,
     (outcome = 'no_show')::INT AS is_no_show,
-    suffix(outcome, 'cancelled')::INT AS is_cancelled,
-    prefix(outcome, 'late')::INT AS is_late_cancelled,
+    (outcome IN ('cancelled', 'late_cancelled'))::INT AS is_cancelled,
+    (outcome = 'late_cancelled')::INT AS is_late_cancelled,
     (outcome = 'attended')::INT AS is_attended,
     (fee * (is_no_show + is_late_cancelled))::DECIMAL(8, 2) AS revenue_lost
 FROM (

@@ -1,7 +1,9 @@
 -- uses: fact_measures
 SELECT
-    clinic_id, clinic_name, city AS clinic_city, COLUMNS('_slots$'), total_appointments,
-    COLUMNS('(attended|no_show|cancelled)_appointments'),
-    no_show_rate, utilization_rate, COLUMNS('^avg_'), revenue_leakage
+    clinic_id, clinic_name, city AS clinic_city,
+    total_slots, available_slots, booked_slots, unused_slots, total_appointments,
+    attended_appointments, no_show_appointments,
+    cancelled_appointments, late_cancelled_appointments,
+    no_show_rate, utilization_rate, avg_wait_time_days, avg_booking_lead_days, revenue_leakage
 FROM fact_measures JOIN clinics USING (clinic_id)
 WHERE grain = 'clinic'

@@ -3,16 +3,15 @@
 -- uses: slot_fact
 SELECT
     *,
-    booked_slots AS total_appointments,
-    (round(10000 * no_show_appointments / nullif(booked_slots, 0)) / 1e4)::DECIMAL(18, 4)
-        AS no_show_rate,
-    (round(10000 * cancelled_appointments / nullif(booked_slots, 0)) / 1e4)::DECIMAL(18, 4)
-        AS cancellation_rate,
-    (round(10000 * late_cancelled_appointments / nullif(booked_slots, 0)) / 1e4)::DECIMAL(18, 4)
-        AS late_cancellation_rate,
+    (round(10000 * no_show_appointments / nullif(total_appointments, 0)) / 1e4)
+        ::DECIMAL(18, 4) AS no_show_rate,
+    (round(10000 * cancelled_appointments / nullif(total_appointments, 0)) / 1e4)
+        ::DECIMAL(18, 4) AS cancellation_rate,
+    (round(10000 * late_cancelled_appointments / nullif(total_appointments, 0)) / 1e4)
+        ::DECIMAL(18, 4) AS late_cancellation_rate,
     (round(10000 * booked_slots / nullif(available_slots, 0)) / 1e4)::DECIMAL(18, 4)
         AS utilization_rate,
-    (round(10 * waited / nullif(booked_slots, 0)) / 10)::DECIMAL(18, 1) AS avg_wait_time_days,
+    (round(10 * waited / nullif(total_appointments, 0)) / 10)::DECIMAL(18, 1) AS avg_wait_time_days,
     avg_wait_time_days AS avg_booking_lead_days
 FROM (
     SELECT
@@ -25,6 +24,7 @@ FROM (
         count(*) FILTER (is_available = 1) AS available_slots,
         count(patient_id) AS booked_slots,
         count(*) FILTER (is_unused) AS unused_slots,
+        count(appointment_id) AS total_appointments,
         sum(is_attended)::BIGINT AS attended_appointments,
         sum(is_no_show)::BIGINT AS no_show_appointments,
         sum(is_cancelled)::BIGINT AS cancelled_appointments,

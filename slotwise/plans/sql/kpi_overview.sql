@@ -1,6 +1,6 @@
 -- uses: fact_measures
 SELECT
     total_appointments, attended_appointments, no_show_rate, cancellation_rate,
-    utilization_rate, COLUMNS('^avg_'), revenue_leakage
+    utilization_rate, avg_wait_time_days, avg_booking_lead_days, revenue_leakage
 FROM fact_measures
 WHERE grain = ''

@@ -8,4 +8,4 @@ SELECT
     revenue_leakage::DECIMAL(22, 4) AS priority_score,
     'Add confirmation and reminder rules for high-risk appointment types.' AS recommendation
 FROM specialty_performance
-WHERE booked_slots >= 500
+WHERE total_appointments >= 500

@@ -12,5 +12,7 @@ records AS (
         ON past.patient_id = asked.patient_id AND slot_date < cutoff
     GROUP BY ALL
 )
-SELECT appointment_id, slot_id, patient_id, booked_at, COLUMNS('^prior_'), days_since_attended
+SELECT
+    appointment_id, slot_id, patient_id, booked_at,
+    prior_appointments, prior_no_shows, prior_cancellations, days_since_attended
 FROM bookings JOIN records USING (patient_id, cutoff)

@@ -13,6 +13,7 @@ FROM (
 LEFT JOIN (
     SELECT
         slot_id, appointment_id, patient_id, patient_type, appointment_status, expected_fee,
-        COLUMNS('_days$|^is_'), revenue_lost
+        booking_lead_days, wait_time_days,
+        is_no_show, is_cancelled, is_late_cancelled, is_attended, revenue_lost
     FROM appointments_clean
 ) USING (slot_id)

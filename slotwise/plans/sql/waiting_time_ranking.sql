@@ -1,6 +1,6 @@
 -- uses: specialty_performance
 SELECT
-    specialty_name, total_appointments, COLUMNS('^avg_'),
+    specialty_name, total_appointments, avg_wait_time_days, avg_booking_lead_days,
     (
         SELECT 1 + count(other.avg_wait_time_days)::INT
         FROM specialty_performance AS other
