@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter, defaultdict
+from configparser import ConfigParser
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -15,6 +16,9 @@ from slotwise.sources.store import Store
 
 INPUTS = (*TABLES, FEED_DELTA, CSV_LINES)
 
+SHAPES = ConfigParser()
+SHAPES.read_string(Path(__file__).with_name("result_shapes.ini").read_text())
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -74,9 +78,25 @@ def sql_result(name, folder):
 
 
 def assert_matches_sql(result, name, folder):
-    expected = sql_result(name, folder)
+    """Compare a result with the plain SQL of that name, and return its rows."""
+    expected, rows = sql_result(name, folder), result.collect()
     assert result.columns == expected.column_names
-    assert bag(result) == bag(row.values() for row in expected.to_pylist())
+    assert bag(rows) == bag(row.values() for row in expected.to_pylist())
+    return rows
+
+
+def assert_has_shape(result, rows, name):
+    """Check the columns, types, key and order that ``result_shapes.ini`` states for a query."""
+    shape = SHAPES[name]
+    columns = ", ".join(f"{column} {data_type}" for column, data_type in result.dtypes)
+    assert columns == " ".join(shape["columns"].split())
+    if "key" in shape:
+        keys = Counter(tuple(row[column] for column in shape["key"].split(", ")) for row in rows)
+        assert len(keys) == len(rows)
+    if "order" in shape:
+        by = shape["order"].split(", ")
+        places = [[-row[c[1:]] if c.startswith("-") else row[c] for c in by] for row in rows]
+        assert places == sorted(places)
 
 
 @contextmanager

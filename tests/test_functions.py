@@ -25,20 +25,26 @@ def applied(spark, rule, values):
 
 
 @pytest.mark.parametrize(
-    ("rule", "synonyms"),
+    ("rule", "canonical", "tokens"),
     [
-        (bookings.standardize_status, bookings.STATUS_SYNONYMS),
-        (bookings.standardize_channel, bookings.CHANNEL_SYNONYMS),
+        (bookings.standardize_status, "attended", "completed complete checked_in"),
+        (bookings.standardize_status, "no_show", "noshow no-show"),
+        (bookings.standardize_status, "cancelled", "canceled cancel"),
+        (bookings.standardize_status, "late_cancelled", "late_canceled late_cancel"),
+        (bookings.standardize_channel, "web", "online"),
+        (bookings.standardize_channel, "mobile_app", "mobile app"),
+        (bookings.standardize_channel, "phone", "phone_call call_center"),
+        (bookings.standardize_channel, "referral", "doctor_referral"),
+        (bookings.standardize_channel, "walk_in", "walk-in front_desk"),
     ],
 )
-def test_every_synonym_in_any_case_and_padding(spark, rule, synonyms):
-    expected = {
-        spelling: canonical
-        for canonical, tokens in synonyms.items()
-        for token in (canonical, *tokens)
+def test_every_synonym_in_any_case_and_padding(spark, rule, canonical, tokens):
+    spellings = [
+        spelling
+        for token in (canonical, *tokens.split())
         for spelling in (token, token.upper(), f"  {token.replace('_', ' ').title()} ")
-    }
-    assert applied(spark, rule, expected) == list(expected.values())
+    ]
+    assert set(applied(spark, rule, spellings)) == {canonical}
 
 
 def test_unlisted_spellings_are_unknown(spark):

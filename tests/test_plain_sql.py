@@ -7,7 +7,15 @@ import pytest
 from slotwise.cli import all_queries
 from slotwise.plain_sql import statement_files
 from tests.networks import awkward_network
-from tests.support import INPUTS, assert_matches_sql, settings, sql_result, write_tables
+from tests.support import (
+    INPUTS,
+    SHAPES,
+    assert_has_shape,
+    assert_matches_sql,
+    settings,
+    sql_result,
+    write_tables,
+)
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in statement_files()]
@@ -28,7 +36,10 @@ def comparisons(spark, request, tmp_path_factory):
     folder = write_tables(tmp_path_factory.mktemp(request.param), network)
 
     def compare(name):
-        assert_matches_sql(QUERIES[name](spark, folder), name, folder)
+        result = QUERIES[name](spark, folder)
+        rows = assert_matches_sql(result, name, folder)
+        if name in SHAPES:
+            assert_has_shape(result, rows, name)
 
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(compare, name) for name in STATED}
@@ -39,6 +50,19 @@ def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
+def test_the_queries_without_sql_have_their_shape(spark, awkward_dir):
+    def check(name):
+        result = QUERIES[name](spark, awkward_dir)
+        assert_has_shape(result, result.collect(), name)
+
+    # One of these drops the session's views and the other reads them, so they run alone.
+    alone = ["publish_database", "register_views"]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        list(pool.map(check, set(SHAPES.sections()) - {*STATED, *alone}))
+    for name in alone:
+        check(name)
+
+
 def test_the_awkward_tables_give_every_query_something_to_return(awkward_dir):
     assert [name for name in STATED if not sql_result(name, awkward_dir).num_rows] == []
     assert set(sql_result("save_tables", awkward_dir)["committed"].to_pylist()) == {True, False}
