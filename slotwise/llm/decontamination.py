@@ -83,7 +83,7 @@ def find_leaks(
     once, and repeated documents get equal results. The benchmark is broadcast in blocks of about
     ``block_bytes``, each of which takes one pass over the documents.
     """
-    space = space or fit_latent_space(docs)
+    space = (space or fit_latent_space(docs)).whitened()
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer"))
     size = F.octet_length(F.concat_ws("", "text", "answer")) + _ITEM_OVERHEAD_BYTES

@@ -57,6 +57,15 @@ class LatentSpace:
     basis: np.ndarray
     singular_values: np.ndarray | None = None
 
+    def whitened(self) -> LatentSpace:
+        """The space with all topics scaled to equal spread, as is usual for retrieval.
+
+        Otherwise the broadest topics, such as the language, would make all passages look alike. A
+        direction that the corpus does not use counts as that of one passage.
+        """
+        spread = np.hypot(self.singular_values, 1).astype(np.float32)
+        return LatentSpace(self.weights, self.basis / spread)
+
     def embed(self, passages: np.ndarray) -> np.ndarray:
         """The projected TF-IDF vector of each row of terms. Vectors of adjacent passages add up."""
         vectors = np.empty((len(passages), 1, self.basis.shape[1]), np.float32)
