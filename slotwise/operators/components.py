@@ -22,21 +22,28 @@ from slotwise.sources.scratch import interim_tables, stage
 
 ship_with_tasks(__name__)
 
+EDGES_PER_TASK = 500_000
+
 # A task merges this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_PER_MERGE = 200
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for each end of the undirected bigint edges ``src`` - ``dst``.
 
-    A component is named after one of its nodes. A loop puts a node in the result on its own.
+    A component is named after one of its nodes. A loop puts a node in the result on its own. Each
+    pass cuts the remaining edges into ranges of ``edges_per_task``; larger ones need fewer passes.
     """
     with interim_tables(edges.sparkSession) as keep:
         contractions = []
         edges = keep(edges)
-        while not contractions or not edges.isEmpty():
-            pieces = keep(_merge_ranges(edges, seed=len(contractions)))
+        while True:
+            ranges = edges.count() // edges_per_task + 1
+            pieces = keep(_merge_ranges(edges, ranges, seed=len(contractions)))
             names = pieces.groupBy("node").agg(F.expr("min(piece) component"), F.expr("count(*) n"))
+            if names.where("n > 1").isEmpty():
+                contractions.append(pieces.withColumnRenamed("piece", "component"))
+                break
             contractions.append(names.drop("n"))
             shared = join_summary(pieces, names.where("n > 1"), ["node"])
             joints = shared.where("piece <> component").selectExpr("piece src", "component dst")
@@ -51,15 +58,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return stage(components)
 
 
-def _merge_ranges(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_ranges(edges: DataFrame, ranges: int, seed: int) -> DataFrame:
     """``node`` and ``piece``, once for each range that holds an edge of the node."""
+    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
     # Ranges over both ends keep a node's edges together, yet split those of a hub.
-    return (
-        edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        .repartitionByRange("src", "dst")
-        .selectExpr("src", "dst", f"xxhash64(src, {seed})", f"xxhash64(dst, {seed})")
-        .mapInArrow(_merge_edges, "node bigint, piece bigint")
-    )
+    cut = both_ways.repartitionByRange(ranges, "src", "dst") if ranges > 1 else edges.coalesce(1)
+    hashed = cut.selectExpr("src", "dst", f"xxhash64(src, {seed})", f"xxhash64(dst, {seed})")
+    return hashed.mapInArrow(_merge_edges, "node bigint, piece bigint")
 
 
 def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

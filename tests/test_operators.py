@@ -70,13 +70,15 @@ def test_chains_may_be_long_and_merge(spark):
     assert bag(follow_chains(links, sums=["weight"])) == bag(map(walk, successors))
 
 
-def test_components_of_paths_hubs_and_loops(spark):
+@pytest.mark.parametrize("edges_per_task", [40, 10_000])
+def test_components_of_paths_hubs_and_loops(spark, edges_per_task):
     scattered = random.Random(3).sample(range(1000, 1_000_000), 300)
     groups = [list(range(300)), scattered, list(range(-400, -1)), [2**63 - 1], [-(2**63), 500]]
     edges = [*pairwise(groups[0]), *pairwise(groups[1]), *((-7, n) for n in groups[2])]
     edges += [(2**63 - 1, 2**63 - 1), tuple(groups[4]), tuple(groups[4])]
     found = defaultdict(list)
-    for row in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect():
+    graph = spark.createDataFrame(edges, "src long, dst long")
+    for row in connected_components(graph, edges_per_task).collect():
         found[row.component].append(row.node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
 
