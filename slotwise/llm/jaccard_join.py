@@ -49,6 +49,9 @@ _MEMBER = ("node", "copies", "side", "shingles")
 # A region of this few documents goes to one task, however long they are.
 _INDIVISIBLE_DOCS = 4
 
+# One split makes regions at most this many times smaller, which bounds the copies of a member.
+_MAX_SHRINK = 4
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -210,7 +213,7 @@ def _join_regions(members: DataFrame, settings: JoinSettings, keep: Stage) -> It
         large = regions.where("NOT clique AND tasks > 1").select("region", "tasks")
         if large.isEmpty():
             return
-        members = _split_over_cluster(keep(members.join(large, "region")), settings.threshold, depth)
+        members = _split_over_cluster(members.join(large, "region"), settings.threshold, depth)
 
 
 def _join_in_tasks(members: DataFrame, settings: JoinSettings, depth: int) -> DataFrame:
@@ -224,10 +227,11 @@ def _join_in_tasks(members: DataFrame, settings: JoinSettings, depth: int) -> Da
 
 
 def _split_over_cluster(members: DataFrame, threshold: Fraction, depth: int) -> DataFrame:
-    """The members of the regions' children. Each region is dealt out to its number of ``tasks``."""
+    """The members of the regions' children. A portion's copies are about one task's worth."""
 
     def choose(sample: pa.Table) -> pa.Table:
-        pivots, slices = choose_cells(sample, threshold)
+        shrink = min(sample["tasks"][0].as_py() + 1, _MAX_SHRINK)
+        pivots, slices = choose_cells(sample, threshold, shrink)
         chosen = sample.select(["region", "tasks"]).slice(0, 1)
         return chosen.append_column("pivots", [[pivots]]).append_column("slices", [[slices]])
 
@@ -242,16 +246,16 @@ def _split_over_cluster(members: DataFrame, threshold: Fraction, depth: int) ->
         copies = portion.drop(["region", "side"]).take(rows)
         return copies.append_column("region", names).append_column("side", [sides])
 
-    draw = F.xxhash64("region", "node")
+    draw, portions = F.xxhash64("region", "node"), F.col("tasks") * 2 * _MAX_SHRINK
     cells = (
         members.withColumn("turn", F.row_number().over(Window.partitionBy("region").orderBy(draw)))
         .where(F.col("turn") <= PIVOT_SAMPLE)
         .groupBy("region")
         .applyInArrow(choose, "region string, tasks long, pivots array<array<long>>, slices array<long>")
-        .withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+        .withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1)))
     )
-    portions = members.withColumn("task", F.pmod(draw, "tasks")).groupBy("region", "task")
-    return portions.cogroup(cells.groupBy("region", "task")).applyInArrow(
+    dealt = members.withColumn("portion", F.pmod(draw, portions)).groupBy("region", "portion")
+    return dealt.cogroup(cells.groupBy("region", "portion")).applyInArrow(
         split, "region string, node long, copies long, side int, shingles array<long>"
     )
 

@@ -38,9 +38,6 @@ BOTH, LEFT, RIGHT, CLIQUE = range(4)
 PIVOT_SAMPLE = 32
 _MAX_PIVOTS = 8
 
-# Cells are sliced until each holds at most about one part in this many of the region.
-_PARTS = 4
-
 # Rounding may widen a window or narrow a clique by this much, but never the other way round.
 _SLACK = 1e-9
 
@@ -80,8 +77,11 @@ def join_region(
             yield from join_region(part, threshold, leaf_docs, depth + 1)
 
 
-def choose_cells(sample: pa.Table, threshold: Fraction) -> Cells:
-    """One pivot for each crowd in the sample: the shingles that most of the crowd has."""
+def choose_cells(sample: pa.Table, threshold: Fraction, shrink: int = 2) -> Cells:
+    """One pivot for each crowd in the sample: the shingles that most of the crowd has.
+
+    Cells are sliced so that any two of them are about ``shrink`` times smaller than the region.
+    """
     pivots, free = [], np.ones(len(sample), bool)
     while free.any() and len(pivots) < _MAX_PIVOTS:
         seed, _ = flat_lists(sample["shingles"].slice(free.argmax(), 1))
@@ -94,7 +94,7 @@ def choose_cells(sample: pa.Table, threshold: Fraction) -> Cells:
             pivots.append(majority if len(majority) else seed)
     _, parts = _locate(sample, pivots, threshold)
     shares = np.bincount(parts, minlength=2 * len(pivots)) / len(sample)
-    return Cells(pivots, np.maximum(np.ceil(_PARTS * shares), 1).astype(np.int64))
+    return Cells(pivots, np.maximum(np.ceil(2 * shrink * shares), 1).astype(np.int64))
 
 
 def split_region(
