@@ -4,9 +4,9 @@ The join works in the metric space of Jaccard distances: regions are divided aro
 cluster while they are large and within a task after that (see ``voronoi``). Links are counted and
 connected where they are found, and never listed as pairs.
 
-Pivots cannot tell unrelated documents apart, because all of them are at distance 1 from every pivot.
-So the first regions are *islands* that are provably out of each other's reach: a document can miss
-only a few shingles of a partner, and therefore shares one of its rarest ones with it.
+Pivots cannot tell unrelated documents apart, because all of them are at distance 1 from every
+pivot. So the first regions are *islands* that are provably out of each other's reach: a document
+can miss only a few shingles of a partner, and therefore shares one of its rarest ones with it.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ class JoinSettings:
     # A region within both bounds is joined by one task.
     task_docs: int = 1024
     task_shingles: int = 2_000_000
-    # A region of at most this many documents is divided no further.
+    # A cell or pair of windows with at most this many documents is divided no further.
     leaf_docs: int = 128
 
     def __post_init__(self) -> None:
@@ -247,11 +247,12 @@ def _split_over_cluster(members: DataFrame, threshold: Fraction, depth: int) ->
         return copies.append_column("region", names).append_column("side", [sides])
 
     draw, portions = F.xxhash64("region", "node"), F.col("tasks") * 2 * _MAX_SHRINK
+    schema = "region string, tasks long, pivots array<array<long>>, slices array<long>"
     cells = (
         members.withColumn("turn", F.row_number().over(Window.partitionBy("region").orderBy(draw)))
         .where(F.col("turn") <= PIVOT_SAMPLE)
         .groupBy("region")
-        .applyInArrow(choose, "region string, tasks long, pivots array<array<long>>, slices array<long>")
+        .applyInArrow(choose, schema)
         .withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1)))
     )
     dealt = members.withColumn("portion", F.pmod(draw, portions)).groupBy("region", "portion")
@@ -261,7 +262,7 @@ def _split_over_cluster(members: DataFrame, threshold: Fraction, depth: int) ->
 
 
 def _shingled(rows: DataFrame, width: int, share: Fraction = Fraction(1)) -> DataFrame:
-    """Replace ``text`` by ``n_shingles`` and the sorted ``shingles`` in a ``share`` of all hashes."""
+    """Replace ``text`` by ``n_shingles`` and the sorted ``shingles`` in a ``share`` of hashes."""
     highest = int(min(share, 1) * (2**64 - 1)) - 2**63
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,8 +270,8 @@ def _shingled(rows: DataFrame, width: int, share: Fraction = Fraction(1)) -> Dat
             shingles, offsets = shingle_sets(batch["text"], width)
             wanted = shingles <= highest
             lists = as_lists(shingles[wanted], offsets_of(wanted)[offsets])
-            sized = batch.drop_columns("text").append_column("n_shingles", pa.array(np.diff(offsets)))
-            yield sized.append_column("shingles", lists)
+            sized = batch.append_column("n_shingles", pa.array(np.diff(offsets)))
+            yield sized.drop_columns("text").append_column("shingles", lists)
 
     carried = rows.drop("text").schema.toDDL()
     return rows.mapInArrow(shingle, f"{carried}, n_shingles long, shingles array<long>")

@@ -1,8 +1,8 @@
 """Splitting and joining one region of the Jaccard metric space.
 
-A region is an Arrow table of ``node``, ``copies``, ``side`` and sorted ``shingles``. Pivots divide it
-into Voronoi cells. By the triangle inequality, a member can have a partner in another cell only if
-that cell's pivot is at most twice the join radius farther away than its own: that is the cell's
+A region is an Arrow table of ``node``, ``copies``, ``side`` and sorted ``shingles``. Pivots divide
+it into Voronoi cells. By the triangle inequality, a member can have a partner in another cell only
+if that cell's pivot is at most twice the join radius farther away than its own: that is the cell's
 window. Each cell, and each pair of facing windows, becomes a smaller region, so every pair of
 members is decided exactly once (Jacox and Samet, "Metric space similarity joins", 2008).
 
@@ -59,18 +59,22 @@ class Cells(NamedTuple):
 def join_region(
     members: pa.Table, threshold: Fraction, leaf_docs: int, depth: int
 ) -> Iterator[pa.RecordBatch]:
-    """Rows of a ``node``, a ``partner`` that it is connected with and a part of its ``links``."""
+    """Rows of a ``node``, a ``partner`` that it is connected with and a part of its ``links``.
+
+    Only cells and windows are ever compared member by member, once they are down to ``leaf_docs``.
+    """
     sides = members["side"].to_numpy()
     if len(members) < 2 or set(sides) in ({LEFT}, {RIGHT}):
         return
     if sides[0] == CLIQUE:
         nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
         yield pa.record_batch([nodes, np.full_like(nodes, nodes[0]), copies.sum() - copies], LINKS)
-    elif len(members) <= leaf_docs:
+    elif depth and len(members) <= leaf_docs:
         yield _compare(members, threshold)
     else:
         sample = members.take(np.argsort(_draws(members, -depth - 1))[:PIVOT_SAMPLE])
-        rows, children, sides = split_region(members, choose_cells(sample, threshold), threshold, depth)
+        cells = choose_cells(sample, threshold)
+        rows, children, sides = split_region(members, cells, threshold, depth)
         for child in np.unique(children):
             inside = children == child
             part = members.drop(["side"]).take(rows[inside]).append_column("side", [sides[inside]])

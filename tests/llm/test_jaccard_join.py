@@ -39,7 +39,8 @@ def groups_of(count, links):
 
 def brute_force(rows, threshold=Fraction(4, 5), width=5):
     def shingles(words):
-        return {" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {""}
+        starts = range(max(len(words) - width + 1, 1))
+        return {" ".join(words[at : at + width]) for at in starts} - {""}
 
     sets = [shingles(corpus.lower_words(text)) for _, text in rows]
     links = list(all_links(sets, threshold))
@@ -52,7 +53,8 @@ def brute_force(rows, threshold=Fraction(4, 5), width=5):
 def crowded_rows():
     """A tight crowd, a loose one, a long chain, mass copies and texts made of common lines."""
     rng = random.Random(14)
-    tight, loose, chain = corpus.prose(rng, 200), corpus.prose(rng, 120), corpus.invented_words(rng, 900)
+    tight, loose = corpus.prose(rng, 200), corpus.prose(rng, 120)
+    chain = corpus.invented_words(rng, 900)
     lines = [corpus.prose(rng, 25) for _ in range(6)]
     texts = [
         *(corpus.edited(rng, tight, rng.choice([1, 1, 1, 3])) for _ in range(130)),
@@ -75,9 +77,9 @@ def region_of(sets):
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
 @pytest.mark.parametrize("seed", range(4))
 def test_a_region_decides_every_pair_once(threshold, seed):
-    rng = random.Random(seed)
-    centres = [set(rng.sample(range(-40, 40), rng.randint(6, 40))) for _ in range(5)]
-    sets = [rng.choice(centres) ^ set(rng.sample(range(-40, 40), rng.randint(0, 5))) for _ in range(150)]
+    rng, values = random.Random(seed), range(-40, 40)
+    centres = [set(rng.sample(values, rng.randint(6, 40))) for _ in range(5)]
+    sets = [rng.choice(centres) ^ set(rng.sample(values, rng.randint(0, 5))) for _ in range(150)]
     found = pa.Table.from_batches(voronoi.join_region(region_of(sets), threshold, 8, 0)).to_pylist()
     links, degrees = list(all_links(sets, threshold)), Counter()
     for row in found:
@@ -95,7 +97,11 @@ def test_pivots_part_distant_crowds_and_link_tight_ones_without_comparing(monkey
 
 @pytest.mark.parametrize(
     "settings",
-    [JoinSettings(), JoinSettings(task_docs=40, leaf_docs=16), JoinSettings(0.5, 3, task_shingles=9000)],
+    [
+        JoinSettings(),
+        JoinSettings(task_docs=25, leaf_docs=16),
+        JoinSettings(0.5, 3, task_shingles=9000),
+    ],
 )
 def test_crowds_match_brute_force(spark, settings):
     result = jaccard_groups(corpus.documents(spark, crowded_rows()), settings)
@@ -104,7 +110,8 @@ def test_crowds_match_brute_force(spark, settings):
 
 
 def test_ties_short_texts_and_odd_rows(spark):
-    texts = ["a b c d e f g h", "A b c d e f g h i", "a b c d e f", "é x", "É x", "x  é", "x\té\n", "x é x"]
+    texts = ["a b c d e f g h", "A b c d e f g h i", "a b c d e f"]
+    texts += ["é x", "É x", "x  é", "x\té\n", "x é x"]
     rows = [*enumerate(texts), *corpus.odd_rows(), (50, corpus.odd_rows()[-1][1][9:])]
     result = jaccard_groups(corpus.with_clashing_columns(corpus.documents(spark, rows)))
     assert bag(result.select(*RESULT)) == bag(brute_force(rows))
@@ -125,4 +132,5 @@ def test_empty_table(spark):
 
 
 def test_sample_tables(spark, sample_dir):
-    assert bag(run_jaccard_groups(spark, sample_dir)) == bag(brute_force(corpus.sample_rows(sample_dir)))
+    expected = brute_force(corpus.sample_rows(sample_dir))
+    assert bag(run_jaccard_groups(spark, sample_dir)) == bag(expected)
