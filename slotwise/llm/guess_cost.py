@@ -1,17 +1,19 @@
 """How many guesses an attacker needs for a value, by its cheapest segmentation into patterns.
 
 After Wheeler, "zxcvbn: Low-Budget Password Strength Estimation" (USENIX Security 2016). Costs are
-in bits, the logarithm of the guesses, so they add up and the cheapest segmentation is a shortest
-path. Each position starts a bounded number of matches, which keeps long values linear.
+in bits, the logarithm of the guesses, so they add up over the parts. Each position starts a bounded
+number of matches, which keeps long values close to linear.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import chain, groupby, pairwise
-from math import inf, log2
+from itertools import accumulate, chain, groupby, pairwise
+from math import log2
+from operator import attrgetter
 from typing import NamedTuple
 
 from slotwise.session import ship_with_tasks
@@ -67,26 +69,33 @@ class GuessModel:
         return sum(part.bits for part in self.segment(value))
 
     def segment(self, value: str) -> list[Part]:
-        """The cheapest way to cover ``value`` with patterns and brute force; ties go to patterns."""
-        ending_at = defaultdict(list)
-        for match in self.matches(value):
-            ending_at[match.end].append(match)
-
-        costs, last = [0.0] + [inf] * len(value), {}
-        for end, character in enumerate(value, 1):
-            tried = Part(end - 1, end, "brute_force", character_bits(character))
-            for part in (*ending_at.get(end, ()), tried):
-                if costs[part.start] + part.bits < costs[end]:
-                    costs[end], last[end] = costs[part.start] + part.bits, part
-
-        parts, end = [], len(value)
-        while end:
-            part, end = last[end], last[end].start
-            if parts and part.pattern == parts[-1].pattern == "brute_force":
-                following = parts.pop()
-                part = part._replace(end=following.end, bits=part.bits + following.bits)
-            parts.append(part)
-        return parts[::-1]
+        """The cheapest cover of ``value`` by patterns, with brute force in between.
+
+        The dynamic program runs over the matches in the order of their ends: the best of the first
+        n either leaves the last one out, or adds it to the best of those that end before it starts.
+        """
+        tried = array("d", accumulate(map(character_bits, value), initial=0))
+
+        def brute_force(start: int, end: int) -> Part:
+            return Part(start, end, "brute_force", tried[end] - tried[start])
+
+        def saving(match: Part) -> float:
+            return tried[match.end] - tried[match.start] - match.bits
+
+        useful = sorted((m for m in self.matches(value) if saving(m) > 0), key=attrgetter("end"))
+        before = [bisect_right(useful, match.start, key=attrgetter("end")) for match in useful]
+        saved = [0.0]
+        for match, earlier in zip(useful, before):
+            saved.append(max(saved[-1], saved[earlier] + saving(match)))
+
+        parts, end, count = [], len(value), len(useful)
+        while count:
+            count -= 1
+            if saved[count + 1] > saved[count]:
+                parts += [brute_force(useful[count].end, end), useful[count]]
+                end, count = useful[count].start, before[count]
+        parts.append(brute_force(0, end))
+        return [part for part in reversed(parts) if part.start < part.end]
 
     def matches(self, value: str) -> Iterator[Part]:
         """Every stretch that is a word, a date, a repeat or a keyboard walk."""
@@ -143,10 +152,10 @@ def _walks(value: str, keys: Mapping[str, tuple[int, int]]) -> Iterator[Part]:
 
     A walk costs its first key, and a direction and a length for each leg.
     """
-    steps = [
+    steps = (
         (keys[b][0] - keys[a][0], keys[b][1] - keys[a][1]) if a in keys and b in keys else None
         for a, b in pairwise(value)
-    ]
+    )
 
     def walk(start: int, legs: list[int]) -> Part:
         end = start + sum(legs) + 1
