@@ -98,7 +98,8 @@ def _repeats(texts: DataFrame, length: int, shard_bytes: int, keep: Stage) -> Da
         total_bytes += load or 0
         if not crowds:
             break
-        crowded, width = loads.where(is_crowded), max(width // 8, 1)
+        # As a table of known size, a short list of anchors is broadcast and spares two shuffles.
+        crowded, width = keep(loads.where(is_crowded).select("anchor")), max(width // 8, 1)
         settled.append(pending.join(crowded, "anchor", "anti"))
         pending = keep(_cut(pending.join(crowded, "anchor", "semi"), length, width, with_bytes=True))
 
