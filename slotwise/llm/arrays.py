@@ -27,7 +27,9 @@ def even_slices(sizes: np.ndarray, total: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
 
 
-def by_bytes(batches: Iterable[pa.RecordBatch], column: str, total: int) -> Iterator[pa.RecordBatch]:
+def by_bytes(
+    batches: Iterable[pa.RecordBatch], column: str, total: int
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into smaller ones with about ``total`` bytes in ``column``."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
@@ -72,7 +74,8 @@ def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The raw bytes of the numbers between each two offsets; ``flat_bytes`` reads them back."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -74,18 +74,19 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``contaminated`` and ``leaks``: the benchmark items that a text gives away, by id.
 
-    ``benchmark`` has an integer ``item_id``, a ``text`` and optionally an ``answer``. A leak has its
-    ``item_id``, ``lcs_share``, ``answer_found``, ``cosine`` and ``near_word``, where its best window
-    starts; ties go to the first. Case and punctuation are ignored. ``space`` is fitted on ``docs``
-    unless it is given. Retrieval is approximate, but every reported leak is checked exactly.
+    ``benchmark`` has an integer ``item_id``, a ``text`` and optionally an ``answer``. A leak has
+    its ``item_id``, ``lcs_share``, ``answer_found``, ``cosine`` and ``near_word``, where its best
+    window starts; ties go to the first. Case and punctuation are ignored. ``space`` is fitted on
+    ``docs`` unless it is given. Retrieval is approximate, but every reported leak is checked
+    exactly.
 
     Null and empty texts match nothing, on either side. An id that the benchmark repeats is reported
     once, and repeated documents get equal results. The benchmark is broadcast in blocks of about
     ``block_bytes``, each of which takes one pass over the documents.
     """
     space = (space or fit_latent_space(docs)).whitened()
-    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer"))
+    answer = "answer" if "answer" in benchmark.columns else "NULL"
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text", f"string({answer}) answer")
     size = F.octet_length(F.concat_ws("", "text", "answer")) + _ITEM_OVERHEAD_BYTES
     texts = docs.select(digest("text").alias("digest"), "text")
 
@@ -109,7 +110,7 @@ def find_leaks(
 
 
 def lcs_length(first: Sequence, second: Sequence) -> int:
-    """The length of the longest common subsequence, with one bit of a number per item of ``first``."""
+    """The length of the longest common subsequence, with one bit per item of ``first``."""
     places = {}
     for place, item in enumerate(first):
         places[item] = places.get(item, 0) | 1 << place
@@ -182,7 +183,7 @@ class _ItemIndex:
         halves = self._space.embed(strips)
         text, place = members_of(counts)
         for level in range(self._levels.max(initial=-1) + 1):
-            # A window is two neighbouring halves, and every other window is a half of the next size.
+            # A window is two neighbouring halves, and every other one is a half of the next size.
             windows, half_words = halves.copy(), _STRIP_WORDS << level
             windows[:-1] += halves[1:] * (place[1:, None] > 0)
             items = np.flatnonzero(self._levels == level)

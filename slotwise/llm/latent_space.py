@@ -51,7 +51,7 @@ _SUM_PARTS, _SUM_FAN_IN = 16, 512
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's signed IDF weight, and a ``basis`` of ``COLUMNS`` rows with its singular values."""
+    """Each term's signed IDF weight, a ``basis`` of ``COLUMNS`` rows and its singular values."""
 
     weights: np.ndarray
     basis: np.ndarray
@@ -77,7 +77,11 @@ class LatentSpace:
 
 
 def fit_latent_space(
-    docs: DataFrame, rank: int = 128, oversampling: int = 8, power_iterations: int = 0, seed: int = 0
+    docs: DataFrame,
+    rank: int = 128,
+    oversampling: int = 8,
+    power_iterations: int = 0,
+    seed: int = 0,
 ) -> LatentSpace:
     """Fit the space on all passages of all texts, in two passes plus one per power iteration.
 
@@ -115,7 +119,9 @@ def hash_plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_runs(data, offsets, inside)
 
 
-def cut_passages(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def cut_passages(
+    words: np.ndarray, offsets: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The terms of all texts in rows of ``width``, and the number of rows that each text has."""
     lengths = np.diff(offsets)
     rows = -(-lengths // width)

@@ -1,12 +1,13 @@
-"""Scoring documents by stupid backoff (Brants et al., "Large Language Models in Machine Translation").
+"""Scoring documents by stupid backoff (Brants, Popat, Xu, Och and Dean, 2007).
 
 The plan is relational: explode the texts into n-grams, sum them into count tables that are
 partitioned by hash, join the n-grams to those tables, and sum the scores per document. All n-grams
 are counted, and no table is ever broadcast or collected.
 
-As rows of their own, n-grams would take many times the space of the text. So they travel in columns:
-a shuffled row holds all distinct n-grams that one block of documents has in one partition. That
-also combines frequent n-grams before the shuffle, and lets the counts come back without their keys.
+As rows of their own, n-grams would take many times the space of the text. So they travel in
+columns: a shuffled row holds all distinct n-grams that one block of documents has in one partition.
+That also combines frequent n-grams before the shuffle, and lets the counts come back without their
+keys.
 """
 
 from __future__ import annotations
@@ -102,7 +103,8 @@ def _blocks(docs: DataFrame, block_bytes: int, **flags: bool) -> DataFrame:
             with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
                 writer.write_batch(batch)
             words, _ = hash_words(batch["text"])
-            yield pa.record_batch({"documents": [sink.getvalue().to_pybytes()], "words": [len(words)]})
+            stream = sink.getvalue().to_pybytes()
+            yield pa.record_batch({"documents": [stream], "words": [len(words)]})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     blocks = texts.mapInArrow(gather, "documents binary, words long")
@@ -115,7 +117,7 @@ def _unpacked(documents: pa.BinaryScalar) -> pa.RecordBatch:
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of all n-grams, a mask of the (length, last word) that have one, each word's text."""
+    """All n-gram hashes, a mask of the (length, last word) that have one, and each word's text."""
     words, offsets = hash_words(texts)
     text, place = members_of(np.diff(offsets))
     exists = place >= np.arange(order)[:, None]
@@ -123,7 +125,7 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _explode(blocks: DataFrame, order: int, partitions: int, wave: int, waves: int) -> DataFrame:
-    """For each ``block`` and ``partition`` of this wave, the sorted ``ngrams`` and their ``counts``.
+    """For each ``block`` and ``partition`` of this wave, the sorted ``ngrams`` and ``counts``.
 
     A partition is a range of hashes, so a block's partitions in order are its n-grams in order.
     """
@@ -172,7 +174,12 @@ def _count_and_join(partition: pa.Table) -> pa.Table:
 
 
 def _sum_scores(
-    documents: pa.RecordBatch, found: np.ndarray, total: int, leave_out: bool, order: int, backoff: float
+    documents: pa.RecordBatch,
+    found: np.ndarray,
+    total: int,
+    leave_out: bool,
+    order: int,
+    backoff: float,
 ) -> pa.Table:
     """Score a block, given the count ``found`` for each of its distinct n-grams in hash order."""
     ngrams, exists, text = _ngrams(documents["text"], order)

@@ -29,7 +29,7 @@ WEIGHT_CYCLE = (5, 2, 1)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
-    """``source`` and ``weight``: the sources, by code point and null last, take turns in ``cycle``."""
+    """Each ``source``, by code point and null last, with the next ``weight`` of ``cycle``."""
     sources = with_row_number(docs.select("source").distinct(), [F.asc_nulls_last("source")], "n")
     weight = F.get(F.lit([float(weight) for weight in cycle]), (F.col("n") - 1) % len(cycle))
     return sources.select("source", weight.alias("weight"))
@@ -55,8 +55,9 @@ def plan_mix(
     The result depends on ``seed`` but not on the order or partitioning of the rows.
     """
     size = F.greatest(word_count("text") if size is None else size, F.lit(0)).cast("long")
+    key = F.xxhash64(F.lit(seed), "doc_id", "text")
     # The struct lets a null source take part in ordinary joins.
-    keyed = pack(docs, source=F.struct("source"), key=F.xxhash64(F.lit(seed), "doc_id", "text"), size=size)
+    keyed = pack(docs, source=F.struct("source"), key=key, size=size)
     weights = weights.select(F.struct("source").alias("source"), F.col("weight").cast("double"))
     cuts = _cuts(keyed, weights.where("weight > 0"), total_share, max_epochs)
 
@@ -73,7 +74,8 @@ def plan_mix(
             )
         )
     )
-    return unpack(planned, "size", "source_size", "target", taken=F.expr("epochs * size + last_epoch"))
+    taken = F.expr("epochs * size + last_epoch")
+    return unpack(planned, "size", "source_size", "target", taken=taken)
 
 
 def mixed_documents(plan: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def mixed_documents(plan: DataFrame) -> DataFrame:
 
 
 def _cuts(keyed: DataFrame, weights: DataFrame, total_share: float, max_epochs: float) -> DataFrame:
-    """Each source's full ``epochs``, and the ``cut_amount`` that its ``cut_key`` gives after them."""
+    """Each source's full ``epochs``, and the ``cut_amount`` that its ``cut_key`` then gives."""
     with interim_tables(keyed.sparkSession) as keep:
         sizes = keep(keyed.groupBy("source", "key").agg(F.sum("size").alias("size")))
         summed = with_running_total(sizes, ["source", "key"], "size", "through")
@@ -143,7 +145,7 @@ def _amount_per_weight(sources: DataFrame, total_share: float) -> float:
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of 150% of the corpus takes from each document, at two epochs at most."""
+    """The words that a mix of 150% of the corpus takes from each document, in up to two epochs."""
     docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
     plan = plan_mix(docs, cyclic_weights(docs))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")

@@ -94,14 +94,16 @@ def _repeats(texts: DataFrame, length: int, shard_bytes: int, keep: Stage) -> Da
             .agg(F.sum("length").alias("load"))
         )
         is_crowded = (F.col("load") > shard_bytes) & F.lit(width > 1)
-        crowds, load = loads.agg(F.count_if(is_crowded), F.sum(F.when(~is_crowded, loads.load))).first()
+        settled_load = F.sum(F.when(~is_crowded, F.col("load")))
+        crowds, load = loads.agg(F.count_if(is_crowded), settled_load).first()
         total_bytes += load or 0
         if not crowds:
             break
         # As a table of known size, a short list of anchors is broadcast and spares two shuffles.
         crowded, width = keep(loads.where(is_crowded).select("anchor")), max(width // 8, 1)
         settled.append(pending.join(crowded, "anchor", "anti"))
-        pending = keep(_cut(pending.join(crowded, "anchor", "semi"), length, width, with_bytes=True))
+        pieces = pending.join(crowded, "anchor", "semi")
+        pending = keep(_cut(pieces, length, width, with_bytes=True))
 
     def index(shard: pa.Table) -> pa.Table:
         return _index_shard(shard, length)
@@ -114,13 +116,13 @@ def _repeats(texts: DataFrame, length: int, shard_bytes: int, keep: Stage) -> Da
         .groupBy("shard")
         .applyInArrow(index, "segment binary, first long, last long")
     )
-    return segments.join(found, "segment").select(
-        "digest", F.expr("int(start + first) AS start"), F.expr(f"int(start + last + {length}) AS end")
+    return segments.join(found, "segment").selectExpr(
+        "digest", "int(start + first) AS start", f"int(start + last + {length}) AS end"
     )
 
 
 def _shared_segments(texts: DataFrame, length: int, width: int, keep: Stage) -> DataFrame:
-    """The segments of distinct texts whose ``anchor`` occurs twice or more, with their ``bytes``."""
+    """The segments of distinct texts whose ``anchor`` recurs, with their ``bytes``."""
     starts = F.sequence(F.lit(0), F.length("bytes") - length, F.lit(_CHUNK_WINDOWS))
     chunks = texts.withColumn("start", F.explode(starts)).withColumn(
         "bytes", F.substring("bytes", F.col("start") + 1, _CHUNK_WINDOWS + length - 1)
@@ -232,15 +234,15 @@ def _without(text: Column, spans: Column) -> Column:
     def rest(content: Column) -> Column:
         starts = F.array_prepend(spans["end"], 0)
         ends = F.array_append(spans["start"], F.length(content))
-        gaps = F.zip_with(starts, ends, lambda a, b: F.substring(content, a + 1, b - a).cast("string"))
-        return F.array_join(gaps, "").cast("binary")
+        gaps = F.zip_with(starts, ends, lambda a, b: F.substring(content, a + 1, b - a))
+        return F.array_join(gaps.cast("array<string>"), "").cast("binary")
 
     # As a lambda's argument the text is converted once, and not again for each gap.
     return F.transform(F.array(text.cast("binary")), rest)[0]
 
 
 def run_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 200 bytes that recur, and a digest of the rest."""
+    """Each document's bytes in recurring strings of 200 bytes, and a digest of the rest."""
     n_bytes = F.octet_length(or_empty("text")).cast("long")
     return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",

@@ -47,8 +47,8 @@ def assign_shards(
     """Add ``size``, ``shard`` and ``slot``, the row's place in its shard, gapless from 0.
 
     Rows with equal values of the string or binary column ``group`` share a shard and lie next to
-    each other; nulls form one group. ``size`` defaults to ``record_bytes``, and counts as 0 where it
-    is null or negative. Ties between groups go by their digests, so reruns agree. Repeated rows
+    each other; nulls form one group. ``size`` defaults to ``record_bytes``, and counts as 0 where
+    it is null or negative. Ties between groups go by their digests, so reruns agree. Repeated rows
     each get a slot, and with fewer groups than shards some shards stay empty.
 
     At most ``largest_groups`` groups are scheduled first and together, and a lane holds about
@@ -110,7 +110,8 @@ def _schedule(groups: DataFrame, shards: int, largest_groups: int, lane_groups:
         lane["rows_before"] = lane.groupby("shard")["rows"].cumsum() - lane["rows"]
         return lane.drop(columns="size")
 
-    lane = F.when(F.col("size") > cutoff, 0).otherwise(F.pmod(F.xxhash64("group"), F.lit(lanes)) + 1)
+    dealt = F.pmod(F.xxhash64("group"), F.lit(lanes)) + 1
+    lane = F.when(F.col("size") > cutoff, 0).otherwise(dealt)
     schema = "group binary, rows long, lane long, shard int, rows_before long"
     return groups.withColumn("lane", lane).groupBy("lane").applyInPandas(schedule_lane, schema)
 

@@ -80,7 +80,7 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     step = np.empty_like(starts)
     step[by_symbol] = np.cumsum((ends - starts)[by_symbol]) - ends[by_symbol]
 
-    # Each run's nearest runs of the same symbol tell whether it is the first or last in an interval.
+    # The nearest runs of the same symbol tell whether a run is its first or last in an interval.
     alike = np.flatnonzero(np.diff(transform[starts[by_symbol]]) == 0)
     earlier, later = np.full_like(starts, -1), np.full_like(starts, len(starts))
     earlier[by_symbol[alike + 1]], later[by_symbol[alike]] = by_symbol[alike], by_symbol[alike + 1]

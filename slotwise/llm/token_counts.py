@@ -39,10 +39,10 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, the lengths of each whole text; 0 if it is null or empty.
 
-    ``tokenizer_path`` names a ``.json`` file of the tokenizers library or a sentencepiece ``.model``
-    file, on the submitting machine. No special tokens are added, and nothing is truncated or padded.
-    A stretch of text that has no safe cut is encoded whole. Each row is counted on its own, without
-    a shuffle, so repeated rows get equal counts.
+    ``tokenizer_path`` names a ``.json`` file of the tokenizers library or a sentencepiece
+    ``.model`` file, on the submitting machine. No special tokens are added, and nothing is
+    truncated or padded. A stretch of text that has no safe cut is encoded whole. Each row is
+    counted on its own, without a shuffle, so repeated rows get equal counts.
     """
     path = Path(tokenizer_path)
     if path.suffix not in (".json", ".model"):
@@ -64,7 +64,7 @@ def count_tokens(
 
 
 def load_encoder(suffix: str, content: bytes) -> Encode:
-    """A function from texts to their token ids. Only the library for this kind of file is needed."""
+    """A function from texts to their token ids. Only this kind of file's library is needed."""
     if suffix == ".model":
         from sentencepiece import SentencePieceProcessor
 

@@ -15,7 +15,7 @@ CLASHING = (
     "component_id", "verdict", "a.b",
 )
 
-_SYLLABLES = ("ka", "lo", "mi", "ne", "su", "tra", "vel", "dö", "ri", "pan", "go", "zé", "fu", "chi")
+_SYLLABLES = "ka lo mi ne su tra vel dö ri pan go zé fu chi".split()
 
 
 def words_of(text):
@@ -46,7 +46,7 @@ def edited(rng, text, changes):
 
 
 def odd_rows():
-    """(id, text) with nulls, blanks, repeated rows and ids, odd white space and a very long text."""
+    """(id, text) with nulls, blanks, repeated rows and ids, odd spaces and a very long text."""
     rng = random.Random(99)
     repeated = prose(rng, 60)
     return [
@@ -68,8 +68,11 @@ def odd_rows():
 
 def documents(spark, rows, partitions=3):
     """A table of documents from (id, text) or (id, text, source)."""
-    full = [(row[0], row[1], None, (*row, "web")[2], row[1] and len(row[1]) or None) for row in rows]
-    return spark.createDataFrame(full, DOCUMENTS).coalesce(partitions)
+
+    def complete(key, text, source="web"):
+        return key, text, None, source, len(text) if text else None
+
+    return spark.createDataFrame([complete(*row) for row in rows], DOCUMENTS).coalesce(partitions)
 
 
 def with_clashing_columns(rows):

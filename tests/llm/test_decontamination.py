@@ -21,7 +21,8 @@ def leaked_items(result):
 
 
 def hidden(rng, passage):
-    return f"{corpus.prose(rng, rng.randint(1, 300))} {passage} {corpus.prose(rng, rng.randint(1, 300))}"
+    before, after = (corpus.prose(rng, rng.randint(1, 300)) for _ in range(2))
+    return f"{before} {passage} {after}"
 
 
 @given(st.text("abc", max_size=80), st.text("abcd", max_size=80))
@@ -58,7 +59,8 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark):
     rng = random.Random(19)
     items = [corpus.prose(rng, length) for length in [10, 14, 20, 23, 30, 45, 60, 100, 400] * 8]
     copies = [(n, hidden(rng, item)) for n, item in enumerate(items)]
-    shouted = [(100 + n, hidden(rng, f"“{item.upper().replace(' ', '—')}”")) for n, item in enumerate(items)]
+    loud = [f"“{item.upper().replace(' ', '—')}”" for item in items]
+    shouted = [(100 + n, hidden(rng, item)) for n, item in enumerate(loud)]
     reworded = [
         (200 + n, hidden(rng, corpus.edited(rng, item, len(item.split()) // 7)))
         for n, item in enumerate(items)
@@ -80,7 +82,8 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     loose = " ".join("other" + word if n % 3 == 2 else word for n, word in enumerate(words))
     rows = [(1, f"{loose}? Forty-two."), (2, f"{loose}? Nobody knows.")]
     rows += [(n, corpus.prose(rng, 200)) for n in range(3, 60)]
-    benchmark = spark.createDataFrame([(5, " ".join(words), "forty two")], f"{ITEMS}, answer string")
+    item = (5, " ".join(words), "forty two")
+    benchmark = spark.createDataFrame([item], f"{ITEMS}, answer string")
     [row] = find_leaks(corpus.documents(spark, rows), benchmark).where("contaminated").collect()
     assert (row.doc_id, row.leaks[0][:3]) == (1, (5, 20 / 30, True))
 
@@ -98,7 +101,7 @@ def test_odd_rows_on_both_sides(spark):
 
 def test_empty_tables(spark):
     some = [(1, "one two three four five six seven")]
-    assert find_leaks(corpus.documents(spark, []), spark.createDataFrame(some, ITEMS)).collect() == []
+    assert find_leaks(corpus.documents(spark, []), spark.createDataFrame(some, ITEMS)).isEmpty()
     result = find_leaks(corpus.documents(spark, some), spark.createDataFrame([], ITEMS))
     assert result.first().contaminated is False
 
@@ -110,4 +113,5 @@ def test_sample_tables(spark, sample_dir):
     items = [plain(text) for (text,) in corpus.sample_rows(sample_dir, "benchmark", ["text"])]
     texts = [(key, plain(text)) for key, text in corpus.sample_rows(sample_dir)]
     expected = [(key, any(item in text for item in items)) for key, text in texts]
-    assert bag(run_benchmark_leaks(spark, sample_dir).select("doc_id", "contaminated")) == bag(expected)
+    result = run_benchmark_leaks(spark, sample_dir)
+    assert bag(result.select("doc_id", "contaminated")) == bag(expected)

@@ -37,7 +37,8 @@ def brute_force(rows, training=None, order=3):
 
 
 def assert_scores(result, expected):
-    found, expected = (sorted(rows, key=lambda row: str(row[:4])) for rows in (result.collect(), expected))
+    both = result.collect(), expected
+    found, expected = (sorted(rows, key=lambda row: str(row[:4])) for rows in both)
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     assert [row.log10_score for row in found] == pytest.approx([row[4] for row in expected])
     assert [row.perplexity is None for row in found] == [row[1] == 0 for row in expected]
@@ -77,4 +78,5 @@ def test_next_to_nothing(spark, rows):
 
 
 def test_sample_tables(spark, sample_dir):
-    assert_scores(run_backoff_scores(spark, sample_dir), brute_force(corpus.sample_rows(sample_dir)))
+    expected = brute_force(corpus.sample_rows(sample_dir))
+    assert_scores(run_backoff_scores(spark, sample_dir), expected)

@@ -32,7 +32,8 @@ def check_plan(plan, rows):
         (key, len(corpus.words_of(text))) for key, text, _ in rows
     )
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
         partial[row.source] += row.taken % max(row.size, 1) > 0
@@ -42,10 +43,12 @@ def check_plan(plan, rows):
 
 def uneven_rows():
     rng = random.Random(6)
-    sources = rng.choices(["a", "B", "c", "é", "🙂", "Ａ", "", None], [40, 9, 30, 2, 9, 20, 1, 30], k=600)
+    names = ["a", "B", "c", "é", "🙂", "Ａ", "", None]
+    sources = rng.choices(names, [40, 9, 30, 2, 9, 20, 1, 30], k=600)
     rows = [(n, corpus.prose(rng, rng.randint(1, 60)), source) for n, source in enumerate(sources)]
     odd = [(key, text, "odd") for key, text in corpus.odd_rows()[:-1]]
-    return rows + odd + [(1, None, "wordless")] + [(7, "the same row of seven words again", "bb")] * 900
+    repeated = [(7, "the same row of seven words again", "bb")] * 900
+    return rows + odd + [(1, None, "wordless")] + repeated
 
 
 def test_budgets_are_met_exactly_in_any_row_order(spark):
@@ -69,14 +72,15 @@ def test_the_mix_holds_the_planned_words(spark):
         originals.setdefault(row.doc_id, set()).add(row.text or "")
     for row in mix.collect():
         mixed[row.doc_id, row.source] += len(corpus.words_of(row.text))
-        assert row.epoch in (0, 1) and any(text.startswith(row.text) for text in originals[row.doc_id])
+        assert row.epoch in (0, 1)
+        assert any(text.startswith(row.text) for text in originals[row.doc_id])
     assert mixed == planned
     corpus.assert_carries_columns(mix, "size", "taken", "epoch")
 
 
 def test_sources_without_weight_give_nothing_and_caps_hold(spark):
     docs = corpus.documents(spark, [(n, "two words", "abc"[n % 3]) for n in range(30)])
-    weights = spark.createDataFrame([("a", 1), ("b", 0), ("absent", 9)], "source string, weight int")
+    weights = spark.createDataFrame([("a", 1), ("b", 0), ("z", 9)], "source string, weight int")
     plan = plan_mix(docs, weights, total_share=5, max_epochs=3.25)
     assert dict(plan.groupBy("source").sum("taken").collect()) == {"a": 65, "b": 0, "c": 0}
 

@@ -6,7 +6,7 @@ from slotwise.llm.quality import FAULTS, clean_documents, run_quality_verdicts
 from tests.llm import corpus
 from tests.support import bag
 
-COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+COUNTS = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 # Made-up page furniture and junk, each with the fault that removes it.
 LINES = {
@@ -31,10 +31,12 @@ def counted(key, text):
     lines = [line for line in text.split("\n") if corpus.words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     times = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(5)})
+    starts = [at for at, window in enumerate(windows) if times[window] > 1]
+    repeats = len({at + n for at in starts for n in range(5)})
     symbols = len(re.findall(r"[#*$%&|<>]", text))
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
-    return key, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
+    dup_lines = len(lines) - len(set(lines))
+    return key, len(words), sum(map(len, words)), symbols, dup_lines, repeats, failed
 
 
 def test_counts_match_their_plain_definition(spark):
@@ -62,7 +64,8 @@ def test_a_document_may_lose_three_tenths(spark):
     texts = [f"{good}\n{'x' * 30}", f"{good}\n{'x' * 31}", f"Hi.\n\n{good}\n\nHi."]
     result = clean_documents(corpus.documents(spark, list(enumerate(texts)))).orderBy("doc_id")
     first, second, third = result.collect()
-    assert (first.kept, first.lost_share, second.kept, second.base_failed) == (True, 0.3, False, False)
+    assert first.kept and first.lost_share == 0.3
+    assert not second.kept and not second.base_failed
     assert third.clean_text == f"Hi.\n\n{good}\n"
 
 
@@ -73,7 +76,8 @@ def test_empty_table(spark):
 def test_sample_tables(spark, sample_dir):
     result = run_quality_verdicts(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas|Exchange", corpus.plan_of(result))
-    assert bag(result.select(*COUNTS)) == bag(counted(*row) for row in corpus.sample_rows(sample_dir))
+    rows = corpus.sample_rows(sample_dir)
+    assert bag(result.select(*COUNTS)) == bag(counted(*row) for row in rows)
     labels = dict(corpus.sample_rows(sample_dir, "labels", ("doc_id", "quality")))
     judged = [row for row in result.where("NOT base_failed").collect() if row.doc_id in labels]
     assert sum(row.kept == bool(labels[row.doc_id]) for row in judged) > 0.98 * len(judged)

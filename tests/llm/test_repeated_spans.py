@@ -33,7 +33,7 @@ def brute_force(rows, length):
 
 
 def outcome(result):
-    return bag((r.doc_id, tuple(map(tuple, r.removed)), bytes(r.kept_bytes)) for r in result.collect())
+    return bag((row.doc_id, tuple(row.removed), bytes(row.kept_bytes)) for row in result.collect())
 
 
 @settings(max_examples=300, deadline=None)
@@ -49,7 +49,8 @@ def test_bounded_common_prefixes(values, limit):
 
 def test_planted_repeats_and_odd_rows(spark):
     rng = random.Random(13)
-    enough, too_short, long = rng.randbytes(100).hex(), rng.randbytes(100).hex()[1:], corpus.prose(rng, 40_000)
+    enough, too_short = rng.randbytes(100).hex(), rng.randbytes(100).hex()[1:]
+    long = corpus.prose(rng, 40_000)
     texts = [
         *(f"{mark * 5}{passage}{mark}" for passage in (enough, too_short) for mark in "XY"),
         enough,
@@ -65,7 +66,8 @@ def test_planted_repeats_and_odd_rows(spark):
     rows = [*enumerate(texts), *corpus.odd_rows()]
     result = remove_repeats(corpus.with_clashing_columns(corpus.documents(spark, rows)))
     assert outcome(result) == bag(brute_force(rows, 200))
-    assert all(r.kept_text == bytes(r.kept_bytes).decode(errors="replace") for r in result.collect())
+    for row in result.collect():
+        assert row.kept_text == row.kept_bytes.decode(errors="replace")
     corpus.assert_carries_columns(result, "removed")
 
 

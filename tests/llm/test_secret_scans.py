@@ -21,16 +21,22 @@ from tests.support import bag
 MODEL = GuessModel([*COMMON_PASSWORDS, "summer", "correct", "horse"])
 RANDOM_VALUE = "Zq8#vLw2pX$m9TkR"
 
+KEYS = "(?i:password|passwd|secret|token|api_?key)"
+DEFINITIONS = (
+    ("assign", KEYS + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
+    ("access", "(AKIA[A-Z0-9]+)", 16),
+    ("hex", "([0-9a-f]+)", 32),
+)
+
 
 def format_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    text = text or ""
     found = [
-        *((m.start(2), 0, "assign", m.end(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8),
-        *((m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16),
-        *((m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32),
+        (kind, *match.span(1))
+        for kind, pattern, shortest in DEFINITIONS
+        for match in re.finditer(pattern, text or "", re.ASCII)
+        if len(match[1]) >= shortest
     ]
-    return tuple((kind, start, end) for start, _, kind, end in sorted(found))
+    return tuple(sorted(found, key=lambda span: span[1]))
 
 
 @pytest.mark.parametrize(
@@ -55,7 +61,7 @@ def test_segmentation(value, patterns):
 def test_no_segmentation_is_cheaper():
     rng = random.Random(4)
     for _ in range(300):
-        value = "".join(rng.choices(["admin", "2011", "03", "asd", "f", "aa", "T3st", "#", "İ"], k=5))
+        value = "".join(rng.choices("admin 2011 03 asd f aa T3st # İ".split(), k=5))
         matches = list(MODEL.matches(value))
 
         @cache

@@ -67,7 +67,8 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_other_groups_and_sizes_and_the_written_files(spark, output_dir):
     docs = corpus.documents(spark, [(n, "x" * n or None, f"site{n % 4}") for n in range(12)])
     write_shards(assign_shards(docs, 2, group="source", size=F.col("n_chars")), output_dir)
-    totals = spark.read.parquet(output_dir).groupBy("shard").agg(F.sum("size"), F.countDistinct("source"))
+    shards = spark.read.parquet(output_dir).groupBy("shard")
+    totals = shards.agg(F.sum("size"), F.countDistinct("source"))
     assert bag(totals) == bag([(0, 33, 2), (1, 33, 2)])
 
 

@@ -12,8 +12,8 @@ from tests.support import bag
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model")
 FRAGMENTS = (
-    "word", "Other", " ", " ", "   ", "\n", "\n\n", "\t", "\r\n", "'s", "'ll", ".", "...", ",", "12",
-    "3.5", "<|endoftext|>", "<s>", "é", "é", " ", "語", "，", "。", "🙂", "▁", "Σ", "a" * 90,
+    "word", "Other", " ", " ", "   ", "\n", "\n\n", "\t", "\r\n", "'s", "'ll", ".", "...", ",",
+    "12", "3.5", "<|endoftext|>", "<s>", "é", "é", " ", "語", "，", "。", "🙂", "▁", "Σ", "a" * 90,
 )
 
 
@@ -65,5 +65,6 @@ def test_empty_table_and_unknown_file(spark):
 
 def test_sample_tables(spark, sample_dir):
     count = library_count(FILES[0])
-    counts = [(key, len(text.encode()), count(text)) for key, text in corpus.sample_rows(sample_dir)]
+    rows = corpus.sample_rows(sample_dir)
+    counts = [(key, len(text.encode()), count(text)) for key, text in rows]
     assert bag(run_token_counts(spark, sample_dir)) == bag((*row, row[2] > 512) for row in counts)

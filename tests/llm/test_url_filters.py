@@ -58,7 +58,8 @@ def test_hosts_paths_and_rules(spark):
     rows = corpus.with_clashing_columns(pages(spark, [case[0] for case in CASES] * 2))
     result = filter_urls(rows)
     found = result.select("url", "host", "path", "rule", "verdict").collect()
-    assert bag(found) == bag([(*case, url_filters.RULES.get(case[3], "allow")) for case in CASES] * 2)
+    expected = [(*case, url_filters.RULES.get(case[3], "allow")) for case in CASES]
+    assert bag(found) == bag(expected * 2)
     corpus.assert_carries_columns(result, "verdict")
 
 
@@ -67,7 +68,8 @@ def test_scores_equal_a_plain_witten_bell_model(spark):
 
     def steps(url):
         padded = "\x02" * order + url.lower() + "\x03"
-        return [[(padded[at - n : at], padded[at]) for n in range(order + 1)] for at in range(order, len(padded))]
+        places = range(order, len(padded))
+        return [[(padded[at - n : at], padded[at]) for n in range(order + 1)] for at in places]
 
     followers, seen = defaultdict(Counter), Counter()
     for url, verdict in training:
@@ -90,7 +92,8 @@ def test_scores_equal_a_plain_witten_bell_model(spark):
 
 
 def test_held_out_accuracy_from_a_bounded_sample(spark):
-    model = fit_url_model(spark.createDataFrame(labelled_urls(11, 3000), LABELLED), max_chars=10_000)
+    labelled = spark.createDataFrame(labelled_urls(11, 3000), LABELLED)
+    model = fit_url_model(labelled, max_chars=10_000)
     root = model.contexts.where("context = ''").first().node
     assert 7000 < root.allow.total <= 10_000 and 7000 < root.block.total <= 10_000
     truth = dict(labelled_urls(12, 500))
@@ -107,5 +110,6 @@ def test_empty_table(spark):
 def test_sample_tables(spark, sample_dir):
     result = run_url_verdicts(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas", corpus.plan_of(result))
-    assert bag(result.select("page_id")) == bag(corpus.sample_rows(sample_dir, "pages", ["page_id"]))
+    ids = corpus.sample_rows(sample_dir, "pages", ["page_id"])
+    assert bag(result.select("page_id")) == bag(ids)
     assert {row.verdict for row in result.where("rule IS NULL").collect()} == {"allow", "block"}
