@@ -26,7 +26,7 @@ def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row of each group of exact or near copies. Texts without words are in no group, and stay."""
+    """One row of each group of exact or near copies. Texts without words all stay."""
     return drop_near_duplicates(docs)
 
 
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training shards of the corpus in ``data_dir``. Each stage's result is written and reread."""
+    """The training shards of the corpus in ``data_dir``. Each stage is written and reread."""
     docs = read_documents(spark, data_dir)
     *earlier, (_, last) = STAGES
     with interim_tables(spark) as keep:
