@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,20 +19,23 @@ from slotwise.sources.keyed import current_tables
 from slotwise.sources.store import Store, open_store
 from slotwise.sources.views import LAYERS, publish
 
+PACKAGES = (plans, jobs, streaming, models)
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every ``run_<name>`` function of the library, by name."""
+
+def all_queries(packages: Sequence[ModuleType] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every function ``run_<name>`` of the packages that takes a data folder, by name."""
     found = {}
-    for package in (plans, jobs, streaming, models):
+    for package in packages:
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(module.name)).items()
-            found |= {n.removeprefix("run_"): run for n, run in members if n.startswith("run_")}
+            for name, run in vars(importlib.import_module(module.name)).items():
+                if name.startswith("run_") and "data_dir" in inspect.signature(run).parameters:
+                    found[name.removeprefix("run_")] = run
     return dict(sorted(found.items()))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out the command in ``argv``."""
-    queries = all_queries()
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = PACKAGES) -> None:
+    """Carry out the command in ``argv``, with the queries of ``packages`` to choose from."""
+    queries = all_queries(packages)
     parser = _parser(list(queries))
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -53,7 +53,7 @@ def publish_database(tables: Tables, store: Store, database: str = DATABASE) ->
 
 
 def publish_outputs(store: Store, database: str = DATABASE) -> None:
-    """Reset ``database`` to the six tables and layers that ``store`` holds, without copying them."""
+    """Reset ``database`` to the six tables and layers that ``store`` holds. Nothing is copied."""
     _reset(store, database)
     for table in TABLES:
         [folder], schema = store.folders(table.name), StructType.fromDDL(table.ddl)

@@ -37,7 +37,8 @@ def consolidate_deliveries(lines: DataFrame, store: Store) -> DataFrame:
     folder = store.reserve("network")
 
     def write(table: Table) -> None:
-        _renumbered(delivered[table.name], table, ids).write.parquet(f"{folder}/{table.name}.parquet")
+        rows = _renumbered(delivered[table.name], table, ids)
+        rows.write.parquet(f"{folder}/{table.name}.parquet")
 
     in_parallel(store.spark, [partial(write, table) for table in TABLES])
     counts = _feed_rows(read_tables(store.spark, folder))
@@ -66,7 +67,7 @@ def _network_ids(delivered: Tables) -> DataFrame:
 
 
 def _renumbered(rows: DataFrame, table: Table, ids: DataFrame) -> DataFrame:
-    """The rows with network ids in their first column and their references, less the merged ones."""
+    """The rows with network ids for their own ids and references, less the merged ones."""
     own = ids.where("network_id = number")
     references = [(table.columns[0], own, table.name)]
     references += [(key.column, ids, key.parent) for key in table.foreign_keys]

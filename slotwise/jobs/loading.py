@@ -72,9 +72,9 @@ def quarantine_bad_records(lines: DataFrame, store: Store) -> DataFrame:
 def save_tables(lines: DataFrame, store: Store) -> DataFrame:
     """Add each flawless delivery to the six stored tables, and report on every delivered file.
 
-    The table ``deliveries`` lists those stored so far, with a digest of their records. One that comes
-    again unchanged is skipped, so a load can be repeated or resumed. One that has changed is judged
-    afresh: it replaces the stored one whole, or withdraws it if it is now faulty.
+    The table ``deliveries`` lists those stored so far, with a digest of their records. One that
+    comes again unchanged is skipped, so a load can be repeated or resumed. One that has changed is
+    judged afresh: it replaces the stored one whole, or withdraws it if it is now faulty.
     """
     digests = new = stage(_digests(lines))
     if "deliveries" in store:

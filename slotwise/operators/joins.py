@@ -29,7 +29,7 @@ def join_salted(
     how: str = "inner",
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup``, dealing those of a hot key out to all tasks by their ``row_id``.
+    """Join ``rows`` to a ``lookup``, dealing those of a hot key out to all tasks by ``row_id``.
 
     Adaptive execution goes by compressed bytes, so it overlooks hot keys whose rows are much alike.
     They are looked for in ``probe`` if that is given: the same keys, but cheaper to read.

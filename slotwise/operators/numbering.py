@@ -35,8 +35,8 @@ def with_place_in_group(
     """Add the column ``name``, which counts from 1 in each ``group``, however large that is."""
     numbered = with_row_number(rows, [*group, *order], name)
     firsts = numbered.groupBy(*group).agg(F.min(name).alias("_first"))
-    placed = join_summary(numbered, firsts, group).withColumn(name, F.col(name) - F.col("_first") + 1)
-    return placed.drop("_first")
+    place = F.col(name) - F.col("_first") + 1
+    return join_summary(numbered, firsts, group).withColumn(name, place).drop("_first")
 
 
 def with_running_total(

@@ -20,7 +20,8 @@ def next_open_slots(tables: Tables) -> DataFrame:
 
     An available slot is open until its date or the day of its first booking, whichever is earlier.
     Going back in time, slots therefore only ever open. So a running count and three running minima
-    over a few rows per day give every day's figures, and no slot is repeated for the days it is open.
+    over a few rows per day give every day's figures, and no slot is repeated for the days it is
+    open.
     """
     slots = stage(
         slot_occupancy(tables, first_booked=F.min("booked_at"))
@@ -45,18 +46,19 @@ def next_open_slots(tables: Tables) -> DataFrame:
     timeline = stack_rows([earliest, counts, calendar]).withColumn("contender", F.col("slot"))
     for name in _PLACES:
         # Of a slot and the holder of a place, the later one contends for the next place.
-        displaced = F.when(F.isnotnull("contender") & F.isnotnull(name), F.greatest("contender", name))
+        displaced = F.when(F.col("contender") != F.col(name), F.greatest("contender", name))
         timeline = timeline.withColumn(name, F.min("contender").over(behind))
         timeline = timeline.withColumn("contender", displaced)
 
     def offer(name: str) -> tuple[Column, Column]:
-        days = F.datediff(f"{name}.slot_date", "day")
+        days = F.datediff(f"{name}.slot_date", "as_of_date")
         return F.col(f"{name}.slot_id").alias(f"{name}_slot_id"), days.alias(f"days_to_{name}")
 
     return (
         timeline.withColumn("open_slots", F.coalesce(F.sum("count").over(behind), F.lit(0)))
         .where("asks")
-        .select("doctor_id", F.col("day").alias("as_of_date"), "open_slots", *offer("first"), *offer("third"))
+        .withColumnRenamed("day", "as_of_date")
+        .select("doctor_id", "as_of_date", "open_slots", *offer("first"), *offer("third"))
     )
 
 

@@ -39,8 +39,9 @@ def view_definitions(database: str) -> dict[str, str]:
 def _visits(database: str, join: str, columns: Sequence[str]) -> str:
     """``columns`` of the valid slots, with the standardized bookings that ``join`` gives them."""
     ties = ", ".join(f"{value} IS NULL, {value}" for value in BOOKING_VALUES)
-    status = _canonical("translate(trim(best.appointment_status), ' -', '__')", bookings.STATUS_SYNONYMS)
-    channel = _canonical("translate(trim(best.source_channel), ' ', '_')", bookings.CHANNEL_SYNONYMS)
+    status = _canonical("best.appointment_status", " -", bookings.STATUS_SYNONYMS)
+    channel = _canonical("best.source_channel", " ", bookings.CHANNEL_SYNONYMS)
+    losing = _texts(bookings.LOSING_OUTCOMES)
     flags = ", ".join(
         f"int(appointment_status IN ({_texts(outcomes)})) AS {flag}"
         for flag, outcomes in bookings.OUTCOME_FLAGS.items()
@@ -80,7 +81,7 @@ def _visits(database: str, join: str, columns: Sequence[str]) -> str:
                 booking_lead_days AS wait_time_days,
                 {flags},
                 CASE
-                    WHEN appointment_status IN ({_texts(bookings.LOSING_OUTCOMES)}) THEN expected_fee
+                    WHEN appointment_status IN ({losing}) THEN expected_fee
                     WHEN is_booked = 1 THEN 0.00
                 END AS revenue_lost
             FROM {database}.slots
@@ -109,8 +110,9 @@ def _opportunities(fact: str, rules: Sequence[actions.Rule]) -> str:
     return actions.proposals_sql(f"({_totals(fact, keys, measures)})", rules)
 
 
-def _canonical(token: str, synonyms: Mapping[str, Sequence[str]]) -> str:
-    pairs = _texts(text for value, words in synonyms.items() for word in words for text in (word, value))
+def _canonical(column: str, separators: str, synonyms: Mapping[str, Sequence[str]]) -> str:
+    token = f"translate(trim({column}), '{separators}', '{'_' * len(separators)}')"
+    pairs = ", ".join(_texts([word, value]) for value, words in synonyms.items() for word in words)
     return f"ifnull(try_element_at(map({pairs}), lower({token})), '{bookings.UNKNOWN}')"
 
 

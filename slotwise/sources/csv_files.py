@@ -47,7 +47,8 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], table: Table) -> D
     known = F.lower(F.replace(record, F.lit('"'))) == _header(table)
     header_checked = F.assert_true(known, F.concat(F.lit("Wrong CSV header in "), "file")).isNull()
     skipped = F.when(F.col("is_header"), header_checked).otherwise(record == "")
-    return records.where(~skipped).select(F.inline(F.array(F.from_csv(record, table.ddl, _DIALECT))))
+    fields = F.inline(F.array(F.from_csv(record, table.ddl, _DIALECT)))
+    return records.where(~skipped).select(fields)
 
 
 def _header(table: Table) -> str:

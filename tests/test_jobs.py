@@ -125,7 +125,7 @@ def test_views_answer_sql(spark, awkward_dir):
         assert_matches_sql(spark.sql(f"SELECT * FROM v_{layer}"), layer, awkward_dir)
 
 
-def test_lasting_views_follow_the_tables_in_other_sessions(spark, awkward_dir, tmp_path, output_dir):
+def test_lasting_views_follow_the_tables_in_any_session(spark, awkward_dir, tmp_path, output_dir):
     network = awkward_network()
     network["appointments_raw"] += network["appointments_delta"]
     folders = {"loaded": awkward_dir, "appended": write_tables(tmp_path / "both", network)}

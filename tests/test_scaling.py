@@ -46,7 +46,8 @@ def test_all_action_rules_share_one_pass_and_force_no_broadcast(tables, capsys):
 
 
 def test_ranking_all_actions_reads_each_table_once(tables, capsys):
-    assert final_plan(actions.action_opportunities(slot_fact(tables)), capsys).count("FileScan") == 6
+    plan = final_plan(actions.action_opportunities(slot_fact(tables)), capsys)
+    assert plan.count("FileScan") == 6
 
 
 def test_the_feed_is_shuffled_by_patient_and_by_slot_only(tables, capsys):

@@ -96,7 +96,7 @@ def test_an_undated_table_can_lose_keys(spark, output_dir):
 @pytest.mark.parametrize("dialect", [{}, {"lineterminator": "\n", "quoting": csv.QUOTE_ALL}])
 def test_a_csv_file_keeps_its_line_breaks_across_blocks(spark, tmp_path, dialect):
     odd = ["a\nb", "a\r\nb", "a\rb", "x\r", "\n\n", '"\n""\n"', "long\n" * 300, " é ", None]
-    feed = [(n, 1, 1, "2025-03-09 02:30:00", *[text] * 3, "1.50", text) for n, text in enumerate(odd * 9)]
+    feed = [(1, 1, 1, "2025-03-09 02:30:00", text, text, text, "1.50", text) for text in odd * 9]
     write_csv_file(tmp_path / "feed.csv", FEED, feed, **dialect)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         assert bag(read_csv(spark, f"{tmp_path}/feed.csv", FEED)) == bag(frame(spark, FEED, feed))
