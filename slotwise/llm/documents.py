@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SPACE = r"[\x20\x09-\x0D]"
-NOT_SPACE = r"[^\x20\x09-\x0D]"
+# In Spark's patterns, white space is exactly U+0020 and U+0009 to U+000D.
+SPACE, NOT_SPACE = r"\s", r"\S"
 WORD = f"{NOT_SPACE}+"
 
 
@@ -46,7 +46,7 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 
 
 def unpack(packed: DataFrame, *names: str, **results: Column) -> DataFrame:
-    """The columns that ``pack`` put away, followed by the results, which replace their namesakes."""
+    """The columns that ``pack`` put away, and then the results, which replace namesakes."""
     results = {name: F.col(name) for name in names} | results
     carried = F.col("row").dropFields(*results).alias("row")
     return packed.select(carried, *_named(results)).select("row.*", *results)

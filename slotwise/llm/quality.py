@@ -41,8 +41,9 @@ BOILERPLATE_PHRASES = (
 )
 
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|$)|[。！？؟۔।]|:\s*$"""
-_NOISE = rf"{SYMBOLS}|[!?](?=[!?])|(?<=[!?])[!?]"
-_MENU_SEPARATOR = r"\s[|>»›·•/](?=\s|$)"
+# These two open with one class of characters, which is all that most positions are tested for.
+_NOISE = r"[#*$%&|<>!?](?:(?<![!?])|(?=[!?])|(?<=[!?]{2}))"
+_MENU_SEPARATOR = r"[|>»›·•/](?<=\s.)(?!\S)"
 
 
 @dataclass(frozen=True)
@@ -72,11 +73,11 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     * ``boilerplate``: it equals an earlier line, or is short and has a boilerplate phrase.
     * ``punctuation``: no sentence ends in it, or it is full of symbols.
 
-    ``clean_text`` is what remains, ``n_<fault>_lines`` count the removed lines and ``lost_share`` is
-    their share of the characters. On the original text, ``n_words``, ``word_chars``, ``n_symbols``
-    and ``n_dup_lines`` are counted, and ``n_repeat_words``: the words in windows that occur more
-    than once. ``base_failed`` marks too few words or too many repeated ones. A document is ``kept``
-    unless that is so or it loses too much.
+    ``clean_text`` is what remains, ``n_<fault>_lines`` count the removed lines and ``lost_share``
+    is their share of the characters. On the original text, ``n_words``, ``word_chars``,
+    ``n_symbols`` and ``n_dup_lines`` are counted, and ``n_repeat_words``: the words in windows that
+    occur more than once. ``base_failed`` marks too few words or too many repeated ones. A document
+    is ``kept`` unless that is so or it loses too much.
 
     A null or empty text has zero counts and is not kept. Each row is judged on its own.
     """
@@ -89,9 +90,10 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     def n_lines(fault: str) -> Column:
         return F.size(lines(lambda line: line.fault == fault)).cast("long")
 
+    removed = lines(lambda line: line.fault.isNotNull())
     rows = compute_once(
         rows,
-        lost_chars=F.length(F.array_join(lines(lambda line: line.fault.isNotNull()), "")).cast("long"),
+        lost_chars=F.length(F.array_join(removed, "")).cast("long"),
         line_chars=(F.length("text") - F.size("lines") + 1).cast("long"),
         base_failed=(F.col("n_words") < rules.min_words)
         | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")),
@@ -116,16 +118,28 @@ def _with_word_counts(rows: DataFrame, width: int) -> DataFrame:
     """Add ``n_words``, ``word_chars`` and ``n_repeat_words``."""
     rows = compute_once(rows, words=F.regexp_extract_all("text", F.lit(WORD), 0))
     words = F.col("words")
-    openers = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
-    windows = F.transform(openers, lambda _, at: F.concat_ws(" ", *(words[at + n] for n in range(width))))
-    rows = compute_once(rows, windows=_sorted_with_positions(windows))
 
-    def has_twin(window: Column, at: Column) -> Column:
-        return window.text.isin(F.get("windows", at - 1).text, F.get("windows", at + 1).text)
+    def window(at: Column) -> list[Column]:
+        return [words[at + step] for step in range(width)]
 
-    rows = compute_once(rows, starts=F.sort_array(F.filter("windows", has_twin)["position"]))
+    # Sorting numbers is far quicker than sorting texts, so hashes rule out most windows first.
+    def hash_and_position(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(*window(at)).cast("long"), 32) + at
+
+    def text_and_position(hashed: Column) -> Column:
+        at = hashed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at"))
+
+    openers = F.array_repeat(F.lit(0), F.size(words) - width + 1)
+    rows = compute_once(rows, hashes=F.sort_array(F.transform(openers, hash_and_position)))
+    suspects = _with_twins("hashes", lambda hashed: F.shiftright(hashed, 32))
+    rows = compute_once(rows, windows=F.sort_array(F.transform(suspects, text_and_position)))
+    repeated = _with_twins("windows", lambda suspect: suspect.text)
+    rows = compute_once(rows, starts=F.sort_array(repeated["at"]))
     # A window adds the words that the next one leaves uncovered; `least` skips the last one's null.
-    added = F.transform("starts", lambda start, at: F.least(F.get("starts", at + 1) - start, F.lit(width)))
+    added = F.transform(
+        "starts", lambda start, at: F.least(F.get("starts", at + 1) - start, F.lit(width))
+    )
     return compute_once(
         rows,
         n_words=F.size(words).cast("long"),
@@ -156,7 +170,8 @@ def _fault(line: Column, repeated: Column, rules: QualityRules) -> Column:
     separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
     menu = separators >= F.greatest(chars / rules.menu_entry_chars, F.lit(2))
     label = line.rlike(rf"(?i)^\W*+{_any_of(rules.navigation_labels)}\W*+$")
-    stock = (chars <= rules.boilerplate_chars) & line.rlike(f"(?i){_any_of(rules.boilerplate_phrases)}")
+    has_phrase = line.rlike(f"(?i){_any_of(rules.boilerplate_phrases)}")
+    stock = (chars <= rules.boilerplate_chars) & has_phrase
     noisy = F.regexp_count(line, F.lit(_NOISE)) > chars * rules.max_noise_percent / 100
     return (
         F.when(menu | label, "navigation")
@@ -165,6 +180,16 @@ def _fault(line: Column, repeated: Column, rules: QualityRules) -> Column:
     )
 
 
+def _with_twins(ordered: str, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array that have the same ``key`` as a neighbour."""
+
+    def has_twin(item: Column, at: Column) -> Column:
+        before, after = key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))
+        return (key(item) == before) | (key(item) == after)
+
+    return F.filter(ordered, has_twin)
+
+
 def _sorted_with_positions(texts: Column) -> Column:
     """Structs of ``text`` and ``position``, sorted so that equal texts lie together."""
     return F.sort_array(
