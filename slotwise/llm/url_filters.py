@@ -48,7 +48,8 @@ class UrlModel:
     """The context tree of both models, and the line that turns scores into log-odds of blocking.
 
     ``contexts`` has at most ``order`` + 1 rows for each character that it was fitted on, and these
-    are bounded, so it is safe to broadcast. ``slope`` is None if the model is no better than chance.
+    are bounded, so it is safe to broadcast. ``slope`` is None if the model is no better than
+    chance.
     """
 
     contexts: DataFrame
@@ -65,9 +66,9 @@ def filter_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_probability``.
 
-    A rule fits its host and all subdomains if the path starts with the rule's; the longest wins, and
-    of equally long ones the one with the longer host. Without a rule, the ``url`` is blocked if the
-    model is sure enough. By default the model is fitted on the URLs that the rules decide.
+    A rule fits its host and all subdomains if the path starts with the rule's; the longest wins,
+    and of equally long ones the one with the longer host. Without a rule, the ``url`` is blocked if
+    the model is sure enough. By default the model is fitted on the URLs that the rules decide.
 
     A URL that is null or lacks ``://`` has an empty host and path. A null or empty one has no score
     and is allowed. So is every URL without a rule, if the model could not be calibrated. Repeated
@@ -106,9 +107,11 @@ def fit_url_model(
         distinct = keep(labelled.where(usable).select("url", "verdict").distinct())
         sample = keep(_bounded_sample(distinct, max_chars))
         held_out = F.col("number") % _FOLDS == 0
-        model = UrlModel(stage(_context_tree(sample.where(~held_out), order, min_context_count)), order)
+        tree = _context_tree(sample.where(~held_out), order, min_context_count)
+        model = UrlModel(stage(tree), order)
         scores = _log_ratios(sample.where(held_out), model, "verdict")
-        moments = scores.groupBy("verdict").agg(F.avg("log_ratio"), F.var_pop("log_ratio")).collect()
+        by_verdict = scores.groupBy("verdict")
+        moments = by_verdict.agg(F.avg("log_ratio"), F.var_pop("log_ratio")).collect()
 
     # Two equally likely normal distributions of equal variance give log-odds that are linear.
     means = {verdict: mean for verdict, mean, _ in moments}
@@ -152,16 +155,16 @@ def _bounded_sample(labelled: DataFrame, max_chars: int) -> DataFrame:
 
 
 def _characters(urls: DataFrame, order: int) -> DataFrame:
-    """One row for each ``character`` of the ``url`` and its end, with its ``history``."""
+    """One row for each ``character`` code of the ``url`` and its end, with its ``history``."""
     padded = F.concat(F.lit(_START * order), F.lower("url"), F.lit(_END))
     grams = F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{order + 1}}}))."), 1)
-    return urls.withColumn("gram", F.explode(grams)).withColumns(
-        {"history": F.left("gram", F.lit(order)), "character": F.right("gram", F.lit(1))}
-    )
+    history, character = F.left("gram", F.lit(order)), F.ascii(F.right("gram", F.lit(1)))
+    exploded = urls.withColumn("gram", F.explode(grams))
+    return exploded.withColumns({"history": history, "character": character})
 
 
 def _context_tree(labelled: DataFrame, order: int, min_count: int) -> DataFrame:
-    """Each frequent ``context``, with per verdict its ``total``, its ``kinds`` and their ``counts``."""
+    """Each frequent ``context``, with the ``total``, ``kinds`` and ``counts`` of each verdict."""
     suffixes = F.array(*(F.right("history", F.lit(length)) for length in range(order + 1)))
     counts = (
         _characters(labelled, order)
@@ -180,15 +183,18 @@ def _context_tree(labelled: DataFrame, order: int, min_count: int) -> DataFrame:
         ).alias(verdict)
 
     nodes = counts.groupBy("context").agg(F.sum("count").alias("seen"), *map(node, VERDICTS))
-    return nodes.where(F.col("seen") >= min_count).select("context", F.struct(*VERDICTS).alias("node"))
+    frequent = nodes.where(F.col("seen") >= min_count)
+    return frequent.select("context", F.struct(*VERDICTS).alias("node"))
 
 
 def _log_ratios(urls: DataFrame, model: UrlModel, *keys: str) -> DataFrame:
-    """The ``log_ratio`` per character, by URL ``digest`` and ``keys``; above 0 speaks for blocking."""
-    # The characters carry a digest, since copies of a long URL would take quadratic space.
+    """The ``log_ratio`` per character, by URL ``digest`` and ``keys``; high means block."""
+    # A URL is far more work than its bytes suggest, so Spark must not merge these partitions.
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = urls.select("url", *keys).distinct().withColumn("digest", digest("url"))
     chances = (F.lit(1 / _ALPHABET).alias(verdict) for verdict in VERDICTS)
-    steps = _characters(distinct, model.order)
+    steps = _characters(distinct.repartition(tasks, "digest"), model.order)
+    # The characters carry a digest, since copies of a long URL would take quadratic space.
     steps = steps.select("digest", *keys, "history", "character", *chances)
 
     def blended(verdict: str) -> Column:
