@@ -13,12 +13,13 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.documents import or_empty, read_documents
 from slotwise.llm.guess_cost import GuessModel
 from slotwise.session import ship_with_tasks
+from slotwise.sources.scratch import interim_tables
 
 ship_with_tasks(__name__)
 
@@ -52,7 +53,7 @@ COMMON_PASSWORDS = (
 )
 
 # A template variable, a lookup in code, a path or an address names a secret without being one.
-_REFERENCE = re.compile(r"\$[{(]|\$[A-Z_]+$|\{\{|<|[A-Za-z_.]+[(\[]|[~.]?/\w+/|[a-z]+://")
+_INDIRECTION = re.compile(r"\$[{(]|\$[A-Z_]+$|\{\{|<|[A-Za-z_.]+[(\[]|[~.]?/\w+/|[a-z]+://")
 
 _SPAN = pa.struct(
     {
@@ -68,14 +69,16 @@ _SPANS_DDL = "array<struct<kind string, start long, end long, guess_bits double,
 
 def common_words(docs: DataFrame, size: int = 50_000) -> list[str]:
     """The ``size`` most frequent words of 2 to 24 letters in all documents; ties go by spelling."""
-    words = F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0)
-    counts = (
-        docs.select(F.explode(words).alias("word"))
-        .where(F.length("word").between(2, 24))
-        .groupBy(F.lower("word").alias("word"))
-        .count()
-    )
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0)).alias("word"))
+    words = words.where(F.length("word").between(2, 24))
+    with interim_tables(docs.sparkSession) as keep:
+        counts = keep(words.groupBy(F.lower("word").alias("word")).count())
+        # A histogram of the counts gives the cut, so that no task sends words that cannot make it.
+        histogram = counts.groupBy("count").agg(F.count("*").alias("words"))
+        above = F.sum("words").over(Window.orderBy(F.desc("count"))) - F.col("words")
+        inside = histogram.withColumn("above", above).where(F.col("above") < size)
+        common = counts.where(F.col("count") >= inside.agg(F.min("count")).first()[0])
+        return [row.word for row in common.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
 def scan_secrets(
@@ -127,7 +130,7 @@ def find_secrets(text: str, model: GuessModel, min_bits: float) -> list[tuple]:
                 found.append(rated(kind, start, end))
                 covered[start:end] = b"\1" * (end - start)
     for start, end in sorted({span for pattern in CONTEXTS for span in spans(pattern)}):
-        if 0 in covered[start:end] and not _REFERENCE.match(text, start, end):
+        if 0 in covered[start:end] and not _INDIRECTION.match(text, start, end):
             _, _, _, bits, _ = secret = rated(HARD_TO_GUESS, start, end)
             if bits >= min_bits:
                 found.append(secret)
@@ -141,7 +144,8 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(spans, ",")
 
     return scan_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
