@@ -30,6 +30,8 @@ RECORD_OVERHEAD_BYTES = 8
 # A group's rows are numbered in up to this many pieces, so that no task holds a large group.
 _PIECES = 1 << 16
 
+_LANE_GROUPS_PER_SHARD = 200
+
 
 def record_bytes() -> Column:
     """The stored size of a document."""
@@ -41,8 +43,8 @@ def assign_shards(
     shards: int = SHARDS,
     group: Column | str = "text",
     size: Column | None = None,
-    largest_groups: int = 10_000,
-    lane_groups: int = 50_000,
+    largest_groups: int | None = None,
+    lane_groups: int | None = None,
 ) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot``, the row's place in its shard, gapless from 0.
 
@@ -52,10 +54,13 @@ def assign_shards(
     each get a slot, and with fewer groups than shards some shards stay empty.
 
     At most ``largest_groups`` groups are scheduled first and together, and a lane holds about
-    ``lane_groups`` of the others. Each lane adds at most one of its groups to the imbalance.
+    ``lane_groups`` of the others; both default to 200 per shard. Each lane adds at most one of its
+    groups to the imbalance.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
+    lane_groups = lane_groups or _LANE_GROUPS_PER_SHARD * shards
+    largest_groups = lane_groups if largest_groups is None else largest_groups
     members = pack(
         docs,
         size=F.greatest(record_bytes() if size is None else size, F.lit(0)).cast("long"),
