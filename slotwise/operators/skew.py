@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# A key with about this many rows or more is hot.
-HOT_KEY_ROWS = 200_000
+# A key with about this many rows or more is hot. That is an eighth of a well-sized partition.
+HOT_KEY_ROWS = 500_000
 
 # The keys of an input with fewer bytes than this are few enough to broadcast.
 SMALL_INPUT_BYTES = 32 << 20
@@ -18,31 +18,25 @@ _SAMPLED_PER_HOT_KEY = 50
 _MAX_HOTTEST_KEYS = 100_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hot values of ``keys``, judging by a thin sample. No result may depend on the answer."""
-    return _sampled_counts(rows, keys).drop("count")
-
-
 def hottest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """A bounded number of ``hot_keys``, safe to broadcast, or None if no key is hot."""
-    hottest = _sampled_counts(rows, keys).orderBy("count", ascending=False).limit(_MAX_HOTTEST_KEYS)
-    found = hottest.collect()
-    return rows.sparkSession.createDataFrame(found, hottest.schema).drop("count") if found else None
+    """A bounded number of hot values of ``keys``, safe to broadcast, or None if none is hot.
 
+    This reads the key columns now and judges by a thin sample, so no result may depend on the
+    answer. It goes by rows and never by the size of files, because hot keys compress best of all.
+    """
+    sample = rows.select(*keys).sample(_SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS, seed=0)
+    if len(sample.take(_SAMPLED_PER_HOT_KEY)) < _SAMPLED_PER_HOT_KEY:
+        return None
+    hot = sample.groupBy(*keys).count().where(f"count >= {_SAMPLED_PER_HOT_KEY}")
+    found = hot.orderBy("count", ascending=False).take(_MAX_HOTTEST_KEYS)
+    return rows.sparkSession.createDataFrame(found, hot.schema).drop("count") if found else None
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether ``hot_keys`` finds any. This reads the key columns now.
 
-    It goes by rows and never by the size of files, because hot keys compress best of all.
-    """
-    return not hot_keys(rows, keys).isEmpty()
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether ``hottest_keys`` finds any."""
+    return hottest_keys(rows, keys) is not None
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate, which rests on the size of the files, is below the bound."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < SMALL_INPUT_BYTES
-
-
-def _sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sample = rows.select(*keys).sample(_SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS, seed=0)
-    return sample.groupBy(*keys).count().where(f"count >= {_SAMPLED_PER_HOT_KEY}")

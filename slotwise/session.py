@@ -24,6 +24,10 @@ RECOMMENDED_SETTINGS = {
     **SKEW_SETTINGS,
     # Beyond 2000 partitions Spark averages block sizes, which would hide the hot ones.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The reports share most of their stages, which Spark's default cache is too small to keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session brings classes of its own, and looking for them slows all code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
