@@ -40,7 +40,8 @@ def test_one_lane_gives_the_loads_of_the_sequential_rule(spark, largest_groups):
         sizes[text] += len(text) + 8
     for size in sorted(sizes.values(), reverse=True):
         expected[expected.index(min(expected))] += size
-    result = assign_shards(corpus.documents(spark, rows), 5, largest_groups=largest_groups)
+    docs = corpus.documents(spark, rows)
+    result = assign_shards(docs, 5, largest_groups=largest_groups, lane_groups=len(rows))
     assert loads_of(result.collect()) == sorted(expected)
 
 
