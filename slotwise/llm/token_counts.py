@@ -1,11 +1,14 @@
 """Counting tokens by batch encoding in an Arrow function that returns only the lengths.
 
 A tokenizer's working memory is some hundred times its input. So long texts are cut into pieces
-where that changes no token, and the pieces are encoded in batches of even size in bytes.
+where that changes no token, and the pieces are encoded in batches of even size in bytes. If the
+tokenizer's settings prove every word end to be such a place, all of them are cut, and a word that
+recurs among neighbouring texts is encoded only once.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm.arrays import by_bytes, even_slices
+from slotwise.llm.arrays import as_binaries, by_bytes, even_slices, flat_bytes, offsets_of
 from slotwise.llm.documents import or_empty, read_documents
 from slotwise.session import ship_with_tasks
 
@@ -33,29 +36,39 @@ _WORD_END = re.compile(r"(?<=[^\W_])[\s,.，、。]")
 # A cut is tested on this many characters to either side.
 _CONTEXT = 64
 
+# The last two bytes of each white-space character in UTF-8, of which U+3000 is the highest.
+_SPACE_ENDINGS = [chr(code).encode()[-2:] for code in range(0x3001) if chr(code).isspace()]
+
 
 def count_tokens(
-    docs: DataFrame, tokenizer_path: str, piece_chars: int = 16_384, batch_bytes: int = 1 << 16
+    docs: DataFrame,
+    tokenizer_path: str,
+    piece_chars: int = 16_384,
+    batch_bytes: int = 1 << 16,
+    held_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, the lengths of each whole text; 0 if it is null or empty.
 
     ``tokenizer_path`` names a ``.json`` file of the tokenizers library or a sentencepiece
     ``.model`` file, on the submitting machine. No special tokens are added, and nothing is
-    truncated or padded. A stretch of text that has no safe cut is encoded whole. Each row is
-    counted on its own, without a shuffle, so repeated rows get equal counts.
+    truncated or padded. A stretch of text that has no safe cut is encoded whole. Nothing is
+    shuffled, and repeated rows get equal counts. A task holds ``held_bytes`` of text at a time and
+    encodes ``batch_bytes`` of it at once; neither affects a count.
     """
     path = Path(tokenizer_path)
     if path.suffix not in (".json", ".model"):
         raise ValueError(f"{path.name} is neither a .json nor a .model file.")
+    content = path.read_bytes()
+    count = _count_by_word if keeps_words_apart(path.suffix, content) else _count
     # A vocabulary does not grow with the corpus.
-    tokenizer = docs.sparkSession.sparkContext.broadcast((path.suffix, path.read_bytes()))
+    tokenizer = docs.sparkSession.sparkContext.broadcast((path.suffix, content))
 
     @F.arrow_udf("long")
     def n_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = load_encoder(*tokenizer.value)
         batches = (pa.record_batch({"text": texts}) for texts in columns)
-        for batch in by_bytes(batches, "text", 16 * batch_bytes):
-            yield pa.array(_count(batch["text"].to_pylist(), encode, piece_chars, batch_bytes))
+        for batch in by_bytes(batches, "text", held_bytes):
+            yield pa.array(count(batch["text"], encode, piece_chars, batch_bytes))
 
     text = or_empty("text")
     return docs.withColumns(
@@ -83,6 +96,41 @@ def load_encoder(suffix: str, content: bytes) -> Encode:
     ]
 
 
+def keeps_words_apart(suffix: str, content: bytes) -> bool:
+    """Whether no token can span, or depend on what lies across, a cut of ``split_words``.
+
+    That holds for the standard byte-level pattern, which takes a space only at the start of a
+    match or after other white space, unless another setting alters the text before it is matched.
+    """
+    if suffix != ".json":
+        return False
+    settings = json.loads(content)
+    splitter = settings.get("pre_tokenizer") or {}
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not settings.get("normalizer")
+        and not any(
+            token["rstrip"] or " " in token["content"] for token in settings.get("added_tokens", [])
+        )
+    )
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut before each space that follows a word, and the offsets of the texts."""
+    ends_word = np.ones((256, 256), bool)
+    for ending in _SPACE_ENDINGS:
+        ends_word[(..., *ending)] = False
+    data, offsets = flat_bytes(texts)
+    spaces = np.flatnonzero(data[2:] == 0x20) + 2
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = ends_word[data[spaces - 2], data[spaces - 1]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return as_binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+
+
 def split_safely(text: str, encode: Encode, piece_chars: int) -> Iterator[str]:
     """Pieces of about ``piece_chars`` characters whose tokens are those of the whole text.
 
@@ -103,13 +151,24 @@ def split_safely(text: str, encode: Encode, piece_chars: int) -> Iterator[str]:
     yield text[start:]
 
 
-def _count(texts: list[str], encode: Encode, piece_chars: int, batch_bytes: int) -> np.ndarray:
-    split = [list(split_safely(text, encode, piece_chars)) for text in texts]
-    pieces = [piece for of_text in split for piece in of_text]
-    owner = np.repeat(np.arange(len(texts)), [len(of_text) for of_text in split])
+def _count_by_word(
+    texts: pa.Array, encode: Encode, piece_chars: int, batch_bytes: int
+) -> np.ndarray:
+    words, offsets = split_words(texts)
+    words = words.dictionary_encode()
+    counts = _count(words.dictionary, encode, piece_chars, batch_bytes)
+    return np.diff(offsets_of(counts[words.indices.to_numpy()])[offsets])
+
+
+def _count(texts: pa.Array, encode: Encode, piece_chars: int, batch_bytes: int) -> np.ndarray:
+    pieces, owners = [], []
+    for row, text in enumerate(texts.to_pylist()):
+        for piece in split_safely(text, encode, piece_chars) if len(text) > piece_chars else [text]:
+            pieces.append(piece)
+            owners.append(row)
     counts = np.zeros(len(texts), np.int64)
     for batch in even_slices(np.array([len(piece.encode()) for piece in pieces]), batch_bytes):
-        np.add.at(counts, owner[batch], [len(ids) for ids in encode(pieces[batch])])
+        np.add.at(counts, owners[batch], [len(ids) for ids in encode(pieces[batch])])
     return counts
 
 

@@ -1,12 +1,22 @@
+import json
 import os
 import random
+from itertools import pairwise, product
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from slotwise.llm.token_counts import count_tokens, load_encoder, run_token_counts, split_safely
+from slotwise.llm.token_counts import (
+    count_tokens,
+    keeps_words_apart,
+    load_encoder,
+    run_token_counts,
+    split_safely,
+    split_words,
+)
 from tests.llm import corpus
 from tests.support import bag
 
@@ -56,6 +66,39 @@ def test_counts_equal_the_library_s(spark, name):
     corpus.assert_carries_columns(result, "n_tokens")
 
 
+def test_words_have_the_tokens_of_the_whole_text():
+    encode = load_encoder(".json", Path(path_of(FILES[0])).read_bytes())
+    blanks = [chr(code) for code in range(0x10000) if chr(code).isspace()]
+    sides = ["", *blanks, "\u180e", "\u200b", "\ufeff", "à", "…", "'", *FRAGMENTS]
+    around = [f"a{one}{one} {other} b" for one, other in product(sides, repeat=2)]
+    texts = ["", " ", *around, *awkward_texts(150), "a", " b", ""]
+    words, offsets = split_words(pa.array(["left out", *texts])[1:])
+    tokens = encode(words.to_pylist())
+    assert [sum(tokens[start:end], []) for start, end in pairwise(offsets)] == encode(texts)
+    assert split_words(pa.array(["né à  Lyon"]))[0].to_pylist() == ["né", " à", "  Lyon"]
+
+
+def test_words_are_cut_apart_only_where_the_settings_allow_it():
+    paths = [Path(path_of(name)) for name in FILES]
+    assert [keeps_words_apart(p.suffix, p.read_bytes()) for p in paths] == [True, False, False]
+    settings = json.loads(paths[0].read_bytes())
+    splitter, added = settings["pre_tokenizer"], settings["added_tokens"][0]
+    for change in (
+        {"normalizer": {"type": "Strip", "strip_left": True, "strip_right": True}},
+        {"pre_tokenizer": None},
+        {"pre_tokenizer": splitter | {"use_regex": False}},
+        {"pre_tokenizer": splitter | {"add_prefix_space": True}},
+        {"added_tokens": [added | {"content": "two words"}]},
+        {"added_tokens": [added | {"rstrip": True}]},
+    ):
+        assert not keeps_words_apart(".json", json.dumps(settings | change).encode())
+
+
+def test_a_table_without_any_text(spark):
+    result = count_tokens(corpus.documents(spark, [(1, None), (2, "")]), path_of(FILES[0]))
+    assert bag(result.select("doc_id", "n_tokens")) == bag([(1, 0), (2, 0)])
+
+
 def test_empty_table_and_unknown_file(spark):
     docs = corpus.documents(spark, [])
     assert count_tokens(docs, path_of(FILES[0])).collect() == []
