@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.operators.skew import hottest_keys, is_small
+from slotwise.operators.skew import fits_broadcast, hottest_keys, is_small
 
 
 def join_summary(
@@ -32,13 +32,14 @@ def join_salted(
     """Join ``rows`` to a ``lookup``, dealing those of a hot key out to all tasks by ``row_id``.
 
     Adaptive execution goes by compressed bytes, so it overlooks hot keys whose rows are much alike.
-    They are looked for in ``probe`` if that is given: the same keys, but cheaper to read.
+    They are looked for in ``probe`` if that is given: the same keys, but cheaper to read. They
+    share the salts by their rows, so many hot keys do not each multiply the lookup by the tasks.
     """
-    keys, hot = list(keys), hottest_keys(rows if probe is None else probe, keys)
+    keys, hot = list(keys), hottest_keys(rows if probe is None else probe, keys, "_share")
     if hot is None:
         return rows.join(lookup, keys, how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(hot.withColumn("_salts", F.lit(4 * tasks)))
+    hot = F.broadcast(hot.select(*keys, F.expr(f"int(ceil(_share * {4 * tasks})) AS _salts")))
     salts = F.coalesce("_salts", F.lit(1))
     rows = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copies = F.explode(F.sequence(F.lit(0), salts - 1))
@@ -46,6 +47,20 @@ def join_salted(
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a stored ``lookup``, however many of them share a key or are wholly equal.
+
+    A lookup within the session's bound is broadcast. Beyond it, the rows of a hot key are dealt out
+    by the partition that they come from, so they need no id to tell them apart.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return join_salted(marked, lookup, keys, "_origin", how, probe=rows).drop("_origin")
+
+
 def spread(joined: DataFrame) -> DataFrame:
     """Rebalance the result of a join that is about to be grouped by the join's keys.
 

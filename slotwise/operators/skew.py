@@ -18,18 +18,26 @@ _SAMPLED_PER_HOT_KEY = 50
 _MAX_HOTTEST_KEYS = 100_000
 
 
-def hottest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hottest_keys(
+    rows: DataFrame, keys: Sequence[str], share: str | None = None
+) -> DataFrame | None:
     """A bounded number of hot values of ``keys``, safe to broadcast, or None if none is hot.
 
     This reads the key columns now and judges by a thin sample, so no result may depend on the
     answer. It goes by rows and never by the size of files, because hot keys compress best of all.
+    ``share`` names a further column, for each key's part of the rows of all hot keys.
     """
     sample = rows.select(*keys).sample(_SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS, seed=0)
     if len(sample.take(_SAMPLED_PER_HOT_KEY)) < _SAMPLED_PER_HOT_KEY:
         return None
     hot = sample.groupBy(*keys).count().where(f"count >= {_SAMPLED_PER_HOT_KEY}")
     found = hot.orderBy("count", ascending=False).take(_MAX_HOTTEST_KEYS)
-    return rows.sparkSession.createDataFrame(found, hot.schema).drop("count") if found else None
+    if not found:
+        return None
+    hottest = rows.sparkSession.createDataFrame(found, hot.schema)
+    if share:
+        hottest = hottest.withColumn(share, hottest["count"] / sum(row["count"] for row in found))
+    return hottest.drop("count")
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -39,4 +47,14 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate, which rests on the size of the files, is below the bound."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < SMALL_INPUT_BYTES
+    return _estimated_bytes(rows) < SMALL_INPUT_BYTES
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate is within the session's own bound for broadcast joins."""
+    bound = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= bound
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

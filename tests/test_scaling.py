@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slotwise import read_tables
 from slotwise.cli import all_queries
 from slotwise.operators import skew
-from slotwise.operators.joins import join_salted, join_summary, narrow_to, spread
+from slotwise.operators.joins import join_lookup, join_salted, join_summary, narrow_to, spread
 from slotwise.plans import actions, kpis, profiling, schedules
 from slotwise.plans.fact import slot_fact
 from slotwise.schema import BOOKING_KEY
@@ -127,6 +127,25 @@ def test_a_salted_join_deals_out_a_hot_key_of_any_size_in_bytes(spark, monkeypat
     assert (sum(sizes), sum(found)) == (60_000, 40_000) and max(sizes) < 10_000
 
 
+def test_hot_keys_share_the_salts_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    rows = spark.range(1000).selectExpr("if(id < 600, 0, if(id < 800, 1, id)) AS key")
+    assert dict(skew.hottest_keys(rows, ["key"], "share").collect()) == {0: 0.75, 1: 0.25}
+
+
+def test_a_lookup_is_broadcast_if_it_fits_and_else_splits_equal_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10_000)
+    rows = spark.range(60_000, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    lookup = spark.range(30_000).selectExpr("id AS key", "true AS found")
+    assert "hashpartitioning" not in final_plan(join_lookup(rows, lookup, ["key"]), capsys)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(rows, lookup, ["key"], "left")
+        by_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found"))
+        _, sizes, found = zip(*by_task.collect())
+    assert joined.columns == ["key", "found"]
+    assert (sum(sizes), sum(found)) == (60_000, 40_000) and max(sizes) < 12_500
+
+
 def test_only_a_small_batch_narrows_its_parents(spark, monkeypatch):
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 1000)
     parents = spark.range(10_000)
