@@ -8,11 +8,16 @@ As rows of their own, n-grams would take many times the space of the text. So th
 columns: a shuffled row holds all distinct n-grams that one block of documents has in one partition.
 That also combines frequent n-grams before the shuffle, and lets the counts come back without their
 keys.
+
+A frequent n-gram still comes from every block. So blocks are dealt into *teams* of bounded size,
+each with count tables of its own, and these tables ask for the totals just as blocks do, in finer
+partitions. However large the corpus, a task gets one team's rows and a row holds many n-grams.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +42,10 @@ from slotwise.sources.scratch import interim_tables, stage
 
 ship_with_tasks(__name__)
 
+# A sender is a block or a count table.
+_QUESTIONS = "sender long, team long, scored boolean, partition long, ngrams binary, counts binary"
+_ANSWERS = "sender long, partition long, counts binary"
+
 
 def score_documents(
     docs: DataFrame,
@@ -46,6 +55,7 @@ def score_documents(
     block_bytes: int = 4 << 20,
     partition_ngrams: int = 1_000_000,
     waves: int = 3,
+    team_size: int = 16_384,
 ) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_unseen``, ``n_full_order``, ``log10_score`` and ``perplexity``.
 
@@ -57,11 +67,14 @@ def score_documents(
     of ``docs``, so its own words do not vouch for it, but a repeated row does. A null or empty text
     scores 0 and has no perplexity. Every row gets one result; other columns are ignored.
 
-    A task holds one block of ``block_bytes`` or one partition of ``partition_ngrams``. Partitions
-    are joined in ``waves``, which divides the peak of shuffle space. None of these affects a score.
+    A task holds one block of ``block_bytes``, or one partition of ``partition_ngrams`` from about
+    ``team_size`` senders at most. Partitions are joined in ``waves``, which divides the peak of
+    shuffle space. None of these affects a score.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be positive, and the backoff factor between 0 and 1.")
+    if team_size < 2:
+        raise ValueError("A team must have room for two senders.")
     leave_out = training is None
     parts = [_blocks(docs, block_bytes, scored=True, counted=leave_out)]
     if not leave_out:
@@ -70,24 +83,24 @@ def score_documents(
 
     with interim_tables(docs.sparkSession) as keep:
         blocks = keep(stack_rows(parts).withColumn("block", F.monotonically_increasing_id()))
-        totals = blocks.selectExpr("sum(words)", "sum(if(counted, words, 0))").first()
-        all_words, counted_words = (total or 0 for total in totals)
-        partitions = order * all_words // partition_ngrams + 1
-        counts = stack_rows(
-            keep(
-                _explode(blocks, order, partitions, wave, waves)
-                .groupBy("partition")
-                .applyInArrow(_count_and_join, "block long, partition long, counts binary")
-            )
+        totals = blocks.selectExpr("count(*)", "sum(words)", "sum(if(counted, words, 0))").first()
+        n_blocks, all_words, counted_words = (total or 0 for total in totals)
+        teams = n_blocks // team_size + 1
+        partitions = order * all_words // (teams * partition_ngrams) + 1
+        dealt = blocks.withColumn("team", F.pmod(F.xxhash64("block"), F.lit(teams)))
+        exploded = (
+            _explode(dealt, order, partitions, wave, waves)
             for wave in range(min(waves, partitions))
         )
+        counts = stack_rows(
+            keep(_count_and_join(questions, teams, partitions, team_size)) for questions in exploded
+        )
 
-        def score(block: pa.Table, joined: pa.Table) -> pa.Table:
-            found = flat_bytes(joined.sort_by("partition")["counts"])[0].view(np.int64)
-            documents = _unpacked(block["documents"][0])
+        def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+            documents, found = _unpacked(block["documents"][0]), _in_hash_order(answers)
             return _sum_scores(documents, found, counted_words, leave_out, order, backoff)
 
-        both = blocks.where("scored").groupBy("block").cogroup(counts.groupBy("block"))
+        both = blocks.where("scored").groupBy("block").cogroup(counts.groupBy("sender"))
         schema = "doc_id long, n_words long, n_unseen long, n_full_order long, log10_score double"
         scores = stage(both.applyInArrow(score, schema))
     return scores.withColumn("perplexity", F.expr("pow(10, -try_divide(log10_score, n_words))"))
@@ -125,52 +138,94 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _explode(blocks: DataFrame, order: int, partitions: int, wave: int, waves: int) -> DataFrame:
-    """For each ``block`` and ``partition`` of this wave, the sorted ``ngrams`` and ``counts``.
-
-    A partition is a range of hashes, so a block's partitions in order are its n-grams in order.
-    """
-
-    def partition_of(ngrams: np.ndarray) -> np.ndarray:
-        return ((ngrams >> 32) * partitions >> 32).view(np.int64)
+    """Each block's questions to the partitions of this wave."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             ngrams, _, _ = _ngrams(_unpacked(block["documents"][0])["text"], order)
-            ngrams = ngrams[partition_of(ngrams) % waves == wave]
+            ngrams = ngrams[_partition_of(ngrams, partitions) % waves == wave]
             ngrams, counts = np.unique(ngrams, return_counts=True)
             counts = (counts * block["counted"][0].as_py()).astype(np.uint32)
-            offsets = offsets_of(run_lengths(partition_of(ngrams)))
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(block["block"][0], len(offsets) - 1),
-                    "scored": pa.repeat(block["scored"][0], len(offsets) - 1),
-                    "partition": partition_of(ngrams[offsets[:-1]]),
-                    "ngrams": as_binaries(ngrams, offsets),
-                    "counts": as_binaries(counts, offsets),
-                }
-            )
-
-    schema = "block long, scored boolean, partition long, ngrams binary, counts binary"
-    return blocks.mapInArrow(explode, schema)
-
-
-def _count_and_join(partition: pa.Table) -> pa.Table:
-    """Sum one partition's count table, and look up the n-grams of the blocks that are scored."""
-
-    def column(rows: pa.Table, name: str, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = flat_bytes(rows[name])
-        return data.view(dtype).copy(), offsets // np.dtype(dtype).itemsize
-
-    ngrams, _ = column(partition, "ngrams", np.uint64)
-    counts, _ = column(partition, "counts", np.uint32)
+            sender, team, scored = (block[name][0].as_py() for name in ("block", "team", "scored"))
+            yield _questions(sender, team, scored, ngrams, counts, partitions)
+
+    return blocks.mapInArrow(explode, _QUESTIONS)
+
+
+def _partition_of(ngrams: np.ndarray, partitions: int) -> np.ndarray:
+    """A partition is a range of hashes, so partitions in order hold the n-grams in order."""
+    return ((ngrams >> 32) * partitions >> 32).view(np.int64)
+
+
+def _questions(
+    sender: int, team: int, scored: bool, ngrams: np.ndarray, counts: np.ndarray, partitions: int
+) -> pa.RecordBatch:
+    """A sender's sorted distinct ``ngrams`` with its own ``counts``, in one row per partition."""
+    offsets = offsets_of(run_lengths(_partition_of(ngrams, partitions)))
+    return pa.record_batch(
+        {
+            "sender": pa.repeat(sender, len(offsets) - 1),
+            "team": pa.repeat(team, len(offsets) - 1),
+            "scored": pa.repeat(scored, len(offsets) - 1),
+            "partition": _partition_of(ngrams[offsets[:-1]], partitions),
+            "ngrams": as_binaries(ngrams, offsets),
+            "counts": as_binaries(counts, offsets),
+        }
+    )
+
+
+def _count_and_join(questions: DataFrame, teams: int, partitions: int, team_size: int) -> DataFrame:
+    """Answer the questions of all scored senders with the counts of the whole corpus."""
+    number = F.col("team") * partitions + F.col("partition")
+    tables = questions.withColumn("table", number).groupBy("table")
+
+    def answer(rows: pa.Table) -> pa.Table:
+        return _look_up(rows, *_count_table(rows))
+
+    if teams == 1:
+        return tables.applyInArrow(answer, _ANSWERS)
+
+    upper_teams = ceil(teams / team_size)
+    upper_partitions = partitions * ceil(teams / upper_teams)
+
+    def pass_up(rows: pa.Table) -> pa.Table:
+        ngrams, counts = _count_table(rows)
+        by_hash = np.argsort(ngrams)
+        sender, team = rows["table"][0].as_py(), rows["team"][0].as_py() % upper_teams
+        asked = _questions(sender, team, True, ngrams[by_hash], counts[by_hash], upper_partitions)
+        return pa.table(asked)
+
+    def pass_down(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        ngrams, _ = _count_table(rows)
+        return _look_up(rows, np.sort(ngrams), _in_hash_order(answers))
+
+    passed_up = tables.applyInArrow(pass_up, _QUESTIONS)
+    totals = _count_and_join(passed_up, upper_teams, upper_partitions, team_size)
+    return tables.cogroup(totals.groupBy("sender")).applyInArrow(pass_down, _ANSWERS)
+
+
+def _count_table(questions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams and their summed counts. Blocks count in 32 bits and tables in 64."""
+    ngrams = flat_bytes(questions["ngrams"])[0].view(np.uint64).copy()
+    counts, _ = flat_bytes(questions["counts"])
+    counts = counts.view(f"u{len(counts) // len(ngrams)}").copy()
     occurrences = pa.table({"ngram": ngrams, "count": counts})
     table = occurrences.group_by("ngram", use_threads=False).aggregate([("count", "sum")])
+    return table["ngram"].to_numpy(), table["count_sum"].to_numpy()
+
+
+def _look_up(questions: pa.Table, ngrams: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Join the n-grams of the scored senders to a count table that holds all of them."""
+    asking = questions.filter(questions["scored"])
+    asked, offsets = flat_bytes(asking["ngrams"])
+    found = counts[pc.index_in(asked.view(np.uint64).copy(), pa.array(ngrams)).to_numpy()]
+    answers = as_binaries(found, offsets // ngrams.itemsize)
+    return asking.select(["sender", "partition"]).append_column("counts", answers)
+
 
-    asking = partition.filter(partition["scored"])
-    asked, offsets = column(asking, "ngrams", np.uint64)
-    found = table["count_sum"].take(pc.index_in(asked, table["ngram"])).to_numpy()
-    answers = as_binaries(found, offsets)
-    return asking.select(["block", "partition"]).append_column("counts", answers)
+def _in_hash_order(answers: pa.Table) -> np.ndarray:
+    """The counts that one sender got back, in the order of its n-grams."""
+    return flat_bytes(answers.sort_by("partition")["counts"])[0].view(np.int64)
 
 
 def _sum_scores(

@@ -4,6 +4,7 @@ from math import log10
 
 import pytest
 
+from slotwise.llm import lm_scores
 from slotwise.llm.lm_scores import run_backoff_scores, score_documents
 from tests.llm import corpus
 
@@ -72,6 +73,23 @@ def test_a_separate_training_corpus(spark, training):
     assert_scores(result, brute_force(some_rows(17), training))
 
 
+@pytest.mark.parametrize("team_size, training", [(5, None), (12, some_rows(19))])
+def test_no_task_hears_from_every_block(spark, monkeypatch, team_size, training):
+    count_table = lm_scores._count_table
+
+    def bounded(questions):
+        if len(questions) > 3 * team_size:
+            raise MemoryError(f"{len(questions)} rows in one count table")
+        return count_table(questions)
+
+    monkeypatch.setattr(lm_scores, "_count_table", bounded)
+    rows = some_rows(18) + corpus.odd_rows()[:-1]
+    other = training and corpus.documents(spark, training)
+    sizes = {"block_bytes": 500, "partition_ngrams": 700, "waves": 2, "team_size": team_size}
+    result = score_documents(corpus.documents(spark, rows), other, **sizes)
+    assert_scores(result, brute_force(rows, training))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")], [(1, "all alone")]])
 def test_next_to_nothing(spark, rows):
     assert_scores(score_documents(corpus.documents(spark, rows)), brute_force(rows))
