@@ -24,6 +24,7 @@ from slotwise.llm.latent_space import (
     fit_latent_space,
     hash_plain_words,
 )
+from slotwise.operators.joins import join_lookup
 from slotwise.operators.unions import stack_rows
 from slotwise.session import ship_with_tasks
 from slotwise.sources.scratch import Stage, interim_tables, stage
@@ -105,7 +106,7 @@ def find_leaks(
             .groupBy("digest")
             .agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
         )
-    rows = pack(docs, digest=digest("text")).join(leaks, "digest", "left")
+    rows = join_lookup(pack(docs, digest=digest("text")), leaks, ["digest"], "left")
     return unpack(rows, contaminated=F.isnotnull("leaks"), leaks=F.coalesce("leaks", F.array()))
 
 

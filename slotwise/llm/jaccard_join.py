@@ -37,7 +37,7 @@ from slotwise.llm.voronoi import (
     split_region,
 )
 from slotwise.operators.components import connected_components
-from slotwise.operators.joins import join_summary
+from slotwise.operators.joins import join_lookup, join_summary
 from slotwise.operators.unions import stack_rows
 from slotwise.session import ship_with_tasks
 from slotwise.sources.scratch import Stage, interim_tables, stage
@@ -84,7 +84,8 @@ def jaccard_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     rows link with each other. A null, empty or blank text has an empty set and links with nothing.
     A null id is passed over, so ``component_id`` is null only where all ids are.
     """
-    rows = pack(docs, digest=digest("text")).join(_grouped_texts(docs, settings), "digest")
+    texts = _grouped_texts(docs, settings)
+    rows = join_lookup(pack(docs, digest=digest("text")), texts, ["digest"])
     component_id = F.expr("if(n_shingles > 0, leader.doc_id, row.doc_id)")
     return unpack(rows, "n_shingles", component_id=component_id, n_links=F.col("n_links"))
 

@@ -22,6 +22,7 @@ from slotwise.llm.documents import (
     unpack,
     word_count,
 )
+from slotwise.operators.joins import join_lookup
 from slotwise.operators.numbering import with_row_number, with_running_total
 from slotwise.sources.scratch import interim_tables, stage
 
@@ -61,18 +62,12 @@ def plan_mix(
     weights = weights.select(F.struct("source").alias("source"), F.col("weight").cast("double"))
     cuts = _cuts(keyed, weights.where("weight > 0"), total_share, max_epochs)
 
-    rows = keyed.join(cuts, "source")
+    rows = join_lookup(keyed, cuts, ["source"])
     at_cut = F.col("key").eqNullSafe(F.col("cut_key"))
-    tied = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, 0)
-    left_at_cut = F.col("cut_amount") - F.sum("size").over(tied) + F.col("size")
     planned = (
         rows.where(~at_cut)
         .withColumn("last_epoch", F.expr("if(key < cut_key, size, 0)"))
-        .unionByName(
-            rows.where(at_cut).withColumn(
-                "last_epoch", F.greatest(F.least("size", left_at_cut), F.lit(0))
-            )
-        )
+        .unionByName(_share_cut_amount(rows.where(at_cut)))
     )
     taken = F.expr("epochs * size + last_epoch")
     return unpack(planned, "size", "source_size", "target", taken=taken)
@@ -115,7 +110,7 @@ def _cuts(keyed: DataFrame, weights: DataFrame, total_share: float, max_epochs:
             .withColumn("end", F.expr("start + budget - epochs * source_size"))
         )
         crossings = (
-            summed.join(budgets, "source")
+            join_lookup(summed, budgets, ["source"])
             .where("before <= end AND end < through")
             .selectExpr("source", "key AS cut_key", "end - before AS cut_amount")
         )
@@ -123,6 +118,25 @@ def _cuts(keyed: DataFrame, weights: DataFrame, total_share: float, max_epochs:
         return stage(kept.join(crossings, "source", "left"))
 
 
+def _share_cut_amount(tied: DataFrame) -> DataFrame:
+    """Add ``last_epoch`` to the rows at the cuts, which take the ``cut_amount`` in turn by size.
+
+    There may be any number of them, so they are lined up piece by piece, one piece for each task.
+    """
+    piece = ["source", "size", "task"]
+    stored = stage(tied.withColumn("task", F.spark_partition_id()))
+    through = F.sum("amount").over(Window.partitionBy("source").orderBy("size", "task"))
+    starts = (
+        stored.groupBy(piece)
+        .agg(F.sum("size").alias("amount"))
+        .select(*piece, (through - F.col("amount")).alias("start"))
+    )
+    earlier = F.row_number().over(Window.partitionBy(piece).orderBy("key")) - 1
+    left = F.col("cut_amount") - F.col("start") - earlier * F.col("size")
+    last_epoch = F.greatest(F.least("size", left), F.lit(0))
+    return stored.join(starts, piece).select(*tied.columns, last_epoch.alias("last_epoch"))
+
+
 def _amount_per_weight(sources: DataFrame, total_share: float) -> float:
     """What a unit of weight gets once the sources that reach their ``cap`` have passed on the rest.
 

@@ -32,7 +32,7 @@ from slotwise.llm.arrays import (
 )
 from slotwise.llm.documents import compute_once, digest, or_empty, pack, read_documents, unpack
 from slotwise.llm.suffix_index import window_totals
-from slotwise.operators.joins import join_summary
+from slotwise.operators.joins import join_lookup, join_summary
 from slotwise.operators.unions import stack_rows
 from slotwise.session import ship_with_tasks
 from slotwise.sources.scratch import Stage, interim_tables, stage
@@ -73,7 +73,7 @@ def remove_repeats(
     with interim_tables(docs.sparkSession) as keep:
         spans = stage(_merged(_repeats(texts, min_bytes, shard_bytes, keep).unionByName(copies)))
 
-    rows = pack(docs, digest=digest("text")).join(spans, "digest", "left")
+    rows = join_lookup(pack(docs, digest=digest("text")), spans, ["digest"], "left")
     rows = compute_once(rows, removed=F.coalesce("spans", F.array()))
     rows = compute_once(rows, kept_bytes=_without(or_empty("row.text"), F.col("removed")))
     kept_text = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
