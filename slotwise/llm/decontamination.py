@@ -1,14 +1,17 @@
 """Finding benchmark items in a corpus, verbatim or reworded.
 
-Items and overlapping windows of the documents are projected into the corpus's latent space. Each
-item is compared by cosine with all windows of about its own length. A candidate is confirmed by the
-longest common subsequence of words, and needs a shorter one if it also gives the item's answer.
+Each item is compared with overlapping windows of about its own length. A window leaks the item if
+their longest common subsequence of words is long enough; a shorter one will do if it also gives the
+item's answer. Counting the item's rarest words bounds that length from above, which rules out nearly
+all windows and never a leak. The cosine in the corpus's latent space ranks the confirmed windows.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +22,11 @@ from slotwise.llm.arrays import by_bytes, members_of
 from slotwise.llm.documents import digest, pack, read_benchmark, read_documents, unpack
 from slotwise.llm.latent_space import (
     BATCH_BYTES,
+    TERMS,
     LatentSpace,
-    cut_passages,
     fit_latent_space,
     hash_plain_words,
+    terms_of,
 )
 from slotwise.operators.joins import join_lookup
 from slotwise.operators.unions import stack_rows
@@ -34,8 +38,8 @@ ship_with_tasks(__name__)
 # Windows have 2, 4, 8... strips of this many words, and overlap by half.
 _STRIP_WORDS = 8
 
-# The number of cosines that a task holds at a time.
-_COSINES_PER_PRODUCT = 1 << 20
+# So many of an item's rarest words are looked up that each leak has at least this number of them.
+_SURE_HITS = 2
 
 # Besides its text, an item takes up about this much memory.
 _ITEM_OVERHEAD_BYTES = 64
@@ -54,9 +58,8 @@ _LEAK_DDL = "item_id long, lcs_share double, answer_found boolean, cosine double
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What makes a window a candidate, and a candidate a leak."""
+    """What makes a window a leak."""
 
-    min_cosine: float = 0.4
     # The share of an item's words that must appear in order, without and with its answer.
     min_lcs_share: float = 0.7
     min_lcs_share_with_answer: float = 0.5
@@ -78,8 +81,8 @@ def find_leaks(
     ``benchmark`` has an integer ``item_id``, a ``text`` and optionally an ``answer``. A leak has
     its ``item_id``, ``lcs_share``, ``answer_found``, ``cosine`` and ``near_word``, where its best
     window starts; ties go to the first. Case and punctuation are ignored. ``space`` is fitted on
-    ``docs`` unless it is given. Retrieval is approximate, but every reported leak is checked
-    exactly.
+    ``docs`` unless it is given, and has no say in what leaks: the result is that of checking every
+    window against every item.
 
     Null and empty texts match nothing, on either side. An id that the benchmark repeats is reported
     once, and repeated documents get equal results. The benchmark is broadcast in blocks of about
@@ -143,70 +146,126 @@ def _search(
         shared.destroy()
 
 
+class _Batch:
+    """The words of some texts in a row, with an index of those whose term is ``sought``."""
+
+    def __init__(self, texts: pa.Array, sought: np.ndarray) -> None:
+        self.words, self._offsets = hash_plain_words(texts)
+        places = np.flatnonzero(sought.take(terms_of(self.words)))
+        self._places = places[np.argsort(self.words[places])]
+        self._sorted = self.words[self._places]
+
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Where any of these distinct words lies, in order."""
+        firsts = self._sorted.searchsorted(words)
+        word, nth = members_of(self._sorted.searchsorted(words, "right") - firsts)
+        return np.sort(self._places[firsts[word] + nth])
+
+    def copies(self, phrase: np.ndarray, anchor: int) -> np.ndarray:
+        """Where ``phrase`` starts, found by its word at ``anchor``. It may run over a text's end."""
+        starts = self.places(phrase[anchor : anchor + 1]) - anchor
+        starts = starts[(starts >= 0) & (starts + len(phrase) <= len(self.words))]
+        for step, word in enumerate(phrase):
+            if not len(starts):
+                break
+            starts = starts[self.words[starts + step] == word]
+        return starts
+
+    def texts_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row of the text at each place, where that text begins and where it ends."""
+        rows = self._offsets.searchsorted(places, "right") - 1
+        return rows, self._offsets[rows], self._offsets[rows + 1]
+
+
+class _Item:
+    """A benchmark item with the size of window that suits it and the words that lead to it."""
+
+    def __init__(
+        self, words: np.ndarray, answer: np.ndarray, space: LatentSpace, rules: LeakRules
+    ) -> None:
+        def words_for(share: float) -> int:
+            return bisect_left(range(len(words) + 1), share, key=lambda count: count / len(words))
+
+        self._words, self._space, self._vector = words, space, space.direction(words)
+        self._answer = answer if len(answer) else words[-rules.closing_words :]
+        self._anchor = space.rarest_first(self._answer)[0]
+        self._needed = max(words_for(rules.min_lcs_share), 1)
+        self._needed_with_answer = min(words_for(rules.min_lcs_share_with_answer), self._needed)
+
+        doublings = round(np.log2(max(len(words) / (2 * _STRIP_WORDS), 1)))
+        self._width, self._margin = 2 * _STRIP_WORDS << doublings, 3 * len(words) // 4
+
+        rare = space.rarest_first(words)[: len(words) - self._needed_with_answer + _SURE_HITS]
+        self._rare = np.unique(words[rare])
+        self._others = np.isin(words, self._rare, invert=True).sum()
+        self.sought = np.append(self._rare, self._answer[self._anchor])
+
+    def leaks(self, batch: _Batch) -> Iterator[tuple]:
+        """Row, share, whether answered, cosine and first word, for each window that leaks."""
+        hits, answers = batch.places(self._rare), batch.copies(self._answer, self._anchor)
+        # A leak has either the answer or a cluster of rare words.
+        lasts = hits[self._needed - self._others - 1 :]
+        firsts = hits[: len(lasts)]
+        clues = np.append(firsts[lasts - firsts < self._width + 2 * self._margin], answers)
+        if not len(clues):
+            return
+
+        starts = self._windows_near(clues, batch)
+        rows, begins, ends = batch.texts_at(starts)
+        lows = np.maximum(starts - self._margin, begins)
+        highs = np.minimum(starts + self._width + self._margin, ends)
+        latest = np.minimum(highs + _STRIP_WORDS, ends - len(self._answer))
+        answered = _count_between(answers, lows, latest + 1) > 0
+        needed = np.where(answered, self._needed_with_answer, self._needed)
+
+        wanted = self._words.tolist()
+        # At best, all hits and all words that were not looked up are part of the subsequence.
+        for at in np.flatnonzero(_count_between(hits, lows, highs) + self._others >= needed):
+            common = lcs_length(wanted, batch.words[lows[at] : highs[at]].tolist())
+            if common >= needed[at]:
+                window = batch.words[starts[at] : ends[at]][: self._width]
+                cosine = round(float(self._space.direction(window) @ self._vector), 3)
+                share, start = common / len(wanted), starts[at] - begins[at]
+                yield rows[at], share, bool(answered[at]), cosine, start
+
+    def _windows_near(self, places: np.ndarray, batch: _Batch) -> np.ndarray:
+        """The starts of all windows whose check could read the word at one of ``places``."""
+        stride, reach = self._width // 2, self._width + self._margin + _STRIP_WORDS
+        _, begins, _ = batch.texts_at(places)
+        nearest = np.unique(places - (places - begins) % stride)[:, None]
+        _, begins, ends = batch.texts_at(nearest)
+        starts = nearest + stride * np.arange(-(reach // stride), self._margin // stride + 2)
+        return np.unique(starts[(starts >= begins) & (starts < ends)])
+
+
 class _ItemIndex:
-    """A block of benchmark items as unit vectors, each with the size of window that suits it."""
+    """A block of benchmark items, and the terms that they look up in the texts."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules) -> None:
-        self._space, self._rules, self._ids = space, rules, items["item_id"].to_pylist()
-        self._words, self._offsets = hash_plain_words(items["text"])
-        self._answers, self._answer_offsets = hash_plain_words(items["answer"])
+        rows = zip(items["item_id"].to_pylist(), _words(items["text"]), _words(items["answer"]))
+        self._items = [
+            (item_id, _Item(words, answer, space, rules))
+            for item_id, words, answer in rows
+            if len(words) >= max(rules.min_item_words, 1)
+        ]
+        self._sought = np.zeros(TERMS, bool)
+        for _, item in self._items:
+            self._sought[terms_of(item.sought)] = True
 
-        strips, counts = cut_passages(self._words, self._offsets, _STRIP_WORDS)
-        vectors = np.zeros((len(items), space.basis.shape[1]), np.float32)
-        np.add.at(vectors, members_of(counts)[0], space.embed(strips))
-        self._vectors = _unit(vectors)
+    def leaks(self, texts: pa.Array) -> Iterator[tuple]:
+        """The row of the text and the fields of the leak, for each confirmed window."""
+        batch = _Batch(texts, self._sought)
+        for item_id, item in self._items:
+            yield from ((row, item_id, *fields) for row, *fields in item.leaks(batch))
 
-        lengths = np.diff(self._offsets)
-        doublings = np.log2(np.maximum(lengths / (2 * _STRIP_WORDS), 1)).round().astype(int)
-        self._levels = np.where(lengths >= max(rules.min_item_words, 1), doublings, -1)
 
-    def leaks(self, texts: pa.Array) -> Iterator[tuple]:
-        """The row of the text and the fields of the leak, for each confirmed candidate."""
-        words, offsets = hash_plain_words(texts)
-        for text, start, width, item, cosine in self._candidates(words, offsets):
-            wanted = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
-            margin = 3 * len(wanted) // 4
-            whole = words[offsets[text] : offsets[text + 1]]
-            around = whole[max(start - margin, 0) : start + width + margin].tolist()
-            share = lcs_length(wanted, around) / len(wanted)
-            if share < min(self._rules.min_lcs_share, self._rules.min_lcs_share_with_answer):
-                continue
-            answer = self._answers[slice(*self._answer_offsets[item : item + 2])].tolist()
-            answer = answer or wanted[-self._rules.closing_words :]
-            around += whole[start + width + margin :][: len(answer) + _STRIP_WORDS].tolist()
-            answered = any(around[at : at + len(answer)] == answer for at in range(len(around)))
-            if answered or share >= self._rules.min_lcs_share:
-                yield text, self._ids[item], share, answered, round(float(cosine), 3), start
-
-    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Text, first word, width, item and cosine, for each window that is close to an item."""
-        strips, counts = cut_passages(words, offsets, _STRIP_WORDS)
-        halves = self._space.embed(strips)
-        text, place = members_of(counts)
-        for level in range(self._levels.max(initial=-1) + 1):
-            # A window is two neighbouring halves, and every other one is a half of the next size.
-            windows, half_words = halves.copy(), _STRIP_WORDS << level
-            windows[:-1] += halves[1:] * (place[1:, None] > 0)
-            items = np.flatnonzero(self._levels == level)
-            for window, item, cosine in self._close_pairs(windows, items):
-                yield text[window], place[window] * half_words, 2 * half_words, item, cosine
-            even = place % 2 == 0
-            halves, text, place = windows[even], text[even], place[even] // 2
-
-    def _close_pairs(self, windows: np.ndarray, items: np.ndarray) -> Iterator[tuple]:
-        if not len(items):
-            return
-        vectors, step = self._vectors[items].T, max(_COSINES_PER_PRODUCT // len(items), 1)
-        for first in range(0, len(windows), step):
-            cosines = _unit(windows[first : first + step]) @ vectors
-            close = np.flatnonzero(cosines >= self._rules.min_cosine)
-            window, item = np.divmod(close, len(items))
-            yield from zip(window + first, items[item], cosines.take(close))
+def _words(texts: pa.Array) -> list[np.ndarray]:
+    words, offsets = hash_plain_words(texts)
+    return [words[start:end] for start, end in pairwise(offsets)]
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    return vectors * (1 / np.maximum(lengths, 1e-9))[:, None]
+def _count_between(places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.maximum(places.searchsorted(ends) - places.searchsorted(starts), 0)
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

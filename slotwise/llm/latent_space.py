@@ -75,6 +75,16 @@ class LatentSpace:
             np.matmul(weights[rows], self.basis.take(columns[rows], axis=0), out=vectors[rows])
         return vectors[:, 0]
 
+    def direction(self, words: np.ndarray) -> np.ndarray:
+        """The unit vector of one passage of any length."""
+        terms = terms_of(words)
+        vector = self.weights[terms] @ self.basis[terms & (COLUMNS - 1)]
+        return vector / max(np.linalg.norm(vector), 1e-9)
+
+    def rarest_first(self, words: np.ndarray) -> np.ndarray:
+        """The places of ``words``, ordered by the number of passages that hold them."""
+        return np.argsort(-np.abs(self.weights[terms_of(words)]), kind="stable")
+
 
 def fit_latent_space(
     docs: DataFrame,
@@ -119,6 +129,11 @@ def hash_plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_runs(data, offsets, inside)
 
 
+def terms_of(words: np.ndarray) -> np.ndarray:
+    """The term of each hashed word."""
+    return (words & (TERMS - 1)).view(np.int64)
+
+
 def cut_passages(
     words: np.ndarray, offsets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -88,6 +89,36 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     assert (row.doc_id, row.leaks[0][:3]) == (1, (5, 20 / 30, True))
 
 
+@pytest.mark.parametrize("copies", [0, 300])
+def test_every_paraphrase_that_brute_force_accepts_is_found(spark, copies):
+    rng = random.Random(21)
+    items = [corpus.invented_words(rng, length) for length in (10, 15, 22, 23, 45, 46, 59, 91)]
+    texts = []
+    for item in items * 5:
+        for share in (0.4, 0.5, 0.55, 0.6, 0.7):
+            for changeable in (len(item) - 4, len(item)):
+                changed = rng.sample(range(changeable), int((1 - share) * len(item)))
+                words = ["other" + word if at in changed else word for at, word in enumerate(item)]
+                texts.append(hidden(rng, " ".join(words)))
+
+    def leaks(item, text):
+        words = re.findall(r"\w+", text)
+        stretches = (words[at : at + 3 * len(item) // 2] for at in range(len(words)))
+        return accepts(item, words) and any(accepts(item, stretch) for stretch in stretches)
+
+    def accepts(item, words):
+        answered = " {} ".format(" ".join(item[-4:])) in " {} ".format(" ".join(words))
+        return lcs_length(item, words) / len(item) >= (0.5 if answered else 0.7)
+
+    rows = list(enumerate(texts + [texts[2]] * copies))
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
+    result = find_leaks(corpus.documents(spark, rows), benchmark).collect()
+    found = {(row.doc_id, leak.item_id) for row in result for leak in row.leaks}
+    expected = {(key, n) for key, text in rows for n, item in enumerate(items) if leaks(item, text)}
+    assert len(expected) >= 200 + copies and expected <= found
+    assert all(accepts(items[n], re.findall(r"\w+", rows[key][1])) for key, n in found)
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = corpus.odd_rows()
     repeated, ending = rows[6][1], rows[-1][1][-200:]
