@@ -2,8 +2,8 @@
 
 Each item is compared with overlapping windows of about its own length. A window leaks the item if
 their longest common subsequence of words is long enough; a shorter one will do if it also gives the
-item's answer. Counting the item's rarest words bounds that length from above, which rules out nearly
-all windows and never a leak. The cosine in the corpus's latent space ranks the confirmed windows.
+item's answer. Counting the item's rarest words bounds that length from above, which rules out most
+windows and never a leak. The cosine in the corpus's latent space ranks the confirmed windows.
 """
 
 from __future__ import annotations
@@ -162,7 +162,7 @@ class _Batch:
         return np.sort(self._places[firsts[word] + nth])
 
     def copies(self, phrase: np.ndarray, anchor: int) -> np.ndarray:
-        """Where ``phrase`` starts, found by its word at ``anchor``. It may run over a text's end."""
+        """Where ``phrase`` starts, found by its word at ``anchor``. It may cross a text's end."""
         starts = self.places(phrase[anchor : anchor + 1]) - anchor
         starts = starts[(starts >= 0) & (starts + len(phrase) <= len(self.words))]
         for step, word in enumerate(phrase):

@@ -76,8 +76,8 @@ class LatentSpace:
         return vectors[:, 0]
 
     def direction(self, words: np.ndarray) -> np.ndarray:
-        """The unit vector of one passage of any length."""
-        terms = terms_of(words)
+        """The unit vector of one passage. Each term counts once, so that no run dominates it."""
+        terms = np.unique(terms_of(words))
         vector = self.weights[terms] @ self.basis[terms & (COLUMNS - 1)]
         return vector / max(np.linalg.norm(vector), 1e-9)
 

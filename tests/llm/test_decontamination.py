@@ -119,6 +119,21 @@ def test_every_paraphrase_that_brute_force_accepts_is_found(spark, copies):
     assert all(accepts(items[n], re.findall(r"\w+", rows[key][1])) for key, n in found)
 
 
+def test_a_copy_between_runs_of_one_word_is_found_at_every_offset(spark):
+    rng = random.Random(22)
+    items = [corpus.prose(rng, length) for length in (15, 24, 46, 59)]
+    planted = [
+        (n, f"run{n}x{offset} " * (64 + offset) + item + f" run{n}x{offset}" * 64)
+        for n, item in enumerate(items)
+        for offset in range(64)
+    ]
+    clean = [(-1, corpus.prose(rng, 300)) for _ in range(100)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    result = find_leaks(corpus.documents(spark, planted + clean), benchmark)
+    assert leaked_items(result) == bag([(n, n) for n, _ in planted] + [(-1,)] * len(clean))
+    assert np.median([leak.cosine for row in result.collect() for leak in row.leaks]) > 0.8
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = corpus.odd_rows()
     repeated, ending = rows[6][1], rows[-1][1][-200:]
