@@ -65,7 +65,7 @@ class LeakRules:
     min_lcs_share_with_answer: float = 0.5
     # An item without an answer is a completion task, whose answer is this many closing words.
     closing_words: int = 4
-    # A shorter item cannot be told from chance, and matches nothing.
+    # Part of a shorter item cannot be told from chance, so it must appear whole, with any answer.
     min_item_words: int = 6
 
 
@@ -84,6 +84,9 @@ def find_leaks(
     ``docs`` unless it is given, and has no say in what leaks: the result is that of checking every
     window against every item.
 
+    In scripts without spaces, each character is a word. An item of fewer than
+    ``rules.min_item_words`` words leaks where it stands verbatim, near its answer if it has one.
+
     Null and empty texts match nothing, on either side. An id that the benchmark repeats is reported
     once, and repeated documents get equal results. The benchmark is broadcast in blocks of about
     ``block_bytes``, each of which takes one pass over the documents.
@@ -238,16 +241,42 @@ class _Item:
         return np.unique(starts[(starts >= begins) & (starts < ends)])
 
 
+class _ShortItem:
+    """A benchmark item that counts only verbatim, and only beside its answer if it has one."""
+
+    def __init__(self, words: np.ndarray, answer: np.ndarray, space: LatentSpace) -> None:
+        self._words, self._answer = words, answer
+        self._anchor = space.rarest_first(words)[0]
+        self.sought = np.append(answer[:1], words[self._anchor])
+
+    def leaks(self, batch: _Batch) -> Iterator[tuple]:
+        """The fields of ``_Item.leaks`` for each text's first copy, which is its own window."""
+        starts = batch.copies(self._words, self._anchor)
+        stops = starts + len(self._words)
+        rows, begins, ends = batch.texts_at(starts)
+        leaked = stops <= ends
+        if length := len(self._answer):
+            answers, gap = batch.copies(self._answer, 0), 2 * _STRIP_WORDS
+            earliest = np.maximum(starts - gap - length, begins)
+            latest = np.minimum(stops + gap, ends - length)
+            before = _count_between(answers, earliest, starts - length + 1)
+            leaked &= before + _count_between(answers, stops, latest + 1) > 0
+        rows, firsts = np.unique(rows[leaked], return_index=True)
+        for row, start in zip(rows, (starts - begins)[leaked][firsts]):
+            yield row, 1.0, True, 1.0, start
+
+
 class _ItemIndex:
     """A block of benchmark items, and the terms that they look up in the texts."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules) -> None:
+        def prepared(words: np.ndarray, answer: np.ndarray) -> _Item | _ShortItem:
+            if len(words) < rules.min_item_words:
+                return _ShortItem(words, answer, space)
+            return _Item(words, answer, space, rules)
+
         rows = zip(items["item_id"].to_pylist(), _words(items["text"]), _words(items["answer"]))
-        self._items = [
-            (item_id, _Item(words, answer, space, rules))
-            for item_id, words, answer in rows
-            if len(words) >= max(rules.min_item_words, 1)
-        ]
+        self._items = [(key, prepared(words, answer)) for key, words, answer in rows if len(words)]
         self._sought = np.zeros(TERMS, bool)
         for _, item in self._items:
             self._sought[terms_of(item.sought)] = True

@@ -8,6 +8,8 @@ Words are hashed into a fixed number of columns, so no matrix grows with the cor
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -23,6 +25,7 @@ from slotwise.llm.arrays import (
     by_bytes,
     flat_bytes,
     hash_runs,
+    members_of,
     offsets_of,
     run_lengths,
 )
@@ -42,6 +45,12 @@ BATCH_BYTES = 2 << 20
 
 _IN_WORDS = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
+# The scripts that are written without spaces, by the starts of their characters' Unicode names.
+_UNSPACED_SCRIPTS = (
+    "CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO", "YI ", "THAI",
+    "LAO", "KHMER", "MYANMAR", "TIBETAN", "TAI ", "NEW TAI", "JAVANESE", "BALINESE",
+)
+
 # Rows are projected in portions of this many words, which stay in the processor's cache.
 _PORTION_WORDS = 1024
 
@@ -119,14 +128,23 @@ def fit_latent_space(
 
 
 def hash_plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``hash_words``, but blind to all case and to punctuation."""
+    """Like ``hash_words``, but blind to all case and to punctuation.
+
+    In scripts that are written without spaces, each character is a word.
+    """
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     inside = _IN_WORDS.take(data)
     # U+0080 to U+00BF and U+2000 to U+203F are signs, spaces, dashes and quotation marks.
     two_bytes = np.flatnonzero(data[:-1] == 0xC2)
     three_bytes = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
     inside[two_bytes[:, None] + np.arange(2)] = inside[three_bytes[:, None] + np.arange(3)] = False
-    return hash_runs(data, offsets, inside)
+
+    starts, sizes, separates, stands_alone = _wide_characters(data)
+    character, byte = members_of(sizes[separates])
+    inside[starts[separates][character] + byte] = False
+    cuts = np.concatenate([offsets, starts[stands_alone], (starts + sizes)[stands_alone]])
+    words, words_before = hash_runs(data, cuts, inside)
+    return words, words_before[: len(offsets)]
 
 
 def terms_of(words: np.ndarray) -> np.ndarray:
@@ -146,6 +164,21 @@ def cut_passages(
     return passages, rows
 
 
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For characters of 3 or 4 bytes: start, size, whether between words, whether a word alone."""
+    starts = np.flatnonzero(data >= 0xE0)
+    sizes = 3 + (data[starts] >= 0xF0)
+    points = (data[starts] & 0x0F).astype(np.int64)
+    for byte in range(1, 4):
+        longer = sizes > byte
+        points[longer] = points[longer] << 6 | data[starts[longer] + byte] & 0x3F
+    points, which = np.unique(np.minimum(points, sys.maxunicode), return_inverse=True)
+    distinct = list(map(chr, points))
+    separates = [unicodedata.category(one)[0] in "PZ" for one in distinct]
+    alone = [unicodedata.name(one, "").startswith(_UNSPACED_SCRIPTS) for one in distinct]
+    return starts, sizes, np.array(separates, bool)[which], np.array(alone, bool)[which]
+
+
 def _count_passages(passages: np.ndarray, counts: np.ndarray) -> None:
     """Count the passages that hold each term, and all passages in the padding term's place."""
     first = np.diff(passages, axis=1, prepend=-1) != 0

@@ -134,13 +134,43 @@ def test_a_copy_between_runs_of_one_word_is_found_at_every_offset(spark):
     assert np.median([leak.cosine for row in result.collect() for leak in row.leaks]) > 0.8
 
 
+def test_short_items_count_verbatim_and_with_their_answer(spark):
+    items = [(1, "Capital of Velmark?", "Port Sule"), (2, "Name three moons", None)]
+    rows = [
+        (1, "Quiz: CAPITAL of Velmark? It is Port Sule."),
+        (2, "Port Sule is the capital of Velmark."),
+        (3, "The capital of Velmark"),
+        (4, "Port Sule is a capital. Name three"),
+        (5, "moons, or name three large moons."),
+        (6, "Now name three moons! Name three moons!"),
+        (7, "Capital of Velmark? " + "far " * 40 + "Port Sule"),
+    ]
+    benchmark = spark.createDataFrame(items, f"{ITEMS}, answer string")
+    found = leaked_items(find_leaks(corpus.documents(spark, rows, partitions=1), benchmark))
+    assert found == bag([(1, 1), (2, 1), (3,), (4,), (5,), (6, 2), (7,)])
+
+
+def test_scripts_without_spaces_are_matched_by_character(spark):
+    items = ["小明有三个苹果，吃了一个，还剩几个？", "赤い箱にはリンゴがいくつありますか。", "แมวสีดำมีกี่ตัว"]
+    rows = [(n, f"今天的练习{item}请认真回答") for n, item in enumerate(items)]
+    rows += [(3, "例1小红有三个苹果「吃掉一个」还剩几个呢"), (4, "小明今天去学校，带了苹果。")]
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    found = leaked_items(find_leaks(corpus.documents(spark, rows), benchmark))
+    assert found == bag([(0, 0), (1, 1), (2, 2), (3, 0), (4,)])
+
+    texts = pa.array(["ab𠮷野，cd。한국어 việt", None, "ab 𠮷 野 cd 한국어 việt"])
+    words, offsets = latent_space.hash_plain_words(texts)
+    assert offsets.tolist() == [0, 6, 6, 12] and words[:6].tolist() == words[6:].tolist()
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = corpus.odd_rows()
     repeated, ending = rows[6][1], rows[-1][1][-200:]
     items = [(1, repeated), (1, repeated), (2, None), (3, ""), (4, "one"), (None, ending)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     result = find_leaks(docs, spark.createDataFrame(items, ITEMS))
-    expected = [(key, 1) if text == repeated else (key,) for key, text in rows[:-1]]
+    leaked = {repeated: [1], "one": [4], "ONE": [4]}
+    expected = [(key, *leaked.get(text, [])) for key, text in rows[:-1]]
     assert leaked_items(result) == bag([*expected, (rows[-1][0], None)])
     corpus.assert_carries_columns(result, "leaks")
 
