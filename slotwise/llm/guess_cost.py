@@ -46,6 +46,9 @@ _REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
 # Each pattern leaves the attacker a choice of its kind.
 _PATTERN_BITS = 2.0
 
+# The number of printable ASCII characters, with the blank.
+_PRINTABLE = 95
+
 
 class Part(NamedTuple):
     """A stretch of a value, the pattern that explains it and the bits that it costs."""
@@ -122,8 +125,11 @@ class GuessModel:
 
 
 def character_bits(character: str) -> float:
-    """The cost of trying every digit, every letter of one case or every sign."""
-    return log2(10 if character.isdigit() else 26 if character.isalpha() else 33)
+    """The cost of trying a whole keyboard, and a second layout for a character beyond ASCII.
+
+    An attacker does not know which places hold digits, signs, capitals or small letters.
+    """
+    return log2(_PRINTABLE if character.isascii() else 2 * _PRINTABLE)
 
 
 def _case_bits(typed: str) -> float:

@@ -35,12 +35,20 @@ HARD_TO_GUESS = "hard_to_guess"
 _KEY = r"(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credentials?|auth)"
 _VALUE = r"""["'`]?([^\s"'`]*[^\s"'`.,;:)\]}>])"""
 
-# Where credentials are written: settings, sentences, command lines, HTTP headers, markup and URLs.
+# A value up to its closing quote. A quote that a word follows opens another string.
+_QUOTED_VALUES = [rf"{q}((?:[^{q}\\]|\\[\s\S])+){q}\B" for q in "\"'`"]
+
+# What leads up to a credential in settings, sentences, command lines and HTTP headers.
+_LEADS = (
+    rf"""{_KEY}["']?[ \t]*(?:=>|:=|[:=])[ \t]*""",
+    r"(?i:pass(?:word|phrase|code)|secret|token|api key) (?:is|was):? ",
+    rf"-{_KEY} +",
+    r"(?i:bearer|authorization: basic) +",
+)
+
+# Where credentials are written: after those leads, in markup and in URLs.
 CONTEXTS = (
-    rf"""{_KEY}["']?[ \t]*(?:=>|:=|[:=])[ \t]*{_VALUE}""",
-    rf"(?i:pass(?:word|phrase|code)|secret|token|api key) (?:is|was):? {_VALUE}",
-    rf"-{_KEY} +{_VALUE}",
-    rf"(?i:bearer|authorization: basic) +{_VALUE}",
+    *(lead + value for lead in _LEADS for value in (_VALUE, *_QUOTED_VALUES)),
     rf"{_KEY}>([^\s<>]+)</",
     r"://[^\s:/@]+:([^\s/@]+)@",
 )
@@ -55,6 +63,9 @@ COMMON_PASSWORDS = (
 # A template variable, a lookup in code, a path or an address names a secret without being one.
 _INDIRECTION = re.compile(r"\$[{(]|\$[A-Z_]+$|\{\{|<|[A-Za-z_.]+[(\[]|[~.]?/\w+/|[a-z]+://")
 
+# In code such as print("token: " + token + "!"), the quote after the key ends a string.
+_AFTER_STRING = re.compile(r"\s*[+,;%)]+\s")
+
 _SPAN = pa.struct(
     {
         "kind": pa.string(),
@@ -88,8 +99,9 @@ def scan_secrets(
 
     Positions count code points from 0, the end exclusive. The list is ordered by start and then by
     kind, as in ``FORMATS``; spans of different kinds may overlap. A value in a credential context
-    that no format covers is added as ``hard_to_guess`` if it costs ``min_bits`` or more.
-    ``patterns`` names the parts of each secret's cheapest segmentation.
+    that no format covers is added as ``hard_to_guess`` if it costs ``min_bits`` or more. A quoted
+    value reaches to its closing quote, any other to its first blank. ``patterns`` names the parts
+    of each secret's cheapest segmentation.
 
     ``words`` is the attacker's dictionary, the likeliest first; by default ``common_words(docs)``.
     Whole texts are scanned, row by row and without a shuffle. A null or empty text has no secrets.
@@ -129,12 +141,15 @@ def find_secrets(text: str, model: GuessModel, min_bits: float) -> list[tuple]:
             if end - start >= shortest:
                 found.append(rated(kind, start, end))
                 covered[start:end] = b"\1" * (end - start)
+    # Of the values that start in one place, the longest is reported.
+    hard = {}
     for start, end in sorted({span for pattern in CONTEXTS for span in spans(pattern)}):
-        if 0 in covered[start:end] and not _INDIRECTION.match(text, start, end):
+        is_code = any(code.match(text, start, end) for code in (_INDIRECTION, _AFTER_STRING))
+        if 0 in covered[start:end] and not is_code:
             _, _, _, bits, _ = secret = rated(HARD_TO_GUESS, start, end)
             if bits >= min_bits:
-                found.append(secret)
-    return sorted(found, key=lambda secret: secret[1])
+                hard[start] = secret
+    return sorted([*found, *hard.values()], key=lambda secret: secret[1])
 
 
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

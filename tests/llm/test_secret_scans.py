@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 from functools import cache
 
 import pytest
@@ -94,6 +95,29 @@ def test_only_values_that_are_hard_to_guess_are_added(context):
         assert find_secrets(context.format(harmless), MODEL, 40) == []
 
 
+@pytest.mark.parametrize("lead", ["passphrase: ", "My password is ", "tool --secret "])
+@pytest.mark.parametrize("quote", "\"'`")
+def test_a_quoted_value_reaches_to_its_closing_quote(lead, quote):
+    def values(rest):
+        text = lead + quote + rest
+        return [text[start:end] for _, start, end, _, _ in find_secrets(text, MODEL, 40)]
+
+    for value in ("k9 Tq7#vLw2 pX$m9TkR", f"{RANDOM_VALUE} x.", f"k9\\{quote} Tq7\nvLw2"):
+        assert values(f"{value}{quote} and {quote}more{quote}") == [value]
+    assert values(f"{RANDOM_VALUE} is never closed, {quote}this{quote} is") == [RANDOM_VALUE]
+    assert values(f"your password here{quote}") == []
+    assert values(f" + stored_value + {quote}!{quote}") == []
+
+
+def test_random_values_of_eight_characters_are_reported(spark):
+    rng = random.Random(6)
+    alphabet = string.ascii_letters + string.digits
+    values = ["xK9mQ2vL", *("".join(rng.choices(alphabet, k=8)) for _ in range(200))]
+    docs = corpus.documents(spark, [(n, f"pwd={value}") for n, value in enumerate(values)])
+    found = [[secret[:3] for secret in row.secrets] for row in scan_secrets(docs, []).collect()]
+    assert found == [[("hard_to_guess", 4, 12)]] * len(values)
+
+
 def test_formats_match_their_plain_definition(spark):
     rng = random.Random(5)
     fragments = (
