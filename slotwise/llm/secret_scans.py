@@ -23,7 +23,7 @@ from slotwise.sources.scratch import interim_tables
 
 ship_with_tasks(__name__)
 
-# Each kind of secret, the fewest characters that it has, and a pattern whose group is the secret.
+# Each kind of secret, the fewest characters of its value, and a pattern whose group is that value.
 FORMATS = (
     ("assign", 8, r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""),
     ("access", 16, r"(AKIA[A-Z0-9]+)"),
@@ -101,7 +101,8 @@ def scan_secrets(
     kind, as in ``FORMATS``; spans of different kinds may overlap. A value in a credential context
     that no format covers is added as ``hard_to_guess`` if it costs ``min_bits`` or more. A quoted
     value reaches to its closing quote, any other to its first blank. ``patterns`` names the parts
-    of each secret's cheapest segmentation.
+    of each secret's cheapest segmentation. The span of a format is its whole match, so that of an
+    assignment starts at its key; only the value is rated.
 
     ``words`` is the attacker's dictionary, the likeliest first; by default ``common_words(docs)``.
     Whole texts are scanned, row by row and without a shuffle. A null or empty text has no secrets.
@@ -131,22 +132,23 @@ def find_secrets(text: str, model: GuessModel, min_bits: float) -> list[tuple]:
     def spans(pattern: str) -> list[tuple[int, int]]:
         return [match.span(1) for match in re.finditer(pattern, text, re.ASCII)]
 
-    def rated(kind: str, start: int, end: int) -> tuple:
-        parts = model.segment(text[start:end])
+    def rated(kind: str, start: int, end: int, value: str) -> tuple:
+        parts = model.segment(value)
         return kind, start, end, sum(p.bits for p in parts), "+".join(p.pattern for p in parts)
 
     found, covered = [], bytearray(len(text))
     for kind, shortest, pattern in FORMATS:
-        for start, end in spans(pattern):
+        for match in re.finditer(pattern, text, re.ASCII):
+            start, end = match.span(1)
             if end - start >= shortest:
-                found.append(rated(kind, start, end))
+                found.append(rated(kind, *match.span(), match[1]))
                 covered[start:end] = b"\1" * (end - start)
     # Of the values that start in one place, the longest is reported.
     hard = {}
     for start, end in sorted({span for pattern in CONTEXTS for span in spans(pattern)}):
         is_code = any(code.match(text, start, end) for code in (_INDIRECTION, _AFTER_STRING))
         if 0 in covered[start:end] and not is_code:
-            _, _, _, bits, _ = secret = rated(HARD_TO_GUESS, start, end)
+            _, _, _, bits, _ = secret = rated(HARD_TO_GUESS, start, end, text[start:end])
             if bits >= min_bits:
                 hard[start] = secret
     return sorted([*found, *hard.values()], key=lambda secret: secret[1])

@@ -32,7 +32,7 @@ DEFINITIONS = (
 
 def format_spans(text):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, shortest in DEFINITIONS
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= shortest
@@ -136,6 +136,12 @@ def test_formats_match_their_plain_definition(spark):
     corpus.assert_carries_columns(result, "secrets")
 
 
+def test_an_assignment_spans_its_key_but_is_judged_by_its_value():
+    [(kind, start, end, bits, _)] = find_secrets('🙂 Token = "xK9mQ2vL" secret=abc', MODEL, 40)
+    assert (kind, start, end) == ("assign", 2, 19)
+    assert bits == pytest.approx(MODEL.bits("xK9mQ2vL"))
+
+
 def test_the_corpus_s_own_words_are_no_secrets(spark):
     docs = corpus.documents(spark, [(1, "pwd: Unvergleichbar"), (2, "unvergleichbar, b a")])
     assert common_words(docs) == ["unvergleichbar", "pwd"]
