@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from slotwise.operators.skew import fits_broadcast, hottest_keys, is_small
 
+# Keys without a parent are hashed into this many buckets, which bounds their broadcast.
+ORPHAN_BUCKETS = 1 << 22
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -80,6 +83,22 @@ def narrow_to(parents: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return parents
 
 
+def drop_orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """A semi join for wide ``rows`` that are cheap to read again and mostly have a parent.
+
+    The keys without a parent are found from the key column alone. Only the rows that share a hash
+    bucket with one of them are then shuffled to be checked; the others stay where they are.
+    """
+    parents = parents.select(key)
+    if fits_broadcast(parents):
+        return rows.join(parents, key, "semi").select(rows.columns)
+    bucket = F.pmod(F.hash(key), F.lit(ORPHAN_BUCKETS)).alias("_bucket")
+    missing = rows.select(key).distinct().join(parents, key, "anti")
+    doubtful, marked = F.broadcast(missing.select(bucket).distinct()), rows.select("*", bucket)
+    checked = marked.join(doubtful, "_bucket", "semi").join(parents, key, "semi")
+    return marked.join(doubtful, "_bucket", "anti").unionByName(checked).select(rows.columns)
+
+
 def left_join_in_halves(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join for parents of which some have very many children.
 

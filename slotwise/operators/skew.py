@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 
-# A key with about this many rows or more is hot. That is an eighth of a well-sized partition.
+# A task sorts about this many rows without spilling, even if they are wide.
+ROWS_PER_TASK = 1_000_000
+
+# A key with about this many rows or more is hot.
 HOT_KEY_ROWS = 500_000
 
 # The keys of an input with fewer bytes than this are few enough to broadcast.
@@ -45,6 +49,19 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return hottest_keys(rows, keys) is not None
 
 
+def partition_by_rows(rows: DataFrame, keys: Sequence[str], *inputs: DataFrame) -> DataFrame:
+    """Shuffle ``rows`` by ``keys`` into enough tasks for all the ``inputs`` that will meet there.
+
+    Adaptive execution sizes tasks by compressed bytes, and ids take twenty times that room in a
+    sort. So the rows of large inputs are counted now. No key is split: rule out hot ones first.
+    """
+    if not all(map(is_small, inputs)):
+        tasks = ceil(sum(table.count() for table in inputs) / ROWS_PER_TASK)
+        if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+            return rows.repartition(tasks, *keys)
+    return rows.repartition(*keys)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate, which rests on the size of the files, is below the bound."""
     return _estimated_bytes(rows) < SMALL_INPUT_BYTES

@@ -21,7 +21,8 @@ from slotwise.functions.bookings import (
     standardize_channel,
     standardize_status,
 )
-from slotwise.operators.joins import narrow_to
+from slotwise.operators.joins import drop_orphans, narrow_to
+from slotwise.operators.skew import has_hot_key, partition_by_rows
 from slotwise.operators.unions import stack_rows
 from slotwise.plans import cleaning
 from slotwise.plans.fact import with_occupancy
@@ -57,6 +58,7 @@ def upsert_appointments(tables: Tables, batch: DataFrame, store: Store) -> Chang
     """Upsert a batch of feed rows into the stored clean table ``appointments``.
 
     A stored row also keeps the ``raw`` values of its best copy, for later copies to compete with.
+    Unless a slot is hot, one shuffle by slot serves both the choice of copy and the join to slots.
     """
     tables = replace(
         tables,
@@ -65,12 +67,15 @@ def upsert_appointments(tables: Tables, batch: DataFrame, store: Store) -> Chang
     )
 
     def clean(stored: DataFrame | None) -> DataFrame:
-        copies = batch.selectExpr(*FEED.columns, "1L AS copies")
+        known = drop_orphans(batch, tables.patients, "patient_id")
+        copies = known.selectExpr(*FEED.columns, "1L AS copies")
         if stored is not None:
             copies = copies.unionByName(stored.select(*BOOKING_KEY, "raw.*", "copies"))
+        if not has_hot_key(batch, ["slot_id"]):
+            copies = partition_by_rows(copies, ["slot_id"], batch, tables.slots)
         best = cleaning.dedup_appointments(copies, copies=F.sum("copies"))
         bookings = cleaning.standardize(best.withColumn("raw", F.struct(*BOOKING_VALUES)))
-        placed = cleaning.place_in_slots(tables, cleaning.with_patient(bookings, tables))
+        placed = cleaning.place_in_slots(tables, bookings)
         return placed.selectExpr(*LIVE_COLUMNS, "is_available", "raw")
 
     return KeyedTable(store, "appointments").upsert(batch, clean)

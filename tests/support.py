@@ -1,6 +1,7 @@
 """Building tables from rows, and comparing results."""
 
 import csv
+import re
 from collections import Counter, defaultdict
 from configparser import ConfigParser
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from slotwise.plain_sql import plain_sql
 from slotwise.schema import CSV_LINES, FEED_DELTA, TABLES
@@ -126,6 +128,30 @@ def months_read(monkeypatch):
         yield asked
 
 
+def shuffles(result):
+    """The names of the columns that each distinct shuffle in the plan of ``result`` carries."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        execution = result.select("*")._jdf.queryExecution()
+        plan = result.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    inputs = re.findall(r"\) Exchange\nInput (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@contextmanager
+def shuffles_by_table(monkeypatch):
+    """Within the block, record the ``shuffles`` behind the writes to each stored table."""
+    found, parquet = defaultdict(list), DataFrameWriter.parquet
+
+    def recording(writer, path, *args, **kwargs):
+        found[path.split("/")[-2]] += shuffles(writer._df)
+        return parquet(writer, path, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        patch.setattr("slotwise.sources.store.in_parallel", lambda _, steps: [s() for s in steps])
+        yield found
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
