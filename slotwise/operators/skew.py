@@ -16,6 +16,9 @@ HOT_KEY_ROWS = 500_000
 # The keys of an input with fewer bytes than this are few enough to broadcast.
 SMALL_INPUT_BYTES = 32 << 20
 
+# A table with more rows than this is too large to broadcast, however small its files are.
+MAX_BROADCAST_ROWS = 2_000_000
+
 _SAMPLED_PER_HOT_KEY = 50
 
 # Any key that is not among this many hottest has less than this part of the rows.
@@ -73,5 +76,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= bound
 
 
+def merge_if_many(stored: DataFrame) -> DataFrame:
+    """Count a stored table, and keep Spark from broadcasting one that only compresses well."""
+    return stored.hint("merge") if stored.count() > MAX_BROADCAST_ROWS else stored
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

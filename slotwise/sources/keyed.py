@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.dates import month_bucket
+from slotwise.operators.skew import merge_if_many
 from slotwise.schema import BOOKING_KEY
 from slotwise.sources.store import Store
 
@@ -55,10 +56,10 @@ class KeyedTable:
                 self.compact()
             stored = self._current(self.dated_by and months_of(batch, self._day))
             rivals = stored.join(batch.select(*self.key).distinct(), list(self.key), "semi")
-            removed = store.append(self._superseded, rivals, self._day).drop("_version")
+            removed = self._append(self._superseded, rivals)
         store.notes.setdefault("keys", {})[self.name] = list(self.key)
         rows = resolve(removed).withColumn("_version", F.lit(store.version + 1))
-        return Change(removed, store.append(self.name, rows, self._day).drop("_version"))
+        return Change(removed, self._append(self.name, rows))
 
     def compact(self) -> None:
         """Rewrite each month that several upserts have touched, without its superseded rows."""
@@ -78,11 +79,16 @@ class KeyedTable:
     def _day(self) -> Column | None:
         return F.to_date(self.dated_by) if self.dated_by else None
 
+    def _append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows from the tasks that hold them, and leave it to ``compact`` to merge files."""
+        return self.store.append(name, rows, self._day, regroup=False).drop("_version")
+
     def _current(self, months: Collection[date] | None) -> DataFrame:
         rows = self.store.read(self.name, months)
         if self._superseded not in self.store:
             return rows
-        return rows.join(self.store.read(self._superseded, months), [*self.key, "_version"], "anti")
+        superseded = merge_if_many(self.store.read(self._superseded, months))
+        return rows.join(superseded, [*self.key, "_version"], "anti")
 
 
 def months_of(rows: DataFrame, day: Column | str) -> list[date]:

@@ -30,6 +30,9 @@ from slotwise.sources.scratch import scratch_dir
 Parts = dict[str, list[str]]
 _WHOLE = "*"
 
+# Version 2 pages store ids and times as differences, which are far smaller than the values.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -83,9 +86,15 @@ class Store:
         """Replace several independent tables, writing them side by side."""
         in_parallel(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
-    def replace_months(self, name: str, rows: DataFrame, day: Column | str) -> None:
-        """Replace the months that ``day`` takes in ``rows``. The other months keep their files."""
-        self._set(name, rows, self._parts(name) | self._write(name, rows, day))
+    def replace_months(
+        self, name: str, rows: DataFrame, day: Column | str, regroup: bool = True
+    ) -> None:
+        """Replace the months that ``day`` takes in ``rows``. The other months keep their files.
+
+        ``regroup`` shuffles the rows by month for the sake of few files. Without it, each task
+        writes a file for every month that it holds.
+        """
+        self._set(name, rows, self._parts(name) | self._write(name, rows, day, regroup=regroup))
 
     def append(
         self,
@@ -93,9 +102,14 @@ class Store:
         rows: DataFrame,
         by_month_of: Column | str | None = None,
         rows_per_file: int = 0,
+        regroup: bool = True,
     ) -> DataFrame:
-        """Add ``rows`` to a table, and return them as stored. 0 ``rows_per_file`` is no limit."""
-        held, written = self._parts(name), self._write(name, rows, by_month_of, rows_per_file)
+        """Add ``rows`` to a table, and return them as stored.
+
+        0 ``rows_per_file`` is no limit. ``regroup`` is as in ``replace_months``.
+        """
+        held = self._parts(name)
+        written = self._write(name, rows, by_month_of, rows_per_file, regroup)
         self._set(name, rows, {p: held.get(p, []) + written.get(p, []) for p in held | written})
         return self._read(name, [f"{self.root}/{folder}" for (folder,) in written.values()])
 
@@ -168,13 +182,21 @@ class Store:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(
-        self, name: str, rows: DataFrame, day: Column | str | None = None, rows_per_file: int = 0
+        self,
+        name: str,
+        rows: DataFrame,
+        day: Column | str | None = None,
+        rows_per_file: int = 0,
+        regroup: bool = True,
     ) -> Parts:
-        folder, options = self._new_folder(name), {"maxRecordsPerFile": rows_per_file}
+        folder = self._new_folder(name)
+        options = {"maxRecordsPerFile": rows_per_file, **PARQUET_OPTIONS}
         if day is None:
             rows.write.options(**options).parquet(f"{self.root}/{folder}")
             return {_WHOLE: [folder]}
-        by_month = rows.withColumn("_month", month_bucket(day)).hint("rebalance", "_month")
+        by_month = rows.withColumn("_month", month_bucket(day))
+        if regroup:
+            by_month = by_month.hint("rebalance", "_month")
         by_month.write.options(**options).parquet(f"{self.root}/{folder}", partitionBy="_month")
         return {
             child.removeprefix("_month="): [f"{folder}/{child}"]

@@ -22,7 +22,7 @@ from slotwise.functions.bookings import (
     standardize_status,
 )
 from slotwise.operators.joins import drop_orphans, narrow_to
-from slotwise.operators.skew import has_hot_key, partition_by_rows
+from slotwise.operators.skew import has_hot_key, merge_if_many, partition_by_rows
 from slotwise.operators.unions import stack_rows
 from slotwise.plans import cleaning
 from slotwise.plans.fact import with_occupancy
@@ -228,14 +228,14 @@ def _fact_changes(tables: Tables, batch: DataFrame, store: Store) -> DataFrame:
     """
     slot = ("slot_id", "clinic_id", "slot_date", "is_available")
     removed, added = upsert_appointments(tables, batch, store)
-    booked = added.select(*slot).distinct()
+    booked = added.select(*slot).dropDuplicates(["slot_id"])
     if removed is None:
         parts = [(cleaning.valid_slots(tables).select(*slot), 1)]
     else:
         earlier = store.read("booked_slots", months_of(added, "slot_date"))
-        booked = booked.join(narrow_to(earlier, batch, "slot_id"), "slot_id", "anti")
+        booked = booked.join(merge_if_many(narrow_to(earlier, batch, "slot_id")), "slot_id", "anti")
         parts = [(removed, -1)]
-    parts += [(added, 1), (store.append("booked_slots", booked, "slot_date"), -1)]
+    parts += [(added, 1), (store.append("booked_slots", booked, "slot_date", regroup=False), -1)]
     rows = stack_rows(part.withColumn("sign", F.lit(sign)) for part, sign in parts)
     return with_occupancy(rows).withColumns(outcome_flags("appointment_status"))
 

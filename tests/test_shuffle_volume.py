@@ -38,3 +38,11 @@ def test_a_batch_is_cleaned_in_one_shuffle(spark, tables, awkward_dir, output_di
     assert sum("_month" not in columns for columns in bookings) == 1
     stored = live_tables.live_appointments(store)
     assert_matches_sql(stored, "stream_appointments_clean", awkward_dir)
+
+
+def test_live_tables_are_written_without_a_shuffle_by_month(spark, small_dir, monkeypatch):
+    with shuffles_by_table(monkeypatch) as found:
+        kpis = live_tables.run_stream_monthly_kpis(spark, small_dir)
+    for name in ("appointments", "booked_slots"):
+        assert found[name] and not carrying("_month", found[name])
+    assert_matches_sql(kpis, "stream_monthly_kpis", small_dir)
