@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.dates import month_bucket
-from slotwise.operators.skew import merge_if_many
+from slotwise.operators.skew import MAX_BROADCAST_ROWS, fits_broadcast, merge_if_many
 from slotwise.schema import BOOKING_KEY
+from slotwise.sources.scratch import Stage, interim_tables
 from slotwise.sources.store import Store
 
 
@@ -55,8 +56,8 @@ class KeyedTable:
             if store.writes(self._superseded) >= self.compact_after:
                 self.compact()
             stored = self._current(self.dated_by and months_of(batch, self._day))
-            rivals = stored.join(batch.select(*self.key).distinct(), list(self.key), "semi")
-            removed = self._append(self._superseded, rivals)
+            with interim_tables(store.spark) as keep:
+                removed = self._append(self._superseded, self._rivals(stored, batch, keep))
         store.notes.setdefault("keys", {})[self.name] = list(self.key)
         rows = resolve(removed).withColumn("_version", F.lit(store.version + 1))
         return Change(removed, self._append(self.name, rows))
@@ -79,6 +80,20 @@ class KeyedTable:
     def _day(self) -> Column | None:
         return F.to_date(self.dated_by) if self.dated_by else None
 
+    def _rivals(self, stored: DataFrame, batch: DataFrame, keep: Stage) -> DataFrame:
+        """The ``stored`` rows whose key is in ``batch``.
+
+        Even a large batch may repeat few keys. The first key column alone shows that, and spares
+        all the other stored rows their shuffle.
+        """
+        keys, first = batch.select(*self.key), self.key[0]
+        if not fits_broadcast(keys):
+            named = keys.select(first).distinct().hint("merge")
+            shared = keep(stored.select(first).join(named, first, "semi"))
+            if fits_broadcast(shared) and shared.count() <= MAX_BROADCAST_ROWS:
+                stored, keys = (rows.join(shared, first, "semi") for rows in (stored, keys))
+        return stored.join(keys.distinct(), list(self.key), "semi")
+
     def _append(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows from the tasks that hold them, and leave it to ``compact`` to merge files."""
         return self.store.append(name, rows, self._day, regroup=False).drop("_version")

@@ -4,6 +4,7 @@ import pytest
 
 from slotwise import read_tables
 from slotwise.operators import joins
+from slotwise.sources.keyed import KeyedTable
 from slotwise.sources.store import Store
 from slotwise.streaming import live_tables
 from tests.support import assert_matches_sql, bag, settings, shuffles_by_table
@@ -16,6 +17,12 @@ def tables(spark, awkward_dir):
     return read_tables(spark, awkward_dir)
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def carrying(column, found):
     return [columns for columns in found if column in columns]
 
@@ -46,3 +53,17 @@ def test_live_tables_are_written_without_a_shuffle_by_month(spark, small_dir, mo
     for name in ("appointments", "booked_slots"):
         assert found[name] and not carrying("_month", found[name])
     assert_matches_sql(kpis, "stream_monthly_kpis", small_dir)
+
+
+def test_a_large_batch_of_new_keys_leaves_the_stored_rows_in_place(spark, output_dir):
+    def rows(start, end):
+        return spark.range(start, end).selectExpr("id", "id % 2 AS part", "sha2(string(id), 512) v")
+
+    table = KeyedTable(Store(spark, output_dir), "wide", ["id", "part"], dated_by=None)
+    table.upsert(rows(0, 50_000), lambda _: rows(0, 50_000))
+    table.store.commit()
+    batch, before = rows(49_990, 99_990).selectExpr("id", "0L AS part", "v"), shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        removed, _ = table.upsert(batch, lambda _: batch)
+    assert 0 < shuffled_bytes(spark) - before < 50_000 * 128 / 4
+    assert bag(removed) == bag(rows(49_990, 50_000).where("part = 0"))
