@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.dates import month_bucket
 from slotwise.operators.joins import narrow_to
-from slotwise.plans.cleaning import dedup_appointments, valid_slots
+from slotwise.operators.skew import partition_by_rows
+from slotwise.plans.cleaning import dedup_appointments, standardize, valid_slots, with_patient
 from slotwise.plans.fact import slot_fact
 from slotwise.plans.kpis import monthly_kpis, with_leakage_change
 from slotwise.schema import FEED, FEED_DELTA, Tables
@@ -48,10 +49,14 @@ def merge_feed(batch: DataFrame, store: Store) -> DataFrame:
 
 def store_monthly_kpis(tables: Tables, store: Store) -> None:
     """Fill a new store with the bookings and the capacity fact, by slot month, and the KPIs."""
-    bookings = _with_slot_date(dedup_appointments(tables.appointments_raw), tables)
-    store.replace_months("bookings", bookings, "slot_date")
-    fact = slot_fact(replace(tables, appointments_raw=store.read("bookings")))
-    store.replace_months("slot_fact", fact, "month_start")
+    feed = tables.appointments_raw
+    if tables.has_hot_slot:
+        bookings = _with_slot_date(dedup_appointments(feed), tables)
+    else:
+        by_slot = partition_by_rows(feed, ["slot_id"], feed, tables.slots)
+        bookings = dedup_appointments(_with_slot_date(by_slot, tables), carry=["slot_date"])
+    store.replace_months("bookings", bookings, "slot_date", regroup=False)
+    _store_fact(replace(tables, appointments_raw=store.read("bookings")), store)
     kpis = monthly_kpis(store.read("slot_fact"))
     store.save("monthly_kpis", kpis.withColumn("restated", F.lit(False)))
 
@@ -66,13 +71,14 @@ def restate_monthly_kpis(tables: Tables, batch: DataFrame, store: Store) -> Data
     batch = stage(_with_slot_date(dedup_appointments(batch), tables))
     months = months_of(batch, "slot_date")
     copies = store.read("bookings", months).unionByName(batch)
-    store.replace_months("bookings", dedup_appointments(copies, carry=["slot_date"]), "slot_date")
+    best = dedup_appointments(copies, carry=["slot_date"])
+    store.replace_months("bookings", best, "slot_date", regroup=False)
 
     # The lower bound changes no result, but lets Parquet skip most of a long history.
     since = F.col("slot_date") >= min(months, default=date.max)
     slots = tables.slots.where(since & month_bucket("slot_date").isin(*months))
     touched = replace(tables, slots=slots, appointments_raw=store.read("bookings", months))
-    store.replace_months("slot_fact", slot_fact(touched), "month_start")
+    _store_fact(touched, store)
 
     restated = F.col("month_start").isin(months)
     kept = store.read("monthly_kpis").where(~restated).drop("restated")
@@ -80,6 +86,21 @@ def restate_monthly_kpis(tables: Tables, batch: DataFrame, store: Store) -> Data
     return store.save("monthly_kpis", kpis.withColumn("restated", restated))
 
 
+def _store_fact(tables: Tables, store: Store) -> None:
+    """Store by month the fact of ``tables``, whose feed holds only best copies.
+
+    No copy is left to choose, so the columns that the fact does not show are never shuffled.
+    """
+    best = tables.appointments_raw
+    # As in ``join_summary``, the rebalance lets Spark split a hot patient.
+    patients = tables.patients.dropDuplicates(["patient_id"]).hint("rebalance")
+    known = with_patient(best, replace(tables, patients=patients))
+    if not tables.has_hot_slot:
+        known = partition_by_rows(known, ["slot_id"], best, tables.slots)
+    fact = slot_fact(tables, standardize(known))
+    store.replace_months("slot_fact", fact, "month_start", regroup=False)
+
+
 def _with_slot_date(bookings: DataFrame, tables: Tables) -> DataFrame:
     """The bookings of valid slots, each with the date of its slot."""
     dates = valid_slots(tables).select("slot_id", "slot_date")

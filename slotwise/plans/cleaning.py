@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from slotwise.functions import bookings as rules
 from slotwise.functions.dates import time_block
 from slotwise.functions.text import is_blank
 from slotwise.operators.dedup import keep_best
+from slotwise.operators.skew import fits_broadcast
 from slotwise.schema import BOOKING_KEY, BOOKING_VALUES, FEED, Tables
 from slotwise.sources.inputs import read_table, read_tables
 from slotwise.sources.views import publish
@@ -94,8 +95,11 @@ def with_patient(rows: DataFrame, tables: Tables) -> DataFrame:
 
 def with_doctor(rows: DataFrame, tables: Tables) -> DataFrame:
     """The rows whose doctor exists, with that doctor's details."""
-    on = tables.key("doctor_id")
-    return rows.join(tables.doctors.select(*on, "doctor_name", "employment_type"), on)
+    return rows.join(_doctor_details(tables), tables.key("doctor_id"))
+
+
+def _doctor_details(tables: Tables) -> DataFrame:
+    return tables.doctors.select(*tables.key("doctor_id"), "doctor_name", "employment_type")
 
 
 def with_service(rows: DataFrame, tables: Tables) -> DataFrame:
@@ -146,14 +150,23 @@ def with_visit_details(rows: DataFrame, tables: Tables) -> DataFrame:
     return priced.withColumn("time_block", time_block("slot_hour"))
 
 
-def place_in_slots(tables: Tables, bookings: DataFrame) -> DataFrame:
-    """The standardized bookings that have a valid slot, with all the details of their visit.
+def join_slots(tables: Tables, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The valid slots with the bookings that ``join`` gives them, and all details of their visit.
 
     Both sides are large, but compress so well that Spark may take one for small, hence the hint.
-    Clinic and specialty come last, to keep their names out of the shuffle.
+    Clinic and specialty come last, to keep their names out of the shuffle. So do the doctors,
+    unless they are so many that they need a shuffle of their own.
     """
-    slots = with_doctor(tables.slots, tables).hint("merge")
-    return with_visit_details(slots.join(bookings, tables.key("slot_id")), tables)
+    if fits_broadcast(_doctor_details(tables)):
+        rows = with_doctor(join(tables.slots.hint("merge")), tables)
+    else:
+        rows = join(with_doctor(tables.slots, tables).hint("merge"))
+    return with_visit_details(rows, tables)
+
+
+def place_in_slots(tables: Tables, bookings: DataFrame) -> DataFrame:
+    """The standardized bookings that have a valid slot, with all the details of their visit."""
+    return join_slots(tables, lambda slots: slots.join(bookings, tables.key("slot_id")))
 
 
 def appointments_clean(tables: Tables) -> DataFrame:

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.bookings import occupancy_flags, outcome_flags
 from slotwise.functions.dates import month_bucket, time_block
 from slotwise.operators.joins import left_join_in_halves
-from slotwise.plans.cleaning import (
-    OUTCOME_COLUMNS,
-    patient_bookings,
-    valid_slots,
-    with_doctor,
-    with_visit_details,
-)
+from slotwise.plans.cleaning import OUTCOME_COLUMNS, join_slots, patient_bookings, valid_slots
 from slotwise.schema import BOOKING_KEY, Tables
 from slotwise.sources.inputs import read_tables
 from slotwise.sources.views import publish
@@ -51,17 +45,17 @@ def slot_fact(tables: Tables, clean: DataFrame | None = None) -> DataFrame:
     """Every valid slot: once per appointment, or once with null appointment columns if it has none.
 
     A slot that was cancelled and booked again therefore counts twice in every measure. Pass
-    ``clean`` where the clean layer is already stored, to spare cleaning the feed again.
+    ``clean`` where the clean bookings are already at hand, to spare cleaning the feed again.
     """
     bookings = (patient_bookings(tables) if clean is None else clean).select(
         *tables.scope, *BOOKING_KEY, "patient_type", "appointment_status", "expected_fee"
     )
-    slots, on = with_doctor(tables.slots, tables).hint("merge"), tables.key("slot_id")
+    on = tables.key("slot_id")
     if tables.has_hot_slot:
-        rows = left_join_in_halves(slots, bookings, on)
+        rows = join_slots(tables, lambda slots: left_join_in_halves(slots, bookings, on))
     else:
-        rows = slots.join(bookings, on, "left")
-    return with_occupancy(with_visit_details(rows, tables)).selectExpr(*tables.scope, *FACT_COLUMNS)
+        rows = join_slots(tables, lambda slots: slots.join(bookings, on, "left"))
+    return with_occupancy(rows).selectExpr(*tables.scope, *FACT_COLUMNS)
 
 
 def slot_occupancy(tables: Tables, **aggregates: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from slotwise import read_tables
+from slotwise.jobs import incremental
 from slotwise.operators import joins
 from slotwise.sources.keyed import KeyedTable
 from slotwise.sources.store import Store
@@ -67,3 +68,15 @@ def test_a_large_batch_of_new_keys_leaves_the_stored_rows_in_place(spark, output
         removed, _ = table.upsert(batch, lambda _: batch)
     assert 0 < shuffled_bytes(spark) - before < 50_000 * 128 / 4
     assert bag(removed) == bag(rows(49_990, 50_000).where("part = 0"))
+
+
+def test_restating_shuffles_neither_names_nor_chosen_copies(
+    spark, tables, awkward_dir, output_dir, monkeypatch
+):
+    store = Store(spark, output_dir)
+    with shuffles_by_table(monkeypatch) as found:
+        incremental.store_monthly_kpis(tables, store)
+    for name in ("bookings", "slot_fact"):
+        assert len(carrying("appointment_id", found[name])) == 1
+    assert not {"doctor_name", "clinic_name", "source_channel"} & set().union(*found["slot_fact"])
+    assert_matches_sql(store.read("slot_fact"), "slot_fact", awkward_dir)
