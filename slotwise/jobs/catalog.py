@@ -17,7 +17,7 @@ from slotwise.plans.fact import slot_fact
 from slotwise.plans.view_sql import view_definitions
 from slotwise.schema import FEED, FEED_DELTA, TABLES, Table, Tables
 from slotwise.sources.inputs import read_table, read_tables
-from slotwise.sources.store import Store, open_store
+from slotwise.sources.store import PARQUET_OPTIONS, Store, open_store
 from slotwise.sources.views import LAYERS, publish, view_name
 
 DATABASE = "slotwise"
@@ -39,7 +39,7 @@ def create_tables(tables: Tables, store: Store, database: str = DATABASE) -> Tab
 
     for table in TABLES:
         name, schema = f"{database}.{table.name}", StructType.fromDDL(table.ddl)
-        spark.catalog.createTable(name, store.reserve(name), "parquet", schema)
+        spark.catalog.createTable(name, store.reserve(name), "parquet", schema, **PARQUET_OPTIONS)
     for table in TABLES:
         tables[table.name].select(table.columns).write.insertInto(f"{database}.{table.name}")
     store.commit()
@@ -71,6 +71,8 @@ def append_to_feed(batch: DataFrame, database: str = DATABASE) -> None:
 def describe_database(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     """The control totals of the twelve objects right now, as a new session finds them."""
     other = spark.newSession()
+    # With a slot's ids and date left in one piece, the views share their shuffle of the slots.
+    other.conf.set("spark.sql.optimizer.nestedSchemaPruning.enabled", "false")
     names = [*(table.name for table in TABLES), *map(view_name, LAYERS)]
     views = [name for name in names if _kind(other, f"{database}.{name}") == "VIEW"]
     totals = control_totals({name: other.table(f"{database}.{name}") for name in names})

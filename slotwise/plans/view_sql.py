@@ -12,11 +12,12 @@ from slotwise.functions import bookings
 from slotwise.functions.arithmetic import ratio_sql
 from slotwise.functions.dates import AFTERNOON_STARTS, EVENING_STARTS
 from slotwise.functions.text import sql_text
+from slotwise.operators.joins import ORPHAN_BUCKETS
 from slotwise.plans import actions, kpis
 from slotwise.plans.cleaning import CLEAN_COLUMNS
 from slotwise.plans.fact import FACT_COLUMNS
 from slotwise.plans.measures import TOTALS, measure, totals_behind
-from slotwise.schema import BOOKING_KEY, BOOKING_VALUES
+from slotwise.schema import BOOKING_KEY, BOOKING_VALUES, FEED
 from slotwise.sources.views import view_name
 
 
@@ -37,7 +38,12 @@ def view_definitions(database: str) -> dict[str, str]:
 
 
 def _visits(database: str, join: str, columns: Sequence[str]) -> str:
-    """``columns`` of the valid slots, with the standardized bookings that ``join`` gives them."""
+    """``columns`` of the valid slots, with the standardized bookings that ``join`` gives them.
+
+    The feed is shuffled once, by slot. Orphans leave it as in ``drop_orphans``, and the patients'
+    details come from an outer join on their key, which Spark omits where no one reads them.
+    """
+    bucket = f"pmod(hash(patient_id), {ORPHAN_BUCKETS})"
     ties = ", ".join(f"{value} IS NULL, {value}" for value in BOOKING_VALUES)
     status = _canonical("best.appointment_status", " -", bookings.STATUS_SYNONYMS)
     channel = _canonical("best.source_channel", " ", bookings.CHANNEL_SYNONYMS)
@@ -47,15 +53,35 @@ def _visits(database: str, join: str, columns: Sequence[str]) -> str:
         for flag, outcomes in bookings.OUTCOME_FLAGS.items()
     )
     return f"""
-        WITH chosen AS (
+        WITH doubtful AS (
+            SELECT /*+ MERGE(patients) */ DISTINCT {bucket} AS bucket
+            FROM (SELECT DISTINCT patient_id FROM {database}.appointments_raw)
+            ANTI JOIN {database}.patients USING (patient_id)
+        ), known AS (
+            SELECT /*+ BROADCAST(doubtful) */ {", ".join(FEED.columns)}
+            FROM {database}.appointments_raw ANTI JOIN doubtful ON bucket = {bucket}
+            UNION ALL
+            SELECT /*+ BROADCAST(doubtful), MERGE(patients) */ {", ".join(FEED.columns)}
+            FROM {database}.appointments_raw SEMI JOIN doubtful ON bucket = {bucket}
+            SEMI JOIN {database}.patients USING (patient_id)
+        ), chosen AS (
             SELECT {", ".join(BOOKING_KEY)}, min(
                 struct(expected_fee IS NULL, nullif(trim(payment_status), '') IS NULL, {ties})
             ) AS best
-            FROM {database}.appointments_raw
+            FROM (SELECT /*+ REPARTITION(slot_id) */ * FROM known)
+            GROUP BY slot_id, appointment_id, patient_id, booked_at
+        ), accounts AS (
+            SELECT patient_id, min(struct(patient_type, age_group, city AS patient_city)) AS patient
+            FROM {database}.patients
             GROUP BY ALL
+        ), capacity AS (
+            SELECT
+                slot_id, slot_start, slot_end, slot_hour, weekday_name,
+                struct(doctor_id, clinic_id, specialty_id, slot_date, is_available) AS slot
+            FROM {database}.slots
         ), bookings AS (
             SELECT
-                {", ".join(BOOKING_KEY)}, patient_type, age_group, city AS patient_city,
+                {", ".join(BOOKING_KEY)},
                 {status} AS appointment_status,
                 {channel} AS source_channel,
                 ifnull(nullif(trim(best.cancellation_reason), ''), '{bookings.NO_REASON}')
@@ -63,10 +89,14 @@ def _visits(database: str, join: str, columns: Sequence[str]) -> str:
                 ifnull(nullif(lower(trim(best.payment_status)), ''), '{bookings.UNKNOWN}')
                     AS payment_status,
                 best.expected_fee AS given_fee
-            FROM chosen JOIN {database}.patients USING (patient_id)
+            FROM chosen
+        ), placed AS (
+            SELECT /*+ MERGE(bookings) */ *, slot.*
+            FROM capacity {join} JOIN bookings USING (slot_id)
         ), visits AS (
-            SELECT /*+ MERGE(bookings) */
+            SELECT
                 *,
+                patient.*,
                 city AS clinic_city,
                 trunc(slot_date, 'month') AS month_start,
                 CASE
@@ -84,10 +114,10 @@ def _visits(database: str, join: str, columns: Sequence[str]) -> str:
                     WHEN appointment_status IN ({losing}) THEN expected_fee
                     WHEN is_booked = 1 THEN 0.00
                 END AS revenue_lost
-            FROM {database}.slots
+            FROM placed
+            LEFT JOIN accounts USING (patient_id)
             JOIN (SELECT doctor_id, doctor_name, employment_type FROM {database}.doctors)
                 USING (doctor_id)
-            {join} JOIN bookings USING (slot_id)
             JOIN {database}.specialties USING (specialty_id)
             JOIN {database}.clinics USING (clinic_id)
         )

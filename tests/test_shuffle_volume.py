@@ -1,14 +1,16 @@
 """Wide rows cross the network as seldom as they can, and tasks do not grow with the tables."""
 
+import re
+
 import pytest
 
 from slotwise import read_tables
-from slotwise.jobs import incremental
+from slotwise.jobs import catalog, incremental
 from slotwise.operators import joins
 from slotwise.sources.keyed import KeyedTable
 from slotwise.sources.store import Store
 from slotwise.streaming import live_tables
-from tests.support import assert_matches_sql, bag, settings, shuffles_by_table
+from tests.support import assert_matches_sql, bag, settings, shuffles, shuffles_by_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -80,3 +82,20 @@ def test_restating_shuffles_neither_names_nor_chosen_copies(
         assert len(carrying("appointment_id", found[name])) == 1
     assert not {"doctor_name", "clinic_name", "source_channel"} & set().union(*found["slot_fact"])
     assert_matches_sql(store.read("slot_fact"), "slot_fact", awkward_dir)
+
+
+def test_the_lasting_views_share_their_shuffles(spark, tables, output_dir, monkeypatch, capsys):
+    reports = []
+
+    def control_totals(results, control_totals=catalog.control_totals):
+        reports.append(control_totals(results))
+        return reports[-1]
+
+    monkeypatch.setattr(catalog, "control_totals", control_totals)
+    catalog.publish_database(tables, Store(spark, output_dir), "shared_shuffles")
+    catalog.describe_database(spark, "shared_shuffles")
+    reports[0].explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    by_slot = re.findall(r"- Exchange hashpartitioning\(slot_id[^)]*\), (\w+)", plan)
+    # Beside the feed's, one shuffle of the slots for the clean layer and one for all other views.
+    assert sorted(by_slot) == ["ENSURE_REQUIREMENTS", "ENSURE_REQUIREMENTS", "REPARTITION_BY_COL"]
