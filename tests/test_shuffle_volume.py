@@ -1,16 +1,27 @@
 """Wide rows cross the network as seldom as they can, and tasks do not grow with the tables."""
 
 import re
+from random import Random
 
 import pytest
 
 from slotwise import read_tables
 from slotwise.jobs import catalog, incremental
 from slotwise.operators import joins
+from slotwise.schema import FEED
+from slotwise.sources.csv_files import read_csv
 from slotwise.sources.keyed import KeyedTable
 from slotwise.sources.store import Store
 from slotwise.streaming import live_tables
-from tests.support import assert_matches_sql, bag, settings, shuffles, shuffles_by_table
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    frame,
+    settings,
+    shuffles,
+    shuffles_by_table,
+    write_csv_file,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -99,3 +110,21 @@ def test_the_lasting_views_share_their_shuffles(spark, tables, output_dir, monke
     by_slot = re.findall(r"- Exchange hashpartitioning\(slot_id[^)]*\), (\w+)", plan)
     # Beside the feed's, one shuffle of the slots for the clean layer and one for all other views.
     assert sorted(by_slot) == ["ENSURE_REQUIREMENTS", "ENSURE_REQUIREMENTS", "REPARTITION_BY_COL"]
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "7", "10000"])
+def test_csv_records_on_one_line_are_read_without_a_shuffle(spark, tmp_path, batch_rows):
+    # Texts that hardly compress and a few with line breaks, made up for the test.
+    reasons = [Random(n).randbytes(500).hex() if n % 50 else "a\nb\nc" for n in range(600)]
+    feed = [(1, 1, 1, "2025-01-01 08:00:00", None, text, None, None, None) for text in reasons]
+    for number in range(3):
+        write_csv_file(tmp_path / f"{number}.csv", FEED, feed[number::3])
+    pieces = {
+        "spark.sql.files.maxPartitionBytes": "60k",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
+    }
+    before = shuffled_bytes(spark)
+    with settings(spark, pieces):
+        assert bag(read_csv(spark, str(tmp_path), FEED)) == bag(frame(spark, FEED, feed))
+    assert shuffled_bytes(spark) - before < sum(map(len, reasons)) / 10
