@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.jobs.catalog import DATABASE, control_totals, database_for, publish_outputs
 from slotwise.jobs.quality import write_quality_profile
+from slotwise.operators.skew import merge_if_many
 from slotwise.plans import kpis, reports
 from slotwise.plans.actions import SHORTLIST_LENGTH, action_opportunities
-from slotwise.plans.cleaning import appointments_clean
+from slotwise.plans.cleaning import appointments_clean, patient_bookings
 from slotwise.plans.constraints import require_valid
-from slotwise.plans.fact import slot_fact
+from slotwise.plans.fact import slot_fact, slot_visits
 from slotwise.schema import TABLES, Tables
 from slotwise.sources.files import listing
 from slotwise.sources.inputs import read_tables, table_path
+from slotwise.sources.scratch import interim_tables
 from slotwise.sources.store import Store, open_store
 from slotwise.sources.views import LAYERS, publish
 
@@ -94,11 +97,17 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> str:
 
 
 def _clean(tables: Tables, draft: Store) -> None:
-    draft.replace("appointments_clean", appointments_clean(tables))
+    """Write the clean layer, and from the same join the fact that the KPI stage starts with."""
+    tables = replace(tables, patients=merge_if_many(tables.patients))
+    with interim_tables(draft.spark) as keep:
+        visits = keep(slot_visits(tables, patient_bookings(tables)))
+        draft.replace("appointments_clean", appointments_clean(tables, visits))
+        draft.replace("slot_fact", slot_fact(tables, visits=visits))
 
 
 def _kpis(tables: Tables, draft: Store) -> None:
-    draft.replace("slot_fact", slot_fact(tables, draft.read("appointments_clean")))
+    if "slot_fact" not in draft:
+        draft.replace("slot_fact", slot_fact(tables, draft.read("appointments_clean")))
     fact = draft.read("slot_fact")
     draft.replace_all(
         {

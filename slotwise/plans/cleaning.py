@@ -169,12 +169,16 @@ def place_in_slots(tables: Tables, bookings: DataFrame) -> DataFrame:
     return join_slots(tables, lambda slots: slots.join(bookings, tables.key("slot_id")))
 
 
-def appointments_clean(tables: Tables) -> DataFrame:
+def appointments_clean(tables: Tables, visits: DataFrame | None = None) -> DataFrame:
     """One row per booking whose slot, patient, doctor, clinic and specialty all exist.
 
     Doctor, clinic and specialty are the slot's, and its stored date, hour and weekday are trusted.
+    Pass ``visits`` where the result of ``slot_visits`` is stored, to spare its joins.
     """
-    placed = place_in_slots(tables, patient_bookings(tables))
+    if visits is None:
+        placed = place_in_slots(tables, patient_bookings(tables))
+    else:
+        placed = visits.where("patient_id IS NOT NULL")
     return placed.selectExpr(*tables.scope, *CLEAN_COLUMNS)
 
 

@@ -41,21 +41,32 @@ FACT_COLUMNS = (
 )
 
 
-def slot_fact(tables: Tables, clean: DataFrame | None = None) -> DataFrame:
-    """Every valid slot: once per appointment, or once with null appointment columns if it has none.
+def slot_visits(tables: Tables, bookings: DataFrame) -> DataFrame:
+    """Every valid slot with each of its standardized ``bookings``, if any, and all their details.
 
-    A slot that was cancelled and booked again therefore counts twice in every measure. Pass
-    ``clean`` where the clean bookings are already at hand, to spare cleaning the feed again.
+    Both the clean layer and the fact are selections from these rows.
     """
-    bookings = (patient_bookings(tables) if clean is None else clean).select(
-        *tables.scope, *BOOKING_KEY, "patient_type", "appointment_status", "expected_fee"
-    )
     on = tables.key("slot_id")
     if tables.has_hot_slot:
-        rows = join_slots(tables, lambda slots: left_join_in_halves(slots, bookings, on))
-    else:
-        rows = join_slots(tables, lambda slots: slots.join(bookings, on, "left"))
-    return with_occupancy(rows).selectExpr(*tables.scope, *FACT_COLUMNS)
+        return join_slots(tables, lambda slots: left_join_in_halves(slots, bookings, on))
+    return join_slots(tables, lambda slots: slots.join(bookings, on, "left"))
+
+
+def slot_fact(
+    tables: Tables, clean: DataFrame | None = None, visits: DataFrame | None = None
+) -> DataFrame:
+    """Every valid slot: once per appointment, or once with null appointment columns if it has none.
+
+    A slot that was cancelled and booked again therefore counts twice in every measure. Pass
+    ``clean`` where the clean bookings are already at hand, to spare cleaning the feed again, or
+    ``visits`` where the result of ``slot_visits`` is stored, to spare the joins as well.
+    """
+    if visits is None:
+        bookings = (patient_bookings(tables) if clean is None else clean).select(
+            *tables.scope, *BOOKING_KEY, "patient_type", "appointment_status", "expected_fee"
+        )
+        visits = slot_visits(tables, bookings)
+    return with_occupancy(visits).selectExpr(*tables.scope, *FACT_COLUMNS)
 
 
 def slot_occupancy(tables: Tables, **aggregates: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from slotwise import read_tables
-from slotwise.jobs import catalog, incremental
+from slotwise.jobs import catalog, incremental, refresh
 from slotwise.operators import joins
 from slotwise.schema import FEED
 from slotwise.sources.csv_files import read_csv
@@ -128,3 +128,10 @@ def test_csv_records_on_one_line_are_read_without_a_shuffle(spark, tmp_path, bat
     with settings(spark, pieces):
         assert bag(read_csv(spark, str(tmp_path), FEED)) == bag(frame(spark, FEED, feed))
     assert shuffled_bytes(spark) - before < sum(map(len, reasons)) / 10
+
+
+def test_a_refresh_joins_slots_and_bookings_once(spark, small_dir, output_dir, monkeypatch):
+    with shuffles_by_table(monkeypatch) as found:
+        refresh.full_refresh(spark, small_dir, Store(spark, output_dir), "one_join")
+    by_slot = [columns for behind in found.values() for columns in carrying("slot_id", behind)]
+    assert len(carrying("weekday_name", by_slot)) == len(carrying("expected_fee", by_slot)) == 1
