@@ -168,6 +168,8 @@ def start_feed_quality(
     def apply(batch: DataFrame, store: Store) -> None:
         named_slots = narrow_to(slots, batch, "slot_id").hint("merge")
         named_patients = narrow_to(patients, batch, "patient_id")
+        if not has_hot_key(batch, ["slot_id"]):
+            batch = partition_by_rows(batch, ["slot_id"], batch, named_slots)
         rows = mark_missing(batch, named_slots, "slot_id", "without_slot")
         rows = mark_missing(rows, named_patients, "patient_id", "without_patient")
         rows = rows.selectExpr(*keys, *(f"bigint({count}) AS {count}" for count in counts))

@@ -4,10 +4,11 @@ import re
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotwise import read_tables
 from slotwise.jobs import catalog, incremental, refresh
-from slotwise.operators import joins
+from slotwise.operators import joins, skew
 from slotwise.schema import FEED
 from slotwise.sources.csv_files import read_csv
 from slotwise.sources.keyed import KeyedTable
@@ -31,6 +32,16 @@ def tables(spark, awkward_dir):
     return read_tables(spark, awkward_dir)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 40)
+
+
+def largest_task(rows):
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 def shuffled_bytes(spark):
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
@@ -135,3 +146,24 @@ def test_a_refresh_joins_slots_and_bookings_once(spark, small_dir, output_dir, m
         refresh.full_refresh(spark, small_dir, Store(spark, output_dir), "one_join")
     by_slot = [columns for behind in found.values() for columns in carrying("slot_id", behind)]
     assert len(carrying("weekday_name", by_slot)) == len(carrying("expected_fee", by_slot)) == 1
+
+
+def test_feed_quality_looks_up_slots_in_bounded_tasks(spark, awkward_dir, small_tasks, monkeypatch):
+    sizes = []
+
+    def mark_missing(*arguments, mark_missing=live_tables.mark_missing):
+        marked = mark_missing(*arguments)
+        sizes.append(largest_task(marked.select("slot_id").distinct()))
+        return marked
+
+    monkeypatch.setattr(live_tables, "mark_missing", mark_missing)
+    quality = live_tables.run_stream_feed_quality(spark, awkward_dir)
+    assert max(sizes) < 3 * skew.ROWS_PER_TASK
+    assert_matches_sql(quality, "stream_feed_quality", awkward_dir)
+
+
+def test_narrowing_never_shuffles_the_parents(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 1000)
+    parents = spark.range(10_000).selectExpr("id % 9000 AS id", "rand(0) AS detail")
+    with settings(spark, NO_BROADCAST):
+        assert not carrying("detail", shuffles(joins.narrow_to(parents, spark.range(10), "id")))
