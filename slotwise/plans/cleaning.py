@@ -11,7 +11,7 @@ from slotwise.functions import bookings as rules
 from slotwise.functions.dates import time_block
 from slotwise.functions.text import is_blank
 from slotwise.operators.dedup import keep_best
-from slotwise.operators.skew import fits_broadcast
+from slotwise.operators.skew import fits_broadcast, partition_by_rows
 from slotwise.schema import BOOKING_KEY, BOOKING_VALUES, FEED, Tables
 from slotwise.sources.inputs import read_table, read_tables
 from slotwise.sources.views import publish
@@ -139,7 +139,8 @@ def patient_bookings(tables: Tables) -> DataFrame:
     feed, scope = tables.appointments_raw, tables.scope
     if tables.has_hot_slot:
         return with_patient(standardize_bookings(feed, scope), tables)
-    by_slot = with_patient(feed, tables).repartition(*tables.key("slot_id"))
+    known = with_patient(feed, tables)
+    by_slot = partition_by_rows(known, tables.key("slot_id"), feed, tables.slots)
     details = {name: F.first(name) for name in ("patient_type", "age_group", "patient_city")}
     return standardize(dedup_appointments(by_slot, scope, **details))
 

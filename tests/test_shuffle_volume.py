@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from slotwise import read_tables
 from slotwise.jobs import catalog, incremental, refresh
 from slotwise.operators import joins, skew
+from slotwise.plans.fact import slot_occupancy
+from slotwise.plans.rule_reviews import run_occupancy_flags
 from slotwise.schema import FEED
 from slotwise.sources.csv_files import read_csv
 from slotwise.sources.keyed import KeyedTable
@@ -167,3 +169,8 @@ def test_narrowing_never_shuffles_the_parents(spark, monkeypatch):
     parents = spark.range(10_000).selectExpr("id % 9000 AS id", "rand(0) AS detail")
     with settings(spark, NO_BROADCAST):
         assert not carrying("detail", shuffles(joins.narrow_to(parents, spark.range(10), "id")))
+
+
+def test_slots_meet_their_bookings_in_bounded_tasks(spark, tables, awkward_dir, small_tasks):
+    assert largest_task(slot_occupancy(tables).where("is_booked = 1")) < skew.ROWS_PER_TASK
+    assert_matches_sql(run_occupancy_flags(spark, awkward_dir), "occupancy_flags", awkward_dir)
